@@ -1,0 +1,209 @@
+"""Predictions of many regression trees at once, for cross-validation.
+
+Spark ML fits one model per series of jobs, which rules it out when every row is a fold. Here the
+trees of all folds descend together, and only along the paths that some question takes. A question
+can name its own training row's weight; that row is then subtracted from the statistics before each
+split is chosen, so one descent stands for a separate tree without each row.
+
+A large node is split from a histogram that Spark aggregates. Once a node is small, one task
+finishes it and tries every threshold.
+"""
+
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.joins import join_lookup
+from footfall.sources.scratch import checkpoint
+
+# A node is small if it has at most this many rows, of which at most this many leave themselves out.
+MAX_NODE_ROWS = 50_000
+MAX_NODE_HELD_OUT = 1_500
+
+# A large node's histogram tells values apart by their leading bits, to about a tenth of a percent.
+_HISTOGRAM_BITS = 10
+
+_CELLS_PER_STEP = 2**17
+_MIN_GAIN = 1e-13
+
+_ANSWERS = "id BIGINT, prediction DOUBLE"
+_QUESTIONS = "node STRING, id BIGINT, features ARRAY<DOUBLE>, label DOUBLE, weight DOUBLE"
+_BRANCH = ("feature", "threshold", "left")
+
+
+class _Bins(NamedTuple):
+    """A node's training rows grouped by feature and value, in that order."""
+
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int) -> DataFrame:
+    """Each question's ``id`` and ``prediction`` from the tree grown on the rows of its ``node``.
+
+    Both inputs have ``node`` (a name for the tree), ``features``, ``label`` and a whole-number
+    ``weight``. A question's weight is 0, or that of its own row among the tree's training rows.
+    """
+    answers = []
+    for depth in range(max_depth, -1, -1):
+        training, questions = checkpoint(training), checkpoint(questions)
+        nodes = checkpoint(_node_sizes(training, questions))
+        large = nodes.where("n_chunks > 1")
+        if large.isEmpty():
+            answers.append(_finish(training, questions, depth))
+            break
+        small = nodes.where("n_chunks = 1")
+        answers.append(_finish(_within(training, small), _within(questions, small), depth))
+        training, questions, leaves = _split(_within(training, large), questions, large, depth)
+        answers.append(leaves)
+    return reduce(DataFrame.unionByName, answers)
+
+
+def _node_sizes(training: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each node's rows, and the number of tasks over which its questions must be spread."""
+    members = training.select("node", F.lit(False).alias("held_out")).unionByName(
+        questions.select("node", (F.col("weight") > 0).alias("held_out"))
+    )
+    load = F.greatest(F.count("*") / MAX_NODE_ROWS, F.count_if("held_out") / MAX_NODE_HELD_OUT)
+    return members.groupBy("node").agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_chunks"))
+
+
+def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_lookup(rows, nodes, ["node"], weight="n_rows")
+
+
+def _finish(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
+    """Grow the rest of each small node in one task."""
+    n_tasks = training.sparkSession.sparkContext.defaultParallelism
+    known, asked = (side.repartition(n_tasks, "node").groupBy("node") for side in (training, questions))
+    return known.cogroup(asked).applyInPandas(partial(_grow, depth=depth), _ANSWERS)
+
+
+def _split(
+    training: DataFrame, questions: DataFrame, nodes: DataFrame, depth: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Take large nodes one level down: the children's rows and questions, and finished answers."""
+    value = F.col("value")
+    unit = F.pow(2, F.floor(F.log2(F.abs(value))) - (_HISTOGRAM_BITS - 1))
+    bins = (
+        training.select("*", F.posexplode("features").alias("feature", "value"))
+        .groupBy("node", "n_chunks", "feature", (F.floor(value / unit) * unit).alias("bin"))
+        .agg(
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * F.col("label")).alias("total"),
+        )
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+    )
+    choices = checkpoint(
+        _within(questions, nodes)
+        .withColumn("chunk", F.pmod("id", "n_chunks"))
+        .groupBy("node", "chunk")
+        .cogroup(bins.groupBy("node", "chunk"))
+        .applyInPandas(
+            partial(_choose_in_chunk, depth=depth),
+            f"{_QUESTIONS}, feature INT, threshold DOUBLE, prediction DOUBLE",
+        )
+    )
+
+    goes_left: Column = F.get("features", "feature") <= F.col("threshold")
+    child = F.concat_ws("/", "node", *_BRANCH).alias("node")
+    descending = choices.where("feature >= 0").withColumn("left", goes_left)
+    branches = descending.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")
+    followers = _within(training, branches).where(goes_left == F.col("left"))
+    return (
+        followers.select(child, "features", "label", "weight"),
+        descending.select(child, "id", "features", "label", "weight"),
+        choices.where("feature < 0").select("id", "prediction"),
+    )
+
+
+def _choose_in_chunk(questions: pd.DataFrame, bins: pd.DataFrame, *, depth: int) -> pd.DataFrame:
+    if questions.empty or bins.empty:
+        return pd.DataFrame()
+    bins = bins.sort_values(["feature", "low"])
+    feature, threshold, mean = _choose(
+        _Bins(*(bins[name].to_numpy() for name in _Bins._fields)), *_arrays(questions), depth
+    )
+    chosen = questions.assign(feature=feature, threshold=threshold, prediction=mean)
+    return chosen.drop(columns=["chunk", "n_chunks"])
+
+
+def _grow(training: pd.DataFrame, questions: pd.DataFrame, *, depth: int) -> pd.DataFrame:
+    if questions.empty or training.empty:
+        return pd.DataFrame()
+    x, y, weight = _arrays(training)
+    asked_x, asked_y, own = _arrays(questions)
+    predictions = np.empty(len(questions))
+    pending = [(np.arange(len(training)), np.arange(len(questions)), depth)]
+    while pending:
+        rows, asked, levels = pending.pop()
+        bins = _exact_bins(x[rows], y[rows], weight[rows])
+        features, thresholds, means = _choose(
+            bins, asked_x[asked], asked_y[asked], own[asked], levels
+        )
+        predictions[asked] = means
+        sides = asked_x[asked, features] <= thresholds
+        for feature, threshold, left in set(zip(features, thresholds, sides)):
+            if feature >= 0:
+                same = (features == feature) & (thresholds == threshold) & (sides == left)
+                followers = rows[(x[rows, feature] <= threshold) == left]
+                pending.append((followers, asked[same], levels - 1))
+    return questions[["id"]].assign(prediction=predictions)
+
+
+def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.stack(rows["features"]), rows["label"].to_numpy(), rows["weight"].to_numpy()
+
+
+def _exact_bins(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> _Bins:
+    order = x.T.argsort(axis=1)
+    values = np.take_along_axis(x.T, order, axis=1)
+    starts = np.flatnonzero(np.diff(values, axis=1, prepend=-np.inf))
+    distinct = values.ravel()[starts]
+    weights, totals = (np.add.reduceat(v[order.ravel()], starts) for v in (weight, weight * y))
+    return _Bins(starts // len(x), distinct, distinct, weights, totals)
+
+
+def _choose(
+    bins: _Bins, x: np.ndarray, y: np.ndarray, own: np.ndarray, levels: int
+) -> tuple[np.ndarray, ...]:
+    """Per question: the best split's feature (-1 at a leaf) and threshold, and the node's mean."""
+    if not own.any():
+        return tuple(np.repeat(v, len(x)) for v in _best_splits(bins, x[:1], y[:1], own[:1], levels))
+    step = max(_CELLS_PER_STEP // len(bins.low), 1)
+    parts = (slice(start, start + step) for start in range(0, len(x), step))
+    chosen = [_best_splits(bins, x[part], y[part], own[part], levels) for part in parts]
+    return tuple(np.concatenate(values) for values in zip(*chosen))
+
+
+def _best_splits(
+    bins: _Bins, x: np.ndarray, y: np.ndarray, own: np.ndarray, levels: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Score a cut after every bin (columns) for every question (rows), without its own row."""
+    first = bins.feature == 0
+    node_weight, node_total = bins.weight[first].sum(), bins.total[first].sum()
+    weight, total = node_weight - own, node_total - own * y
+
+    own_left = (x[:, bins.feature] <= bins.high) * own[:, None]
+    left_weight = np.cumsum(bins.weight) - bins.feature * node_weight - own_left
+    left_total = np.cumsum(bins.total) - bins.feature * node_total - own_left * y[:, None]
+    balance = left_weight * (weight[:, None] - left_weight)
+    contrast = left_total * weight[:, None] - left_weight * total[:, None]
+    gain = np.divide(contrast**2, balance, out=np.zeros_like(balance), where=balance > 0)
+
+    # The threshold lies halfway to the next value, skipping a bin that only the question fills.
+    each, best = np.arange(len(x)), gain.argmax(axis=1)
+    above = np.minimum(best + 1, len(bins.low) - 1)
+    above += left_weight[each, above] == left_weight[each, best]
+    threshold = (bins.high[best] + bins.low.take(above, mode="clip")) / 2
+    splits = (levels > 0) & (gain[each, best] > _MIN_GAIN * total**2)
+    return np.where(splits, bins.feature[best], -1), threshold, total / weight
