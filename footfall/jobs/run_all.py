@@ -12,8 +12,7 @@ from footfall.operators.load import MODEL_WINDOW
 from footfall.operators.parsing import rejected_lines
 from footfall.operators.prediction import predict_probes
 from footfall.operators.sessions import SESSION_GAP
-from footfall.sources import schemas
-from footfall.sources.formats import literal_table, read_log_text
+from footfall.sources.formats import literal_table, read_log_text, read_probes, read_ranges
 from footfall.sources.store import Replace, TableStore
 
 REJECTS = "rejects"
@@ -52,10 +51,10 @@ def run_all(
         return read_log_text(spark, settings.log_path)
 
     def ranges() -> DataFrame:
-        return spark.read.schema(schemas.GEO_RANGES).parquet(settings.ranges_path)
+        return read_ranges(spark, settings.ranges_path)
 
     def predictions() -> DataFrame:
-        probes = spark.read.schema(schemas.PROBES).parquet(settings.probes_path)
+        probes = read_probes(spark, settings.probes_path)
         return predict_probes(probes, store.read(PROFILES), ranges())
 
     def save(name: str, rows: DataFrame, partition_by: str | None = None) -> None:

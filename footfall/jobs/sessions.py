@@ -92,4 +92,5 @@ def rewrite_days(store: TableStore, changed: DataFrame, superseded: DataFrame) -
 
 
 def _dated(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn(_PARTITION, utc_date("end_sec"))
+    measures = sorted(set(sessions.columns) - {*SESSION_ID, _PARTITION})
+    return sessions.select(*SESSION_ID, *measures, utc_date("end_sec").alias(_PARTITION))

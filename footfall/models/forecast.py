@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,9 +206,18 @@ def _estimator_forecast(features: DataFrame, window: int, estimator: Estimator)
         .sortWithinPartitions("bucket_no")
         .select("features", F.round(F.col(TARGET) * BUCKET_SECONDS).alias("label"))
     )
-    scored = estimator.fit(training).transform(vectors)
-    per_second = F.col("prediction") / BUCKET_SECONDS
-    return scored.select(*features.columns, per_second.alias("prediction"))
+    model = estimator.fit(training)
+
+    # From very few rows a bootstrap sample can come out empty. Its tree predicts zero requests,
+    # which no real bucket has, and must not count in the mean.
+    trees = getattr(model, "trees", [model])
+    any_row = Vectors.zeros(len(feature_names(window)))
+    n_grown = sum(tree.predict(any_row) > 0 for tree in trees)
+    requests = F.col("prediction")
+    if n_grown < len(trees):
+        requests = requests * len(trees) / n_grown
+    per_second = (requests / BUCKET_SECONDS).alias("prediction")
+    return model.transform(vectors).select(*features.columns, per_second)
 
 
 def _without_forecast(features: DataFrame, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
@@ -53,7 +53,8 @@ def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int)
     """
     answers = []
     for depth in range(max_depth, -1, -1):
-        training, questions = checkpoint(training), checkpoint(questions)
+        # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
+        training, questions = checkpoint(training), checkpoint(questions.toDF(*questions.columns))
         nodes = checkpoint(_node_sizes(training, questions))
         large = nodes.where("n_chunks > 1")
         if large.isEmpty():
@@ -82,7 +83,8 @@ def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 def _finish(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
     """Grow the rest of each small node in one task."""
     n_tasks = training.sparkSession.sparkContext.defaultParallelism
-    known, asked = (side.repartition(n_tasks, "node").groupBy("node") for side in (training, questions))
+    known = training.repartition(n_tasks, "node").groupBy("node")
+    asked = questions.repartition(n_tasks, "node").groupBy("node")
     return known.cogroup(asked).applyInPandas(partial(_grow, depth=depth), _ANSWERS)
 
 
@@ -114,7 +116,7 @@ def _split(
         )
     )
 
-    goes_left: Column = F.get("features", "feature") <= F.col("threshold")
+    goes_left = F.get("features", "feature") <= F.col("threshold")
     child = F.concat_ws("/", "node", *_BRANCH).alias("node")
     descending = choices.where("feature >= 0").withColumn("left", goes_left)
     branches = descending.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")

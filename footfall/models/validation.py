@@ -67,7 +67,8 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     columns = [*feature_names(window), TARGET]
     total = total_moments(training, columns)
     if total is None or total.n < 2:
-        training = training.limit(0)
+        unknown = (F.lit(None).cast("double").alias(model) for model in MODELS)
+        return training.select("bucket_no", "bucket_start", TARGET, *unknown)
     linear_models = {
         "linear": _on_matrix(partial(held_out_least_squares, total), columns),
         "lasso": _on_matrix(partial(held_out_lasso, total, penalty=LASSO_PENALTY), columns),
@@ -77,9 +78,9 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     everyone = rows.withColumns({"node": F.lit("all"), "weight": F.lit(1.0)})
 
     samples = F.sequence(F.lit(1), F.lit(FOREST_TREES * _SAMPLES_PER_TREE))
-    lacking = F.filter(samples, lambda sample: _bootstrap_weight(sample) == 0)
+    lacking = F.filter(samples, lambda sample: bootstrap_weight(sample) == 0)
     asked = checkpoint(rows.withColumn("sample", F.explode(F.slice(lacking, 1, FOREST_TREES))))
-    n_samples = asked.agg(F.max("sample")).first()[0] or 1
+    n_samples = asked.agg(F.max("sample")).first()[0]
     sample_name = F.col("sample").cast("string")
     return _side_by_side(
         _predict_in_batches(training, ["bucket_no", "bucket_start", TARGET], linear_models),
@@ -241,6 +242,13 @@ def walk_forward(features: DataFrame, min_history: int, window: int = MODEL_WIND
     return hours.unionByName(openings).groupBy("day").applyInPandas(replay_day, schema)
 
 
+def bootstrap_weight(sample: Column) -> Column:
+    """How often a bootstrap sample draws row ``id``: Poisson with mean 1, from a hash."""
+    uniform = F.xxhash64(F.lit(FOREST_SEED), sample, "id") / 2.0**64 + 0.5
+    at_most = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+    return F.size(F.filter(F.lit(at_most), lambda limit: uniform > limit)).cast("double")
+
+
 def _score(prediction: Column | str) -> Column:
     prediction = F.col(prediction) if isinstance(prediction, str) else prediction
     return -F.avg((prediction - F.col(TARGET)) ** 2)
@@ -296,17 +304,10 @@ def _for_samples(rows: DataFrame, n_samples: int) -> DataFrame:
 
 
 def _bootstrap(rows: DataFrame, n_samples: int) -> DataFrame:
-    weighted = _for_samples(rows, n_samples).withColumn("weight", _bootstrap_weight(F.col("sample")))
+    weighted = _for_samples(rows, n_samples).withColumn("weight", bootstrap_weight(F.col("sample")))
     return weighted.where("weight > 0")
 
 
-def _bootstrap_weight(sample: Column) -> Column:
-    """How often a bootstrap sample draws a row: Poisson with mean 1, from a repeatable hash."""
-    uniform = F.xxhash64(F.lit(FOREST_SEED), sample, "id") / 2.0**64 + 0.5
-    at_most = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
-    return F.size(F.filter(F.lit(at_most), lambda limit: uniform > limit)).cast("double")
-
-
 def _side_by_side(predictions: DataFrame, **tree_answers: DataFrame) -> DataFrame:
     """Join each tree model's answers, averaged over its trees, to the other predictions."""
     averaged = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -43,19 +43,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     if _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup.drop(weight)), on)
 
+    # Hot keys are known by their hash, so this table is at most 10,000 pairs of numbers.
+    key_hash = F.xxhash64(*on)
     rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
-    lookup = lookup.withColumn("_salts", F.ceil(F.col(weight) / rows_per_salt)).drop(weight)
-    hot = lookup.where("_salts > 1").select(*on, "_salts").distinct()
-    hot = broadcast_if_small(hot.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+    hot = checkpoint(
+        lookup.where(F.col(weight) > rows_per_salt)
+        .groupBy(key_hash.alias("_hot_key"))
+        .agg(F.ceil(F.max(weight) / rows_per_salt).alias("_salts"))
+        .orderBy(F.desc("_salts"))
+        .limit(_MAX_SALTED_KEYS)
+    )
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
     # The partition id tells exact copies apart and, unlike a random number, is the same when a
     # lost task is run again.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = join_null_safe(rows, hot, on, "left").select(
-        *rows.columns, F.pmod(spread, F.coalesce("_salts", F.lit(1))).alias("_salt")
-    )
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    repeated = lookup.withColumn("_salt", every_salt).drop("_salts")
+    n_salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
+    repeated = with_salt(lookup.drop(weight), F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(salted, repeated, [*on, "_salt"]).drop("_salt")
 
 

@@ -15,7 +15,9 @@ def _asked(questions: str) -> str:
     """SQL that locates a table of ``probe_id`` and ``ip`` as ``asked``."""
     return f"""
 numbered AS MATERIALIZED (SELECT *, {address_number("ip")} AS ip_num FROM ({questions})),
-asked AS (SELECT * FROM numbered LEFT JOIN geo_ranges ON ip_num BETWEEN ip_start AND ip_end)"""
+covered AS MATERIALIZED (
+    SELECT probe_id, r.* FROM numbered JOIN geo_ranges r ON ip_num BETWEEN ip_start AND ip_end
+), asked AS MATERIALIZED (SELECT * FROM numbered LEFT JOIN covered USING (probe_id))"""
 
 
 _ASKED_PROBES = _asked("SELECT DISTINCT probe_id, ip FROM probes")
@@ -78,15 +80,14 @@ WITH parsed AS (
         END AS defect
     FROM parsed
 ), sound AS (SELECT * FROM checked WHERE defect IS NULL),
-clashing AS (
-    SELECT a.line_no FROM sound a JOIN sound b ON a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end
-    GROUP BY a.line_no HAVING count(*) > 1
+touching AS (
+    SELECT a.line_no, count(*) AS n
+    FROM sound a JOIN sound b ON a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end GROUP BY ALL
 )
-SELECT line_no,
-    coalesce(defect, if(line_no IN (FROM clashing), 'overlap', 'accepted')) AS verdict,
+SELECT line_no, coalesce(defect, if(n > 1, 'overlap', 'accepted')) AS verdict,
     ip_start, ip_end, country, city, CASE WHEN verdict = 'accepted' THEN north END AS latitude,
     CASE WHEN verdict = 'accepted' THEN east END AS longitude
-FROM checked
+FROM checked LEFT JOIN touching USING (line_no)
 """
 
 RELOCATE_PROFILES = f"""

@@ -15,7 +15,9 @@ from footfall.sources import schemas
 # RFC 4180 quoting, with white space and line breaks inside fields kept as they are.
 _CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,10 +37,10 @@ def write_log_text(lines: DataFrame, path: str) -> None:
     lines.select("value").write.text(path)
 
 
-def read_release_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_release_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """The records of a location release. A missing field is null and a quoted ``""`` is empty."""
     reader = spark.read.schema(schemas.GEO_RELEASE).options(**_CSV_OPTIONS)
-    return reader.csv(path, nullValue=_UNUSED_NULL_MARKER)
+    return reader.csv(path, nullValue=_UNUSED_NULL_MARKER, lineSep=line_end)
 
 
 def write_release_csv(release: DataFrame, path: str) -> None:
@@ -46,6 +48,16 @@ def write_release_csv(release: DataFrame, path: str) -> None:
     release.select(*schemas.columns(schemas.GEO_RELEASE)).write.options(**_CSV_OPTIONS).csv(path)
 
 
+def read_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """A location database stored as Parquet."""
+    return spark.read.schema(schemas.GEO_RANGES).parquet(path)
+
+
+def read_probes(spark: SparkSession, path: str) -> DataFrame:
+    """Addresses to predict for, stored as Parquet."""
+    return spark.read.schema(schemas.PROBES).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return that table, read with the rows' schema."""
     rows.write.parquet(path, partitionBy=partition_by)

@@ -14,7 +14,7 @@ _ADDRESSES = [
     *(f"10.{b}.0.{d}" for b in (0, 1, 3, 6, 9) for d in (0, 10, 20, 255)),
     *("10.0.0.010", "010.0.0.10", "200.0.0.1", "255.255.255.255", "unknown", "10.0.0", "1.2.3.256"),
 ]
-_URLS = ["/a", "/A", "/a?x=1", "/café", "/café", "/\U0001f600", "/～", "/" + "x" * 3000]
+_URLS = ["/a", "/A", "/a?x=1", "/\u00e9", "/e\u0301", "/\U0001f600", "/\uff5e", "/" + "x" * 3000]
 _TAILS = [' "One/1" c t', ' "Two \\"2\\"" - - more', ' "" c t', ' "-" - -', "", ' "cut', ' "One/1" c']
 _MIDDLES = [
     *(f"0.1 {time} 0.1 200 200 0 9" for time in ("0", "0.25", "0.5", "3", "9999.5", "1e3", ".5")),
@@ -124,7 +124,7 @@ def _profiles(chance: random.Random) -> list[tuple]:
 
 def _probes(chance: random.Random) -> list[tuple]:
     asked = [_scattered_address(chance, 5) for _ in range(150)] + ["10.0.0.5"] * 80 + _ADDRESSES
-    asked += [None, None, "", " 10.0.0.10", "10.0.0.10\n", "10.0.0.10:80", "::1", "١.0.0.1"]
+    asked += [None, None, "", " 10.0.0.10", "10.0.0.10\n", "10.0.0.10:80", "::1", "\u0661.0.0.1"]
     rows = [(n, ip, instant(MIDNIGHT + chance.randrange(9999))) for n, ip in enumerate(asked)]
     return rows + chance.sample(rows, 30)
 

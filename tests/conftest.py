@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.session import RECOMMENDED_SETTINGS
 from tests.support import settings
 
 
@@ -15,10 +16,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

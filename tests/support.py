@@ -6,13 +6,16 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import schemas
+from footfall.sources.folders import Folder
 from footfall.sources.formats import literal_table
 
 TABLES = {
@@ -131,3 +134,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key in values:
             spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(recorded: bool = False) -> Iterator[None]:
+    """Expect a job to die with its next commit's data written, before or after recording it."""
+    create_text = Folder.create_text
+
+    def die(*arguments) -> None:
+        if recorded:
+            create_text(*arguments)
+        raise Stopped("stopped at commit")
+
+    with patch.object(Folder, "create_text", die), pytest.raises(Exception, match="stopped at commit"):
+        yield
