@@ -2,16 +2,18 @@
 
 import argparse
 import inspect
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import profiles, run_all
+from footfall.jobs import ingest, profiles, run_all
 from footfall.plans import catalog
 from footfall.reports.views import run_sql
 from footfall.session import open_session
 from footfall.sources import tables
 from footfall.sources.formats import read_probes, read_ranges, write_table
+from footfall.sources.store import TableStore
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -42,6 +44,12 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_all.output_sizes(run_all.run_all(spark, settings, options.output, options.until))
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = TableStore(spark, options.store)
+    ingest.load_delivery(store, ingest.read_delivery(spark, options.log), f"load {uuid.uuid4()}")
+    return store.read(ingest.LOADED_FILES)
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     probes, ranges = read_probes(spark, options.probes), read_ranges(spark, options.ranges)
     return profiles.predict_from_saved(options.profiles, probes, ranges)
@@ -68,7 +76,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     everything = add("run-all", _run_all, "run all log jobs, resuming an unfinished run")
-    everything.add_argument("--log", required=True, help="access-log text files")
     everything.add_argument("--output", required=True, help="folder for all outputs")
     everything.add_argument(
         "--gap", type=_positive, default=run_all.Settings.gap, help="seconds that end a session"
@@ -80,6 +87,11 @@ def _parser() -> argparse.ArgumentParser:
         "--until", choices=run_all.OUTPUTS, default=run_all.OUTPUTS[-1], help="last output to make"
     )
 
+    load = add("load", _load, "add log files to a request table, skipping lines loaded before")
+    load.add_argument("--store", required=True, help="folder of the request table")
+    for from_log in (everything, load):
+        from_log.add_argument("--log", required=True, help="access-log text files")
+
     predict = add("predict", _predict, "answer probes from saved profiles, without the log")
     predict.add_argument("--profiles", required=True, help="output folder of an earlier run")
 

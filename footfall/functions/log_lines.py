@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import endpoint_address, endpoint_port
 from footfall.functions.times import log_seconds, log_timestamp
 
-_LAYOUT = r'\A\S++ \S++ [^\s:]++:\d{1,5} \S++(?: \S++){3}(?: \d++){4} "\S++ \S++ \S+"'
+# Any character but ASCII white space. Spelled out, Java matches it several times faster than \S.
+_INK = r"[^ \t\n\x0B\f\r]"
+
+_FIELD = f"{_INK}++"
+_CLIENT = r"[^ \t\n\x0B\f\r:]++:[0-9]{1,5}"
+_REQUEST = f'"{_FIELD} {_FIELD} {_INK}+"'
+_LAYOUT = rf"\A{_FIELD} {_FIELD} {_CLIENT}(?: {_FIELD}){{4}}(?: [0-9]++){{4}} {_REQUEST}"
+
 _BLANK = r"\A\s*\z"
-_DURATION = r"\A\d+(?:\.\d+)?\z"
+_DURATION = r"\A[0-9]+(?:\.[0-9]+)?\z"
 
 # Both patterns apply to the end of the line, from the protocol on. The possessive loop keeps a
 # long user agent from overflowing the regex engine's stack.
-_PROTOCOL = r'\A(\S+)"'
-_TAIL = r'(?s)\A\S+" "((?:[^"\\]++|\\.)*+)" (\S+) (\S+)'
+_PROTOCOL = rf'\A({_INK}+)"'
+_TAIL = rf'(?s)\A{_INK}+" "((?:[^"\\]++|\\.)*+)" ({_FIELD}) ({_FIELD})'
 
 
 def line_seconds(line: Column) -> Column:

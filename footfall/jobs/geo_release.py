@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.geo import accepted_ranges, judge_release
+from footfall.operators.geo import accepted_ranges, check_release
 from footfall.sources.formats import read_release_csv, write_table
 from footfall.sources.scratch import checkpoint
 
@@ -13,7 +13,7 @@ def load_release(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
 
     Accepted ranges go to ``<output>/geo_ranges``, all other records to ``<output>/quarantine``.
     """
-    judged = checkpoint(judge_release(read_release_csv(spark, csv_path)))
-    write_table(accepted_ranges(judged), f"{output}/geo_ranges")
-    write_table(judged.where(F.col("verdict") != "accepted"), f"{output}/quarantine")
-    return judged
+    checked = checkpoint(check_release(read_release_csv(spark, csv_path)))
+    write_table(accepted_ranges(checked), f"{output}/geo_ranges")
+    write_table(checked.where(F.col("verdict") != "accepted"), f"{output}/quarantine")
+    return checked

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.times import floor_to
+from footfall.operators.cumulative import running_totals
 from footfall.operators.parsing import LINE_KEY, parse_requests, rejected_lines, with_log_date
 from footfall.sources import schemas
 from footfall.sources.formats import read_log_text, write_table
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Append, TableStore
 
 REQUESTS = "requests"
@@ -35,6 +36,25 @@ def dated_requests(lines: DataFrame) -> DataFrame:
     return with_log_date(parse_requests(lines)).to(StructType.fromDDL(schemas.DATED_REQUESTS))
 
 
+def read_delivery(spark: SparkSession, log_path: str) -> DataFrame:
+    """Log text files as delivered lines, with file name, line number and the file's time.
+
+    A large file is still read in splits; each split's lines are numbered on from the ones before.
+    """
+    lines = spark.read.text(log_path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_name AS log_file",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_modification_time AS delivered_at",
+        "monotonically_increasing_id() AS position",
+        "1 AS lines",
+        "value",
+    )
+    split = F.col("split")
+    numbered = running_totals(lines, ["lines"], order=["position"], block=split, by=["file_path"])
+    return numbered.select("log_file", F.col("cum_lines").alias("line_no"), "delivered_at", "value")
+
+
 def adopt_requests(store: TableStore, requests: DataFrame, label: str) -> None:
     """Add already parsed requests, whose file and line are unknown, to a store's request table."""
     if store.has_commit(label):
@@ -53,10 +73,10 @@ def load_delivery(store: TableStore, lines: DataFrame, label: str) -> None:
     """
     if store.has_commit(label):
         return
-    lines = lines.select(*LINE_KEY, "value")
+    lines = lines.select(*LINE_KEY, "value").distinct()
     if LOADED_FILES in store:
         lines = _not_loaded(lines, store.read(LOADED_FILES))
-    fresh = checkpoint(lines.distinct())
+    fresh = stage(lines)
     requests = with_log_date(parse_requests(fresh, keep=LINE_KEY)).select(
         *schemas.columns(schemas.DATED_REQUESTS), *LINE_KEY
     )

@@ -11,7 +11,7 @@ def outcomes_of(table: str) -> str:
 
 
 def read_with_outcomes(store: TableStore, table: str, otherwise: str) -> DataFrame:
-    """A stored table with each row's ``outcome``; rows left alone by the update get ``otherwise``."""
+    """A stored table with each row's ``outcome``; rows that were left alone get ``otherwise``."""
     rows, outcomes = store.read(table), store.read(outcomes_of(table))
     key = [name for name in outcomes.columns if name != "outcome"]
     return (

@@ -12,7 +12,7 @@ from footfall.operators.profiles import address_activity, as_profiles, unlocated
 from footfall.operators.sessions import SESSION_GAP, session_table
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Replace, TableStore, Upsert
 
 PROFILES = "ip_profiles"
@@ -42,7 +42,7 @@ def build_profiles(
 
 def store_profiles(store: TableStore, sessions: DataFrame, ranges: DataFrame, label: str) -> None:
     """Make the profiles and the unlocated addresses of ``sessions`` those of the store."""
-    activity = checkpoint(locate(address_activity(sessions), ranges))
+    activity = stage(locate(address_activity(sessions), ranges))
     changes = {PROFILES: Replace(as_profiles(activity)), UNLOCATED: Replace(unlocated(activity))}
     store.commit(label, changes)
 
@@ -61,7 +61,7 @@ def predict_from_saved(profiles_path: str, probes: DataFrame, ranges: DataFrame)
 
 
 def upsert_profiles(store: TableStore, fresh: DataFrame, label: str) -> None:
-    """Replace the profiles seen again (``updated``), add the others (``inserted``), keep the rest."""
+    """Replace profiles seen again (``updated``), add new ones (``inserted``), keep the rest."""
     if store.has_commit(label):
         return
     known = store.read(PROFILES).select("client_ip", F.lit("updated").alias("outcome"))

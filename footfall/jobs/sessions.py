@@ -16,7 +16,7 @@ from footfall.operators.session_merge import (
 from footfall.operators.sessions import SESSION_GAP, session_spans, session_table
 from footfall.reports.sessions import most_engaged, sessions_with_endpoint
 from footfall.sources.formats import write_table
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Replace, TableStore
 
 SESSIONS = "sessions"
@@ -47,7 +47,7 @@ def store_sessions(
 ) -> None:
     """Make the sessions of ``requests`` the store's session table."""
     sessions = _dated(session_table(requests, gap=gap))
-    store.commit(label, {SESSIONS: Replace(sessions, _PARTITION)}, session_gap=gap)
+    store.commit(label, {SESSIONS: Replace(_by_day(sessions), _PARTITION)}, session_gap=gap)
 
 
 def merge_delivery(store: TableStore, delivery: DataFrame, requests: DataFrame, label: str) -> None:
@@ -61,7 +61,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame, requests: DataFrame,
         return
     gap = store.properties.get("session_gap", SESSION_GAP)
     changed, superseded = stored_changes(store, delivery, gap)
-    changed = checkpoint(recount_sessions(changed, requests, gap))
+    changed = stage(recount_sessions(changed, requests, gap))
     outcome = F.get(F.lit(["new", "extended", "joined"]), F.least("n_stored", F.lit(2)).cast("int"))
     changes = {
         SESSIONS: rewrite_days(store, changed, superseded),
@@ -72,7 +72,7 @@ def merge_delivery(store: TableStore, delivery: DataFrame, requests: DataFrame,
 
 def stored_changes(store: TableStore, delivery: DataFrame, gap: int) -> SessionChanges:
     """What a delivery does to the store's sessions. Days that it cannot reach are not read."""
-    arrived = checkpoint(session_spans(delivery, gap=gap))
+    arrived = stage(session_spans(delivery, gap=gap))
     if SESSIONS not in store:
         return SessionChanges(arrived.withColumn("n_stored", F.lit(0)), arrived.limit(0))
     earliest = F.lit(arrived.agg(F.min("start_sec")).first()[0]).cast("long")
@@ -88,7 +88,12 @@ def rewrite_days(store: TableStore, changed: DataFrame, superseded: DataFrame) -
     if days:
         on_those_days = store.read(SESSIONS).where(F.col(_PARTITION).isin(days))
         rows = rows.unionByName(on_those_days.join(superseded, list(SESSION_ID), "left_anti"))
-    return Append(rows, _PARTITION, replacing=days)
+    return Append(_by_day(rows), _PARTITION, replacing=days)
+
+
+def _by_day(sessions: DataFrame) -> DataFrame:
+    """Regroup rows, splitting large days, so that not every task writes a file for every day."""
+    return sessions.hint("rebalance", _PARTITION)
 
 
 def _dated(sessions: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import checkpoint, stage
 
 # A node is small if it has at most this many rows, of which at most this many leave themselves out.
 MAX_NODE_ROWS = 50_000
@@ -53,16 +53,13 @@ def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int)
     """
     answers = []
     for depth in range(max_depth, -1, -1):
-        # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
-        training, questions = checkpoint(training), checkpoint(questions.toDF(*questions.columns))
         nodes = checkpoint(_node_sizes(training, questions))
-        large = nodes.where("n_chunks > 1")
+        small, large = nodes.where("n_chunks = 1"), nodes.where("n_chunks > 1")
         if large.isEmpty():
             answers.append(_finish(training, questions, depth))
             break
-        small = nodes.where("n_chunks = 1")
         answers.append(_finish(_within(training, small), _within(questions, small), depth))
-        training, questions, leaves = _split(_within(training, large), questions, large, depth)
+        training, questions, leaves = _split(training, questions, large, depth)
         answers.append(leaves)
     return reduce(DataFrame.unionByName, answers)
 
@@ -80,12 +77,19 @@ def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return join_lookup(rows, nodes, ["node"], weight="n_rows")
 
 
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Pair up groups on all cores: they are few bytes, which Spark would merge, but much work."""
+    n_tasks = left.sparkSession.sparkContext.defaultParallelism
+
+    # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
+    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys) for side in (left, right))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
 def _finish(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
     """Grow the rest of each small node in one task."""
-    n_tasks = training.sparkSession.sparkContext.defaultParallelism
-    known = training.repartition(n_tasks, "node").groupBy("node")
-    asked = questions.repartition(n_tasks, "node").groupBy("node")
-    return known.cogroup(asked).applyInPandas(partial(_grow, depth=depth), _ANSWERS)
+    grow = partial(_grow, depth=depth)
+    return _cogroup(training, questions, "node").applyInPandas(grow, _ANSWERS)
 
 
 def _split(
@@ -95,7 +99,8 @@ def _split(
     value = F.col("value")
     unit = F.pow(2, F.floor(F.log2(F.abs(value))) - (_HISTOGRAM_BITS - 1))
     bins = (
-        training.select("*", F.posexplode("features").alias("feature", "value"))
+        _within(training, nodes)
+        .select("*", F.posexplode("features").alias("feature", "value"))
         .groupBy("node", "n_chunks", "feature", (F.floor(value / unit) * unit).alias("bin"))
         .agg(
             F.min(value).alias("low"),
@@ -105,12 +110,9 @@ def _split(
         )
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
     )
-    choices = checkpoint(
-        _within(questions, nodes)
-        .withColumn("chunk", F.pmod("id", "n_chunks"))
-        .groupBy("node", "chunk")
-        .cogroup(bins.groupBy("node", "chunk"))
-        .applyInPandas(
+    chunks = _within(questions, nodes).withColumn("chunk", F.pmod("id", "n_chunks"))
+    choices = stage(
+        _cogroup(chunks, bins, "node", "chunk").applyInPandas(
             partial(_choose_in_chunk, depth=depth),
             f"{_QUESTIONS}, feature INT, threshold DOUBLE, prediction DOUBLE",
         )
@@ -120,9 +122,9 @@ def _split(
     child = F.concat_ws("/", "node", *_BRANCH).alias("node")
     descending = choices.where("feature >= 0").withColumn("left", goes_left)
     branches = descending.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")
-    followers = _within(training, branches).where(goes_left == F.col("left"))
+    followers = _within(training, checkpoint(branches)).where(goes_left == F.col("left"))
     return (
-        followers.select(child, "features", "label", "weight"),
+        stage(followers.select(child, "features", "label", "weight")),
         descending.select(child, "id", "features", "label", "weight"),
         choices.where("feature < 0").select("id", "prediction"),
     )
@@ -180,7 +182,8 @@ def _choose(
 ) -> tuple[np.ndarray, ...]:
     """Per question: the best split's feature (-1 at a leaf) and threshold, and the node's mean."""
     if not own.any():
-        return tuple(np.repeat(v, len(x)) for v in _best_splits(bins, x[:1], y[:1], own[:1], levels))
+        same_for_all = _best_splits(bins, x[:1], y[:1], own[:1], levels)
+        return tuple(np.repeat(value, len(x)) for value in same_for_all)
     step = max(_CELLS_PER_STEP // len(bins.low), 1)
     parts = (slice(start, start + step) for start in range(0, len(x), step))
     chosen = [_best_splits(bins, x[part], y[part], own[part], levels) for part in parts]

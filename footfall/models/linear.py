@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from footfall.models.moments import Moments
 
-# Relative sizes below which a singular value, or a row's distance from full leverage, is noise.
+# A singular value this far below the largest is noise.
 _RANK_TOLERANCE = 1e-11
-_LEVERAGE_TOLERANCE = 1e-10
+
+# The noise in a leverage, per unit of the features' condition number.
+_LEVERAGE_NOISE = 1e-13
 
 _LASSO_TOLERANCE = 1e-9
 _LASSO_RIDGE = 1e-13
@@ -69,7 +71,7 @@ def lasso(rows: Moments, penalty: float) -> LinearModel:
 
         active = np.flatnonzero(signs)
         goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (pull - penalty * signs)[active])
+        goal[active] = np.linalg.solve(gram[active][:, active], (pull - penalty * signs)[active])
         crossing = np.flatnonzero(goal * signs < 0)
         solved = len(crossing) == 0
         if solved:
@@ -96,7 +98,8 @@ def held_out_least_squares(total: Moments, rows: np.ndarray) -> np.ndarray:
 
     whitened = (rows - total.mean)[:, :-1] @ whiten
     slack = 1 - 1 / total.n - np.sum(whitened**2, axis=1)
-    sole = slack < _LEVERAGE_TOLERANCE
+    condition = scales.max() / scales[real].min(initial=np.inf)
+    sole = slack < _LEVERAGE_NOISE * condition
     errors = rows[:, -1] - model.intercept - rows[:, :-1] @ model.weights
     errors[~sole] /= slack[~sole]
     lost = whitened[sole] @ whiten.T

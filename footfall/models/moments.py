@@ -80,7 +80,7 @@ def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         return pd.DataFrame([(*blocks[list(by)].iloc[0], *merged.to_row())])
 
     def keyed(keys: Sequence[str]) -> StructType:
-        return StructType([*(blocked.schema[key] for key in keys), *StructType.fromDDL(MOMENT_FIELDS)])
+        return StructType([*blocked.select(*keys).schema, *StructType.fromDDL(MOMENT_FIELDS)])
 
     blocks = blocked.groupBy(*by, "block").applyInPandas(reduce_block, keyed([*by, "block"]))
     return blocks.groupBy(*by).applyInPandas(merge_blocks, keyed(by))

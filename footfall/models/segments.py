@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 
 N_SEGMENTS = 5
 
@@ -28,8 +28,8 @@ def segment_visitors(profiles: DataFrame, k: int = N_SEGMENTS, seed: int = 0) ->
 
     There are ``k`` segments, none empty, or one per distinct point if there are fewer.
     """
-    visitors = profiles.select("client_ip", F.log1p("avg_length").alias("x"), F.log1p("hits").alias("y"))
-    points = checkpoint(visitors.groupBy("x", "y").agg(F.count("*").alias("n")))
+    visitors = profiles.withColumns({"x": F.log1p("avg_length"), "y": F.log1p("hits")})
+    points = stage(visitors.groupBy("x", "y").agg(F.count("*").alias("n")))
     n_points = points.count()
     if n_points <= k:
         centres = sorted((point.x, point.y) for point in points.take(k)) or [(0.0, 0.0)]
@@ -47,8 +47,8 @@ def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> list[_Centr
         .sortWithinPartitions("x", "y")
         .select(array_to_vector(F.array("x", "y")).alias("features"), "n")
     )
-    model = KMeans(k=k, seed=seed, weightCol="n", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS).fit(vectors)
-    return [_centre(*centre) for centre in model.clusterCenters()]
+    k_means = KMeans(k=k, seed=seed, weightCol="n", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+    return [_centre(*centre) for centre in k_means.fit(vectors).clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: list[_Centre], k: int) -> list[_Centre]:

@@ -132,16 +132,25 @@ def blocked(training: DataFrame, n_folds: int = N_FOLDS, window: int = MODEL_WIN
 
 def overall_scores(predictions: DataFrame) -> DataFrame:
     """One row with each model's leave-one-out score and the best model, the first on ties."""
-    scores = predictions.agg(F.count("*").alias("n_folds"), *_model_scores())
+    scores = predictions.agg(F.count("*").alias("n_folds"), *_score_columns())
     best = F.greatest(*(f"{model}_neg_mse" for model in MODELS))
     winners = (F.when(F.col(f"{model}_neg_mse") == best, model) for model in MODELS)
     return scores.withColumn("best_model", F.coalesce(*winners))
 
 
+def model_scores(predictions: DataFrame) -> DataFrame:
+    """The scores of :func:`overall_scores` as one row per ``model``."""
+    return (
+        predictions.unpivot(TARGET, list(MODELS), "model", "prediction")
+        .groupBy("model")
+        .agg(F.count("*").alias("n_folds"), _score("prediction").alias("neg_mse"))
+    )
+
+
 def fold_scores(predictions: DataFrame) -> DataFrame:
     """Each model's score on each fold of :func:`blocked`."""
     return predictions.groupBy("fold").agg(
-        F.count("*").alias("n_test"), F.min("bucket_start").alias("first_bucket"), *_model_scores()
+        F.count("*").alias("n_test"), F.min("bucket_start").alias("first_bucket"), *_score_columns()
     )
 
 
@@ -181,7 +190,8 @@ def window_search(features: DataFrame, max_window: int) -> DataFrame:
     window uses its first columns and starts some rows earlier, so two passes serve all windows.
     """
     names = feature_names(max_window)
-    rows = labelled(features).withColumn("depth", F.least(F.col("bucket_no") + 1, F.lit(max_window)))
+    buckets_so_far = F.least(F.col("bucket_no") + 1, F.lit(max_window))
+    rows = labelled(features).withColumn("depth", buckets_so_far)
     by_depth = moments_by(rows, [*names, TARGET], "depth")
 
     sizes, predictors, scores = {}, {}, []
@@ -254,7 +264,7 @@ def _score(prediction: Column | str) -> Column:
     return -F.avg((prediction - F.col(TARGET)) ** 2)
 
 
-def _model_scores() -> list[Column]:
+def _score_columns() -> list[Column]:
     return [_score(model).alias(f"{model}_neg_mse") for model in MODELS]
 
 

@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, floor_to
 from footfall.operators.joins import join_lookup, join_null_safe
+from footfall.sources.scratch import checkpoint
 
 BUCKET_SECONDS = MINUTE
 SLOTS_PER_BLOCK = 360
 
+# The columns that name a bucket.
+BUCKET = ("bucket_no", "bucket_start")
+
 _Step = Callable[[Column, Column], Column]
 
 
@@ -38,7 +42,7 @@ def assign_buckets(
     if width < 1:
         raise ValueError(f"A bucket must be at least one second wide, not {width}.")
     slotted = requests.withColumn("slot", floor_to("ts_sec", width))
-    calendar = _calendar(requests, by, width)
+    calendar = checkpoint(_calendar(requests, by, width))
     in_latest = F.col("ts_sec") >= F.col("latest_start")
     return join_lookup(slotted, calendar, [*by, "slot"], weight="n_rows").select(
         *requests.columns,
@@ -107,7 +111,8 @@ def _entry_states(blocks: DataFrame, by: Sequence[str], width: int, advance: _St
         return F.struct(free.alias("free"), end.alias("end"))
 
     def pass_through(state: Column, block: Column) -> Column:
-        end = F.filter(block["walks"], lambda walk: walk["free"] >= state["start"] + width)[0]["end"]
+        possible = F.filter(block["walks"], lambda walk: walk["free"] >= state["start"] + width)
+        end = possible[0]["end"]
         return F.when(end["opened"] == 0, state).otherwise(
             _state(end["start"], state["opened"] + end["opened"])
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import checkpoint, stage
 
 _VALUES_PER_STRETCH = 4096
 
@@ -69,7 +69,7 @@ def top_with_ties(
 
     Scores are ranked rather than rows, so a score that millions share is still one row.
     """
-    rows = checkpoint(rows)
+    rows = stage(rows)
     best_first = Window.partitionBy(*by).orderBy(F.desc(score))
     leading = (
         rows.groupBy(*by, score)
@@ -79,4 +79,4 @@ def top_with_ties(
         .withColumn(rank, F.sum("n_tied").over(best_first) - F.col("n_tied") + 1)
         .where(F.col(rank) <= limit)
     )
-    return join_lookup(rows, leading, [*by, score], weight="n_tied")
+    return join_lookup(rows, checkpoint(leading), [*by, score], weight="n_tied")

@@ -36,7 +36,7 @@ def locate(rows: DataFrame, ranges: DataFrame, address: str = "client_ip") -> Da
     )
 
 
-def judge_release(release: DataFrame) -> DataFrame:
+def check_release(release: DataFrame) -> DataFrame:
     """Give each record of a release a ``verdict``; the accepted ranges never overlap.
 
     The first that applies of ``bad_address``, ``reversed``, ``bad_coordinate``, ``repeat`` (of an
@@ -77,9 +77,9 @@ def judge_release(release: DataFrame) -> DataFrame:
     )
 
 
-def accepted_ranges(judged: DataFrame) -> DataFrame:
-    """The accepted records of :func:`judge_release` as a table that :func:`locate` can use."""
-    return judged.where(F.col("verdict") == "accepted").select(*schemas.columns(schemas.GEO_RANGES))
+def accepted_ranges(checked: DataFrame) -> DataFrame:
+    """The accepted records of :func:`check_release` as a table that :func:`locate` can use."""
+    return checked.where("verdict = 'accepted'").select(*schemas.columns(schemas.GEO_RANGES))
 
 
 def _count_touching(ranges: DataFrame) -> DataFrame:

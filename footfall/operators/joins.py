@@ -1,10 +1,13 @@
-"""Joins of a large table to a lookup table that stay balanced when one key dominates."""
+"""Joins of a large table to a lookup table that stay balanced when one key dominates.
+
+A lookup is measured before it is joined, so it is read twice: pass it staged or checkpointed.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from footfall.sources.scratch import checkpoint
 
@@ -13,8 +16,11 @@ from footfall.sources.scratch import checkpoint
 MAX_BROADCAST_BYTES = ("spark.footfall.maxBroadcastBytes", str(32 * 2**20))
 ROWS_PER_SALT = ("spark.footfall.rowsPerSalt", "100000")
 
-# Any key outside the heaviest 10,000 holds under a ten-thousandth of the rows and needs no split.
-_MAX_SALTED_KEYS = 10_000
+# Any key outside the heaviest 100,000 holds too small a share of the rows to need a split.
+_MAX_SALTED_KEYS = 100_000
+
+# More salts than this per shuffle partition would spread a key no further.
+_SALTS_PER_PARTITION = 8
 
 
 def join_null_safe(
@@ -27,35 +33,25 @@ def join_null_safe(
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a flat table and mark it for broadcast only if its measured size allows."""
-    lookup = checkpoint(lookup)
+    """Mark a lookup for broadcast only if its measured size allows; else it will be shuffled."""
     return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """Inner-join rows to a flat lookup table, spreading each hot key over many tasks.
+    """Inner-join rows to a lookup, spreading each hot key over many tasks.
 
-    The lookup's ``weight`` column says how many rows have each key and is not returned. A small
-    lookup is broadcast. Otherwise hot keys are salted in proportion to their weight, and only
-    their lookup rows are repeated.
+    The lookup's ``weight`` column says how many rows have each key, at most, and is not returned.
+    A small lookup is broadcast. Otherwise hot keys are salted in proportion to their weight, and
+    only their lookup rows are repeated.
     """
-    lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup.drop(weight)), on)
 
-    # Hot keys are known by their hash, so this table is at most 10,000 pairs of numbers.
     key_hash = F.xxhash64(*on)
-    rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
-    hot = checkpoint(
-        lookup.where(F.col(weight) > rows_per_salt)
-        .groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.max(weight) / rows_per_salt).alias("_salts"))
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_SALTED_KEYS)
-    )
+    hot_keys = F.broadcast(_hot_keys(lookup, key_hash, weight))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The partition id tells exact copies apart and, unlike a random number, is the same when a
@@ -66,10 +62,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     return join_null_safe(salted, repeated, [*on, "_salt"]).drop("_salt")
 
 
+def _hot_keys(lookup: DataFrame, key_hash: Column, weight: str) -> DataFrame:
+    """The hash of each hot key and its number of salts: two numbers per key, a few MB at most."""
+    settings = lookup.sparkSession.conf
+    rows_per_salt = int(settings.get(*ROWS_PER_SALT))
+    max_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    heaviest = (
+        lookup.where(F.col(weight) > rows_per_salt)
+        .groupBy(key_hash.alias("_hot_key"))
+        .agg(F.max(weight).alias(weight))
+        .orderBy(F.desc(weight))
+        .limit(_MAX_SALTED_KEYS)
+    )
+    n_salts = F.least(F.ceil(F.col(weight) / rows_per_salt), F.lit(max_salts))
+    return checkpoint(heaviest.select("_hot_key", n_salts.alias("_salts")))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    size = table.agg(F.sum(F.lit(8) + row_bytes)).first()[0] or 0
     return size <= int(table.sparkSession.conf.get(*MAX_BROADCAST_BYTES))
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """The room that a value takes in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return 16 + sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType() | MapType():
+            raise TypeError(f"The size of a lookup with {kind.simpleString()} is not measured.")
+    return 8

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.log_lines import is_get
-from footfall.operators.buckets import BUCKET_SECONDS, assign_buckets
+from footfall.operators.buckets import BUCKET, BUCKET_SECONDS, assign_buckets
 
 COUNTERS = ("n_users", "n_backends", "n_pairs", "n_elbs", "n_non_get", "n_get")
 
@@ -23,10 +23,7 @@ BUCKETS_PER_STRETCH = 1024
 
 def load_counters(requests: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's distinct users, backends, user-backend pairs and balancers, and its requests."""
-    get = is_get(F.col("method"))
-    routes = requests.groupBy(*dict.fromkeys([*by, "client_ip", "backend", "elb"])).agg(
-        F.count_if(~get).alias("n_non_get"), F.count_if(get).alias("n_get")
-    )
+    routes = _count_methods(requests, [*by, "client_ip", "backend", "elb"])
     return routes.groupBy(*by).agg(
         F.count_distinct("client_ip").alias("n_users"),
         F.count_distinct("backend").alias("n_backends"),
@@ -37,11 +34,21 @@ def load_counters(requests: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def bucket_counters(
+def bucket_signals(
     requests: DataFrame, by: Sequence[str] = (), width: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per request-anchored bucket: ``bucket_no``, ``bucket_start`` and the counters."""
-    return load_counters(assign_buckets(requests, by, width), [*by, "bucket_no", "bucket_start"])
+    """One row per request-anchored bucket with the four counters that become features.
+
+    Pairs roll up into users and users into buckets, which is cheaper than :func:`load_counters`.
+    """
+    bucket = [*by, *BUCKET]
+    pairs = _count_methods(assign_buckets(requests, by, width), [*bucket, "client_ip", "backend"])
+    return pairs.groupBy(*bucket).agg(
+        F.count_distinct("client_ip").alias("n_users"),
+        F.count("*").alias("n_pairs"),
+        F.sum("n_non_get").alias("n_non_get"),
+        F.sum("n_get").alias("n_get"),
+    )
 
 
 def feature_names(window: int) -> list[str]:
@@ -52,7 +59,7 @@ def feature_names(window: int) -> list[str]:
 def with_features(
     buckets: DataFrame, window: int, by: Sequence[str] = (), width: int = BUCKET_SECONDS
 ) -> DataFrame:
-    """Add to every row of :func:`bucket_counters` what its neighbours tell about it.
+    """Add to every row of :func:`bucket_signals` what its neighbours tell about it.
 
     Looking back: the features, where ``users_3`` sums ``n_users`` over this bucket and the two
     before it, and ``window_start``, the start of the oldest bucket in a full window (null if there
@@ -89,8 +96,8 @@ def load_features(
     requests: DataFrame, window: int = MODEL_WINDOW, by: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`with_features` for each bucket that has a full window, the last one included."""
-    features = with_features(bucket_counters(requests, by), window, by)
-    return features.where(F.col("window_start").isNotNull()).drop(*COUNTERS)
+    features = with_features(bucket_signals(requests, by), window, by)
+    return features.where(F.col("window_start").isNotNull())
 
 
 def labelled(features: DataFrame) -> DataFrame:
@@ -106,3 +113,10 @@ def training_columns(window: int) -> list[str]:
 def current_rps() -> Column:
     """The requests per second of a feature row's own bucket."""
     return (F.col("non_get_1") + F.col("get_1")) / BUCKET_SECONDS
+
+
+def _count_methods(requests: DataFrame, by: Sequence[str]) -> DataFrame:
+    get = is_get(F.col("method"))
+    return requests.groupBy(*dict.fromkeys(by)).agg(
+        F.count_if(~get).alias("n_non_get"), F.count_if(get).alias("n_get")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, MINUTE, floor_to, log_seconds
 from footfall.operators.joins import join_lookup
+from footfall.sources.scratch import stage
 
 _CELL = 5 * MINUTE
 
@@ -44,7 +45,7 @@ def answer_lookups(lookups: DataFrame, requests: DataFrame) -> DataFrame:
         .where(F.col("cell").between(floor_to(first, _CELL), last))
     )
     return (
-        join_lookup(celled, touched, ["client_ip", "cell"], weight="n_requests")
+        join_lookup(celled, stage(touched), ["client_ip", "cell"], weight="n_requests")
         .where(F.col("ts_sec").between(first, last))
         .select("lookup_id", *requests.columns)
     )

@@ -5,42 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import stage
+from footfall.operators.joins import broadcast_if_small
+from footfall.sources.scratch import checkpoint, stage
 
 
-def sort_and_rank(rows: DataFrame, keys: Sequence[str], n_parts: int | None = None) -> DataFrame:
+def sort_and_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort rows by ``keys`` and put ``sort_rank`` in front: 1 plus the rows strictly before.
 
-    The result has ``n_parts`` partitions in key order, so the files written from it are in order
-    by name. Tied rows may fill several partitions and still share their rank.
+    The result's partitions are in key order, so the files written from it are in order by name.
+    Tied rows may fill several partitions and still share their rank.
     """
-    n_parts = n_parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*keys)
 
     # Range bounds are drawn anew each time a plan runs, so the assignment to parts is stored.
     parts = stage(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(n_parts, *keys, "_origin")
+        .repartitionByRange(*keys, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_part"))
     )
-
-    # Both broadcast tables have one row per part.
-    edges = parts.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    edges = checkpoint(
+        parts.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    )
+    n_parts = (edges.agg(F.max("_part")).first()[0] or 0) + 1
     sizes = (
-        parts.join(F.broadcast(edges), "_part")
+        parts.join(broadcast_if_small(edges), "_part")
         .groupBy("_part", "_first", "_last")
         .agg(F.count("*").alias("n_rows"), F.count_if(key < F.col("_last")).alias("n_below_last"))
     )
-    starts = F.broadcast(_part_starts(sizes))
+    starts = broadcast_if_small(checkpoint(_part_starts(sizes)))
 
     rank_in_part = F.rank().over(Window.partitionBy("_part").orderBy(*keys))
     sort_rank = F.when(F.col("_rank") == 1, F.col("_before_first") + 1).otherwise(
         F.col("_before_part") + F.col("_rank")
     )
     return (
-        parts.repartitionById(n_parts, "_part")
+        parts.join(starts, "_part")
+        .repartitionById(n_parts, "_part")
         .withColumn("_rank", rank_in_part)
-        .join(starts, "_part")
         .sortWithinPartitions("_part", *keys)
         .select(sort_rank.alias("sort_rank"), *rows.columns)
     )

@@ -11,7 +11,7 @@ from footfall.operators.geo import locate
 from footfall.operators.joins import broadcast_if_small, join_lookup
 from footfall.operators.neighbors import with_neighbors
 from footfall.operators.sites import COORDINATES, nearest_site
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import checkpoint, stage
 
 # Each predicted column with the profile measure that it estimates.
 PREDICTED = {"pred_length": "avg_length", "pred_hits": "hits"}
@@ -27,8 +27,8 @@ def answer_probes(
     """
     probes = probes.select("probe_id", "ip").distinct()
     addresses = probes.groupBy("ip").agg(F.count("*").alias("n_probes"))
-    answers = answer(checkpoint(locate(addresses, ranges, "ip")))
-    return join_lookup(probes, answers, ["ip"], weight="n_probes")
+    answers = answer(stage(locate(addresses, ranges, "ip")))
+    return join_lookup(probes, stage(answers), ["ip"], weight="n_probes")
 
 
 def predict_probes(probes: DataFrame, profiles: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def predict(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         with_neighbors(addresses, profiles, 1)
         .join(own, "ip", "left")
-        .join(broadcast_if_small(countries), "country", "left")
+        .join(broadcast_if_small(checkpoint(countries)), "country", "left")
         .select(*addresses.columns, *_first_tier(tiers))
     )
 
@@ -73,8 +73,8 @@ def predict_held_out(profiles: DataFrame) -> DataFrame:
 
     peaks = F.struct(*(F.max(measure).alias(measure) for measure in PREDICTED.values()))
     national_peaks = _in_named_countries(profiles).groupBy("country").agg(peaks.alias("peaks"))
-    national = profiles.join(broadcast_if_small(national_peaks), "country")
-    national = _split_totals(national, ["country"], "national")
+    national = profiles.join(broadcast_if_small(checkpoint(national_peaks)), "country")
+    national = checkpoint(_split_totals(national, ["country"], "national"))
     overall = profiles.withColumn("peaks", profiles.agg(peaks).scalar())
     overall = checkpoint(_split_totals(overall, [], "overall"))
     return (
@@ -130,7 +130,7 @@ def predict_from_sites(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     points = addresses.groupBy(*COORDINATES).agg(F.count("*").alias("n_addresses"))
     nearest = nearest_site(points, sites).join(points, list(COORDINATES))
-    return join_lookup(addresses, nearest, COORDINATES, weight="n_addresses")
+    return join_lookup(addresses, checkpoint(nearest), COORDINATES, weight="n_addresses")
 
 
 def global_means(profiles: DataFrame) -> Column:

@@ -14,7 +14,7 @@ from footfall.operators.sessions import (
     session_length,
     session_slots,
 )
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 
 SESSION_ID = (*SESSION_KEYS, "start_sec")
 
@@ -40,7 +40,7 @@ def find_changes(stored: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP)
         spans, SESSION_KEYS, gap, sums=["n_requests", "n_arrived"], least=["stored_start"]
     )
     touched = F.count("n_arrived").over(Window.partitionBy(*SESSION_ID)) > 0
-    slots = checkpoint(slots.withColumn("touched", touched).where("touched"))
+    slots = stage(slots.withColumn("touched", touched).where("touched"))
 
     changed = slots.groupBy(*SESSION_ID).agg(
         F.max("last_sec").alias("end_sec"),
@@ -58,9 +58,7 @@ def recount_sessions(sessions: DataFrame, requests: DataFrame, gap: int = SESSIO
     """Count some sessions' ``url_hits`` and ``n_requests``, reading only their time range."""
     first, last = sessions.agg(F.min("start_sec"), F.max("end_sec")).first()
     slots = F.sequence(floor_to("start_sec", gap), "end_sec", F.lit(gap))
-    cover = sessions.select("*", F.explode(slots).alias("slot")).withColumn(
-        "n_requests", F.ceil(F.col("n_requests") * gap / (F.col("session_length") + gap))
-    )
+    cover = sessions.withColumn("slot", F.explode(slots))
     pages = requests.where(F.col("ts_sec").between(first, last)).select(
         *SESSION_KEYS, floor_to("ts_sec", gap).alias("slot"), *PAGE
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_to
 from footfall.operators.joins import join_lookup
+from footfall.sources.scratch import stage
 
 SESSION_KEYS = ("client_ip", "backend")
 SESSION_GAP = 1800
@@ -50,7 +51,7 @@ def tag_sessions(
         *keys, "slot", session_no.cast("long").alias("session_no"), "start_sec", "n_requests"
     )
     slotted = requests.withColumn("slot", floor_to("ts_sec", gap))
-    return join_lookup(slotted, slots, [*keys, "slot"], weight="n_requests").drop("slot")
+    return join_lookup(slotted, stage(slots), [*keys, "slot"], weight="n_requests").drop("slot")
 
 
 def as_spans(requests: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import estimates, forecasts, load, log, sessions, streams, visitors
+from footfall.plans import estimates, forecasts, load, log, sessions, steps, streams, visitors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def catalog() -> dict[str, Query]:
     """Every query by name."""
     return {
         name: function
-        for module in (log, sessions, load, forecasts, visitors, estimates, streams)
+        for module in (log, sessions, load, forecasts, visitors, estimates, streams, steps)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,7 +7,7 @@ from footfall.models import forecast, validation
 from footfall.operators.load import (
     FEATURE_WINDOW,
     TARGET,
-    bucket_counters,
+    bucket_signals,
     labelled,
     load_features,
     training_columns,
@@ -93,9 +93,15 @@ def blocked_model_comparison(
     return validation.fold_scores(predictions)
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each load model by leave-one-out on the stored requests, one row per model."""
+    predictions = validation.leave_one_out(labelled(_features(spark, data_dir)))
+    return validation.model_scores(predictions)
+
+
 def feature_window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many trailing buckets, from one to ten, predict the next minute best."""
-    features = with_features(bucket_counters(tables.web_requests(spark, data_dir)), FEATURE_WINDOW)
+    features = with_features(bucket_signals(tables.web_requests(spark, data_dir)), FEATURE_WINDOW)
     features = checkpoint(features.select("bucket_no", *training_columns(FEATURE_WINDOW)))
     return validation.window_search(features, FEATURE_WINDOW)
 

@@ -14,7 +14,8 @@ from footfall.plans.common_sql import (
 )
 
 
-def _training_set(requests: str, window: int) -> str:
+def training_set(requests: str, window: int) -> str:
+    """SQL for the features and target of one of the sources of requests."""
     features = ", ".join(
         f"(sum(n_{signal}) OVER (ORDER BY bucket_no ROWS {span - 1} PRECEDING))::BIGINT"
         f" AS {signal}_{span}"
@@ -34,15 +35,15 @@ WITH {STORED_REQUESTS}, {BUCKETS} SELECT {REQUEST_COLUMNS}, bucket_start, bucket
 
 LOAD_METRICS = f"WITH {STORED_REQUESTS}, {BUCKETS} SELECT * EXCLUDE (bucket_no) FROM buckets"
 
-TRAILING_LOAD_FEATURES = _training_set(STORED_REQUESTS, 10)
+TRAILING_LOAD_FEATURES = training_set(STORED_REQUESTS, 10)
 
-BUILD_TRAINING_SET = _training_set(DELIVERED_REQUESTS, 5)
+BUILD_TRAINING_SET = training_set(DELIVERED_REQUESTS, 5)
 
 EXTEND_TRAINING_SET = f"""
 SELECT rebuilt.*, CASE WHEN stored.bucket_start IS NULL THEN 'new'
     WHEN rebuilt <> stored THEN 'changed' ELSE 'unchanged' END AS outcome
-FROM ({_training_set(ALL_REQUESTS, 5)}) rebuilt
-LEFT JOIN ({_training_set(STORED_REQUESTS, 5)}) stored ON stored.bucket_start = rebuilt.bucket_start
+FROM ({training_set(ALL_REQUESTS, 5)}) rebuilt
+LEFT JOIN ({training_set(STORED_REQUESTS, 5)}) stored ON stored.bucket_start = rebuilt.bucket_start
 """
 
 TRAILING_DISTINCT_LOAD = f"""

@@ -43,9 +43,10 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered files to the stored requests in several runs, each line exactly once."""
     root = scratch_folder(spark)
     ingest.adopt_requests(TableStore(spark, root), tables.web_requests(spark, data_dir), "history")
-    runs = replay.deliveries(tables.raw_log(spark, data_dir), F.unix_micros("delivered_at"))
-    for number, lines in enumerate(runs):
-        ingest.load_delivery(TableStore(spark, root), lines, f"run-{number}")
+    lines = tables.raw_log(spark, data_dir)
+    run = replay.delivery_number(lines, F.unix_micros("delivered_at"))
+    for number in range(replay.N_DELIVERIES):
+        ingest.load_delivery(TableStore(spark, root), lines.where(run == number), f"run-{number}")
     return TableStore(spark, root).read(ingest.REQUESTS)
 
 
@@ -84,7 +85,7 @@ def unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all requests by address, backend and time, so each visitor's history reads in order."""
+    """Export all requests by address, backend and time, so that each history reads in order."""
     requests = tables.web_requests(spark, data_dir).select(
         "client_ip", "client_port", "backend", "url", "protocol", "ts_sec"
     )

@@ -60,7 +60,9 @@ FROM profiles JOIN sessions USING (client_ip) GROUP BY country
 
 MERGE_NEW_SESSIONS = f"""
 WITH stored AS ({SESSION_TABLE}), {ALL_REQUESTS}, {SESSIONS},
-touched AS (SELECT client_ip, backend, start_sec, bool_or(is_new) AS is_new FROM tagged GROUP BY ALL)
+touched AS (
+    SELECT client_ip, backend, start_sec, bool_or(is_new) AS is_new FROM tagged GROUP BY ALL
+)
 SELECT s.client_ip, s.backend, s.start_sec, s.end_sec, s.session_length, s.url_hits,
     CASE WHEN NOT bool_or(is_new) THEN 'unchanged' WHEN count(stored.start_sec) = 0 THEN 'new'
         WHEN count(stored.start_sec) = 1 THEN 'extended' ELSE 'joined' END AS outcome
@@ -81,7 +83,8 @@ FROM sessions GROUP BY gap_seconds
 
 REQUEST_GAP_HISTOGRAM = """
 WITH gaps AS (
-    SELECT ts_sec - lag(ts_sec) OVER (PARTITION BY client_ip, backend ORDER BY ts_sec) AS gap_seconds
+    SELECT ts_sec - lag(ts_sec) OVER (PARTITION BY client_ip, backend ORDER BY ts_sec)
+        AS gap_seconds
     FROM (SELECT DISTINCT client_ip, backend, ts_sec FROM web_requests)
 )
 SELECT gap_seconds, count(*) AS n_gaps,

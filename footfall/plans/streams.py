@@ -32,7 +32,7 @@ def stream_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the load buckets and their targets from the live log, so training data keeps growing."""
+    """Build the load buckets and their targets from the live log, as growing training data."""
     return _on_raw_log(load.BucketLoadStream(spark, *_folders(spark)), data_dir)
 
 

@@ -44,13 +44,13 @@ def upsert_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_geo_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a new edition of the location database, and store the ranges that are safe to use."""
     csv_path = replay.as_release_files(tables.geo_release(spark, data_dir))
-    judged = load_release(spark, csv_path, scratch_folder(spark))
-    return judged.select("line_no", "verdict", "ip_start", "ip_end", *geo.PLACE)
+    checked = load_release(spark, csv_path, scratch_folder(spark))
+    return checked.select("line_no", "verdict", "ip_start", "ip_end", *geo.PLACE)
 
 
 def relocate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the new location database to the profiles and show which moved or lost their place."""
-    ranges = stage(geo.accepted_ranges(geo.judge_release(tables.geo_release(spark, data_dir))))
+    ranges = stage(geo.accepted_ranges(geo.check_release(tables.geo_release(spark, data_dir))))
     profiles = tables.stored_profiles(spark, data_dir)
     return profile_jobs.relocate_profiles(profiles, ranges, scratch_folder(spark))
 

@@ -136,7 +136,8 @@ sites AS (
     SELECT latitude AS site_latitude, longitude AS site_longitude,
         avg(avg_length) AS pred_length, avg(hits) AS pred_hits
     FROM stored_profiles WHERE city <> 'NONE' AND latitude + longitude IS NOT NULL GROUP BY ALL
-), points AS (SELECT DISTINCT latitude, longitude FROM asked WHERE latitude + longitude IS NOT NULL),
+),
+points AS (SELECT DISTINCT latitude, longitude FROM asked WHERE latitude + longitude IS NOT NULL),
 nearest AS (
     SELECT * FROM points, LATERAL (
         SELECT *, 2 * 6371 * asin(least(1, sqrt(sin(radians(site_latitude - latitude) / 2) ** 2
@@ -203,8 +204,9 @@ FROM activity JOIN profiles USING (client_ip) WHERE country <> '' QUALIFY engage
 GEO_ENGAGEMENT_ROLLUP = f"""
 WITH {STORED_REQUESTS}, {PROFILES},
 places AS (SELECT client_ip, coalesce(nullif(country, ''), 'NONE') AS country, city FROM profiles)
-SELECT CASE grouping(country, city) WHEN 0 THEN 'city' WHEN 1 THEN 'country' ELSE 'all' END AS scope,
+SELECT ['city', 'country', 'all'][1 + grouping(country) + grouping(city)] AS scope,
     country, city, count(DISTINCT client_ip) AS n_ips, count(*) AS n_sessions,
-    avg(session_length) AS mean_length, avg(url_hits) AS mean_hits, max(session_length) AS max_length
+    avg(session_length) AS mean_length, avg(url_hits) AS mean_hits,
+    max(session_length) AS max_length
 FROM sessions JOIN places USING (client_ip) GROUP BY ROLLUP (country, city) HAVING count(*) > 0
 """

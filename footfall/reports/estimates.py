@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, MINUTE, floor_to, utc_date
+from footfall.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
 from footfall.operators.joins import broadcast_if_small
 from footfall.operators.sessions import PAGE
+from footfall.sources.scratch import checkpoint
 
 # HyperLogLog with 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -40,12 +41,14 @@ def visitors_by_period(hourly_sketches: DataFrame) -> DataFrame:
 def trailing_users(requests: DataFrame, spans: Sequence[int] = (5, 10, 60)) -> DataFrame:
     """For each minute with requests, the distinct addresses of its last ``spans`` minutes.
 
-    The log is read once; it is the minutes' sketches that are repeated for the spans.
+    The log is read once; it is the minutes' sketches that are repeated for the spans. Neighbouring
+    minutes are brought together first, so that most of the copies merge before they are shuffled.
     """
     minute = F.col("period_start")
     reached = F.sequence(minute, minute + (F.col("n_minutes") - 1) * MINUTE, F.lit(MINUTE))
     return (
         visitor_sketches(requests, MINUTE)
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, floor_to(minute, HOUR))
         .withColumn("n_minutes", F.explode(F.lit(list(spans))))
         .withColumn("minute_start", F.explode(reached))
         .groupBy("minute_start", "n_minutes")
@@ -99,7 +102,7 @@ def heavy_addresses(requests: DataFrame, one_in: int = 500) -> DataFrame:
     return (
         dated.groupBy("log_date", "client_ip")
         .agg(F.count("*").alias("est_requests"))
-        .join(broadcast_if_small(days), "log_date")
+        .join(broadcast_if_small(checkpoint(days)), "log_date")
         .where(F.col("est_requests") * one_in >= F.col("day_requests"))
         .select("log_date", "client_ip", "day_requests", "est_requests")
     )

@@ -18,7 +18,7 @@ from footfall.operators.sessions import (
     merge_spans,
     session_slots,
 )
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import checkpoint, stage
 
 
 def summary(sessions: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def page_reach(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
     slot_key = [*SESSION_KEYS, "slot"]
     slots = session_slots(as_spans(requests), SESSION_KEYS, gap)
-    slots = slots.select(*slot_key, "start_sec", "n_requests")
+    slots = stage(slots.select(*slot_key, "start_sec", "n_requests"))
     return (
         join_lookup(seen, slots, slot_key, weight="n_requests")
         .groupBy(*PAGE)

@@ -1,26 +1,22 @@
 """Load over time: how much there is, when it peaks and how the backends share and bear it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, MINUTE, floor_to, utc_date
-from footfall.operators.buckets import assign_buckets
+from footfall.operators.buckets import BUCKET, assign_buckets
 from footfall.operators.cumulative import exact_percentile, running_totals, value_grid
 from footfall.operators.joins import join_lookup
-from footfall.operators.load import (
-    COUNTERS,
-    FEATURE_WINDOW,
-    TARGET,
-    bucket_counters,
-    load_counters,
-    with_features,
-)
-from footfall.sources.scratch import checkpoint
-
-
-def bucket_metrics(requests: DataFrame) -> DataFrame:
+from footfall.operators.load import COUNTERS, FEATURE_WINDOW, TARGET, load_counters, with_features
+from footfall.sources.scratch import checkpoint, stage
+
+
+def bucket_metrics(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each request-anchored bucket's counters and the load of the bucket after it."""
-    return with_features(bucket_counters(requests), 1).select("bucket_start", *COUNTERS, TARGET)
+    buckets = load_counters(assign_buckets(requests), BUCKET)
+    return with_features(buckets, 1).select("bucket_start", *COUNTERS, TARGET, *keep)
 
 
 def minute_counters(requests: DataFrame) -> DataFrame:
@@ -132,9 +128,9 @@ def daily_peaks(requests: DataFrame) -> DataFrame:
     first, last = F.col("peak_start"), F.col("peak_start") + (MINUTE - 1)
     minutes = F.sequence(floor_to(first, MINUTE), last, F.lit(MINUTE))
     cover = peaks.select("*", F.explode(minutes).alias("minute"), F.col("peak_requests").alias("n"))
-    callers = requests.select("elb", "ts_sec", "client_ip", floor_to(second, MINUTE).alias("minute"))
+    callers = requests.select("elb", second, "client_ip", floor_to(second, MINUTE).alias("minute"))
     return (
-        join_lookup(callers, cover, ["elb", "minute"], weight="n")
+        join_lookup(callers, checkpoint(cover), ["elb", "minute"], weight="n")
         .where(second.between(first, last))
         .groupBy("elb", "log_date", "peak_start", "peak_requests")
         .agg(
@@ -158,7 +154,7 @@ def backend_latency(records: DataFrame) -> DataFrame:
     # Blocks on a logarithmic scale split a busy backend's many distinct times about evenly.
     block = F.floor(F.log2(F.least(time, F.lit(float(HOUR)))) * 8)
     summed = running_totals(
-        checkpoint(histogram), ["n_timed"], order=["backend_time"], block=block, by=by
+        stage(histogram), ["n_timed"], order=["backend_time"], block=block, by=by
     )
     return summed.groupBy(*by).agg(
         F.sum("n").alias("n_requests"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.geo import locate
 from footfall.operators.prediction import global_means, predict
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 
 
 def country_means(profiles: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def fallback_means(profiles: DataFrame) -> DataFrame:
 def backtest(activity: DataFrame, profiles: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per tier, the errors of predicting ``activity`` from earlier profiles or by their mean."""
     actual = activity.select(F.col("client_ip").alias("ip"), "avg_length", "hits")
-    predicted = predict(checkpoint(locate(actual, ranges, "ip")), profiles)
+    predicted = predict(stage(locate(actual, ranges, "ip")), profiles)
     measures = {"length": "avg_length", "hits": "hits"}
     errors = {name: F.col(f"pred_{name}") - F.col(column) for name, column in measures.items()}
     naive = {name: F.col(f"mean.{column}") - F.col(column) for name, column in measures.items()}

@@ -1,10 +1,13 @@
-"""A Spark session for the command line. The library itself works with any session it is given."""
+"""Spark sessions and their settings. The library works with any session that it is given."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # None of these changes a result.
 RECOMMENDED_SETTINGS = {
-    # Remove checkpoints once nothing refers to them, which a long-running stream depends on.
+    # Remove checkpoints once nothing refers to them, so that a long stream leaves none behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and iterations repeat more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -18,3 +21,19 @@ def open_session() -> SparkSession:
     """The active session, or a new one on the master that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("footfall").config(map=RECOMMENDED_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +10,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,12 +40,25 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+    def take_in(self, copy: str) -> None:
+        """Move a scratch copy of some files into the folder, under a name of its own."""
+        self._fs.mkdirs(self._path)
+        if not self._fs.rename(self._hadoop_path(copy), self._child(uuid.uuid4().hex)):
+            raise OSError(f"Could not move {copy} into {self.path}.")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A uniquely named folder that this object creates, and that ends with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/footfall-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

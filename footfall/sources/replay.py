@@ -1,23 +1,32 @@
 """Playing a stored table back in the form it came in, for backfills. No row is changed."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.folders import Folder
 from footfall.sources.formats import write_log_text, write_release_csv
 from footfall.sources.scratch import scratch_folder
 
 N_DELIVERIES = 3
 
 
-def deliveries(table: DataFrame, arrival: Column, count: int = N_DELIVERIES) -> Iterator[DataFrame]:
-    """Cut a table into ``count`` even, successive stretches of an integer ``arrival``."""
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    first, last = first or 0, last or 0
-    length = (last - first) // count + 1
-    for start in range(first, first + count * length, length):
-        yield table.where(arrival.between(start, start + length - 1))
+def delivery_number(table: DataFrame, arrival: Column, count: int = N_DELIVERIES) -> Column:
+    """Which of ``count`` about equal, successive stretches of an integer ``arrival`` has a row."""
+    fractions = [part / count for part in range(1, count)]
+    cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
+    return sum(((arrival > int(cut)).cast("int") for cut in cuts), F.lit(0))
+
+
+def as_deliveries(table: DataFrame, arrival: Column, count: int = N_DELIVERIES) -> list[str]:
+    """Copy each delivery of a table to a scratch folder of Parquet, and return those in order."""
+    number = delivery_number(table, arrival, count)
+    root = f"{scratch_folder(table.sparkSession)}/deliveries"
+    table.withColumn("delivery", number).write.partitionBy("delivery").parquet(root)
+
+    names = [f"delivery={part}" for part in range(count)]
+    for empty in set(names) - set(Folder(table.sparkSession, root).names()):
+        table.limit(0).write.parquet(f"{root}/{empty}")
+    return [f"{root}/{name}" for name in names]
 
 
 def stored_order() -> Column:

@@ -1,14 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.folders import Folder
-from footfall.sources.formats import write_table
+from footfall.sources.folders import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,16 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary("footfall")
+    """A new folder inside the shared folder, removed with the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a long stream must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a table that grows with the traffic once, as compressed and prunable Parquet."""
+    spark = reader or rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once and cut its lineage."""
+    """Compute a small aggregate, such as one row per minute, once. It is quicker than staging."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet, so that each later reader can prune it."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

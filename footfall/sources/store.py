@@ -15,9 +15,11 @@ A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +29,9 @@ from footfall.sources.folders import Folder
 # Upserts pile up as layers that readers resolve; at this depth they are rewritten as one.
 MAX_LAYERS = 8
 
+# A repeated update is recognised for this many commits.
+LABELS_REMEMBERED = 10_000
+
 
 @dataclass(frozen=True)
 class Append:
@@ -63,7 +68,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._commits = Folder(spark, f"{root}/_commits")
-        self._state: dict[str, Any] = {"labels": [], "properties": {}, "tables": {}}
+        self._state: dict[str, Any] = {"version": 0, "labels": [], "properties": {}, "tables": {}}
         if names := [name for name in self._commits.names() if name.endswith(".json")]:
             self._state = json.loads(self._commits.read_text(names[-1]))
 
@@ -82,7 +87,7 @@ class TableStore:
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Later commits do not affect the returned DataFrame.
 
-        An upserted table can be narrowed to the keys in ``only`` before its layers are resolved.
+        ``only`` is a table of keys, to which the rows are narrowed before layers are resolved.
         """
         if table not in self:
             raise FileNotFoundError(f"There is no finished table '{table}' in {self.root}.")
@@ -93,7 +98,7 @@ class TableStore:
         reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"]))
         if only is not None:
-            rows = rows.join(only.select(entry["key"]).distinct(), entry["key"], "left_semi")
+            rows = rows.join(only, only.columns, "left_semi")
         if entry["key"] and len(entry["folders"]) > 1:
             newest_first = Window.partitionBy(entry["key"]).orderBy(F.desc("commit"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -104,19 +109,30 @@ class TableStore:
         return self.read(table).unionByName(more) if table in self else more
 
     def commit(self, label: str, changes: Mapping[str, Change], **properties: Any) -> None:
-        """Write the changes to their tables, then make all of them visible at once."""
-        labels = [*self._state["labels"], label]
-        number = f"{len(labels):08d}"
-        folder = f"commit={number}-{uuid.uuid4().hex[:8]}"
-        written = {table: self._write(table, folder, change) for table, change in changes.items()}
+        """Write the changes to their tables side by side, then make all of them visible at once."""
+        version = self._state["version"] + 1
+        folder = f"commit={version:08d}-{uuid.uuid4().hex[:8]}"
+        writes = {}
+        with ThreadPoolExecutor() as pool:
+            for table, change in changes.items():
+                write = inheritable_thread_target(self.spark)(self._write)
+                writes[table] = pool.submit(write, folder, table, change)
+        written = {table: write.result() for table, write in writes.items()}
         state = {
-            "labels": labels,
+            "version": version,
+            "labels": [*self._state["labels"], label][-LABELS_REMEMBERED:],
             "properties": self._state["properties"] | properties,
             "tables": self._state["tables"] | written,
         }
-        self._commits.create_text(f"{number}.json", json.dumps(state))
+        self._commits.create_text(f"{version:08d}.json", json.dumps(state))
         self._state = state
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        partition_by = self._state["tables"][table]["partition_by"]
+        rows = self.read(table).hint("rebalance", *filter(None, [partition_by]))
+        self.commit(f"compact {table}", {table: Replace(rows, partition_by)})
+
     def unused_folders(self, table: str) -> list[str]:
         """A table's folders that are superseded or were left behind by a stopped run."""
         used = {folder.split("/")[0] for folder in self._folders(table)}
@@ -126,7 +142,7 @@ class TableStore:
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if table in self else []
 
-    def _write(self, table: str, folder: str, change: Change) -> dict[str, Any]:
+    def _write(self, folder: str, table: str, change: Change) -> dict[str, Any]:
         """Write one change to a new folder and describe the table that results from it."""
         rows, kept, key, partition_by = change.rows, self._folders(table), None, None
         match change:
@@ -148,4 +164,5 @@ class TableStore:
         if partition_by:
             names = Folder(self.spark, path).names()
             added = [f"{folder}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-        return {"schema": rows.schema.jsonValue(), "key": key, "folders": kept + added}
+        layout = {"schema": rows.schema.jsonValue(), "key": key, "partition_by": partition_by}
+        return layout | {"folders": kept + added}

@@ -2,7 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 
-from footfall.sources.replay import N_DELIVERIES, deliveries
+from footfall.sources.folders import Folder
+from footfall.sources.replay import N_DELIVERIES, as_deliveries
 from footfall.streaming.job import StreamJob
 
 
@@ -12,9 +13,10 @@ def backfill(
     """Deliver a table to a job's inbox in ``arrival`` order and return the job's result.
 
     The job is started for each delivery and stops after it, so every batch resumes from the
-    checkpoint and no delivery overtakes an earlier one.
+    checkpoint and no delivery overtakes an earlier one. The inbox must be on the same file system
+    as the shared folder.
     """
-    for delivery in deliveries(table, arrival, n_batches):
-        delivery.write.mode("append").parquet(job.inbox)
+    for delivery in as_deliveries(table, arrival, n_batches):
+        Folder(job.spark, job.inbox).take_in(delivery)
         job.catch_up()
     return job.result()

@@ -5,8 +5,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.session import session_settings
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.store import TableStore
 
+# No job here emits anything when only the watermark moves, so such batches would be wasted.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class StreamJob(ABC):
     """A job that reads the files arriving in ``inbox`` and keeps the tables in ``output`` current.
@@ -36,17 +41,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table for everything processed so far."""
 
-    def start(self, interval: str | None = "1 minute") -> StreamingQuery:
-        """Process arriving files every ``interval``; with ``None``, those present, and then stop."""
+    def start(self, interval: str | None = "5 minutes") -> StreamingQuery:
+        """Process arriving files every ``interval``; with ``None``, those present, then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        stream = self.prepare(self.spark.readStream.schema(self.schema).parquet(self.inbox))
-        return (
-            stream.writeStream.outputMode(self.output_mode)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        writer = (
+            self.prepare(reader.parquet(self.inbox))
+            .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(self.spark, _STREAM_SETTINGS):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, and return when done."""
@@ -57,5 +64,6 @@ class StreamJob(ABC):
         if self.store.has_commit(label):
             # Stateful operators only save their state if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             self.update(batch, label)

@@ -6,18 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.log_lines import line_seconds, rejection_reason
-from footfall.operators.parsing import LINE_KEY, MAX_DELAY, delivery_delay, parse_requests
+from footfall.functions.log_lines import is_valid_line, rejection_reason, request_fields, split_line
+from footfall.operators.parsing import LINE_KEY, MAX_DELAY, delivery_delay
 from footfall.sources import schemas
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Change
 from footfall.streaming.job import StreamJob
 
 SET_ASIDE = "set_aside"
 
-# The seconds by which files may reach the inbox out of the order of their delivery times.
+# The seconds by which files may reach the inbox out of the order of their delivery times. A file
+# that is further behind is taken for a redelivery and dropped by the watermark.
 DELIVERY_DISORDER = 300
 
+_BEFORE_ALL_TIME = -(2**62)
+
 
 class LiveLogJob(StreamJob):
     """Reads log lines in delivery order and counts each valid, punctual line once.
@@ -41,18 +44,27 @@ class LiveLogJob(StreamJob):
         return watermarked.dropDuplicates([*LINE_KEY, "delivered_at"])
 
     def update(self, batch: DataFrame, label: str) -> None:
-        lines = checkpoint(batch.withColumn("ts_sec", line_seconds(F.col("value"))))
+        frontier = self.store.properties.get("frontier", _BEFORE_ALL_TIME)
+        lines = stage(_sort_out(batch, frontier), reader=self.spark)
         newest = lines.agg(F.max(F.unix_seconds("delivered_at"))).first()[0]
-        if newest is None and SET_ASIDE in self.store:
-            return
-
-        frontier = self.store.properties.get("frontier", -(2**62))
-        late = (delivery_delay() > MAX_DELAY) | (F.col("ts_sec") < frontier)
-        reason = F.when(F.col("ts_sec").isNull(), rejection_reason(F.col("value"))).when(late, "late")
-        lines = lines.withColumn("reason", reason).drop("ts_sec")
         if newest is not None:
             frontier = max(frontier, newest - DELIVERY_DISORDER - MAX_DELAY)
 
-        changes = self.absorb(parse_requests(lines.where("reason IS NULL")), frontier)
-        set_aside = Append(lines.where("reason IS NOT NULL"))
-        self.store.commit(label, {**changes, SET_ASIDE: set_aside}, frontier=frontier)
+        counted = F.col("reason").isNull()
+        requests = lines.where(counted).select(*schemas.columns(schemas.REQUESTS))
+        set_aside = Append(lines.where(~counted).select(*batch.columns, "reason"))
+        changes = {**self.absorb(requests, frontier), SET_ASIDE: set_aside}
+        self.store.commit(label, changes, frontier=frontier)
+
+
+def _sort_out(lines: DataFrame, frontier: int) -> DataFrame:
+    """Parse the lines. Only those that do not count keep their text, and they get a ``reason``."""
+    value, second = F.col("value"), F.col("ts_sec")
+    late = (delivery_delay() > MAX_DELAY) | (second < frontier)
+    return (
+        lines.withColumn("fields", F.when(is_valid_line(value), split_line(value)))
+        .withColumns(request_fields(F.col("fields")))
+        .withColumn("reason", F.when(second.isNull(), rejection_reason(value)).when(late, "late"))
+        .withColumn("value", F.when(F.col("reason").isNotNull(), value))
+        .drop("fields")
+    )

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from footfall.functions.times import MINUTE
 from footfall.models.forecast import LoadModel
 from footfall.operators.buckets import BUCKET_SECONDS
-from footfall.operators.load import (
-    COUNTERS,
-    TARGET,
-    bucket_counters,
-    current_rps,
-    load_features,
-    with_features,
-)
-from footfall.reports.traffic import minute_counters
+from footfall.operators.load import current_rps, load_features
+from footfall.reports.traffic import bucket_metrics, minute_counters
 from footfall.sources.scratch import checkpoint
 from footfall.sources.store import Append, Change, Replace
 from footfall.streaming.live_log import LiveLogJob
@@ -43,7 +36,7 @@ class LoadSeriesStream(LiveLogJob):
 
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:
         arrived = requests.select("ts_sec", "elb", "client_ip", "backend", "method")
-        pending = checkpoint(self.store.read_with(PENDING, arrived))
+        pending = self.store.read_with(PENDING, arrived)
         settled = F.coalesce(F.col("final_at") <= frontier, F.lit(False))
         rows = checkpoint(self.series(pending).withColumn("settled", settled))
         resume_at = rows.where("settled").agg(F.max("resume_at")).first()[0]
@@ -71,13 +64,11 @@ class BucketLoadStream(LoadSeriesStream):
     """The request-anchored buckets with their targets. A row settles when its successor ends."""
 
     def series(self, requests: DataFrame) -> DataFrame:
-        return with_features(bucket_counters(requests), 1).select(
-            "bucket_start",
-            *COUNTERS,
-            TARGET,
-            (F.col("next_start") + BUCKET_SECONDS).alias("final_at"),
-            (F.col("bucket_start") + BUCKET_SECONDS).alias("resume_at"),
-        )
+        ends = {
+            "final_at": F.col("next_start") + BUCKET_SECONDS,
+            "resume_at": F.col("bucket_start") + BUCKET_SECONDS,
+        }
+        return bucket_metrics(requests, keep=["next_start"]).withColumns(ends).drop("next_start")
 
 
 class ForecastStream(LoadSeriesStream):

@@ -16,7 +16,7 @@ from footfall.operators.sessions import (
     session_length,
     session_slots,
 )
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Change, Replace
 from footfall.streaming.live_log import LiveLogJob
 
@@ -39,7 +39,7 @@ class SessionStream(LiveLogJob):
 
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:
         arrived = as_spans(requests).select(*_PAGE_OF_SESSION, "n_requests")
-        pages = checkpoint(self._regroup(self.store.read_with(OPEN_PAGES, arrived)))
+        pages = stage(self._regroup(self.store.read_with(OPEN_PAGES, arrived)))
         closed = F.col("last_sec") + self.gap <= frontier
         return {
             CLOSED_SESSIONS: Append(_sessions(pages.where(closed))),
@@ -59,7 +59,7 @@ class SessionStream(LiveLogJob):
         )
         slotted = pages.withColumn("slot", floor_to("first_sec", self.gap))
         return (
-            join_lookup(slotted, slots, slot_key, weight="n")
+            join_lookup(slotted, stage(slots), slot_key, weight="n")
             .withColumns({"first_sec": F.col("start_sec"), "last_sec": F.col("end_sec")})
             .groupBy(*_PAGE_OF_SESSION)
             .agg(F.sum("n_requests").alias("n_requests"))

@@ -13,7 +13,7 @@ from footfall.operators.profiles import as_profiles, longest_sessions
 from footfall.operators.session_merge import recount_sessions
 from footfall.operators.sessions import PAGE, SESSION_GAP, SESSION_KEYS
 from footfall.sources import schemas
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Replace, Upsert
 from footfall.streaming.job import StreamJob
 
@@ -46,10 +46,10 @@ class ProfileStream(StreamJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         views = batch.groupBy(*SESSION_KEYS, floor_to("ts_sec", self.gap).alias("slot"), *PAGE)
-        views = checkpoint(views.agg(F.min("ts_sec").alias("ts_sec")).drop("slot"))
+        views = stage(views.agg(F.min("ts_sec").alias("ts_sec")).drop("slot"))
         changed, superseded = stored_changes(self.store, batch, self.gap)
         all_views = self.store.read_with(PAGE_VIEWS, views)
-        changed = checkpoint(recount_sessions(changed, all_views, self.gap))
+        changed = stage(recount_sessions(changed, all_views, self.gap))
         changes = {
             PAGE_VIEWS: Append(views),
             SESSIONS: rewrite_days(self.store, changed, superseded),
@@ -65,9 +65,9 @@ class ProfileStream(StreamJob):
         totals = ("n_sessions", "total_length", "hits")
         terms = changed.selectExpr("client_ip", "1", "session_length", "url_hits")
         if PROFILES in self.store:
-            stored = self.store.read(PROFILES, only=changed).select("client_ip", *totals)
+            stored = self.store.read(PROFILES, only=changed.select("client_ip"))
             lost = superseded.selectExpr("client_ip", "-1", "-session_length", "-url_hits")
-            terms = terms.union(stored).union(lost)
+            terms = terms.union(stored.select("client_ip", *totals)).union(lost)
         activity = (
             terms.toDF("client_ip", *totals)
             .groupBy("client_ip")
@@ -131,7 +131,7 @@ class NewAddressStream(StreamJob):
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        unprofiled = checkpoint(batch).join(self.profiles, "client_ip", "left_anti")
+        unprofiled = stage(batch, self.spark).join(self.profiles, "client_ip", "left_anti")
         self.store.commit(label, {REGISTER: Upsert(unprofiled, "client_ip")})
 
     def result(self) -> DataFrame:
@@ -154,7 +154,7 @@ class PredictionStream(StreamJob):
         if ANSWERS in self.store:
             lowest, highest = batch.agg(F.min("probe_id"), F.max("probe_id")).first()
             answered = self.result().where(F.col("probe_id").between(lowest, highest))
-            batch = batch.join(answered, "probe_id", "left_anti")
+            batch = batch.distinct().join(answered, "probe_id", "left_anti")
         answers = predict_probes(batch, self.profiles, self.ranges)
         self.store.commit(label, {ANSWERS: Append(answers)})
 

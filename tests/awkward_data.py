@@ -15,7 +15,7 @@ _ADDRESSES = [
     *("10.0.0.010", "010.0.0.10", "200.0.0.1", "255.255.255.255", "unknown", "10.0.0", "1.2.3.256"),
 ]
 _URLS = ["/a", "/A", "/a?x=1", "/\u00e9", "/e\u0301", "/\U0001f600", "/\uff5e", "/" + "x" * 3000]
-_TAILS = [' "One/1" c t', ' "Two \\"2\\"" - - more', ' "" c t', ' "-" - -', "", ' "cut', ' "One/1" c']
+_TAILS = [' "One" c t', ' "Two \\"2\\"" - - more', ' "" c t', ' "-" - -', "", ' "cut', ' "One" c']
 _MIDDLES = [
     *(f"0.1 {time} 0.1 200 200 0 9" for time in ("0", "0.25", "0.5", "3", "9999.5", "1e3", ".5")),
     "-1 -1 -1 504 0 0 0",
@@ -97,7 +97,8 @@ def _ranges(chance: random.Random) -> list[tuple]:
 
 def _release(chance: random.Random, ranges: list[tuple]) -> list[tuple]:
     names = ["X", "X", "Alpha", "", None, ' pad "quoted", \\', "two\nlines", "\\N", "#x", '""']
-    degrees = ["1.5", "-90", "007", "", None] * 6 + ["90.01", "-181", "NaN", "1,5", " 1", "1.", "+1"]
+    degrees = ["1.5", "-90", "007", "", None] * 6
+    degrees += ["90.01", "-181", "NaN", "1,5", " 1", "1.", "+1"]
     rows = [("first_ip", "last_ip", "country", "city", "latitude", "longitude")]
     for start, end, *_ in ranges:
         place = (*chance.choices(names, k=2), *chance.choices(degrees, k=2))

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.session import RECOMMENDED_SETTINGS
-from tests.support import settings
+from footfall.session import RECOMMENDED_SETTINGS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -38,5 +37,5 @@ def as_if_large(spark):
         "spark.footfall.maxBroadcastBytes": "-1",
         "spark.footfall.rowsPerSalt": "10",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield

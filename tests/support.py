@@ -1,7 +1,7 @@
 """Builders for small inputs, and a comparison of tables. All sample values are made up."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources import schemas
@@ -47,7 +48,7 @@ class Request(NamedTuple):
     url: str = "/"
     protocol: str = "HTTP/1.1"
 
-    def as_line(self, tail: str = ' "Agent/1.0" - -', middle: str = "0.1 0.2 0.3 200 200 0 9") -> str:
+    def as_line(self, tail: str = ' "Agent" - -', middle: str = "0.1 0.2 0.3 200 200 0 9") -> str:
         return (
             f"{log_time(self.ts_sec)} {self.elb} {self.client_ip}:{self.client_port} "
             f'{self.backend} {middle} "{self.method} {self.url} {self.protocol}"{tail}'
@@ -125,17 +126,6 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -150,5 +140,8 @@ def stopped_at_commit(recorded: bool = False) -> Iterator[None]:
             create_text(*arguments)
         raise Stopped("stopped at commit")
 
-    with patch.object(Folder, "create_text", die), pytest.raises(Exception, match="stopped at commit"):
+    with (
+        patch.object(Folder, "create_text", die),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped at commit"),
+    ):
         yield

@@ -32,12 +32,14 @@ EXACT_COUNTS = {
     "approx_trailing_users": (
         3,
         """SELECT start, n, count(*), count(DISTINCT client_ip)
-        FROM (SELECT DISTINCT ts_sec // 60 * 60 AS start, unnest([5, 10, 60]) AS n FROM web_requests)
+        FROM (SELECT DISTINCT ts_sec // 60 * 60 AS start, unnest([5, 10, 60]) AS n
+            FROM web_requests)
         JOIN web_requests ON ts_sec BETWEEN start - 60 * (n - 1) AND start + 59 GROUP BY ALL""",
     ),
     "approx_urls_by_ip": (
         2,
-        "SELECT client_ip, count(*), count(DISTINCT (url, protocol)) FROM web_requests GROUP BY ALL",
+        """SELECT client_ip, count(*), count(DISTINCT (url, protocol))
+        FROM web_requests GROUP BY ALL""",
     ),
     "approx_heavy_ips": (
         4,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from footfall.models import held_out_trees
 from footfall.models.validation import bootstrap_weight
 from footfall.plans import catalog, forecasts, log_sql, streams
 from footfall.plans.common_sql import PUNCTUAL_REQUESTS
@@ -173,6 +174,20 @@ def test_four_models_by_leave_one_out(case):
     assert f"{result.best_model}_neg_mse" == result.filter(like="neg_mse").astype(float).idxmax()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_leave_one_out_with_nodes_too_large_for_one_task(awkward, monkeypatch):
+    monkeypatch.setattr(held_out_trees, "MAX_NODE_HELD_OUT", 100)
+    x, y = awkward.x, awkward.y
+    predictions = {
+        "forest": forests_without_each_row(awkward.spark, x, y),
+        "lasso": brute.held_out(partial(brute.lasso, penalty=5000), x, y),
+        "linear": brute.held_out(brute.least_squares, x, y),
+        "tree": brute.held_out(partial(brute.tree, depth=4), x, y),
+    }
+    expected = [(model, len(y), close(-brute.mse(p, y))) for model, p in predictions.items()]
+    assert rows_of(forecasts.compare_models(awkward.spark, awkward.data_dir)) == expected
+
+
 def test_four_models_on_blocks(case):
     def errors(fit):
         squares = (brute.held_out(fit, case.x, case.y, case.folds) - case.y) ** 2
@@ -180,7 +195,8 @@ def test_four_models_on_blocks(case):
 
     result = case.run(forecasts.blocked_model_comparison)
     assert list(result.n_test) == list(np.bincount(case.folds))
-    assert list(result.first_bucket) == list(case.series.starts[4 + case.folds.searchsorted(range(5))])
+    first_rows = case.folds.searchsorted(range(5))
+    assert list(result.first_bucket) == list(case.series.starts[4 + first_rows])
     assert list(result.linear_neg_mse) == close(errors(brute.least_squares))
     assert list(result.lasso_neg_mse) == close(errors(partial(brute.lasso, penalty=5000)))
     assert list(result.tree_neg_mse) == close(errors(partial(brute.tree, depth=4)))
@@ -259,7 +275,7 @@ FORECAST_QUERIES = [
 def test_without_training_rows(spark, tmp_path, name):
     expected = {
         "compare_load_models": [(0, *[None] * 5)],
-        "feature_window_selection": [(window, max(2 - window, 0), None, False) for window in range(1, 11)],
+        "feature_window_selection": [(w, max(2 - w, 0), None, False) for w in range(1, 11)],
     }
     result = catalog()[name](spark, short_log(spark, tmp_path, 2).data_dir)
     assert rows_of(result) == rows_of(expected.get(name, []))

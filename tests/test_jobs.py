@@ -4,12 +4,12 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall import cli
 from footfall.jobs import geo_release, ingest, profiles, run_all, sessions, training
 from footfall.jobs.outcomes import read_with_outcomes
 from footfall.operators.parsing import LINE_KEY, parse_requests, rejected_lines
+from footfall.session import session_settings
 from footfall.sources import replay, schemas, tables
 from footfall.sources.formats import literal_table
 from footfall.sources.store import TableStore
@@ -62,6 +62,19 @@ def test_lines_load_once_despite_pieces_redelivery_and_a_stop(spark, data_dir, r
     assert [name for name in requests.inputFiles() if "=1970-01-01" in name] == old_files
 
 
+def test_text_files_are_numbered_across_splits_and_loaded_once(spark, tmp_path, reopen):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.log", "b.log"):
+        (inbox / name).write_text("".join(f"{Request(n).as_line()}\n" for n in range(1, 301)))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+            cli.main(["load", "--log", str(inbox), "--store", reopen().root])
+    loaded = reopen().read(ingest.REQUESTS).select(*LINE_KEY, "ts_sec")
+    expected = [(name, n, n) for name in ("a.log", "b.log") for n in range(1, 301)]
+    assert rows_of(loaded) == rows_of(expected)
+    assert rows_of(reopen().read(ingest.LOADED_FILES)) == [("a.log", 1, 300), ("b.log", 1, 300)]
+
+
 def test_session_report_leaves_views_and_mean_hits(spark, log_path, tmp_path):
     report = sessions.report_sessions(spark, log_path, str(tmp_path)).first()
     assert spark.table("log_sessions").count() == report.n_sessions
@@ -76,7 +89,8 @@ def test_a_late_request_joins_stored_sessions_and_old_days_stay_put(spark, reope
     night = 9 * DAY
     history = [Request(0), Request(night - 1700, url="/a"), Request(night + 1700, url="/a")]
     history += [Request(night, client_ip="other")]
-    delivery = [Request(night, url="/b"), Request(night + 9000), Request(night - 5, client_ip="other")]
+    delivery = [Request(night, url="/b"), Request(night + 9000)]
+    delivery += [Request(night - 5, client_ip="other")]
     arguments = request_table(spark, delivery), request_table(spark, history + delivery), "late"
 
     sessions.store_sessions(reopen(), request_table(spark, history), "history")
@@ -109,9 +123,10 @@ def test_successive_deliveries_equal_a_rebuild(spark, reopen, table, build, upda
     chance = random.Random(0)
 
     def some(count, first, last):
+        seconds = chance.choices(range(first, last), k=count)
         return [
-            Request(chance.randrange(first, last), "e1", chance.choice("ABCDEFGH"), url=chance.choice("uv"))
-            for _ in range(count)
+            Request(second, client_ip=chance.choice("ABCDEFGH"), url=chance.choice("uv"))
+            for second in seconds
         ]
 
     known = some(150, DAY - 9000, DAY + 4000)
@@ -119,16 +134,17 @@ def test_successive_deliveries_equal_a_rebuild(spark, reopen, table, build, upda
     deliveries = [some(60, DAY + 2000, DAY + 9000), [], some(9, DAY - 500, 3 * DAY), some(3, 0, 99)]
     for number, delivery in enumerate(deliveries):
         known += delivery
+        everything = request_table(spark, known)
         for _ in range(2):
-            update(reopen(), request_table(spark, delivery), request_table(spark, known), str(number))
-        build(reopen("rebuilt"), request_table(spark, known), "all")
+            update(reopen(), request_table(spark, delivery), everything, str(number))
+        build(reopen("rebuilt"), everything, "all")
         assert rows_of(reopen().read(table)) == rows_of(reopen("rebuilt").read(table))
 
 
 def test_a_new_training_set_replaces_the_old_one(spark, log_path, tmp_path):
     output = str(tmp_path / "training")
     wide = training.build_training_set(spark, log_path, str(tmp_path / "first"), output, window=3)
-    narrow = training.build_training_set(spark, log_path, str(tmp_path / "second"), output, window=2)
+    narrow = training.build_training_set(spark, log_path, str(tmp_path / "next"), output, window=2)
     assert "users_3" in wide.columns and "users_3" not in narrow.columns
     assert TableStore(spark, output).read(training.TRAINING_SET).count() == wide.count() + 1
 
@@ -142,7 +158,8 @@ def test_profiles_are_overwritten_only_on_request(spark, data_dir, log_path, tmp
 
     located = build("first", ranges).select("client_ip")
     everyone = parse_requests(tables.raw_log(spark, data_dir)).select("client_ip").distinct()
-    assert rows_of(located.union(reopen().read("unlocated").select("client_ip"))) == rows_of(everyone)
+    unlocated = reopen().read(profiles.UNLOCATED).select("client_ip")
+    assert rows_of(located.union(unlocated)) == rows_of(everyone)
     with pytest.raises(FileExistsError):
         build("second", ranges.limit(0))
     assert build("third", ranges.limit(0), overwrite=True).isEmpty()
@@ -159,7 +176,8 @@ def test_upsert_is_all_or_nothing_and_can_be_repeated(spark, reopen):
         full = [(ip, None, None, country, "NONE", 1.0, 1) for ip, country in rows]
         return literal_table(spark, full, schemas.PROFILES)
 
-    old, fresh = table(("1.1.1.1", "X"), ("2.2.2.2", "X")), table(("2.2.2.2", None), ("01.1.1.1", "Y"))
+    old = table(("1.1.1.1", "X"), ("2.2.2.2", "X"))
+    fresh = table(("2.2.2.2", None), ("01.1.1.1", "Y"))
     profiles.write_profiles(old, reopen().root)
     with stopped_at_commit():
         profiles.upsert_profiles(reopen(), fresh, "new")

@@ -17,18 +17,13 @@ from footfall.operators.prediction import predict_held_out, predict_probes
 from footfall.operators.sessions import SESSION_COLUMNS, session_table, tag_sessions
 from footfall.reports.sessions import length_distribution, most_engaged, sessions_with_endpoint
 from footfall.reports.traffic import bucket_metrics
+from footfall.session import session_settings
 from footfall.sources import schemas
 from footfall.sources.formats import literal_table
 from tests import brute_force as brute
-from tests.support import (
-    Request,
-    assert_same_rows,
-    log_time,
-    number,
-    request_table,
-    rows_of,
-    settings,
-)
+from tests.support import Request, assert_same_rows, log_time, number, request_table, rows_of
+
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 VISITS = [
     Request(second, "e1", address, port, backend, url=url)
@@ -68,16 +63,15 @@ def test_most_engaged_user_and_length_distribution(spark):
 def test_session_keys_and_gap_are_parameters(spark):
     tagged = tag_sessions(request_table(spark, VISITS), keys=["client_ip"], gap=1799)
     own = tagged.where("client_ip = 'A'").select("ts_sec", "session_no", "start_sec")
-    assert sorted(own.collect()) == [(0, 1, 0), (5, 1, 0), (10, 1, 0), (1809, 2, 1809), (3609, 3, 3609)]
+    expected = [(0, 1, 0), (5, 1, 0), (10, 1, 0), (1809, 2, 1809), (3609, 3, 3609)]
+    assert sorted(own.collect()) == expected
 
 
 @pytest.mark.parametrize("gap", [2, 7, 100])
 def test_sessions_agree_with_session_windows(spark, gap):
     chance = random.Random(gap)
-    rows = [
-        Request(chance.randrange(-40 * gap, 40 * gap), "e1", chance.choice("AAB"), url=chance.choice("uvw"))
-        for _ in range(200)
-    ]
+    seconds = chance.choices(range(-40 * gap, 40 * gap), k=200)
+    rows = [Request(s, client_ip=chance.choice("AAB"), url=chance.choice("uvw")) for s in seconds]
     requests = request_table(spark, rows)
     window = F.session_window(F.timestamp_seconds("ts_sec"), f"{gap - 1} seconds")
     expected = requests.groupBy("client_ip", window).agg(
@@ -121,7 +115,7 @@ def test_buckets_and_features_reach_across_blocks(spark, monkeypatch, width, slo
     rows = [Request(int(second), client_ip=chance.choice("ABC")) for second in seconds]
     series = brute.series_of(pd.DataFrame(rows), width)
 
-    counted = load.bucket_counters(request_table(spark, rows), width=width)
+    counted = load.bucket_signals(request_table(spark, rows), width=width)
     features = load.with_features(counted, 4).toPandas().sort_values("bucket_start")
     assert list(features.bucket_start) == list(series.starts)
     assert list(features.bucket_no) == list(range(len(series.starts)))
@@ -185,19 +179,22 @@ def test_nearest_site_equals_measuring_all_pairs(spark, monkeypatch, sites_per_c
     chance = np.random.default_rng(0)
 
     def scatter():
-        clusters = [((0, 0), (89, 180)), ((10, 180), (1, 1)), ((89, 0), (1, 180)), ((5, 5), (1e-3,) * 2)]
+        clusters = [((0, 0), (89, 180)), ((10, 180), (1, 1))]
+        clusters += [((89, 0), (1, 180)), ((5, 5), (1e-3,) * 2)]
         points = np.vstack([mid + chance.uniform(-1, 1, (60, 2)) * size for mid, size in clusters])
         points[:, 1] = (points[:, 1] + 180) % 360 - 180
         return points
 
     def in_space(points):
         north, east = np.radians(points).T
-        return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        ring = np.cos(north)
+        return np.column_stack([ring * np.cos(east), ring * np.sin(east), np.sin(north)])
 
     asked, known = scatter(), scatter()
     chords = np.linalg.norm(in_space(asked)[:, None] - in_space(known), axis=2)
     distances = 2 * 6371 * np.arcsin(chords.min(axis=1) / 2)
-    tables = (literal_table(spark, p.tolist(), "latitude DOUBLE, longitude DOUBLE") for p in (asked, known))
+    schema = "latitude DOUBLE, longitude DOUBLE"
+    tables = (literal_table(spark, points.tolist(), schema) for points in (asked, known))
     expected = np.column_stack([asked, known[chords.argmin(axis=1)], distances]).tolist()
     assert_same_rows(sites.nearest_site(*tables), expected)
 
@@ -218,7 +215,8 @@ def test_leaderboard_keeps_all_ties_at_its_edge(spark):
 def test_sorted_files_are_in_name_order_and_a_huge_tie_is_spread(spark, tmp_path):
     key = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") * 7 % 1000)
     rows = spark.range(0, 6000, numPartitions=12).select("id", key.alias("key"))
-    sort_and_rank(rows, ["key"], n_parts=12).write.parquet(str(tmp_path / "sorted"))
+    with session_settings(spark, UNCOALESCED | {"spark.sql.shuffle.partitions": "12"}):
+        sort_and_rank(rows, ["key"]).write.parquet(str(tmp_path / "sorted"))
     files = [pd.read_parquet(path) for path in sorted((tmp_path / "sorted").glob("*.parquet"))]
     table = pd.concat(files)
     assert sorted(table.id) == list(range(6000))
@@ -232,7 +230,7 @@ def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark):
     key = F.when(F.col("id") % 2 == 0, None).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 8000, numPartitions=64).select(key)
     lookup = rows.groupBy("key").count().withColumn("double", F.col("key") * 2)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, UNCOALESCED):
         joined = join_lookup(rows, lookup, ["key"], weight="count")
         table = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(table) == 8000

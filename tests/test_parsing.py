@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import address_number
 from footfall.functions.times import log_seconds
 from footfall.operators.parsing import parse_records, parse_requests, rejected_lines
+from footfall.session import session_settings
 from footfall.sources.formats import literal_table
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 TIME = "2015-07-22T09:00:28.919143Z"
 URL = "https://shop.example.com:443/a?x=1"
-HEAD = f'{TIME} shop 192.0.2.1:54635 10.0.6.1:80 0.00002 0.026 0.00002 200 200 0 699 "GET {URL} HTTP/1.1"'
+MEASURES = "0.00002 0.026 0.00002 200 200 0 699"
+HEAD = f'{TIME} shop 192.0.2.1:54635 10.0.6.1:80 {MEASURES} "GET {URL} HTTP/1.1"'
 LINE = f'{HEAD} "Agent/1.0 (test)" ECDHE-RSA-AES128-SHA TLSv1.2'
 
 
@@ -96,7 +98,7 @@ def test_log_times(spark, ansi):
         "1970-01-01T00:00:00Z\n": None,
         None: None,
     }
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, log_seconds, expected) == expected
 
 

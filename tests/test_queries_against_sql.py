@@ -2,14 +2,22 @@
 
 import pytest
 
-from footfall.plans import catalog, load_sql, log_sql, sessions_sql, streams_sql, visitors_sql
+from footfall.plans import (
+    catalog,
+    load_sql,
+    log_sql,
+    sessions_sql,
+    steps_sql,
+    streams_sql,
+    visitors_sql,
+)
 from tests.awkward_data import write_awkward_data
 from tests.support import assert_same_rows, run_duckdb, write_data_dir
 
 DEFINITIONS = {
     name: getattr(module, name.upper())
     for name in catalog()
-    for module in (log_sql, sessions_sql, load_sql, visitors_sql, streams_sql)
+    for module in (log_sql, sessions_sql, load_sql, visitors_sql, streams_sql, steps_sql)
     if hasattr(module, name.upper())
 }
 

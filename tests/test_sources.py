@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from footfall.sources import formats, schemas, store
+from footfall.sources.folders import Folder
 from footfall.sources.formats import literal_table
-from footfall.sources.scratch import scratch_folder, shared_folder
+from footfall.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from footfall.sources.store import Append, Replace, TableStore, Upsert
 from tests.support import rows_of, stopped_at_commit
 
@@ -85,7 +86,17 @@ def test_the_latest_upsert_wins_before_and_after_compaction(reopen, pairs, monke
         expected |= update
         assert rows_of(reopen().read("t")) == rows_of(expected.items())
     assert len(reopen().unused_folders("t")) == 3
-    assert rows_of(reopen().read("t", only=pairs(("key-0", 9), ("absent", 9)))) == [("key-0", 4)]
+    wanted = pairs(("key-0", 9), ("absent", 9)).select("key")
+    assert rows_of(reopen().read("t", only=wanted)) == [("key-0", 4)]
+
+
+@pytest.mark.parametrize("partition_by", [None, "n"])
+def test_compaction_keeps_the_rows_in_fewer_files(reopen, pairs, partition_by):
+    for key in "abc":
+        reopen().commit(key, {"t": Append(pairs((key, 1)), partition_by)})
+    reopen().compact("t")
+    assert rows_of(reopen().read("t")) == [("a", 1), ("b", 1), ("c", 1)]
+    assert len(reopen().read("t").inputFiles()) == 1
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
@@ -93,6 +104,17 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and shared_folder(spark).removeprefix("file:") in first
 
 
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    def exists(path):
+        return path.rpartition("/")[2] in Folder(spark, shared_folder(spark)).names()
+
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        assert exists(inside)
+    assert exists(before) and not exists(inside) and exists(scratch_folder(spark))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

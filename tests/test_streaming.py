@@ -90,7 +90,12 @@ def test_live_log_survives_stops_and_redelivery(spark, tmp_path, data_dir, job_t
         (IngestStream, "raw_log", [], streams_sql.STREAM_INGEST_LOG),
         (visitors.ProfileStream, "web_requests", ["geo_ranges"], streams_sql.STREAM_IP_PROFILES),
         (visitors.LeaderboardStream, "web_requests", [], streams_sql.STREAM_ENGAGED_USERS),
-        (visitors.NewAddressStream, "web_requests", ["stored_profiles"], streams_sql.STREAM_NEW_IPS),
+        (
+            visitors.NewAddressStream,
+            "web_requests",
+            ["stored_profiles"],
+            streams_sql.STREAM_NEW_IPS,
+        ),
         (
             visitors.PredictionStream,
             "probes",
@@ -134,14 +139,16 @@ def test_a_session_is_emitted_once_it_cannot_continue(spark, tmp_path):
 
 def test_buckets_settle_while_the_stream_runs_and_their_requests_are_let_go(spark, tmp_path):
     def buckets(job):
-        return sorted((row.bucket_start - T, row.settled) for row in job.store.read(load.SERIES).collect())
+        series = job.store.read(load.SERIES).collect()
+        return sorted((row.bucket_start - T, row.settled) for row in series)
 
     deployment = Deployment(spark, tmp_path, load.BucketLoadStream)
     assert buckets(deployment.feed(log_file(200, 50, 100, 150))) == [(50, False), (150, False)]
     assert buckets(deployment.feed(log_file(400, 0))) == [(0, False), (100, False)]
     job = deployment.feed(log_file(3000, 2990))
     assert buckets(job) == [(0, True), (100, False), (2990, False)]
-    assert sorted(row.ts_sec - T for row in job.store.read(load.PENDING).collect()) == [100, 150, 2990]
+    pending = job.store.read(load.PENDING).collect()
+    assert sorted(row.ts_sec - T for row in pending) == [100, 150, 2990]
 
 
 def test_an_address_can_return_to_a_short_leaderboard(spark, tmp_path):
