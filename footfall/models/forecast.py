@@ -10,16 +10,17 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.models.linear import LinearModel, lasso, least_squares
-from footfall.models.moments import ROWS_PER_BLOCK, Moments, summarize, total_moments
+from footfall.models.moments import Moments, summarize, total_moments
+from footfall.models.vectors import affine
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, SIGNALS, TARGET, feature_names, labelled
 from footfall.sources.folders import Folder
@@ -33,9 +34,10 @@ FOREST_SEED = 0
 # The deepest trees that Spark ML can grow.
 FOREST_DEPTH = 30
 
-# Thresholds per feature. A shallow tree needs fine ones to isolate a spike; a forest does not.
+# Thresholds per feature. Unlike a forest, a shallow tree needs fine ones to isolate a spike.
 _TREE_BINS = 4096
-_FOREST_BINS = 64
+
+_ROWS_PER_TASK = 16_384
 
 _MODEL_FILE = "model.json"
 
@@ -119,7 +121,6 @@ def forest_forecast(
     forest = RandomForestRegressor(
         numTrees=n_trees,
         maxDepth=FOREST_DEPTH,
-        maxBins=_FOREST_BINS,
         featureSubsetStrategy="all",
         seed=seed,
     )
@@ -139,7 +140,7 @@ def multi_step_forecast(features: DataFrame, steps: int, window: int = MODEL_WIN
         return _without_forecast(features.withColumn("step", F.lit(0)), "prediction")
 
     fits = [least_squares(rows.select([*range(size), size + n])) for n in range(len(SIGNALS))]
-    counters = np.array([[*fit.weights, fit.intercept] for fit in fits])
+    counters = np.array([fit.coefficients for fit in fits])
 
     # On (features, 1): each span becomes the new bucket plus the old span that is one shorter.
     advance = np.eye(size + 1)
@@ -148,10 +149,10 @@ def multi_step_forecast(features: DataFrame, steps: int, window: int = MODEL_WIN
     load = (counters[SIGNALS.index("non_get")] + counters[SIGNALS.index("get")]) / BUCKET_SECONDS
     models = F.array(*(F.lit(load @ np.linalg.matrix_power(advance, n)) for n in range(steps)))
     return (
-        features.select("*", F.posexplode(models).alias("position", "weights"))
+        features.select("*", F.posexplode(models).alias("position", "coefficients"))
         .withColumn("step", F.col("position") + 1)
-        .withColumn("prediction", _dot(F.col("weights"), F.array(*names, F.lit(1))))
-        .drop("position", "weights")
+        .withColumn("prediction", affine(F.col("coefficients"), names))
+        .drop("position", "coefficients")
     )
 
 
@@ -165,27 +166,23 @@ def group_forecasts(
     """
     names = feature_names(window)
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = [Moments.from_row(row) for row in batch.itertuples()]
+            groups = [Moments.from_row(row) for row in batch.to_pylist()]
             models = [least_squares(rows) for rows in groups]
-            yield batch[[key]].assign(
-                n_train=batch["n"],
-                train_mse=[model.mse(rows) for model, rows in zip(models, groups)],
-                weights=[[*model.weights, model.intercept] for model in models],
-            )
-
-    fitted = (
-        summarize(labelled(features), [*names, TARGET], [key])
-        .where(F.col("n") >= min_rows)
-        .mapInPandas(fit, f"{key} STRING, n_train BIGINT, train_mse DOUBLE, weights ARRAY<DOUBLE>")
-    )
+            errors = [model.mse(rows) for model, rows in zip(models, groups)]
+            fits = {"train_mse": errors, "coefficients": [model.coefficients for model in models]}
+            yield pa.record_batch({key: batch[key], "n_train": batch["n"]} | fits)
+
+    schema = f"{key} STRING, n_train BIGINT, train_mse DOUBLE, coefficients ARRAY<DOUBLE>"
+    summaries = summarize(labelled(features), [*names, TARGET], [key])
+    fitted = summaries.where(F.col("n") >= min_rows).mapInArrow(fit, schema)
     return fitted.join(features.where(F.col(TARGET).isNull()), key).select(
         key,
         "n_train",
         "train_mse",
         F.col("bucket_start").alias("last_bucket"),
-        _dot(F.col("weights"), F.array(*names, F.lit(1))).alias("prediction"),
+        affine(F.col("coefficients"), names).alias("prediction"),
     )
 
 
@@ -202,9 +199,9 @@ def _estimator_forecast(features: DataFrame, window: int, estimator: Estimator)
     vectors = assembler.transform(features)
     training = (
         labelled(vectors)
-        .repartition(n_rows // ROWS_PER_BLOCK + 1, "bucket_no")
+        .repartition(n_rows // _ROWS_PER_TASK + 1, "bucket_no")
         .sortWithinPartitions("bucket_no")
-        .select("features", F.round(F.col(TARGET) * BUCKET_SECONDS).alias("label"))
+        .select("features", F.rint(F.col(TARGET) * BUCKET_SECONDS).alias("label"))
     )
     model = estimator.fit(training)
 
@@ -222,8 +219,3 @@ def _estimator_forecast(features: DataFrame, window: int, estimator: Estimator)
 
 def _without_forecast(features: DataFrame, *columns: str) -> DataFrame:
     return features.limit(0).withColumns({name: F.lit(None).cast("double") for name in columns})
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -9,40 +9,30 @@ A large node is split from a histogram that Spark aggregates. Once a node is sma
 finishes it and tries every threshold.
 """
 
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from footfall.models.tree_splits import LEAF, Bins, Rows, choose_splits, descend
+from footfall.models.vectors import as_matrix
 from footfall.operators.joins import join_lookup
 from footfall.sources.scratch import checkpoint, stage
 
 # A node is small if it has at most this many rows, of which at most this many leave themselves out.
-MAX_NODE_ROWS = 50_000
-MAX_NODE_HELD_OUT = 1_500
+MAX_NODE_ROWS = 100_000
+MAX_NODE_HELD_OUT = 4_000
 
 # A large node's histogram tells values apart by their leading bits, to about a tenth of a percent.
 _HISTOGRAM_BITS = 10
 
-_CELLS_PER_STEP = 2**17
-_MIN_GAIN = 1e-13
-
-_ANSWERS = "id BIGINT, prediction DOUBLE"
-_QUESTIONS = "node STRING, id BIGINT, features ARRAY<DOUBLE>, label DOUBLE, weight DOUBLE"
+_ROW = ("features", "label", "weight")
 _BRANCH = ("feature", "threshold", "left")
-
-
-class _Bins(NamedTuple):
-    """A node's training rows grouped by feature and value, in that order."""
-
-    feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    weight: np.ndarray
-    total: np.ndarray
+_CHOICES = (
+    "node STRING, id BIGINT, features ARRAY<DOUBLE>, label DOUBLE, weight DOUBLE, "
+    "feature INT, threshold DOUBLE, prediction DOUBLE"
+)
 
 
 def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int) -> DataFrame:
@@ -59,8 +49,9 @@ def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int)
             answers.append(_finish(training, questions, depth))
             break
         answers.append(_finish(_within(training, small), _within(questions, small), depth))
-        training, questions, leaves = _split(training, questions, large, depth)
-        answers.append(leaves)
+        choices = stage(_choose(_within(training, large), _within(questions, large), depth))
+        answers.append(choices.where(F.col("feature") == LEAF).select("id", "prediction"))
+        training, questions = _children(training, choices.where(F.col("feature") != LEAF), large)
     return reduce(DataFrame.unionByName, answers)
 
 
@@ -73,34 +64,25 @@ def _node_sizes(training: DataFrame, questions: DataFrame) -> DataFrame:
     return members.groupBy("node").agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_chunks"))
 
 
-def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    return join_lookup(rows, nodes, ["node"], weight="n_rows")
-
-
-def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
-    """Pair up groups on all cores: they are few bytes, which Spark would merge, but much work."""
-    n_tasks = left.sparkSession.sparkContext.defaultParallelism
-
-    # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
-    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys) for side in (left, right))
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
-
-
 def _finish(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
     """Grow the rest of each small node in one task."""
-    grow = partial(_grow, depth=depth)
-    return _cogroup(training, questions, "node").applyInPandas(grow, _ANSWERS)
 
+    def grow(known: pa.Table, asked: pa.Table) -> pa.Table:
+        if not (known.num_rows and asked.num_rows):
+            return pa.table({})
+        predictions = descend(_rows(known), _rows(asked), depth)
+        return pa.table({"id": asked["id"], "prediction": predictions})
+
+    nodes = _cogroup(training.select("node", *_ROW), questions.select("node", "id", *_ROW), "node")
+    return nodes.applyInArrow(grow, "id BIGINT, prediction DOUBLE")
 
-def _split(
-    training: DataFrame, questions: DataFrame, nodes: DataFrame, depth: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Take large nodes one level down: the children's rows and questions, and finished answers."""
+
+def _choose(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
+    """Let each question in a large node pick its split from the node's histogram."""
     value = F.col("value")
     unit = F.pow(2, F.floor(F.log2(F.abs(value))) - (_HISTOGRAM_BITS - 1))
-    bins = (
-        _within(training, nodes)
-        .select("*", F.posexplode("features").alias("feature", "value"))
+    histograms = (
+        training.select("*", F.posexplode("features").alias("feature", "value"))
         .groupBy("node", "n_chunks", "feature", (F.floor(value / unit) * unit).alias("bin"))
         .agg(
             F.min(value).alias("low"),
@@ -110,105 +92,43 @@ def _split(
         )
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
     )
-    chunks = _within(questions, nodes).withColumn("chunk", F.pmod("id", "n_chunks"))
-    choices = stage(
-        _cogroup(chunks, bins, "node", "chunk").applyInPandas(
-            partial(_choose_in_chunk, depth=depth),
-            f"{_QUESTIONS}, feature INT, threshold DOUBLE, prediction DOUBLE",
-        )
-    )
 
+    def choose(asked: pa.Table, histogram: pa.Table) -> pa.Table:
+        if not (asked.num_rows and histogram.num_rows):
+            return pa.table({})
+        histogram = histogram.sort_by([("feature", "ascending"), ("low", "ascending")])
+        bins = Bins(*(histogram[name].to_numpy() for name in Bins._fields))
+        splits = choose_splits(bins, _rows(asked), depth)
+        return pa.table({name: asked[name] for name in ("node", "id", *_ROW)} | splits._asdict())
+
+    chunks = questions.withColumn("chunk", F.pmod("id", "n_chunks"))
+    return _cogroup(chunks, histograms, "node", "chunk").applyInArrow(choose, _CHOICES)
+
+
+def _children(
+    training: DataFrame, choices: DataFrame, nodes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the questions of every child node that some question chose."""
     goes_left = F.get("features", "feature") <= F.col("threshold")
     child = F.concat_ws("/", "node", *_BRANCH).alias("node")
-    descending = choices.where("feature >= 0").withColumn("left", goes_left)
-    branches = descending.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")
+    choices = choices.withColumn("left", goes_left)
+    branches = choices.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")
     followers = _within(training, checkpoint(branches)).where(goes_left == F.col("left"))
-    return (
-        stage(followers.select(child, "features", "label", "weight")),
-        descending.select(child, "id", "features", "label", "weight"),
-        choices.where("feature < 0").select("id", "prediction"),
-    )
+    return stage(followers.select(child, *_ROW)), choices.select(child, "id", *_ROW)
 
 
-def _choose_in_chunk(questions: pd.DataFrame, bins: pd.DataFrame, *, depth: int) -> pd.DataFrame:
-    if questions.empty or bins.empty:
-        return pd.DataFrame()
-    bins = bins.sort_values(["feature", "low"])
-    feature, threshold, mean = _choose(
-        _Bins(*(bins[name].to_numpy() for name in _Bins._fields)), *_arrays(questions), depth
-    )
-    chosen = questions.assign(feature=feature, threshold=threshold, prediction=mean)
-    return chosen.drop(columns=["chunk", "n_chunks"])
-
-
-def _grow(training: pd.DataFrame, questions: pd.DataFrame, *, depth: int) -> pd.DataFrame:
-    if questions.empty or training.empty:
-        return pd.DataFrame()
-    x, y, weight = _arrays(training)
-    asked_x, asked_y, own = _arrays(questions)
-    predictions = np.empty(len(questions))
-    pending = [(np.arange(len(training)), np.arange(len(questions)), depth)]
-    while pending:
-        rows, asked, levels = pending.pop()
-        bins = _exact_bins(x[rows], y[rows], weight[rows])
-        features, thresholds, means = _choose(
-            bins, asked_x[asked], asked_y[asked], own[asked], levels
-        )
-        predictions[asked] = means
-        sides = asked_x[asked, features] <= thresholds
-        for feature, threshold, left in set(zip(features, thresholds, sides)):
-            if feature >= 0:
-                same = (features == feature) & (thresholds == threshold) & (sides == left)
-                followers = rows[(x[rows, feature] <= threshold) == left]
-                pending.append((followers, asked[same], levels - 1))
-    return questions[["id"]].assign(prediction=predictions)
-
-
-def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.stack(rows["features"]), rows["label"].to_numpy(), rows["weight"].to_numpy()
-
-
-def _exact_bins(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> _Bins:
-    order = x.T.argsort(axis=1)
-    values = np.take_along_axis(x.T, order, axis=1)
-    starts = np.flatnonzero(np.diff(values, axis=1, prepend=-np.inf))
-    distinct = values.ravel()[starts]
-    weights, totals = (np.add.reduceat(v[order.ravel()], starts) for v in (weight, weight * y))
-    return _Bins(starts // len(x), distinct, distinct, weights, totals)
-
-
-def _choose(
-    bins: _Bins, x: np.ndarray, y: np.ndarray, own: np.ndarray, levels: int
-) -> tuple[np.ndarray, ...]:
-    """Per question: the best split's feature (-1 at a leaf) and threshold, and the node's mean."""
-    if not own.any():
-        same_for_all = _best_splits(bins, x[:1], y[:1], own[:1], levels)
-        return tuple(np.repeat(value, len(x)) for value in same_for_all)
-    step = max(_CELLS_PER_STEP // len(bins.low), 1)
-    parts = (slice(start, start + step) for start in range(0, len(x), step))
-    chosen = [_best_splits(bins, x[part], y[part], own[part], levels) for part in parts]
-    return tuple(np.concatenate(values) for values in zip(*chosen))
-
-
-def _best_splits(
-    bins: _Bins, x: np.ndarray, y: np.ndarray, own: np.ndarray, levels: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score a cut after every bin (columns) for every question (rows), without its own row."""
-    first = bins.feature == 0
-    node_weight, node_total = bins.weight[first].sum(), bins.total[first].sum()
-    weight, total = node_weight - own, node_total - own * y
-
-    own_left = (x[:, bins.feature] <= bins.high) * own[:, None]
-    left_weight = np.cumsum(bins.weight) - bins.feature * node_weight - own_left
-    left_total = np.cumsum(bins.total) - bins.feature * node_total - own_left * y[:, None]
-    balance = left_weight * (weight[:, None] - left_weight)
-    contrast = left_total * weight[:, None] - left_weight * total[:, None]
-    gain = np.divide(contrast**2, balance, out=np.zeros_like(balance), where=balance > 0)
-
-    # The threshold lies halfway to the next value, skipping a bin that only the question fills.
-    each, best = np.arange(len(x)), gain.argmax(axis=1)
-    above = np.minimum(best + 1, len(bins.low) - 1)
-    above += left_weight[each, above] == left_weight[each, best]
-    threshold = (bins.high[best] + bins.low.take(above, mode="clip")) / 2
-    splits = (levels > 0) & (gain[each, best] > _MIN_GAIN * total**2)
-    return np.where(splits, bins.feature[best], -1), threshold, total / weight
+def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return join_lookup(rows, nodes, ["node"], weight="n_rows")
+
+
+def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    """Pair up groups on all cores: they are few bytes, which Spark would merge, but much work."""
+    n_tasks = left.sparkSession.sparkContext.defaultParallelism
+
+    # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
+    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys) for side in (left, right))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+
+
+def _rows(table: pa.Table) -> Rows:
+    return Rows(as_matrix(table["features"]), table["label"].to_numpy(), table["weight"].to_numpy())

@@ -31,6 +31,11 @@ class LinearModel:
     intercept: float
     weights: np.ndarray
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The weights followed by the intercept."""
+        return np.append(self.weights, self.intercept)
+
     def prediction(self, features: Sequence[str]) -> Column:
         """The model's value as a plain column expression over the named feature columns."""
         terms = (F.col(name) * float(weight) for name, weight in zip(features, self.weights))

@@ -6,17 +6,19 @@ factorizations", 2012). So a fold, a backend or an hour of history costs one 21
 than another pass over the rows, and nearly collinear features keep their precision.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-ROWS_PER_BLOCK = 8192
+from footfall.models.vectors import as_matrix, as_vector
+
+ROWS_PER_BLOCK = 1024
 
 MOMENT_FIELDS = "n BIGINT, mean ARRAY<DOUBLE>, root ARRAY<DOUBLE>"
 
@@ -47,14 +49,14 @@ class Moments:
         return cls(int(sizes.sum()), mean, root)
 
     @classmethod
-    def from_row(cls, row: Any) -> "Moments":
-        """Read the ``MOMENT_FIELDS`` of a Spark or pandas row."""
-        mean = np.asarray(row.mean)
-        return cls(int(row.n), mean, np.reshape(row.root, (len(mean), len(mean))))
+    def from_row(cls, row: Row | Mapping[str, Any]) -> "Moments":
+        """Read the ``MOMENT_FIELDS`` of a Spark or Arrow row."""
+        size = len(row["mean"])
+        return cls(row["n"], np.array(row["mean"]), np.reshape(row["root"], (size, size)))
 
-    def to_row(self) -> tuple[int, np.ndarray, np.ndarray]:
+    def to_row(self) -> dict[str, Any]:
         """The values of ``MOMENT_FIELDS``."""
-        return self.n, self.mean, self.root.ravel()
+        return {"n": self.n, "mean": self.mean, "root": self.root.ravel()}
 
     def select(self, columns: Sequence[int]) -> "Moments":
         """The summary of the same rows with only these columns, in this order."""
@@ -67,23 +69,24 @@ def summarize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
 
     Blocks follow ``bucket_no``, so the result does not depend on how the input is partitioned.
     """
-    columns = list(columns)
-    blocked = rows.withColumn("block", F.floor(F.col("bucket_no") / ROWS_PER_BLOCK))
-    blocked = blocked.select(*by, "block", "bucket_no", *columns)
+    block = F.floor(F.col("bucket_no") / ROWS_PER_BLOCK).alias("block")
+    blocked = rows.select(*by, block, "bucket_no", as_vector(columns).alias("vector"))
+    keys = [*by, "block"]
+    schema = StructType([*blocked.select(*keys).schema, *StructType.fromDDL(MOMENT_FIELDS)])
 
-    def reduce_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        matrix = block.sort_values("bucket_no")[columns].to_numpy(float)
-        return pd.DataFrame([(*key, *Moments.of(matrix).to_row())])
+    def as_row(group: pa.Table, summary: Moments) -> pa.Table:
+        fields = {name: [value] for name, value in summary.to_row().items()}
+        return pa.table({key: group[key][:1] for key in keys} | fields)
 
-    def merge_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
-        merged = Moments.merge(map(Moments.from_row, blocks.sort_values("block").itertuples()))
-        return pd.DataFrame([(*blocks[list(by)].iloc[0], *merged.to_row())])
+    def reduce_rows(group: pa.Table) -> pa.Table:
+        return as_row(group, Moments.of(as_matrix(group.sort_by("bucket_no")["vector"])))
 
-    def keyed(keys: Sequence[str]) -> StructType:
-        return StructType([*blocked.select(*keys).schema, *StructType.fromDDL(MOMENT_FIELDS)])
+    def merge_blocks(group: pa.Table) -> pa.Table:
+        blocks = map(Moments.from_row, group.sort_by("block").to_pylist())
+        return as_row(group, Moments.merge(blocks))
 
-    blocks = blocked.groupBy(*by, "block").applyInPandas(reduce_block, keyed([*by, "block"]))
-    return blocks.groupBy(*by).applyInPandas(merge_blocks, keyed(by))
+    reduced = blocked.groupBy(*keys).applyInArrow(reduce_rows, schema)
+    return reduced.groupBy(*by).applyInArrow(merge_blocks, schema).drop("block")
 
 
 def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:

@@ -1,20 +1,19 @@
-"""How well the load models predict rows that they were not fitted on.
+"""Cross-validation: how well the load models predict rows that they were not fitted on.
 
-The functions take feature rows with a ``bucket_no``, as made by :mod:`footfall.operators.load`,
-and read them more than once: pass them checkpointed or stored. Neighbouring rows share buckets,
-so leave-one-out flatters a model; blocks are stricter, and :func:`walk_forward` is strictest.
+The functions take labelled feature rows with a ``bucket_no``, from :mod:`footfall.operators.load`,
+and read them more than once: pass them checkpointed or stored. Neighbouring rows share buckets, so
+leave-one-out flatters a model; blocks are stricter, and a walk forward in time is strictest.
 """
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, HOUR, floor_to
 from footfall.models.forecast import (
     FOREST_DEPTH,
     FOREST_SEED,
@@ -30,10 +29,10 @@ from footfall.models.linear import (
     lasso,
     least_squares,
 )
-from footfall.models.moments import MOMENT_FIELDS, Moments, moments_by, summarize, total_moments
+from footfall.models.moments import Moments, moments_by, total_moments
+from footfall.models.vectors import affine, as_matrix, as_vector
 from footfall.operators.buckets import BUCKET_SECONDS
-from footfall.operators.load import MODEL_WINDOW, TARGET, feature_names, labelled
-from footfall.sources.formats import literal_table
+from footfall.operators.load import MODEL_WINDOW, TARGET, feature_names
 from footfall.sources.scratch import checkpoint
 
 MODELS = ("linear", "lasso", "tree", "forest")
@@ -43,8 +42,6 @@ N_FOLDS = 5
 # that fewer than ten of 150 leave out a given row is below 1e-17.
 _SAMPLES_PER_TREE = 15
 
-_HeldOut = Callable[[pd.DataFrame], np.ndarray]
-
 
 def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     """Each row's ``held_out_prediction`` by least squares, and the ``neg_mse`` over all rows."""
@@ -52,9 +49,9 @@ def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> Dat
     total = total_moments(training, columns)
     if total is None or total.n < 2:
         training = training.limit(0)
-    linear = {"held_out_prediction": _on_matrix(partial(held_out_least_squares, total), columns)}
-    predicted = checkpoint(_predict_in_batches(training, ["bucket_start", TARGET], linear))
-    return predicted.withColumn("neg_mse", predicted.agg(_score("held_out_prediction")).scalar())
+    linear = {"held_out_prediction": partial(held_out_least_squares, total)}
+    predicted = checkpoint(predict_in_batches(training, columns, linear, ["bucket_start", TARGET]))
+    return predicted.withColumn("neg_mse", predicted.agg(neg_mse("held_out_prediction")).scalar())
 
 
 def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
@@ -64,32 +61,27 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     out of shared statistics. A bootstrap sample that lacks a row is a bootstrap sample of the
     others, so a row's forest is the first ten such trees of one shared sequence.
     """
-    columns = [*feature_names(window), TARGET]
+    columns, keep = [*feature_names(window), TARGET], ["bucket_no", "bucket_start", TARGET]
     total = total_moments(training, columns)
     if total is None or total.n < 2:
         unknown = (F.lit(None).cast("double").alias(model) for model in MODELS)
-        return training.select("bucket_no", "bucket_start", TARGET, *unknown)
+        return training.select(*keep, *unknown)
     linear_models = {
-        "linear": _on_matrix(partial(held_out_least_squares, total), columns),
-        "lasso": _on_matrix(partial(held_out_lasso, total, penalty=LASSO_PENALTY), columns),
+        "linear": partial(held_out_least_squares, total),
+        "lasso": partial(held_out_lasso, total, penalty=LASSO_PENALTY),
     }
 
     rows = _tree_rows(training, window)
     everyone = rows.withColumns({"node": F.lit("all"), "weight": F.lit(1.0)})
 
     samples = F.sequence(F.lit(1), F.lit(FOREST_TREES * _SAMPLES_PER_TREE))
-    lacking = F.filter(samples, lambda sample: bootstrap_weight(sample) == 0)
-    asked = checkpoint(rows.withColumn("sample", F.explode(F.slice(lacking, 1, FOREST_TREES))))
-    n_samples = asked.agg(F.max("sample")).first()[0]
-    sample_name = F.col("sample").cast("string")
+    lacking = F.slice(F.filter(samples, lambda n: bootstrap_weight(n) == 0), 1, FOREST_TREES)
+    n_samples = rows.agg(F.max(F.array_max(lacking))).first()[0]
+    asked = rows.withColumn("sample", F.explode(lacking)).withColumn("weight", F.lit(0.0))
     return _side_by_side(
-        _predict_in_batches(training, ["bucket_no", "bucket_start", TARGET], linear_models),
+        predict_in_batches(training, columns, linear_models, keep),
         tree=predict_by_trees(everyone, everyone, TREE_DEPTH),
-        forest=predict_by_trees(
-            _bootstrap(rows, n_samples).withColumn("node", sample_name),
-            asked.withColumns({"node": sample_name, "weight": F.lit(0.0)}),
-            FOREST_DEPTH,
-        ),
+        forest=_trees_by(["sample"], _bootstrap(rows, n_samples), asked, FOREST_DEPTH),
     )
 
 
@@ -97,36 +89,30 @@ def blocked(training: DataFrame, n_folds: int = N_FOLDS, window: int = MODEL_WIN
     """Like :func:`leave_one_out`, leaving out each ``fold`` of :func:`with_folds` in turn."""
     names = feature_names(window)
     training = with_folds(training, n_folds)
-    others = _other_folds(moments_by(training, [*names, TARGET], "fold"))
-
-    def by_fold(fit: Callable[[Moments], LinearModel]) -> _HeldOut:
-        models = [fit(rows) for rows in others.values()]
-        intercepts = np.array([model.intercept for model in models])
-        weights = np.array([model.weights for model in models])
-        return lambda batch: intercepts[batch["fold"]] + np.sum(
-            weights[batch["fold"]] * batch[names].to_numpy(float), axis=1
-        )
-
-    linear_models = {
-        "linear": by_fold(least_squares),
-        "lasso": by_fold(partial(lasso, penalty=LASSO_PENALTY)),
-    }
+    others = without_each_fold(moments_by(training, [*names, TARGET], "fold"))
+
+    def held_out(fit: Callable[[Moments], LinearModel]) -> Column:
+        models = F.array(*(F.lit(fit(rows).coefficients) for rows in others.values()))
+        return affine(F.get(models.cast("array<array<double>>"), "fold"), names)
+
+    linear_models = training.select(
+        "bucket_no",
+        "bucket_start",
+        "fold",
+        TARGET,
+        held_out(least_squares).alias("linear"),
+        held_out(partial(lasso, penalty=LASSO_PENALTY)).alias("lasso"),
+    )
 
     rows = _tree_rows(training, window, keep=["fold"])
-    other_folds = F.filter(F.lit(list(range(n_folds))), lambda fold: fold != F.col("fold"))
+    other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
     known = rows.withColumn("fold", F.explode(other_folds)).withColumn("weight", F.lit(1.0))
     asked = rows.withColumn("weight", F.lit(0.0))
-    fold_name, sample_name = F.col("fold").cast("string"), F.concat_ws(":", "fold", "sample")
+    samples = _bootstrap(known, FOREST_TREES), _for_samples(asked, FOREST_TREES)
     return _side_by_side(
-        _predict_in_batches(training, ["bucket_no", "bucket_start", "fold", TARGET], linear_models),
-        tree=predict_by_trees(
-            known.withColumn("node", fold_name), asked.withColumn("node", fold_name), TREE_DEPTH
-        ),
-        forest=predict_by_trees(
-            _bootstrap(known, FOREST_TREES).withColumn("node", sample_name),
-            _for_samples(asked, FOREST_TREES).withColumn("node", sample_name),
-            FOREST_DEPTH,
-        ),
+        linear_models,
+        tree=_trees_by(["fold"], known, asked, TREE_DEPTH),
+        forest=_trees_by(["fold", "sample"], *samples, FOREST_DEPTH),
     )
 
 
@@ -143,7 +129,7 @@ def model_scores(predictions: DataFrame) -> DataFrame:
     return (
         predictions.unpivot(TARGET, list(MODELS), "model", "prediction")
         .groupBy("model")
-        .agg(F.count("*").alias("n_folds"), _score("prediction").alias("neg_mse"))
+        .agg(F.count("*").alias("n_folds"), neg_mse("prediction").alias("neg_mse"))
     )
 
 
@@ -154,6 +140,12 @@ def fold_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
+def neg_mse(prediction: Column | str) -> Column:
+    """Aggregate: minus the mean squared error of a prediction, so that higher is better."""
+    prediction = F.col(prediction) if isinstance(prediction, str) else prediction
+    return -F.avg((prediction - F.col(TARGET)) ** 2)
+
+
 def with_folds(training: DataFrame, n_folds: int) -> DataFrame:
     """Cut consecutive rows into ``n_folds`` even blocks of time; none if there are too few rows."""
     if n_folds < 2:
@@ -165,91 +157,28 @@ def with_folds(training: DataFrame, n_folds: int) -> DataFrame:
     return training.withColumn("fold", fold.cast("int"))
 
 
-def penalty_search(
-    training: DataFrame,
-    penalties: Sequence[float],
-    n_folds: int = N_FOLDS,
-    window: int = MODEL_WINDOW,
+def without_each_fold(folds: Mapping[int, Moments]) -> dict[int, Moments]:
+    """For each fold, the summary of all the others."""
+    return {fold: Moments.merge(folds[other] for other in folds if other != fold) for fold in folds}
+
+
+def predict_in_batches(
+    rows: DataFrame,
+    columns: Sequence[str],
+    predictors: Mapping[str, Callable[[np.ndarray], np.ndarray]],
+    keep: Sequence[str],
 ) -> DataFrame:
-    """Each lasso penalty's blocked and training error. All fits share one summary per fold."""
-    folds = moments_by(with_folds(training, n_folds), [*feature_names(window), TARGET], "fold")
-    results = []
-    if folds:
-        total, others = Moments.merge(folds.values()), _other_folds(folds)
-        for step, penalty in enumerate(penalties):
-            errors = (lasso(others[f], penalty).mse(test) * test.n for f, test in folds.items())
-            results.append((step, penalty, sum(errors) / total.n, lasso(total, penalty).mse(total)))
-    schema = "step INT, penalty DOUBLE, cv_mse DOUBLE, train_mse DOUBLE"
-    return _mark_best(training.sparkSession, results, schema, [-row[2] for row in results])
-
-
-def window_search(features: DataFrame, max_window: int) -> DataFrame:
-    """The leave-one-out score of least squares for each feature window up to ``max_window``.
-
-    ``features`` is :func:`footfall.operators.load.with_features` for the largest window. A smaller
-    window uses its first columns and starts some rows earlier, so two passes serve all windows.
-    """
-    names = feature_names(max_window)
-    buckets_so_far = F.least(F.col("bucket_no") + 1, F.lit(max_window))
-    rows = labelled(features).withColumn("depth", buckets_so_far)
-    by_depth = moments_by(rows, [*names, TARGET], "depth")
-
-    sizes, predictors, scores = {}, {}, []
-    for window in range(1, max_window + 1):
-        parts = [part for depth, part in by_depth.items() if depth >= window]
-        sizes[window] = sum(part.n for part in parts)
-        if sizes[window] >= 2:
-            used, name = feature_names(window), str(window)
-            total = Moments.merge(parts).select([*range(len(used)), len(names)])
-            predictors[name] = _on_matrix(partial(held_out_least_squares, total), [*used, TARGET])
-            scores.append(_score(F.when(F.col("depth") >= window, F.col(name))).alias(name))
-
-    predicted = _predict_in_batches(rows, ["depth", TARGET], predictors)
-    found = predicted.agg(*scores).first().asDict() if scores else {}
-    results = [(window, size, found.get(str(window))) for window, size in sizes.items()]
-    schema = "window_size INT, n_folds BIGINT, neg_mse DOUBLE"
-    return _mark_best(features.sparkSession, results, schema, [row[2] for row in results])
-
-
-def walk_forward(features: DataFrame, min_history: int, window: int = MODEL_WINDOW) -> DataFrame:
-    """Per hour, the error of least squares fitted on the past, and of repeating the current load.
-
-    A row joins the history with the first hour by which its target bucket has ended. Rows are
-    summarized per hour, and each day is replayed in its own task from the summary of earlier days.
-    """
-    names = feature_names(window)
-    repeat = LinearModel(0.0, np.isin(names, ["non_get_1", "get_1"]) / BUCKET_SECONDS)
-    known_from = floor_to(F.col("next_start") + BUCKET_SECONDS + (HOUR - 1), HOUR)
-    roles = F.create_map(F.lit(False), known_from, F.lit(True), floor_to("bucket_start", HOUR))
-    events = labelled(features).select("*", F.explode(roles).alias("is_test", "hour_start"))
-    events = events.withColumn("day", floor_to("hour_start", DAY))
-    hours = summarize(events, [*names, TARGET], ["day", "hour_start", "is_test"])
-    days = summarize(events, [*names, TARGET], ["day", "is_test"])
-
-    def open_days(summaries: pd.DataFrame) -> pd.DataFrame:
-        history, openings = [], []
-        for day, rows in summaries.groupby("day", sort=True):
-            openings += [(day, day - HOUR, False, *past.to_row()) for past in history]
-            for row in rows[~rows["is_test"]].itertuples():
-                history = [Moments.merge([*history, Moments.from_row(row)])]
-        return pd.DataFrame(openings)
-
-    def replay_day(summaries: pd.DataFrame) -> pd.DataFrame:
-        history, results = None, []
-        for row in summaries.sort_values(["hour_start", "is_test"]).itertuples():
-            rows = Moments.from_row(row)
-            if not row.is_test:
-                history = Moments.merge([history, rows]) if history else rows
-            elif history and history.n >= min_history:
-                errors = least_squares(history).mse(rows), repeat.mse(rows)
-                results.append((row.hour_start, history.n, rows.n, *errors))
-        return pd.DataFrame(results)
-
-    openings = days.groupBy().applyInPandas(
-        open_days, f"day BIGINT, hour_start BIGINT, is_test BOOLEAN, {MOMENT_FIELDS}"
-    )
-    schema = "hour_start BIGINT, n_train BIGINT, n_test BIGINT, model_mse DOUBLE, naive_mse DOUBLE"
-    return hours.unionByName(openings).groupBy("day").applyInPandas(replay_day, schema)
+    """The ``keep`` columns, and each predictor's values for the matrix of ``columns``."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch["vector"])
+            predicted = {name: predictor(matrix) for name, predictor in predictors.items()}
+            yield pa.record_batch({name: batch[name] for name in keep} | predicted)
+
+    blanks = (F.lit(None).cast("double").alias(name) for name in predictors)
+    vectors = rows.select(*keep, as_vector(columns).alias("vector"))
+    return vectors.mapInArrow(predict, rows.select(*keep, *blanks).schema)
 
 
 def bootstrap_weight(sample: Column) -> Column:
@@ -259,56 +188,25 @@ def bootstrap_weight(sample: Column) -> Column:
     return F.size(F.filter(F.lit(at_most), lambda limit: uniform > limit)).cast("double")
 
 
-def _score(prediction: Column | str) -> Column:
-    prediction = F.col(prediction) if isinstance(prediction, str) else prediction
-    return -F.avg((prediction - F.col(TARGET)) ** 2)
-
-
 def _score_columns() -> list[Column]:
-    return [_score(model).alias(f"{model}_neg_mse") for model in MODELS]
-
-
-def _other_folds(folds: Mapping[int, Moments]) -> dict[int, Moments]:
-    return {fold: Moments.merge(folds[f] for f in folds if f != fold) for fold in folds}
-
-
-def _mark_best(
-    spark: SparkSession, results: Sequence[tuple], schema: str, scores: Sequence[float | None]
-) -> DataFrame:
-    """The results of a search, with ``is_best`` on the first row with the highest score."""
-    scored = [position for position, score in enumerate(scores) if score is not None]
-    best = max(scored, key=scores.__getitem__, default=None)
-    rows = [(*row, position == best) for position, row in enumerate(results)]
-    return literal_table(spark, rows, f"{schema}, is_best BOOLEAN")
-
-
-def _on_matrix(predict: Callable[[np.ndarray], np.ndarray], columns: list[str]) -> _HeldOut:
-    return lambda batch: predict(batch[columns].to_numpy(float))
-
-
-def _predict_in_batches(
-    rows: DataFrame, keep: list[str], predictors: Mapping[str, _HeldOut]
-) -> DataFrame:
-    """The ``keep`` columns and one column per predictor, computed on Arrow batches."""
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[keep].assign(**{name: run(batch) for name, run in predictors.items()})
-
-    blanks = (F.lit(None).cast("double").alias(name) for name in predictors)
-    return rows.mapInPandas(predict, rows.select(*keep, *blanks).schema)
+    return [neg_mse(model).alias(f"{model}_neg_mse") for model in MODELS]
 
 
 def _tree_rows(training: DataFrame, window: int, keep: Sequence[str] = ()) -> DataFrame:
     """Rows for the tree grower. Labels are whole request counts, so that their sums are exact."""
     return training.select(
         F.col("bucket_no").alias("id"),
-        F.array(*feature_names(window)).cast("array<double>").alias("features"),
-        F.round(F.col(TARGET) * BUCKET_SECONDS).alias("label"),
+        as_vector(feature_names(window)).alias("features"),
+        F.rint(F.col(TARGET) * BUCKET_SECONDS).alias("label"),
         *keep,
     )
 
 
+def _trees_by(keys: Sequence[str], known: DataFrame, asked: DataFrame, depth: int) -> DataFrame:
+    tree = F.concat_ws(":", *keys)
+    return predict_by_trees(known.withColumn("node", tree), asked.withColumn("node", tree), depth)
+
+
 def _for_samples(rows: DataFrame, n_samples: int) -> DataFrame:
     return rows.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(n_samples))))
 
@@ -320,10 +218,8 @@ def _bootstrap(rows: DataFrame, n_samples: int) -> DataFrame:
 
 def _side_by_side(predictions: DataFrame, **tree_answers: DataFrame) -> DataFrame:
     """Join each tree model's answers, averaged over its trees, to the other predictions."""
-    averaged = (
-        answers.groupBy(F.col("id").alias("bucket_no")).agg(
-            (F.avg("prediction") / BUCKET_SECONDS).alias(model)
-        )
-        for model, answers in tree_answers.items()
-    )
-    return reduce(lambda left, right: left.join(right, "bucket_no", "left"), averaged, predictions)
+    for model, answers in tree_answers.items():
+        mean = (F.avg("prediction") / BUCKET_SECONDS).alias(model)
+        means = answers.groupBy(F.col("id").alias("bucket_no")).agg(mean)
+        predictions = predictions.join(means, "bucket_no", "left")
+    return predictions

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import training
-from footfall.models import forecast, validation
+from footfall.models import forecast, tuning, validation
+from footfall.models.walk_forward import walk_forward
 from footfall.operators.load import (
     FEATURE_WINDOW,
     TARGET,
@@ -103,17 +104,17 @@ def feature_window_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many trailing buckets, from one to ten, predict the next minute best."""
     features = with_features(bucket_signals(tables.web_requests(spark, data_dir)), FEATURE_WINDOW)
     features = checkpoint(features.select("bucket_no", *training_columns(FEATURE_WINDOW)))
-    return validation.window_search(features, FEATURE_WINDOW)
+    return tuning.window_search(features, FEATURE_WINDOW)
 
 
 def lasso_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the lasso penalty, which depends on the traffic's size, under blocked validation."""
-    return validation.penalty_search(labelled(_features(spark, data_dir)), PENALTY_PATH)
+    return tuning.penalty_search(labelled(_features(spark, data_dir)), PENALTY_PATH)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay hourly retraining on the past alone, and compare with repeating the current load."""
-    return validation.walk_forward(_features(spark, data_dir), min_history=100)
+    return walk_forward(_features(spark, data_dir), min_history=100)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
