@@ -92,8 +92,8 @@ def rewrite_days(store: TableStore, changed: DataFrame, superseded: DataFrame) -
 
 
 def _by_day(sessions: DataFrame) -> DataFrame:
-    """Regroup rows, splitting large days, so that not every task writes a file for every day."""
-    return sessions.hint("rebalance", _PARTITION)
+    """Share out the rows by time, so that not every task writes a file for every day."""
+    return sessions.repartitionByRange("end_sec", "client_ip")
 
 
 def _dated(sessions: DataFrame) -> DataFrame:

@@ -51,17 +51,17 @@ def predict_by_trees(training: DataFrame, questions: DataFrame, max_depth: int)
         answers.append(_finish(_within(training, small), _within(questions, small), depth))
         choices = stage(_choose(_within(training, large), _within(questions, large), depth))
         answers.append(choices.where(F.col("feature") == LEAF).select("id", "prediction"))
-        training, questions = _children(training, choices.where(F.col("feature") != LEAF), large)
+        training, questions = _children(training, choices.where(F.col("feature") != LEAF))
     return reduce(DataFrame.unionByName, answers)
 
 
 def _node_sizes(training: DataFrame, questions: DataFrame) -> DataFrame:
-    """Each node's rows, and the number of tasks over which its questions must be spread."""
+    """The number of tasks over which each node's questions must be spread."""
     members = training.select("node", F.lit(False).alias("held_out")).unionByName(
         questions.select("node", (F.col("weight") > 0).alias("held_out"))
     )
     load = F.greatest(F.count("*") / MAX_NODE_ROWS, F.count_if("held_out") / MAX_NODE_HELD_OUT)
-    return members.groupBy("node").agg(F.count("*").alias("n_rows"), F.ceil(load).alias("n_chunks"))
+    return members.groupBy("node").agg(F.ceil(load).alias("n_chunks"))
 
 
 def _finish(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
@@ -105,20 +105,18 @@ def _choose(training: DataFrame, questions: DataFrame, depth: int) -> DataFrame:
     return _cogroup(chunks, histograms, "node", "chunk").applyInArrow(choose, _CHOICES)
 
 
-def _children(
-    training: DataFrame, choices: DataFrame, nodes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _children(training: DataFrame, choices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the questions of every child node that some question chose."""
     goes_left = F.get("features", "feature") <= F.col("threshold")
     child = F.concat_ws("/", "node", *_BRANCH).alias("node")
     choices = choices.withColumn("left", goes_left)
-    branches = choices.select("node", *_BRANCH).distinct().join(nodes.drop("n_chunks"), "node")
+    branches = choices.select("node", *_BRANCH).distinct()
     followers = _within(training, checkpoint(branches)).where(goes_left == F.col("left"))
     return stage(followers.select(child, *_ROW)), choices.select(child, "id", *_ROW)
 
 
 def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    return join_lookup(rows, nodes, ["node"], weight="n_rows")
+    return join_lookup(rows, nodes, ["node"])
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:

@@ -79,4 +79,4 @@ def top_with_ties(
         .withColumn(rank, F.sum("n_tied").over(best_first) - F.col("n_tied") + 1)
         .where(F.col(rank) <= limit)
     )
-    return join_lookup(rows, checkpoint(leading), [*by, score], weight="n_tied")
+    return join_lookup(rows, checkpoint(leading.drop("n_tied")), [*by, score])

@@ -4,6 +4,7 @@ A lookup is measured before it is joined, so it is read twice: pass it staged or
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,23 +33,27 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast only if its measured size allows; else it will be shuffled."""
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """Inner-join rows to a lookup, spreading each hot key over many tasks.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    weight: str | None = None,
+) -> DataFrame:
+    """Join rows to a lookup, spreading each hot key over many tasks. Null keys match each other.
 
-    The lookup's ``weight`` column says how many rows have each key, at most, and is not returned.
-    A small lookup is broadcast. Otherwise hot keys are salted in proportion to their weight, and
-    only their lookup rows are repeated.
+    A lookup of a small measured size is broadcast. Otherwise hot keys are salted in proportion to
+    their rows, and only their lookup rows are repeated. That takes a count of the rows per key,
+    unless the lookup covers every key and has it in a ``weight`` column, which is not returned.
     """
-    if _fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup.drop(weight)), on)
+    values = lookup.drop(weight) if weight else lookup
+    if _fits_broadcast(values):
+        return join_null_safe(rows, F.broadcast(values), on, how)
 
     key_hash = F.xxhash64(*on)
-    hot_keys = F.broadcast(_hot_keys(lookup, key_hash, weight))
+    counts = lookup.withColumn("count", F.col(weight)) if weight else rows.groupBy(*on).count()
+    hot_keys = F.broadcast(_hot_keys(counts, key_hash))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
@@ -58,23 +63,23 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     # lost task is run again.
     n_salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
-    repeated = with_salt(lookup.drop(weight), F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, repeated, [*on, "_salt"]).drop("_salt")
+    repeated = with_salt(values, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(lookup: DataFrame, key_hash: Column, weight: str) -> DataFrame:
+def _hot_keys(counts: DataFrame, key_hash: Column) -> DataFrame:
     """The hash of each hot key and its number of salts: two numbers per key, a few MB at most."""
-    settings = lookup.sparkSession.conf
+    settings = counts.sparkSession.conf
     rows_per_salt = int(settings.get(*ROWS_PER_SALT))
     max_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     heaviest = (
-        lookup.where(F.col(weight) > rows_per_salt)
+        counts.where(F.col("count") > rows_per_salt)
         .groupBy(key_hash.alias("_hot_key"))
-        .agg(F.max(weight).alias(weight))
-        .orderBy(F.desc(weight))
+        .agg(F.max("count").alias("count"))
+        .orderBy(F.desc("count"))
         .limit(_MAX_SALTED_KEYS)
     )
-    n_salts = F.least(F.ceil(F.col(weight) / rows_per_salt), F.lit(max_salts))
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(max_salts))
     return checkpoint(heaviest.select("_hot_key", n_salts.alias("_salts")))
 
 

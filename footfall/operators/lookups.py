@@ -33,19 +33,19 @@ def answer_lookups(lookups: DataFrame, requests: DataFrame) -> DataFrame:
 
     celled = requests.withColumn("cell", floor_to("ts_sec", _CELL))
     active_days = (
-        celled.groupBy("client_ip", "cell")
-        .agg(F.count("*").alias("n_requests"))
+        celled.select("client_ip", "cell")
+        .distinct()
         .groupBy("client_ip", floor_to("cell", DAY).alias("day"))
-        .agg(F.collect_list(F.struct("cell", "n_requests")).alias("cells"))
+        .agg(F.collect_list("cell").alias("cells"))
     )
     touched = (
         ranges.join(active_days, "client_ip")
         .where(F.col("day").between(floor_to(first, DAY), last))
-        .select(*ranges.columns, F.inline("cells"))
+        .select(*ranges.columns, F.explode("cells").alias("cell"))
         .where(F.col("cell").between(floor_to(first, _CELL), last))
     )
     return (
-        join_lookup(celled, stage(touched), ["client_ip", "cell"], weight="n_requests")
+        join_lookup(celled, stage(touched), ["client_ip", "cell"])
         .where(F.col("ts_sec").between(first, last))
         .select("lookup_id", *requests.columns)
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import join_lookup
 from footfall.sources.scratch import checkpoint, stage
 
 
@@ -28,18 +28,18 @@ def sort_and_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     n_parts = (edges.agg(F.max("_part")).first()[0] or 0) + 1
     sizes = (
-        parts.join(broadcast_if_small(edges), "_part")
+        join_lookup(parts, edges, ["_part"])
         .groupBy("_part", "_first", "_last")
         .agg(F.count("*").alias("n_rows"), F.count_if(key < F.col("_last")).alias("n_below_last"))
     )
-    starts = broadcast_if_small(checkpoint(_part_starts(sizes)))
+    starts = checkpoint(_part_starts(sizes))
 
     rank_in_part = F.rank().over(Window.partitionBy("_part").orderBy(*keys))
     sort_rank = F.when(F.col("_rank") == 1, F.col("_before_first") + 1).otherwise(
         F.col("_before_part") + F.col("_rank")
     )
     return (
-        parts.join(starts, "_part")
+        join_lookup(parts, starts, ["_part"])
         .repartitionById(n_parts, "_part")
         .withColumn("_rank", rank_in_part)
         .sortWithinPartitions("_part", *keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import address_number
 from footfall.functions.places import UNKNOWN_PLACE, is_named
 from footfall.operators.geo import locate
-from footfall.operators.joins import broadcast_if_small, join_lookup
+from footfall.operators.joins import join_lookup
 from footfall.operators.neighbors import with_neighbors
 from footfall.operators.sites import COORDINATES, nearest_site
 from footfall.sources.scratch import checkpoint, stage
@@ -47,6 +47,7 @@ def predict(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
     measures = F.struct(*PREDICTED.values())
     own = profiles.select(F.col("client_ip").alias("ip"), measures.alias("own"))
     countries = _in_named_countries(profiles).groupBy("country").agg(_means().alias("national"))
+    with_neighbor = with_neighbors(addresses, profiles, 1)
     tiers = {
         "exact": F.col("own"),
         "neighbor": F.get("neighbors", 0),
@@ -54,9 +55,8 @@ def predict(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
         "global": global_means(profiles),
     }
     return (
-        with_neighbors(addresses, profiles, 1)
+        join_lookup(with_neighbor, checkpoint(countries), ["country"], "left")
         .join(own, "ip", "left")
-        .join(broadcast_if_small(checkpoint(countries)), "country", "left")
         .select(*addresses.columns, *_first_tier(tiers))
     )
 
@@ -73,13 +73,12 @@ def predict_held_out(profiles: DataFrame) -> DataFrame:
 
     peaks = F.struct(*(F.max(measure).alias(measure) for measure in PREDICTED.values()))
     national_peaks = _in_named_countries(profiles).groupBy("country").agg(peaks.alias("peaks"))
-    national = profiles.join(broadcast_if_small(checkpoint(national_peaks)), "country")
+    national = join_lookup(profiles, checkpoint(national_peaks), ["country"])
     national = checkpoint(_split_totals(national, ["country"], "national"))
     overall = profiles.withColumn("peaks", profiles.agg(peaks).scalar())
     overall = checkpoint(_split_totals(overall, [], "overall"))
     return (
-        with_neighbors(numbered, profiles, 2)
-        .join(broadcast_if_small(national), "country", "left")
+        join_lookup(with_neighbors(numbered, profiles, 2), national, ["country"], "left")
         .withColumn("overall", overall.scalar())
         .select(*profiles.columns, *_first_tier(tiers))
     )
@@ -128,9 +127,7 @@ def predict_from_sites(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy(*COORDINATES)
         .agg(*(F.avg(measure).alias(name) for name, measure in PREDICTED.items()))
     )
-    points = addresses.groupBy(*COORDINATES).agg(F.count("*").alias("n_addresses"))
-    nearest = nearest_site(points, sites).join(points, list(COORDINATES))
-    return join_lookup(addresses, checkpoint(nearest), COORDINATES, weight="n_addresses")
+    return join_lookup(addresses, checkpoint(nearest_site(addresses, sites)), COORDINATES)
 
 
 def global_means(profiles: DataFrame) -> Column:

@@ -58,12 +58,13 @@ def recount_sessions(sessions: DataFrame, requests: DataFrame, gap: int = SESSIO
     """Count some sessions' ``url_hits`` and ``n_requests``, reading only their time range."""
     first, last = sessions.agg(F.min("start_sec"), F.max("end_sec")).first()
     slots = F.sequence(floor_to("start_sec", gap), "end_sec", F.lit(gap))
+    sessions = sessions.drop("n_requests")
     cover = sessions.withColumn("slot", F.explode(slots))
     pages = requests.where(F.col("ts_sec").between(first, last)).select(
         *SESSION_KEYS, floor_to("ts_sec", gap).alias("slot"), *PAGE
     )
     return (
-        join_lookup(pages, cover, [*SESSION_KEYS, "slot"], weight="n_requests")
-        .groupBy(*(name for name in sessions.columns if name != "n_requests"))
+        join_lookup(pages, cover, [*SESSION_KEYS, "slot"])
+        .groupBy(*sessions.columns)
         .agg(F.count("*").alias("n_requests"), F.count_distinct(*PAGE).alias("url_hits"))
     )

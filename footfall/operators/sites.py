@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.places import great_circle_km, unit_vector
-from footfall.sources.scratch import checkpoint
+from footfall.sources.scratch import stage
 
 COORDINATES = ("latitude", "longitude")
 
@@ -32,15 +32,13 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     finite coordinates take no part.
     """
     details = [name for name in sites.columns if name not in COORDINATES]
-    sites = checkpoint(_in_space(sites))
-    cubes = checkpoint(_cubes(sites))
+    sites = stage(_in_space(sites))
+    cubes = stage(_cubes(sites))
     crowded = cubes.where(F.col("n_sites") > SITES_PER_CUBE).agg(F.max("level")).first()[0]
     depth = min((crowded or 0) + 1, len(_LEVELS) - 1)
 
-    candidates = (
-        _in_space(points.select(*COORDINATES).distinct())
-        .withColumn("cube", F.explode(F.sequence(F.lit(0), F.lit(7).cast("long"))))
-    )
+    octants = F.explode(F.sequence(F.lit(0), F.lit(7).cast("long")))
+    candidates = _in_space(points.select(*COORDINATES).distinct()).withColumn("cube", octants)
     for level in range(1, depth + 1):
         candidates = _descend(candidates, cubes.where(F.col("level") == level))
 

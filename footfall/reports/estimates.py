@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import PAGE
 from footfall.sources.scratch import checkpoint
 
@@ -99,10 +99,9 @@ def heavy_addresses(requests: DataFrame, one_in: int = 500) -> DataFrame:
     """
     dated = requests.select(utc_date("ts_sec").alias("log_date"), "client_ip")
     days = dated.groupBy("log_date").agg(F.count("*").alias("day_requests"))
+    addresses = dated.groupBy("log_date", "client_ip").agg(F.count("*").alias("est_requests"))
     return (
-        dated.groupBy("log_date", "client_ip")
-        .agg(F.count("*").alias("est_requests"))
-        .join(broadcast_if_small(checkpoint(days)), "log_date")
+        join_lookup(addresses, checkpoint(days), ["log_date"])
         .where(F.col("est_requests") * one_in >= F.col("day_requests"))
         .select("log_date", "client_ip", "day_requests", "est_requests")
     )

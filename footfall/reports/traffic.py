@@ -127,10 +127,10 @@ def daily_peaks(requests: DataFrame) -> DataFrame:
 
     first, last = F.col("peak_start"), F.col("peak_start") + (MINUTE - 1)
     minutes = F.sequence(floor_to(first, MINUTE), last, F.lit(MINUTE))
-    cover = peaks.select("*", F.explode(minutes).alias("minute"), F.col("peak_requests").alias("n"))
+    cover = peaks.withColumn("minute", F.explode(minutes))
     callers = requests.select("elb", second, "client_ip", floor_to(second, MINUTE).alias("minute"))
     return (
-        join_lookup(callers, checkpoint(cover), ["elb", "minute"], weight="n")
+        join_lookup(callers, checkpoint(cover), ["elb", "minute"])
         .where(second.between(first, last))
         .groupBy("elb", "log_date", "peak_start", "peak_requests")
         .agg(

@@ -226,12 +226,16 @@ def test_sorted_files_are_in_name_order_and_a_huge_tie_is_spread(spark, tmp_path
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark):
+@pytest.mark.parametrize("hot_key_is_known", [True, False])
+def test_copies_of_one_row_are_spread_over_the_tasks_of_a_join(spark, hot_key_is_known):
     key = F.when(F.col("id") % 2 == 0, None).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 8000, numPartitions=64).select(key)
     lookup = rows.groupBy("key").count().withColumn("double", F.col("key") * 2)
     with session_settings(spark, UNCOALESCED):
-        joined = join_lookup(rows, lookup, ["key"], weight="count")
+        if hot_key_is_known:
+            joined = join_lookup(rows, lookup, ["key"], weight="count")
+        else:
+            joined = join_lookup(rows, lookup.dropna(), ["key"], "left")
         table = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(table) == 8000
     assert table.double.sum() == approx(2 * table.key.sum())
