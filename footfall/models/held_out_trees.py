@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from footfall.models.tree_splits import LEAF, Bins, Rows, choose_splits, descend
 from footfall.models.vectors import as_matrix
 from footfall.operators.joins import join_lookup
+from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint, stage
 
 # A node is small if it has at most this many rows, of which at most this many leave themselves out.
@@ -120,11 +121,8 @@ def _within(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
-    """Pair up groups on all cores: they are few bytes, which Spark would merge, but much work."""
-    n_tasks = left.sparkSession.sparkContext.defaultParallelism
-
     # Both sides may stem from one table, and cogroup needs their columns to be distinct ones.
-    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys) for side in (left, right))
+    left, right = (spread(side.toDF(*side.columns), *keys) for side in (left, right))
     return left.groupBy(*keys).cogroup(right.groupBy(*keys))
 
 

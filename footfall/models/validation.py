@@ -8,6 +8,7 @@ leave-one-out flatters a model; blocks are stricter, and a walk forward in time
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from footfall.models.moments import Moments, moments_by, total_moments
 from footfall.models.vectors import affine, as_matrix, as_vector
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, TARGET, feature_names
+from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint
 
 MODELS = ("linear", "lasso", "tree", "forest")
@@ -42,6 +44,9 @@ N_FOLDS = 5
 # that fewer than ten of 150 leave out a given row is below 1e-17.
 _SAMPLES_PER_TREE = 15
 
+# A row is drawn more often than this less than once in a billion samples.
+_MAX_DRAWS = 12
+
 
 def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     """Each row's ``held_out_prediction`` by least squares, and the ``neg_mse`` over all rows."""
@@ -79,7 +84,7 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     n_samples = rows.agg(F.max(F.array_max(lacking))).first()[0]
     asked = rows.withColumn("sample", F.explode(lacking)).withColumn("weight", F.lit(0.0))
     return _side_by_side(
-        predict_in_batches(training, columns, linear_models, keep),
+        predict_in_batches(spread(training, "bucket_no"), columns, linear_models, keep),
         tree=predict_by_trees(everyone, everyone, TREE_DEPTH),
         forest=_trees_by(["sample"], _bootstrap(rows, n_samples), asked, FOREST_DEPTH),
     )
@@ -184,8 +189,9 @@ def predict_in_batches(
 def bootstrap_weight(sample: Column) -> Column:
     """How often a bootstrap sample draws row ``id``: Poisson with mean 1, from a hash."""
     uniform = F.xxhash64(F.lit(FOREST_SEED), sample, "id") / 2.0**64 + 0.5
-    at_most = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
-    return F.size(F.filter(F.lit(at_most), lambda limit: uniform > limit)).cast("double")
+    at_most = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MAX_DRAWS))
+    cases = (F.when(uniform <= chance, float(draws)) for draws, chance in enumerate(at_most))
+    return F.coalesce(*cases, F.lit(float(_MAX_DRAWS)))
 
 
 def _score_columns() -> list[Column]:
@@ -194,7 +200,7 @@ def _score_columns() -> list[Column]:
 
 def _tree_rows(training: DataFrame, window: int, keep: Sequence[str] = ()) -> DataFrame:
     """Rows for the tree grower. Labels are whole request counts, so that their sums are exact."""
-    return training.select(
+    return spread(training, "bucket_no").select(
         F.col("bucket_no").alias("id"),
         as_vector(feature_names(window)).alias("features"),
         F.rint(F.col(TARGET) * BUCKET_SECONDS).alias("label"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, floor_to
 from footfall.operators.joins import join_lookup, join_null_safe
+from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint
 
 BUCKET_SECONDS = MINUTE
@@ -93,7 +94,7 @@ def _blocks(requests: DataFrame, by: Sequence[str], width: int) -> DataFrame:
         requests.groupBy(*by, "ts_sec")
         .agg(F.count("*").alias("n_rows"))
         .withColumn("block", floor_to("ts_sec", width * SLOTS_PER_BLOCK))
-        .repartition(requests.sparkSession.sparkContext.defaultParallelism, *by, "block")
+        .transform(spread, *by, "block")
         .groupBy(*by, "block", floor_to("ts_sec", width).alias("start"))
         .agg(
             F.sort_array(F.collect_list("ts_sec")).alias("seconds"), F.sum("n_rows").alias("n_rows")

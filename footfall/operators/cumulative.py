@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
+from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint, stage
 
 _VALUES_PER_STRETCH = 4096
@@ -56,7 +57,7 @@ def value_grid(rows: DataFrame, low: Column, high: Column, step: int, name: str)
     stretches = (
         rows.agg(low.alias("low"), high.alias("high"))
         .select(F.explode(F.sequence("low", "high", F.lit(stretch))).alias("start"), "high")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "start")
+        .transform(spread, "start")
     )
     end = F.least(F.col("start") + stretch - step, "high")
     return stretches.select(F.explode(F.sequence("start", end, F.lit(step))).alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.places import great_circle_km, unit_vector
+from footfall.operators.spread import spread
 from footfall.sources.scratch import stage
 
 COORDINATES = ("latitude", "longitude")
@@ -38,7 +39,8 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     depth = min((crowded or 0) + 1, len(_LEVELS) - 1)
 
     octants = F.explode(F.sequence(F.lit(0), F.lit(7).cast("long")))
-    candidates = _in_space(points.select(*COORDINATES).distinct()).withColumn("cube", octants)
+    points = spread(points.select(*COORDINATES).distinct(), *COORDINATES)
+    candidates = _in_space(points).withColumn("cube", octants)
     for level in range(1, depth + 1):
         candidates = _descend(candidates, cubes.where(F.col("level") == level))
 

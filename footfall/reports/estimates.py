@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
 from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import PAGE
+from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint
 
 # HyperLogLog with 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8 percent.
@@ -48,7 +49,7 @@ def trailing_users(requests: DataFrame, spans: Sequence[int] = (5, 10, 60)) -> D
     reached = F.sequence(minute, minute + (F.col("n_minutes") - 1) * MINUTE, F.lit(MINUTE))
     return (
         visitor_sketches(requests, MINUTE)
-        .repartition(requests.sparkSession.sparkContext.defaultParallelism, floor_to(minute, HOUR))
+        .transform(spread, floor_to(minute, HOUR))
         .withColumn("n_minutes", F.explode(F.lit(list(spans))))
         .withColumn("minute_start", F.explode(reached))
         .groupBy("minute_start", "n_minutes")

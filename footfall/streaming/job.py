@@ -9,8 +9,9 @@ from footfall.session import session_settings
 from footfall.sources.scratch import scratch_scope
 from footfall.sources.store import TableStore
 
-# No job here emits anything when only the watermark moves, so such batches would be wasted.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A session setting: the partitions of a new stream's state. Each of them saves files in every
+# batch, so the default is one per core rather than Spark's number of shuffle partitions.
+STATE_PARTITIONS = "spark.footfall.statePartitions"
 
 
 class StreamJob(ABC):
@@ -23,6 +24,7 @@ class StreamJob(ABC):
 
     schema: str
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
@@ -52,13 +54,21 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**trigger)
         )
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        with session_settings(self.spark, self._stream_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, and return when done."""
         self.start(interval=None).awaitTermination()
 
+    def _stream_settings(self) -> dict[str, str]:
+        # No job here emits anything when only the watermark moves.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.keeps_state:
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = self.spark.conf.get(STATE_PARTITIONS, cores)
+        return settings
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if self.store.has_commit(label):
