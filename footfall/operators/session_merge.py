@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import floor_to
+from footfall.functions.times import HOUR, floor_to
 from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import (
     PAGE,
@@ -18,6 +18,8 @@ from footfall.sources.scratch import stage
 
 SESSION_ID = (*SESSION_KEYS, "start_sec")
 
+_LONG_SESSION = 6 * HOUR
+
 
 class SessionChanges(NamedTuple):
     """The sessions that hold a new request, and the stored rows that they take the place of."""
@@ -55,16 +57,29 @@ def find_changes(stored: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP)
 
 
 def recount_sessions(sessions: DataFrame, requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Count some sessions' ``url_hits`` and ``n_requests``, reading only their time range."""
-    first, last = sessions.agg(F.min("start_sec"), F.max("end_sec")).first()
-    slots = F.sequence(floor_to("start_sec", gap), "end_sec", F.lit(gap))
+    """Count some sessions' ``url_hits`` and ``n_requests``, reading only their time range.
+
+    The few sessions that reach far back are matched apart. Their keys are normally few enough to
+    broadcast, so one endless session does not make everyone's old requests go through a shuffle.
+    """
     sessions = sessions.drop("n_requests")
-    cover = sessions.withColumn("slot", F.explode(slots))
-    pages = requests.where(F.col("ts_sec").between(first, last)).select(
-        *SESSION_KEYS, floor_to("ts_sec", gap).alias("slot"), *PAGE
-    )
-    return (
-        join_lookup(pages, cover, [*SESSION_KEYS, "slot"])
-        .groupBy(*sessions.columns)
-        .agg(F.count("*").alias("n_requests"), F.count_distinct(*PAGE).alias("url_hits"))
+    bounds = sessions.agg(F.min("start_sec"), F.min("end_sec"), F.max("end_sec"))
+    first_start, first_end, last_end = bounds.fillna(0).first()
+    recent_from = max(first_start, first_end - _LONG_SESSION)
+
+    second = F.col("ts_sec")
+    requests = requests.select(*SESSION_KEYS, second, *PAGE)
+    recent = requests.where(second.between(recent_from, last_end))
+    first_slot = floor_to(F.greatest("start_sec", F.lit(recent_from)), gap)
+    pages = join_lookup(
+        recent.withColumn("slot", floor_to(second, gap)),
+        sessions.withColumn("slot", F.explode(F.sequence(first_slot, "end_sec", F.lit(gap)))),
+        [*SESSION_KEYS, "slot"],
+    ).drop("slot")
+    if first_start < recent_from:
+        old = requests.where(second.between(first_start, recent_from - 1))
+        old = join_lookup(old, sessions.where(F.col("start_sec") < recent_from), SESSION_KEYS)
+        pages = pages.unionByName(old.where(second >= F.col("start_sec")))
+    return pages.groupBy(*sessions.columns).agg(
+        F.count("*").alias("n_requests"), F.count_distinct(*PAGE).alias("url_hits")
     )

@@ -26,7 +26,7 @@ def address_number(text: str) -> str:
         THEN (({octets[0]} * 256 + {octets[1]}) * 256 + {octets[2]}) * 256 + {octets[3]} END"""
 
 
-def floor_to(seconds: str, width: int) -> str:
+def floor_to(seconds: str, width: int | str) -> str:
     """SQL for an integer cut down to a multiple of ``width``."""
     return f"(floor({seconds} / {width})::BIGINT * {width})"
 

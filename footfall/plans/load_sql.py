@@ -96,11 +96,14 @@ QUALIFY row_number() OVER (PARTITION BY elb, log_date ORDER BY peak_requests DES
 """
 
 COUNTRY_HOURLY_LOAD = f"""
-WITH numbered AS MATERIALIZED (SELECT *, {address_number("client_ip")} AS ip_num FROM web_requests),
-placed AS (
+WITH numbered AS MATERIALIZED (
+    SELECT DISTINCT client_ip, {address_number("client_ip")} AS ip_num FROM web_requests
+), covered AS MATERIALIZED (
+    SELECT client_ip, country FROM numbered JOIN geo_ranges ON ip_num BETWEEN ip_start AND ip_end
+), placed AS (
     SELECT {floor_to("ts_sec", 3600)} AS hour_start, client_ip, method,
         coalesce(nullif(country, ''), 'NONE') AS country
-    FROM numbered LEFT JOIN geo_ranges ON ip_num BETWEEN ip_start AND ip_end
+    FROM web_requests LEFT JOIN covered USING (client_ip)
 )
 SELECT hour_start, country, count(DISTINCT client_ip) AS n_users,
     count(*) FILTER (method = 'GET') AS n_get, count(*) FILTER (method <> 'GET') AS n_non_get,

@@ -4,6 +4,8 @@ Unless a query says otherwise, a session is one address's requests to one backen
 of 1,800 seconds or more. It lasts at least one second, and its hits are its distinct pages.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import sessions as session_jobs
@@ -26,9 +28,14 @@ def session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_jobs.report_sessions(spark, log_path, scratch_folder(spark))
 
 
-def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessionize(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = sessions.SESSION_KEYS,
+    gap: int = sessions.SESSION_GAP,
+) -> DataFrame:
     """Tag every request with the number and start of its session."""
-    return sessions.tag_sessions(tables.web_requests(spark, data_dir))
+    return sessions.tag_sessions(tables.web_requests(spark, data_dir), keys, gap)
 
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +65,12 @@ def session_length_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.length_distribution(_spans(spark, data_dir))
 
 
-def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_views(
+    spark: SparkSession, data_dir: str, statement: str = views.COUNTRY_OVERVIEW
+) -> DataFrame:
     """Expose requests, sessions and profiles to SQL, and total all three by country."""
     requests, ranges = tables.web_requests(spark, data_dir), tables.geo_ranges(spark, data_dir)
-    return views.run_sql(requests, ranges, views.COUNTRY_OVERVIEW)
+    return views.run_sql(requests, ranges, statement)
 
 
 def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,9 @@ from footfall.functions import addresses, log_lines
 from footfall.functions.places import name_or_unknown
 from footfall.functions.times import log_seconds
 from footfall.jobs import profiles, training
+from footfall.operators.geo import locate
 from footfall.operators.joins import join_lookup
-from footfall.operators.load import (
-    MODEL_WINDOW,
-    TARGET,
-    labelled,
-    load_features,
-    training_columns,
-)
+from footfall.operators.load import MODEL_WINDOW, TARGET, labelled, load_features, training_columns
 from footfall.operators.parsing import LINE_KEY
 from footfall.operators.profiles import address_activity
 from footfall.operators.sessions import SESSION_KEYS, session_spans, session_table
@@ -114,9 +109,10 @@ def read_geo_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each range's place as a profile would store it, with ``NONE`` for a missing city."""
-    city = name_or_unknown(F.col("city")).alias("city")
-    return tables.geo_ranges(spark, data_dir).select("ip_start", "ip_end", "country", city)
+    """Give each located client address its city, with ``NONE`` where the range names none."""
+    clients = tables.web_requests(spark, data_dir).select("client_ip").distinct()
+    located = locate(clients, tables.geo_ranges(spark, data_dir)).where("located")
+    return located.select("client_ip", name_or_unknown(F.col("city")).alias("city"))
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from footfall.plans.common_sql import LINES, STORED_REQUESTS, address_number, log_seconds
 from footfall.plans.load_sql import LOAD_METRICS, training_set
 from footfall.plans.sessions_sql import IP_SESSION_PROFILE, SESSION_LENGTH_CDF, SESSION_TABLE
-from footfall.plans.visitors_sql import FALLBACK_AVERAGES
+from footfall.plans.visitors_sql import FALLBACK_AVERAGES, GEO_ENRICH
 
 READ_LOG_LINES = "SELECT value FROM raw_log"
 
@@ -49,9 +49,7 @@ STORE_TRAINING_SET = training_set(STORED_REQUESTS, 5)
 
 READ_GEO_RANGES = "SELECT * FROM geo_ranges"
 
-DEFAULT_CITY = """
-SELECT ip_start, ip_end, country, coalesce(nullif(city, ''), 'NONE') AS city FROM geo_ranges
-"""
+DEFAULT_CITY = f"SELECT client_ip, city FROM ({GEO_ENRICH})"
 
 READ_PROFILES = "SELECT * FROM stored_profiles"
 

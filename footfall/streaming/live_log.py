@@ -34,6 +34,7 @@ class LiveLogJob(StreamJob):
     """
 
     schema = schemas.LOG_LINES
+    keeps_state = True
 
     @abstractmethod
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:

@@ -118,6 +118,7 @@ class NewAddressStream(StreamJob):
 
     schema = schemas.REQUESTS
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, profiles: DataFrame):
         super().__init__(spark, inbox, output)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from footfall.plans import estimates, sessions_sql
+from footfall.plans import estimates, estimates_sql, sessions_sql
 from footfall.reports.automation import score_clients
 from footfall.reports.estimates import pages_by_address
 from tests.awkward_data import write_awkward_data
@@ -16,37 +16,11 @@ from tests.support import Request, request_table, rows_of, run_duckdb, write_dat
 
 # For each query: the number of its leading exact columns, and SQL for the true values.
 EXACT_COUNTS = {
-    "approx_unique_ips": (
-        3,
-        """SELECT scope, ts_sec // width * width, count(*), count(DISTINCT client_ip)
-        FROM web_requests, (VALUES ('hour', 3600), ('day', 86400), ('all', 9e15::BIGINT))
-            periods(scope, width)
-        GROUP BY ALL""",
-    ),
-    "approx_load_metrics": (
-        3,
-        """SELECT elb, ts_sec // 60 * 60, count(*), count(DISTINCT client_ip),
-            count(DISTINCT (client_ip, backend)), count(DISTINCT (url, protocol))
-        FROM web_requests GROUP BY ALL""",
-    ),
-    "approx_trailing_users": (
-        3,
-        """SELECT start, n, count(*), count(DISTINCT client_ip)
-        FROM (SELECT DISTINCT ts_sec // 60 * 60 AS start, unnest([5, 10, 60]) AS n
-            FROM web_requests)
-        JOIN web_requests ON ts_sec BETWEEN start - 60 * (n - 1) AND start + 59 GROUP BY ALL""",
-    ),
-    "approx_urls_by_ip": (
-        2,
-        """SELECT client_ip, count(*), count(DISTINCT (url, protocol))
-        FROM web_requests GROUP BY ALL""",
-    ),
-    "approx_heavy_ips": (
-        4,
-        """SELECT to_timestamp(ts_sec)::DATE AS log_date, client_ip,
-            (sum(count(*)) OVER (PARTITION BY log_date))::BIGINT AS total, count(*) AS n
-        FROM web_requests GROUP BY 1, 2 QUALIFY n >= 0.002 * total""",
-    ),
+    "approx_unique_ips": (3, estimates_sql.EXACT_UNIQUE_IPS),
+    "approx_load_metrics": (3, estimates_sql.EXACT_LOAD_METRICS),
+    "approx_trailing_users": (3, estimates_sql.EXACT_TRAILING_USERS),
+    "approx_urls_by_ip": (2, estimates_sql.EXACT_URLS_BY_IP),
+    "approx_heavy_ips": (4, estimates_sql.EXACT_HEAVY_IPS),
 }
 
 

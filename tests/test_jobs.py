@@ -112,6 +112,20 @@ def test_a_late_request_joins_stored_sessions_and_old_days_stay_put(spark, reope
     assert [Path(name).parent.name for name in kept] == ["end_date=1970-01-01"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_session_of_several_days_is_recounted_from_its_own_start(spark, reopen):
+    endless = [Request(second, url=f"/{second // DAY}") for second in range(9000, 3 * DAY, 900)]
+    history = [Request(0, url="/earlier"), Request(DAY, client_ip="other"), *endless]
+    history += [Request(second, client_ip="older") for second in range(-900, 3 * DAY, 900)]
+    delivery = [Request(3 * DAY, url="/0"), Request(3 * DAY, url="/new")]
+    delivery += [Request(3 * DAY, client_ip="older")]
+    sessions.store_sessions(reopen(), request_table(spark, history), "history")
+    everything = request_table(spark, history + delivery)
+    sessions.merge_delivery(reopen(), request_table(spark, delivery), everything, "delivery")
+    merged = reopen().read(sessions.SESSIONS).select("start_sec", "url_hits")
+    assert sorted(merged.collect()) == [(-900, 1), (0, 1), (9000, 4), (DAY, 1)]
+
+
 @pytest.mark.parametrize(
     ("table", "build", "update"),
     [
