@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from footfall.models.moments import Moments
 
 # A singular value this far below the largest is noise.
-_RANK_TOLERANCE = 1e-11
-
-# The noise in a leverage, per unit of the features' condition number.
-_LEVERAGE_NOISE = 1e-13
+RANK_TOLERANCE = 1e-12
 
+# A feature enters the lasso only if its slope exceeds the penalty by this share.
 _LASSO_TOLERANCE = 1e-9
-_LASSO_RIDGE = 1e-13
-_LASSO_MAX_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +32,10 @@ class LinearModel:
         """The weights followed by the intercept."""
         return np.append(self.weights, self.intercept)
 
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The model's value for one feature vector or for each row of a matrix."""
+        return self.intercept + features @ self.weights
+
     def prediction(self, features: Sequence[str]) -> Column:
         """The model's value as a plain column expression over the named feature columns."""
         terms = (F.col(name) * float(weight) for name, weight in zip(features, self.weights))
@@ -50,7 +50,7 @@ class LinearModel:
 
 def least_squares(rows: Moments) -> LinearModel:
     """The best fit with an intercept; among equally good ones, that with the smallest weights."""
-    weights = np.linalg.lstsq(rows.root[:, :-1], rows.root[:, -1], rcond=_RANK_TOLERANCE)[0]
+    weights = np.linalg.lstsq(rows.root[:, :-1], rows.root[:, -1], rcond=RANK_TOLERANCE)[0]
     return _with_intercept(rows, weights)
 
 
@@ -61,73 +61,42 @@ def lasso(rows: Moments, penalty: float) -> LinearModel:
     optimality, solve for the admitted ones, and drop any whose weight would change sign.
     """
     features, target = rows.root[:, :-1], rows.root[:, -1]
-    gram, pull = features.T @ features / rows.n, features.T @ target / rows.n
-    gram += np.diag(np.diag(gram) * _LASSO_RIDGE)
-    weights, signs = np.zeros_like(pull), np.zeros_like(pull)
-    solved = True
-    for _ in range(_LASSO_MAX_STEPS):
-        if solved:
-            slope = pull - gram @ weights
-            noise = _LASSO_TOLERANCE * penalty + _LASSO_RIDGE * 10 * (abs(gram) @ abs(weights))
-            excess = np.where(signs == 0, abs(slope) - penalty - noise, 0.0)
-            if excess.max() <= 0:
-                return _with_intercept(rows, weights)
-            signs[excess.argmax()] = np.sign(slope[excess.argmax()])
-
+    weights, tried = np.zeros(features.shape[1]), set()
+    while True:
+        slope = features.T @ (target - features @ weights) / rows.n
+        excess = np.where(weights == 0, abs(slope) - penalty * (1 + _LASSO_TOLERANCE), 0.0)
+        signs = np.sign(weights)
+        signs[excess.argmax()] = np.sign(slope[excess.argmax()])
+
+        # Every real step lowers the objective, so only floating-point noise makes signs recur.
+        if excess.max() <= 0 or signs.tobytes() in tried:
+            return _with_intercept(rows, weights)
+        tried.add(signs.tobytes())
+        weights = _best_with_signs(features, target, penalty * rows.n, weights, signs)
+
+
+def _best_with_signs(
+    features: np.ndarray, target: np.ndarray, penalty: float, weights: np.ndarray, signs: np.ndarray
+) -> np.ndarray:
+    """Move the weights to the optimum for these signs, dropping any that reach zero first."""
+    while True:
         active = np.flatnonzero(signs)
+        columns = features[:, active]
+
+        # A ridge at the level of noise keeps exactly collinear features solvable.
+        ridge = np.diag(np.linalg.norm(columns, axis=0) * RANK_TOLERANCE)
+        basis, triangle = np.linalg.qr(np.vstack([columns, ridge]))
+        shrinkage = np.linalg.solve(triangle.T, penalty * signs[active])
         goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(gram[active][:, active], (pull - penalty * signs)[active])
+        goal[active] = np.linalg.solve(triangle, target @ basis[: len(target)] - shrinkage)
+
         crossing = np.flatnonzero(goal * signs < 0)
-        solved = len(crossing) == 0
-        if solved:
-            weights = goal
-        else:
-            reach = weights[crossing] / (weights - goal)[crossing]
-            weights += reach.min() * (goal - weights)
-            dropped = crossing[reach.argmin()]
-            weights[dropped] = signs[dropped] = 0.0
-    raise ArithmeticError(f"The lasso did not settle for penalty {penalty}.")
-
-
-def held_out_least_squares(total: Moments, rows: np.ndarray) -> np.ndarray:
-    """For each of some summarized rows, the prediction of least squares fitted on all others.
-
-    Nothing is refitted: the held-out error is the residual over one minus the leverage (Allen,
-    1974). A row of leverage one is the only evidence for some direction of the weights, and the
-    smallest weights without it are the full ones less their part in that direction.
-    """
-    _, scales, axes = np.linalg.svd(total.root[:, :-1], full_matrices=False)
-    real = scales > _RANK_TOLERANCE * scales.max()
-    whiten = axes[real].T / scales[real]
-    model = least_squares(total)
-
-    whitened = (rows - total.mean)[:, :-1] @ whiten
-    slack = 1 - 1 / total.n - np.sum(whitened**2, axis=1)
-    condition = scales.max() / scales[real].min(initial=np.inf)
-    sole = slack < _LEVERAGE_NOISE * condition
-    errors = rows[:, -1] - model.intercept - rows[:, :-1] @ model.weights
-    errors[~sole] /= slack[~sole]
-    lost = whitened[sole] @ whiten.T
-    errors[sole] = lost @ model.weights / np.sum(lost**2, axis=1)
-    return rows[:, -1] - errors
-
-
-def held_out_lasso(total: Moments, rows: np.ndarray, penalty: float) -> np.ndarray:
-    """Like :func:`held_out_least_squares`, by taking each row back out of the summary."""
-    inverse = np.linalg.pinv(total.root, rcond=_RANK_TOLERANCE)
-    predictions = np.empty(len(rows))
-    for position, row in enumerate(rows):
-        offset = (row - total.mean) * np.sqrt(total.n / (total.n - 1))
-        whitened = offset @ inverse
-        shrink = 1 / (1 + np.sqrt(max(1 - whitened @ whitened, 0.0)))
-        others = Moments(
-            total.n - 1,
-            (total.mean * total.n - row) / (total.n - 1),
-            total.root - shrink * np.outer(whitened, offset),
-        )
-        model = lasso(others, penalty)
-        predictions[position] = model.intercept + row[:-1] @ model.weights
-    return predictions
+        if len(crossing) == 0:
+            return goal
+        reach = weights[crossing] / (weights - goal)[crossing]
+        weights = weights + reach.min() * (goal - weights)
+        dropped = crossing[reach.argmin()]
+        weights[dropped] = signs[dropped] = 0.0
 
 
 def _with_intercept(rows: Moments, weights: np.ndarray) -> LinearModel:

@@ -7,15 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.models.linear import held_out_least_squares, lasso
+from footfall.models.held_out_linear import HeldOutFits, apply_to_rows, few_rows
+from footfall.models.linear import lasso
 from footfall.models.moments import Moments, moments_by
-from footfall.models.validation import (
-    N_FOLDS,
-    neg_mse,
-    predict_in_batches,
-    with_folds,
-    without_each_fold,
-)
+from footfall.models.validation import N_FOLDS, neg_mse, with_folds, without_each_fold
 from footfall.operators.load import MODEL_WINDOW, SIGNALS, TARGET, feature_names, labelled
 from footfall.sources.formats import literal_table
 
@@ -42,32 +37,39 @@ def window_search(features: DataFrame, max_window: int) -> DataFrame:
     """The leave-one-out score of least squares for each feature window up to ``max_window``.
 
     ``features`` is :func:`footfall.operators.load.with_features` for the largest window. A smaller
-    window uses its first columns and starts some rows earlier, so two passes serve all windows.
+    window uses its first columns and starts some rows earlier, so all windows share their passes.
     """
     columns = [*feature_names(max_window), TARGET]
-    buckets_so_far = F.least(F.col("bucket_no") + 1, F.lit(max_window))
-    rows = labelled(features).withColumn("depth", buckets_so_far)
-    by_depth = moments_by(rows, columns, "depth")
+    rows = labelled(features)
+    has_full_window = F.col("bucket_no") >= max_window - 1
+    shared = HeldOutFits.of(rows.where(has_full_window), columns)
+    early = few_rows(rows.where(~has_full_window), columns)
 
     sizes, predictors, scores = {}, {}, []
     for window in range(1, max_window + 1):
-        parts = [part for depth, part in by_depth.items() if depth >= window]
-        sizes[window] = sum(part.n for part in parts)
-        if sizes[window] >= 2:
+        own = {number: row for number, row in early.items() if number >= window - 1}
+        fits = HeldOutFits(shared.ordinary, {**own, **shared.dominant})
+        sizes[window] = fits.n
+        if fits.n >= 2:
             name = str(window)
-            predictors[name] = partial(_held_out_within, window, Moments.merge(parts))
-            scores.append(neg_mse(F.when(F.col("depth") >= window, F.col(name))).alias(name))
+            predictors[name] = partial(_held_out_within, window, fits)
+            scores.append(neg_mse(F.nanvl(name, F.lit(None))).alias(name))
 
-    predicted = predict_in_batches(rows, columns, predictors, keep=["depth", TARGET])
+    predicted = apply_to_rows(rows, columns, predictors, keep=[TARGET])
     found = predicted.agg(*scores).first().asDict() if scores else {}
     results = [(window, size, found.get(str(window))) for window, size in sizes.items()]
     schema = "window_size INT, n_folds BIGINT, neg_mse DOUBLE"
     return _mark_best(features.sparkSession, results, schema, [row[2] for row in results])
 
 
-def _held_out_within(window: int, total: Moments, rows: np.ndarray) -> np.ndarray:
-    used = [*range(window * len(SIGNALS)), -1]
-    return held_out_least_squares(total.select(used), rows[:, used])
+def _held_out_within(
+    window: int, fits: HeldOutFits, numbers: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """Leave-one-out predictions from a window's features; NaN for rows before its first."""
+    used, usable = [*range(window * len(SIGNALS)), -1], numbers >= window - 1
+    predictions = np.full(len(rows), np.nan)
+    predictions[usable] = fits.select(used).least_squares(numbers[usable], rows[usable][:, used])
+    return predictions
 
 
 def _mark_best(

@@ -6,12 +6,10 @@ leave-one-out flatters a model; blocks are stricter, and a walk forward in time
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +20,11 @@ from footfall.models.forecast import (
     LASSO_PENALTY,
     TREE_DEPTH,
 )
+from footfall.models.held_out_linear import HeldOutFits, apply_to_rows
 from footfall.models.held_out_trees import predict_by_trees
-from footfall.models.linear import (
-    LinearModel,
-    held_out_lasso,
-    held_out_least_squares,
-    lasso,
-    least_squares,
-)
-from footfall.models.moments import Moments, moments_by, total_moments
-from footfall.models.vectors import affine, as_matrix, as_vector
+from footfall.models.linear import LinearModel, lasso, least_squares
+from footfall.models.moments import Moments, moments_by
+from footfall.models.vectors import affine, as_vector
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, TARGET, feature_names
 from footfall.operators.spread import spread
@@ -51,11 +44,11 @@ _MAX_DRAWS = 12
 def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     """Each row's ``held_out_prediction`` by least squares, and the ``neg_mse`` over all rows."""
     columns = [*feature_names(window), TARGET]
-    total = total_moments(training, columns)
-    if total is None or total.n < 2:
+    fits = HeldOutFits.of(training, columns)
+    if fits.n < 2:
         training = training.limit(0)
-    linear = {"held_out_prediction": partial(held_out_least_squares, total)}
-    predicted = checkpoint(predict_in_batches(training, columns, linear, ["bucket_start", TARGET]))
+    linear = {"held_out_prediction": fits.least_squares}
+    predicted = checkpoint(apply_to_rows(training, columns, linear, ["bucket_start", TARGET]))
     return predicted.withColumn("neg_mse", predicted.agg(neg_mse("held_out_prediction")).scalar())
 
 
@@ -67,13 +60,13 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     others, so a row's forest is the first ten such trees of one shared sequence.
     """
     columns, keep = [*feature_names(window), TARGET], ["bucket_no", "bucket_start", TARGET]
-    total = total_moments(training, columns)
-    if total is None or total.n < 2:
+    fits = HeldOutFits.of(training, columns)
+    if fits.n < 2:
         unknown = (F.lit(None).cast("double").alias(model) for model in MODELS)
         return training.select(*keep, *unknown)
     linear_models = {
-        "linear": partial(held_out_least_squares, total),
-        "lasso": partial(held_out_lasso, total, penalty=LASSO_PENALTY),
+        "linear": fits.least_squares,
+        "lasso": partial(fits.lasso, penalty=LASSO_PENALTY),
     }
 
     rows = _tree_rows(training, window)
@@ -84,7 +77,7 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
     n_samples = rows.agg(F.max(F.array_max(lacking))).first()[0]
     asked = rows.withColumn("sample", F.explode(lacking)).withColumn("weight", F.lit(0.0))
     return _side_by_side(
-        predict_in_batches(spread(training, "bucket_no"), columns, linear_models, keep),
+        apply_to_rows(spread(training, "bucket_no"), columns, linear_models, keep),
         tree=predict_by_trees(everyone, everyone, TREE_DEPTH),
         forest=_trees_by(["sample"], _bootstrap(rows, n_samples), asked, FOREST_DEPTH),
     )
@@ -167,25 +160,6 @@ def without_each_fold(folds: Mapping[int, Moments]) -> dict[int, Moments]:
     return {fold: Moments.merge(folds[other] for other in folds if other != fold) for fold in folds}
 
 
-def predict_in_batches(
-    rows: DataFrame,
-    columns: Sequence[str],
-    predictors: Mapping[str, Callable[[np.ndarray], np.ndarray]],
-    keep: Sequence[str],
-) -> DataFrame:
-    """The ``keep`` columns, and each predictor's values for the matrix of ``columns``."""
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch["vector"])
-            predicted = {name: predictor(matrix) for name, predictor in predictors.items()}
-            yield pa.record_batch({name: batch[name] for name in keep} | predicted)
-
-    blanks = (F.lit(None).cast("double").alias(name) for name in predictors)
-    vectors = rows.select(*keep, as_vector(columns).alias("vector"))
-    return vectors.mapInArrow(predict, rows.select(*keep, *blanks).schema)
-
-
 def bootstrap_weight(sample: Column) -> Column:
     """How often a bootstrap sample draws row ``id``: Poisson with mean 1, from a hash."""
     uniform = F.xxhash64(F.lit(FOREST_SEED), sample, "id") / 2.0**64 + 0.5

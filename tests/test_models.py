@@ -10,8 +10,11 @@ from pytest import approx
 
 from footfall.models import held_out_trees, linear, moments
 from footfall.models.forecast import LoadModel
+from footfall.models.held_out_linear import DOMINANT_LEVERAGE, HeldOutFits, leverages
 from footfall.models.moments import Moments
 from footfall.models.segments import segment_visitors
+from footfall.models.validation import leave_one_out_linear
+from footfall.operators.load import feature_names
 from footfall.plans import sessions, visitors
 from footfall.sources.formats import literal_table
 from tests import brute_force as brute
@@ -28,6 +31,14 @@ def collinear_rows(seed, n_rows):
     return x.astype(float), a - 0.5 * c + chance.normal(size=n_rows)
 
 
+def held_out_fits(rows):
+    """What ``HeldOutFits.of`` finds for a matrix, with the arguments that predict all its rows."""
+    dominant = leverages(Moments.of(rows), rows) > DOMINANT_LEVERAGE
+    ordinary = None if dominant.all() else Moments.of(rows[~dominant])
+    numbers = np.arange(len(rows))
+    return HeldOutFits(ordinary, dict(zip(numbers[dominant], rows[dominant]))), numbers, rows
+
+
 @pytest.mark.parametrize(
     ("fit", "slope", "intercept"),
     [
@@ -42,7 +53,7 @@ def test_closed_forms(fit, slope, intercept):
 
 
 def test_closed_form_leave_one_out():
-    predictions = linear.held_out_least_squares(Moments.of(LINE), LINE)
+    predictions = HeldOutFits.least_squares(*held_out_fits(LINE))
     assert brute.mse(predictions, LINE[:, 1]) == approx(1.456377551)
 
 
@@ -52,7 +63,7 @@ def test_leave_one_out_without_refitting(seed, n_rows):
     x, y = collinear_rows(seed, n_rows)
     rows = np.column_stack([x, y])
     expected = brute.held_out(brute.least_squares, x, y)
-    assert linear.held_out_least_squares(Moments.of(rows), rows) == approx(expected)
+    assert HeldOutFits.least_squares(*held_out_fits(rows)) == approx(expected)
 
 
 @pytest.mark.parametrize("penalty", [20, 1, 0.001])
@@ -62,8 +73,8 @@ def test_lasso_with_collinear_features(seed, penalty):
     rows = np.column_stack([x, y])
     fit = partial(brute.lasso, penalty=penalty)
     model = linear.lasso(Moments.of(rows), penalty)
-    assert model.intercept + x @ model.weights == approx(fit(x, y)(x))
-    held_out = linear.held_out_lasso(Moments.of(rows), rows, penalty)
+    assert model.predict(x) == approx(fit(x, y)(x))
+    held_out = HeldOutFits.lasso(*held_out_fits(rows), penalty)
     assert held_out == approx(brute.held_out(fit, x, y))
 
 
@@ -75,6 +86,19 @@ def test_precision_at_a_hundred_million_requests_per_bucket():
     assert linear.lasso(huge, 0.0005).mse(huge) == approx(expected)
 
 
+def test_leave_one_out_when_one_bucket_holds_a_third_of_a_huge_log(spark):
+    chance = np.random.default_rng(0)
+    users, extra_pairs, non_get, get = chance.poisson([3e5, 3e3, 2e5, 1e6], (300, 4)).T
+    get[150] += get.sum() // 2
+    counts = np.column_stack([users, users + extra_pairs, non_get, get])
+    x, y = brute.Series(np.arange(300), counts).training()
+    table = pd.DataFrame(x, columns=feature_names(5)).assign(next_rps=y)
+    table = table.assign(bucket_no=table.index, bucket_start=table.index)
+    result = leave_one_out_linear(spark.createDataFrame(table)).orderBy("bucket_start").collect()
+    expected = brute.held_out(brute.least_squares, x, y)
+    assert [row.held_out_prediction for row in result] == approx(expected)
+
+
 def test_block_summaries_merge_into_that_of_all_rows(spark, monkeypatch):
     monkeypatch.setattr(moments, "ROWS_PER_BLOCK", 7)
     matrix = np.column_stack(collinear_rows(0, 50))
