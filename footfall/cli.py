@@ -5,20 +5,40 @@ import inspect
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import ingest, profiles, run_all
+from footfall.jobs import ingest, profiles, run_all, training
+from footfall.models.forecast import LoadModel
 from footfall.plans import catalog
 from footfall.reports.views import run_sql
 from footfall.session import open_session
 from footfall.sources import tables
 from footfall.sources.formats import read_probes, read_ranges, write_table
 from footfall.sources.store import TableStore
+from footfall.streaming import visitors
+from footfall.streaming.ingest import IngestStream
+from footfall.streaming.load import BucketLoadStream, ForecastStream, MinuteLoadStream
+from footfall.streaming.sessions import SessionStream
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _ROWS_SHOWN = 20
 
+# Each streaming job with the options that name its fixed inputs, and how those are opened.
+_STREAMS = {
+    "ingest": (IngestStream, ()),
+    "sessions": (SessionStream, ()),
+    "minutes": (MinuteLoadStream, ()),
+    "buckets": (BucketLoadStream, ()),
+    "forecasts": (ForecastStream, ("model",)),
+    "profiles": (visitors.ProfileStream, ("ranges",)),
+    "leaderboard": (visitors.LeaderboardStream, ()),
+    "new-addresses": (visitors.NewAddressStream, ("profiles",)),
+    "predictions": (visitors.PredictionStream, ("profiles", "ranges")),
+}
+_FIXED_INPUTS = {"model": LoadModel.load, "ranges": read_ranges, "profiles": profiles.load_profiles}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, show the start of its result and, if asked, save all of it."""
@@ -30,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         result = options.command(open_session(), options)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.save:
         result = write_table(result, options.save)
@@ -55,6 +75,20 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return profiles.predict_from_saved(options.profiles, probes, ranges)
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return training.train_model(TableStore(spark, options.store), options.model)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job_type, needed = _STREAMS[options.job]
+    if missing := [f"--{name}" for name in needed if getattr(options, name) is None]:
+        raise ValueError(f"The {options.job} stream needs {' and '.join(missing)}.")
+    fixed = (_FIXED_INPUTS[name](spark, getattr(options, name)) for name in needed)
+    job = job_type(spark, options.inbox, options.output, *fixed)
+    job.start(options.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return catalog()[options.name](spark, options.data)
 
@@ -99,6 +133,18 @@ def _parser() -> argparse.ArgumentParser:
         located.add_argument("--ranges", required=True, help="location database, as Parquet")
         located.add_argument("--probes", required=True, help="addresses to predict, as Parquet")
 
+    train = add("train", _train, "fit and save the linear load model, and score the four models")
+    train.add_argument("--store", required=True, help="output folder of an earlier run")
+    train.add_argument("--model", required=True, help="new folder for the model")
+
+    stream = add("stream", _stream, "process the files that have arrived, or keep doing so")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--output", required=True, help="folder for the tables and the progress")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "5 minutes"')
+    for name in _FIXED_INPUTS:
+        stream.add_argument(f"--{name}", help=f"the saved {name}, for jobs that use this input")
+
     query = add("query", _query, "run a named query over a data folder")
     query.add_argument("name", choices=catalog(), metavar="name", help="see the list command")
     sql = add("sql", _sql, "run SQL over the views requests, sessions and profiles")

@@ -54,10 +54,16 @@ def write_profiles(profiles: DataFrame, output: str, overwrite: bool = False) ->
     return store
 
 
+def load_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Profiles from plain Parquet or a store. Raises ``FileNotFoundError`` if there are none."""
+    if any(name.endswith(".parquet") for name in Folder(spark, path).names()):
+        return spark.read.schema(schemas.PROFILES).parquet(path)
+    return TableStore(spark, path).read(PROFILES)
+
+
 def predict_from_saved(profiles_path: str, probes: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Answer probes from saved profiles alone. Raises ``FileNotFoundError`` if there are none."""
-    profiles = TableStore(probes.sparkSession, profiles_path).read(PROFILES)
-    return predict_probes(probes, profiles, ranges)
+    """Answer probes from saved profiles alone, without the log that they were made from."""
+    return predict_probes(probes, load_profiles(probes.sparkSession, profiles_path), ranges)
 
 
 def upsert_profiles(store: TableStore, fresh: DataFrame, label: str) -> None:

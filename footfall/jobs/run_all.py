@@ -1,6 +1,6 @@
 """The session, load and visitor jobs in one run that can be stopped and started again."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,17 @@ from footfall.sources.store import Replace, TableStore
 REJECTS = "rejects"
 PREDICTIONS = "predictions"
 
-# In the order in which they are made. Each has a folder of its name under the output location.
-OUTPUTS = (REQUESTS, REJECTS, SESSIONS, TRAINING_SET, PROFILES, PREDICTIONS)
+# The outputs in the order in which they are made, with the settings that each depends on. Each has
+# a folder of its name under the output location.
+_DEPENDS_ON = {
+    REQUESTS: ("log_path",),
+    REJECTS: ("log_path",),
+    SESSIONS: ("log_path", "gap"),
+    TRAINING_SET: ("log_path", "window"),
+    PROFILES: ("log_path", "gap", "ranges_path"),
+    PREDICTIONS: ("log_path", "gap", "ranges_path", "probes_path"),
+}
+OUTPUTS = tuple(_DEPENDS_ON)
 
 
 @dataclass(frozen=True)
@@ -39,40 +48,14 @@ def run_all(
     """Make each output, up to and including ``until``, that is not finished yet.
 
     An output is finished once its commit is recorded, so one that a stop left half-written is made
-    again. Only the first two read the log; the others start from stored outputs.
+    again. So is one that was made with other settings. New files under the same paths are not
+    noticed; they are the business of :func:`footfall.jobs.ingest.load_delivery`.
     """
     store = TableStore(spark, output)
-    if "settings" not in store.properties:
-        store.commit("settings", {}, settings=asdict(settings))
-    if store.properties["settings"] != asdict(settings):
-        raise ValueError(f"{output} was begun with other settings: {store.properties['settings']}")
-
-    def lines() -> DataFrame:
-        return read_log_text(spark, settings.log_path)
-
-    def ranges() -> DataFrame:
-        return read_ranges(spark, settings.ranges_path)
-
-    def predictions() -> DataFrame:
-        probes = read_probes(spark, settings.probes_path)
-        return predict_probes(probes, store.read(PROFILES), ranges())
-
-    def save(name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        store.commit(name, {name: Replace(rows, partition_by)})
-
-    steps = {
-        REQUESTS: lambda: save(REQUESTS, dated_requests(lines()), "log_date"),
-        REJECTS: lambda: save(REJECTS, rejected_lines(lines())),
-        SESSIONS: lambda: store_sessions(store, store.read(REQUESTS), SESSIONS, settings.gap),
-        TRAINING_SET: lambda: store_training_set(
-            store, store.read(REQUESTS), TRAINING_SET, settings.window
-        ),
-        PROFILES: lambda: store_profiles(store, store.read(SESSIONS), ranges(), PROFILES),
-        PREDICTIONS: lambda: save(PREDICTIONS, predictions()),
-    }
     for name in OUTPUTS[: OUTPUTS.index(until) + 1]:
-        if not store.has_commit(name):
-            steps[name]()
+        label = ", ".join(f"{key}={getattr(settings, key)}" for key in _DEPENDS_ON[name])
+        if store.last_label(name) != label:
+            _make(store, settings, name, label)
     return store
 
 
@@ -80,3 +63,24 @@ def output_sizes(store: TableStore) -> DataFrame:
     """The number of rows in each finished output."""
     sizes = [(name, store.read(name).count()) for name in OUTPUTS if name in store]
     return literal_table(store.spark, sizes, "output_name STRING, n_rows BIGINT")
+
+
+def _make(store: TableStore, settings: Settings, name: str, label: str) -> None:
+    """Commit one output. Only the first two read the log; the others start from stored ones."""
+    spark = store.spark
+    if name == REQUESTS:
+        requests = dated_requests(read_log_text(spark, settings.log_path))
+        store.commit(label, {name: Replace(requests, "log_date")})
+    elif name == REJECTS:
+        rejects = rejected_lines(read_log_text(spark, settings.log_path))
+        store.commit(label, {name: Replace(rejects)})
+    elif name == SESSIONS:
+        store_sessions(store, store.read(REQUESTS), label, settings.gap)
+    elif name == TRAINING_SET:
+        store_training_set(store, store.read(REQUESTS), label, settings.window)
+    elif name == PROFILES:
+        store_profiles(store, store.read(SESSIONS), read_ranges(spark, settings.ranges_path), label)
+    else:
+        probes = read_probes(spark, settings.probes_path)
+        ranges = read_ranges(spark, settings.ranges_path)
+        store.commit(label, {name: Replace(predict_probes(probes, store.read(PROFILES), ranges))})

@@ -7,6 +7,7 @@ from footfall.functions.times import utc_date
 from footfall.jobs.ingest import ingest_log
 from footfall.jobs.outcomes import outcomes_of
 from footfall.models.forecast import LoadModel
+from footfall.models.validation import blocked, fold_scores
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, TARGET, labelled, load_features, training_columns
 from footfall.sources.formats import write_table
@@ -73,6 +74,16 @@ def extend_training_set(
     store.commit(label, changes)
 
 
+def train_model(store: TableStore, model_path: str) -> DataFrame:
+    """Fit and save the linear model on the stored training set.
+
+    Returns the four load models' scores on blocks of time, to show what the simple one gives up.
+    """
+    rows, window = store.read(TRAINING_SET), store.properties["feature_window"]
+    LoadModel.fit(rows, window).save(store.spark, model_path)
+    return fold_scores(blocked(rows, window=window))
+
+
 def score_log(spark: SparkSession, model_path: str, log_path: str, output: str) -> DataFrame:
     """Apply a saved :class:`LoadModel` to log files, writing ``<output>/forecasts``."""
     model = LoadModel.load(spark, model_path)

@@ -40,7 +40,8 @@ def stream_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next minute's load live, with a model trained on the stored requests."""
     model_path = scratch_folder(spark)
     LoadModel.fit(load_features(tables.web_requests(spark, data_dir))).save(spark, model_path)
-    return _on_raw_log(load.ForecastStream(spark, *_folders(spark), model_path), data_dir)
+    job = load.ForecastStream(spark, *_folders(spark), LoadModel.load(spark, model_path))
+    return _on_raw_log(job, data_dir)
 
 
 def stream_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def score_clients(requests: DataFrame) -> DataFrame:
       ``pause_spread`` is the standard deviation of the logarithm of its pauses.
     * A ``proxy`` opens connections for many people, each from another client port.
 
-    ``automation_score`` is the highest of the three; below one half the type is ``human``. Every
-    scale is absolute, so an address's score does not depend on who else is in the log.
+    The three add up to ``automation_score``. Below one half the type is ``human``, and otherwise
+    that of the highest score. Every scale is absolute, so a score does not depend on other clients.
     """
     evidence = _evidence(requests)
     even_beat = 1 - _saturate(F.col("pause_spread"), MONITOR_PAUSE_SPREAD)
@@ -33,17 +33,19 @@ def score_clients(requests: DataFrame) -> DataFrame:
     persistent = _saturate(F.col("n_pauses"), MONITOR_PAUSES)
     monitor = F.coalesce(even_beat * unhurried * persistent, F.lit(0.0))
 
-    # A monitor also reconnects for every call, and a proxy's users also add up to many pages.
+    # A monitor also reconnects for every call, and a proxy's users also add up to many pages, so
+    # each kind explains only what the ones before it leave open.
     proxy = _saturate(F.col("n_ports"), PROXY_PORTS) * (1 - monitor)
-    crawler = _saturate(F.col("max_visit_pages"), CRAWLER_PAGES_PER_VISIT) * (1 - proxy)
-    scores = {"crawler": crawler, "monitor": monitor, "proxy": proxy}
+    crawler = _saturate(F.col("max_visit_pages"), CRAWLER_PAGES_PER_VISIT) * (1 - monitor - proxy)
+    parts = {"crawler": crawler, "monitor": monitor, "proxy": proxy}
 
-    top = F.col("automation_score")
-    kinds = (F.when(F.col(f"{kind}_score") == top, kind) for kind in scores)
+    scores = {kind: F.col(f"{kind}_score") for kind in parts}
+    human = F.when(F.col("automation_score") < AUTOMATED_FROM, "human")
+    kinds = (F.when(score == F.greatest(*scores.values()), kind) for kind, score in scores.items())
     return (
-        evidence.withColumns({f"{kind}_score": score for kind, score in scores.items()})
-        .withColumn("automation_score", F.greatest(*(f"{kind}_score" for kind in scores)))
-        .withColumn("client_type", F.coalesce(F.when(top < AUTOMATED_FROM, "human"), *kinds))
+        evidence.withColumns({f"{kind}_score": part for kind, part in parts.items()})
+        .withColumn("automation_score", sum(scores.values()))
+        .withColumn("client_type", F.coalesce(human, *kinds))
     )
 
 

@@ -84,6 +84,10 @@ class TableStore:
         """Whether the update with this label is done, so that a repeated run can skip it."""
         return label in self._state["labels"]
 
+    def last_label(self, table: str) -> str | None:
+        """The label of the latest update of a table, if it exists."""
+        return self._state["tables"][table]["label"] if table in self else None
+
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows. Later commits do not affect the returned DataFrame.
 
@@ -117,7 +121,7 @@ class TableStore:
             for table, change in changes.items():
                 write = inheritable_thread_target(self.spark)(self._write)
                 writes[table] = pool.submit(write, folder, table, change)
-        written = {table: write.result() for table, write in writes.items()}
+        written = {table: write.result() | {"label": label} for table, write in writes.items()}
         state = {
             "version": version,
             "labels": [*self._state["labels"], label][-LABELS_REMEMBERED:],
@@ -131,7 +135,7 @@ class TableStore:
         """Rewrite a table that many appends have left in small files."""
         partition_by = self._state["tables"][table]["partition_by"]
         rows = self.read(table).hint("rebalance", *filter(None, [partition_by]))
-        self.commit(f"compact {table}", {table: Replace(rows, partition_by)})
+        self.commit(self.last_label(table), {table: Replace(rows, partition_by)})
 
     def unused_folders(self, table: str) -> list[str]:
         """A table's folders that are superseded or were left behind by a stopped run."""

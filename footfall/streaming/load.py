@@ -72,11 +72,11 @@ class BucketLoadStream(LoadSeriesStream):
 
 
 class ForecastStream(LoadSeriesStream):
-    """Each bucket's current load beside the forecast of a saved :class:`LoadModel`."""
+    """Each bucket's current load beside the forecast of a model that is never refitted."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, model_path: str):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, model: LoadModel):
         super().__init__(spark, inbox, output)
-        self.model = LoadModel.load(spark, model_path)
+        self.model = model
 
     def series(self, requests: DataFrame) -> DataFrame:
         return self.model.apply(load_features(requests, self.model.window)).select(

@@ -78,6 +78,8 @@ def test_planted_automated_clients_are_told_from_people(spark):
         *browse("crawler", 0, 600, 1, catalogue=5000),
         *(Request(n * 300 + n % 3, "e1", "monitor", n, url="/health") for n in range(200)),
         *(request for n in range(400) for request in browse("proxy", n * 150, 6, n, 500)),
+        *browse("crawler behind a gateway", 0, 600, 1, catalogue=5000),
+        *(Request(n * 97, "e1", "crawler behind a gateway", n) for n in range(99)),
     ]
     scored = score_clients(request_table(spark, requests)).collect()
     assert {row.client_ip: row.client_type for row in scored} == {
@@ -86,5 +88,6 @@ def test_planted_automated_clients_are_told_from_people(spark):
         "crawler": "crawler",
         "monitor": "monitor",
         "proxy": "proxy",
+        "crawler behind a gateway": "proxy",
     }
     assert all(0 <= row.automation_score <= 1 for row in scored)

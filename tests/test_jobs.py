@@ -8,13 +8,21 @@ import pytest
 from footfall import cli
 from footfall.jobs import geo_release, ingest, profiles, run_all, sessions, training
 from footfall.jobs.outcomes import read_with_outcomes
+from footfall.models.forecast import LoadModel
 from footfall.operators.parsing import LINE_KEY, parse_requests, rejected_lines
 from footfall.session import session_settings
 from footfall.sources import replay, schemas, tables
 from footfall.sources.formats import literal_table
 from footfall.sources.store import TableStore
 from tests.awkward_data import write_awkward_data
-from tests.support import Request, assert_same_rows, request_table, rows_of, stopped_at_commit
+from tests.support import (
+    Request,
+    assert_same_rows,
+    request_table,
+    rows_of,
+    stopped_at_commit,
+    write_parquet,
+)
 
 DAY = 86_400
 
@@ -235,8 +243,27 @@ def test_a_broken_run_resumes_to_the_outputs_of_an_unbroken_one(spark, data_dir,
     assert reopen().read("sessions").inputFiles() == finished
     for name in run_all.OUTPUTS:
         assert_same_rows(reopen().read(name), unbroken.read(name))
-    with pytest.raises(ValueError, match="other settings"):
-        run_all.run_all(spark, run_all.Settings(*inputs), reopen().root)
+
+    cli.main([*command, "--window", "3"])
+    assert reopen().read("sessions").inputFiles() == finished
+    cli.main(["train", "--store", reopen().root, "--model", reopen("model").root])
+    assert len(LoadModel.load(spark, reopen("model").root).linear.weights) == 12
+
+
+def test_command_line_reports_a_missing_input_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["query", "unique_ips", "--data", str(tmp_path)])
+    assert "web_requests.parquet" in capsys.readouterr().err
+
+
+def test_command_line_runs_a_stream(spark, data_dir, tmp_path, reopen):
+    write_parquet(tmp_path / "inbox" / "a.parquet", [Request(7), Request(3)], schemas.REQUESTS)
+    command = ["stream", "new-addresses", "--inbox", str(tmp_path / "inbox")]
+    command += ["--output", reopen().root]
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(command)
+    cli.main([*command, "--profiles", f"{data_dir}/stored_profiles.parquet"])
+    assert rows_of(reopen().read("register")) == [("192.0.2.1", 3, 7, 2)]
 
 
 def test_command_line_runs_queries_and_sql(spark, data_dir, tmp_path, capsys):
