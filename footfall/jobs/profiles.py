@@ -7,7 +7,7 @@ from footfall.functions.places import name_or_unknown
 from footfall.jobs.ingest import ingest_log
 from footfall.jobs.outcomes import outcomes_of
 from footfall.operators.geo import PLACE, locate
-from footfall.operators.prediction import predict_probes
+from footfall.operators.prediction import Predictor
 from footfall.operators.profiles import address_activity, as_profiles, unlocated
 from footfall.operators.sessions import SESSION_GAP, session_table
 from footfall.sources import schemas
@@ -63,7 +63,7 @@ def load_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def predict_from_saved(profiles_path: str, probes: DataFrame, ranges: DataFrame) -> DataFrame:
     """Answer probes from saved profiles alone, without the log that they were made from."""
-    return predict_probes(probes, load_profiles(probes.sparkSession, profiles_path), ranges)
+    return Predictor(load_profiles(probes.sparkSession, profiles_path)).answer(probes, ranges)
 
 
 def upsert_profiles(store: TableStore, fresh: DataFrame, label: str) -> None:

@@ -10,7 +10,7 @@ from footfall.jobs.sessions import SESSIONS, store_sessions
 from footfall.jobs.training import TRAINING_SET, store_training_set
 from footfall.operators.load import MODEL_WINDOW
 from footfall.operators.parsing import rejected_lines
-from footfall.operators.prediction import predict_probes
+from footfall.operators.prediction import Predictor
 from footfall.operators.sessions import SESSION_GAP
 from footfall.sources.formats import literal_table, read_log_text, read_probes, read_ranges
 from footfall.sources.store import Replace, TableStore
@@ -83,4 +83,4 @@ def _make(store: TableStore, settings: Settings, name: str, label: str) -> None:
     else:
         probes = read_probes(spark, settings.probes_path)
         ranges = read_ranges(spark, settings.ranges_path)
-        store.commit(label, {name: Replace(predict_probes(probes, store.read(PROFILES), ranges))})
+        store.commit(label, {name: Replace(Predictor(store.read(PROFILES)).answer(probes, ranges))})

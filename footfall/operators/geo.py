@@ -12,6 +12,7 @@ PLACE = ("country", "city", "latitude", "longitude")
 
 # The address space is cut into 2^18 blocks of 2^14 addresses.
 _BLOCK_BITS = 14
+_LAST_BLOCK = 2 ** (32 - _BLOCK_BITS) - 1
 
 _DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 
@@ -107,4 +108,6 @@ def _is_bad_degrees(column: str, limit: int) -> Column:
 
 
 def _block(number: str) -> Column:
-    return F.shiftright(number, _BLOCK_BITS)
+    """The block of an address number. A bound outside the address space gets the nearest one."""
+    block = F.shiftright(number, _BLOCK_BITS)
+    return F.when(block < 0, 0).when(block > _LAST_BLOCK, _LAST_BLOCK).otherwise(block)

@@ -24,6 +24,27 @@ def rank_in_city(profiles: DataFrame) -> DataFrame:
     return ranked.withColumnsRenamed({"cum_n": "city_rank", "all_n": "city_size"}).drop("n")
 
 
+def mark_block_edges(profiles: DataFrame) -> DataFrame:
+    """Add each profile's ``block`` and ``is_edge``: whether it is a city's first or last there."""
+    number, block = F.col("ip_num"), Window.partitionBy("block", *_CITY)
+    return (
+        profiles.withColumn("ip_num", address_number(F.col("client_ip")))
+        .withColumn("block", _block())
+        .withColumn("is_edge", number.isin(F.min(number).over(block), F.max(number).over(block)))
+    )
+
+
+def within_reach(marked: DataFrame, questions: DataFrame) -> DataFrame:
+    """Those rows of :func:`mark_block_edges` that can be a question's own or nearest profile."""
+    # There are only 2^16 blocks, so their numbers can always be broadcast.
+    asked = F.broadcast(questions.select(_block().alias("asked_block")).distinct())
+    return (
+        marked.join(asked, F.col("block") == F.col("asked_block"), "left")
+        .where(F.col("is_edge") | F.col("asked_block").isNotNull())
+        .drop("asked_block", "block", "is_edge", "ip_num")
+    )
+
+
 def with_neighbors(questions: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
     """Add ``neighbors``: up to ``k`` profiles of each row's city, nearest to its ``ip_num`` first.
 

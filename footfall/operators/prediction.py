@@ -9,12 +9,13 @@ from footfall.functions.addresses import address_number
 from footfall.functions.places import UNKNOWN_PLACE, is_named
 from footfall.operators.geo import locate
 from footfall.operators.joins import join_lookup
-from footfall.operators.neighbors import with_neighbors
+from footfall.operators.neighbors import mark_block_edges, with_neighbors, within_reach
 from footfall.operators.sites import COORDINATES, nearest_site
 from footfall.sources.scratch import checkpoint, stage
 
 # Each predicted column with the profile measure that it estimates.
 PREDICTED = {"pred_length": "avg_length", "pred_hits": "hits"}
+_MEASURES = tuple(PREDICTED.values())
 
 
 def answer_probes(
@@ -31,38 +32,63 @@ def answer_probes(
     return join_lookup(probes, stage(answers), ["ip"], weight="n_probes")
 
 
-def predict_probes(probes: DataFrame, profiles: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The result of :func:`predict` for every distinct ``probe_id``, whatever its ``ip`` holds."""
-    answers = answer_probes(probes, ranges, lambda addresses: predict(addresses, profiles))
-    return answers.select("probe_id", "ip", "tier", *PREDICTED)
+class Predictor:
+    """Predicts from the first tier that applies to an address.
 
+    The tiers are its own profile (``exact``), the numerically nearest profile of its city
+    (``neighbor``), its country's means (``country``) and the means of all profiles (``global``).
+    """
 
-def predict(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``tier``, ``pred_length`` and ``pred_hits`` to located addresses in an ``ip`` column.
+    def __init__(self, profiles: DataFrame):
+        self.profiles = profiles
+        sums = (F.sum(F.col(measure).cast("double")).alias(measure) for measure in _MEASURES)
+        self._totals = checkpoint(profiles.groupBy("country").agg(F.count("*").alias("n"), *sums))
+
+    def answer(self, probes: DataFrame, ranges: DataFrame) -> DataFrame:
+        """A prediction for every distinct ``probe_id``, whatever its ``ip`` holds."""
+        answers = answer_probes(probes, ranges, self.predict)
+        return answers.select("probe_id", "ip", "tier", *PREDICTED)
+
+    def predict(self, addresses: DataFrame) -> DataFrame:
+        """Add ``tier``, ``pred_length`` and ``pred_hits`` to located addresses in column ``ip``."""
+        profiles = self.candidates(addresses)
+        own = profiles.select(F.col("client_ip").alias("ip"), F.struct(*_MEASURES).alias("own"))
+        means = F.struct(*((F.col(measure) / F.col("n")).alias(measure) for measure in _MEASURES))
+        countries = _in_named_countries(self._totals).select("country", means.alias("national"))
+        tiers = {
+            "exact": F.col("own"),
+            "neighbor": F.get("neighbors", 0),
+            "country": F.col("national"),
+            "global": self.global_means(),
+        }
+        return (
+            join_lookup(with_neighbors(addresses, profiles, 1), countries, ["country"], "left")
+            .join(own, "ip", "left")
+            .select(*addresses.columns, *_first_tier(tiers))
+        )
 
-    The tier is the first that applies: the address's own profile (``exact``), the numerically
-    nearest profile of its city (``neighbor``), its country's means (``country``) or the means of
-    all profiles (``global``).
-    """
-    measures = F.struct(*PREDICTED.values())
-    own = profiles.select(F.col("client_ip").alias("ip"), measures.alias("own"))
-    countries = _in_named_countries(profiles).groupBy("country").agg(_means().alias("national"))
-    with_neighbor = with_neighbors(addresses, profiles, 1)
-    tiers = {
-        "exact": F.col("own"),
-        "neighbor": F.get("neighbors", 0),
-        "country": F.col("national"),
-        "global": global_means(profiles),
-    }
-    return (
-        join_lookup(with_neighbor, checkpoint(countries), ["country"], "left")
-        .join(own, "ip", "left")
-        .select(*addresses.columns, *_first_tier(tiers))
-    )
+    def candidates(self, addresses: DataFrame) -> DataFrame:
+        """The profiles among which the addresses' own and nearest ones are looked for."""
+        return self.profiles
+
+    def global_means(self) -> Column:
+        """Scalar subquery: a struct with the mean ``avg_length`` and ``hits`` of all profiles."""
+        means = ((F.sum(measure) / F.sum("n")).alias(measure) for measure in _MEASURES)
+        return self._totals.agg(F.struct(*means)).scalar()
+
+
+class IndexedPredictor(Predictor):
+    """For many small batches: indexes the profiles once, so that a batch shuffles only a few."""
+
+    def __init__(self, profiles: DataFrame):
+        super().__init__(stage(mark_block_edges(profiles)))
+
+    def candidates(self, addresses: DataFrame) -> DataFrame:
+        return stage(within_reach(self.profiles, addresses))
 
 
 def predict_held_out(profiles: DataFrame) -> DataFrame:
-    """Add to each profile what :func:`predict` would say at its stored place without it."""
+    """Add to each profile what a :class:`Predictor` would say at its stored place without it."""
     numbered = profiles.withColumn("ip_num", address_number(F.col("client_ip")))
     others = F.filter("neighbors", lambda neighbor: neighbor["client_ip"] != F.col("client_ip"))
     tiers = {
@@ -71,7 +97,7 @@ def predict_held_out(profiles: DataFrame) -> DataFrame:
         "global": _means_of_others(F.col("overall")),
     }
 
-    peaks = F.struct(*(F.max(measure).alias(measure) for measure in PREDICTED.values()))
+    peaks = F.struct(*(F.max(measure).alias(measure) for measure in _MEASURES))
     national_peaks = _in_named_countries(profiles).groupBy("country").agg(peaks.alias("peaks"))
     national = join_lookup(profiles, checkpoint(national_peaks), ["country"])
     national = checkpoint(_split_totals(national, ["country"], "national"))
@@ -93,7 +119,7 @@ def nearest_in_city(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
             *addresses.columns,
             F.col("nearest.client_ip").alias("neighbor_ip"),
             F.col("nearest.distance").alias("ip_distance"),
-            *(f"nearest.{measure}" for measure in PREDICTED.values()),
+            *(f"nearest.{measure}" for measure in _MEASURES),
         )
     )
 
@@ -130,15 +156,6 @@ def predict_from_sites(addresses: DataFrame, profiles: DataFrame) -> DataFrame:
     return join_lookup(addresses, checkpoint(nearest_site(addresses, sites)), COORDINATES)
 
 
-def global_means(profiles: DataFrame) -> Column:
-    """Scalar subquery: a struct with the mean ``avg_length`` and ``hits`` of all profiles."""
-    return profiles.agg(_means()).scalar()
-
-
-def _means() -> Column:
-    return F.struct(*(F.avg(measure).alias(measure) for measure in PREDICTED.values()))
-
-
 def _in_named_countries(profiles: DataFrame) -> DataFrame:
     return profiles.where(is_named(F.col("country")))
 
@@ -170,7 +187,7 @@ def _split_totals(profiles: DataFrame, by: Sequence[str], name: str) -> DataFram
             F.sum(F.when(value < peak, value.cast("double")).otherwise(0.0)).alias("rest"),
         ).alias(measure)
 
-    totals = F.struct(F.count("*").alias("n"), *map(split, PREDICTED.values()))
+    totals = F.struct(F.count("*").alias("n"), *map(split, _MEASURES))
     return profiles.groupBy(*by).agg(totals.alias(name))
 
 
@@ -185,4 +202,4 @@ def _means_of_others(totals: Column) -> Column:
         )
         return (others / (totals["n"] - 1)).alias(measure)
 
-    return F.when(totals["n"] > 1, F.struct(*map(mean, PREDICTED.values())))
+    return F.when(totals["n"] > 1, F.struct(*map(mean, _MEASURES)))

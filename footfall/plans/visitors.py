@@ -63,11 +63,8 @@ def locate_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ip_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for each asked address from its own profile, its city, its country or everyone."""
-    return prediction.predict_probes(
-        tables.probes(spark, data_dir),
-        tables.stored_profiles(spark, data_dir),
-        tables.geo_ranges(spark, data_dir),
-    )
+    predictor = prediction.Predictor(tables.stored_profiles(spark, data_dir))
+    return predictor.answer(tables.probes(spark, data_dir), tables.geo_ranges(spark, data_dir))
 
 
 def predict_from_fresh_log(spark: SparkSession, data_dir: str) -> DataFrame:

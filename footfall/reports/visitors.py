@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.geo import locate
-from footfall.operators.prediction import global_means, predict
+from footfall.operators.prediction import Predictor
 from footfall.sources.scratch import stage
 
 
@@ -28,12 +28,13 @@ def fallback_means(profiles: DataFrame) -> DataFrame:
 def backtest(activity: DataFrame, profiles: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per tier, the errors of predicting ``activity`` from earlier profiles or by their mean."""
     actual = activity.select(F.col("client_ip").alias("ip"), "avg_length", "hits")
-    predicted = predict(stage(locate(actual, ranges, "ip")), profiles)
+    predictor = Predictor(profiles)
+    predicted = predictor.predict(stage(locate(actual, ranges, "ip")))
     measures = {"length": "avg_length", "hits": "hits"}
     errors = {name: F.col(f"pred_{name}") - F.col(column) for name, column in measures.items()}
     naive = {name: F.col(f"mean.{column}") - F.col(column) for name, column in measures.items()}
     return (
-        predicted.withColumn("mean", global_means(profiles))
+        predicted.withColumn("mean", predictor.global_means())
         .groupBy("tier")
         .agg(
             F.count("*").alias("n_ips"),

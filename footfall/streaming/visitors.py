@@ -8,7 +8,7 @@ from footfall.jobs.profiles import PROFILES
 from footfall.jobs.sessions import SESSIONS, rewrite_days, stored_changes
 from footfall.operators.cumulative import top_with_ties
 from footfall.operators.geo import locate
-from footfall.operators.prediction import predict_probes
+from footfall.operators.prediction import IndexedPredictor
 from footfall.operators.profiles import as_profiles, longest_sessions
 from footfall.operators.session_merge import recount_sessions
 from footfall.operators.sessions import PAGE, SESSION_GAP, SESSION_KEYS
@@ -44,6 +44,9 @@ class ProfileStream(StreamJob):
         self.ranges = ranges
         self.gap = gap
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*SESSION_KEYS, "ts_sec", *PAGE)
+
     def update(self, batch: DataFrame, label: str) -> None:
         views = batch.groupBy(*SESSION_KEYS, floor_to("ts_sec", self.gap).alias("slot"), *PAGE)
         views = stage(views.agg(F.min("ts_sec").alias("ts_sec")).drop("slot"))
@@ -92,6 +95,9 @@ class LeaderboardStream(StreamJob):
         self.size = size
         self.gap = gap
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*SESSION_KEYS, "ts_sec")
+
     def update(self, batch: DataFrame, label: str) -> None:
         changed, superseded = stored_changes(self.store, batch, self.gap)
         contenders = changed.select("client_ip", "session_length", "start_sec")
@@ -148,7 +154,7 @@ class PredictionStream(StreamJob):
         self, spark: SparkSession, inbox: str, output: str, profiles: DataFrame, ranges: DataFrame
     ):
         super().__init__(spark, inbox, output)
-        self.profiles = profiles
+        self.predictor = IndexedPredictor(profiles)
         self.ranges = ranges
 
     def update(self, batch: DataFrame, label: str) -> None:
@@ -156,7 +162,7 @@ class PredictionStream(StreamJob):
             lowest, highest = batch.agg(F.min("probe_id"), F.max("probe_id")).first()
             answered = self.result().where(F.col("probe_id").between(lowest, highest))
             batch = batch.distinct().join(answered, "probe_id", "left_anti")
-        answers = predict_probes(batch, self.profiles, self.ranges)
+        answers = self.predictor.answer(batch, self.ranges)
         self.store.commit(label, {ANSWERS: Append(answers)})
 
     def result(self) -> DataFrame:

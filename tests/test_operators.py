@@ -13,7 +13,7 @@ from footfall.operators.cumulative import running_totals, top_with_ties
 from footfall.operators.joins import join_lookup
 from footfall.operators.lookups import requests_of_address
 from footfall.operators.ordering import sort_and_rank
-from footfall.operators.prediction import predict_held_out, predict_probes
+from footfall.operators.prediction import IndexedPredictor, Predictor, predict_held_out
 from footfall.operators.sessions import SESSION_COLUMNS, session_table, tag_sessions
 from footfall.reports.sessions import length_distribution, most_engaged, sessions_with_endpoint
 from footfall.reports.traffic import bucket_metrics
@@ -122,7 +122,8 @@ def test_buckets_and_features_reach_across_blocks(spark, monkeypatch, width, slo
     assert (features[load.feature_names(4)][3:] == series.features(4)).all(axis=None)
 
 
-def test_prediction_tiers(spark):
+@pytest.mark.parametrize("predictor", [Predictor, IndexedPredictor])
+def test_prediction_tiers(spark, predictor):
     places = [("X", "Alpha"), ("X", None), ("X", "Beta"), ("Y", "Gamma"), ("Z", "Delta")]
     places += [("Z", None), ("Y", "Alpha")]
     ranges = [
@@ -152,14 +153,24 @@ def test_prediction_tiers(spark):
         ("10.9.9.9", "global", 440.0, 4.4),
         (None, "global", 440.0, 4.4),
     ]
-    predicted = predict_probes(
+    predicted = predictor(literal_table(spark, profiles, schemas.PROFILES)).answer(
         literal_table(spark, [(n, row[0]) for n, row in enumerate(expected)], schemas.PROBES),
-        literal_table(spark, profiles, schemas.PROFILES),
         literal_table(spark, ranges, schemas.GEO_RANGES),
     )
     assert_same_rows(predicted.drop("probe_id"), expected)
 
 
+@pytest.mark.parametrize("predictor", [Predictor, IndexedPredictor])
+def test_the_nearest_profile_may_lie_many_blocks_away(spark, predictor):
+    known = ["1.0.0.0", "1.0.0.9", "1.0.0.09", "9.0.0.1", "9.0.0.5", "9.0.0.9"]
+    profiles = [(ip, None, None, "X", "Alpha", 1.0, hits) for hits, ip in enumerate(known)]
+    predicted = predictor(literal_table(spark, profiles, schemas.PROFILES)).answer(
+        literal_table(spark, [(0, "5.0.0.5"), (1, "5.0.0.6"), (2, "200.0.0.0")], schemas.PROBES),
+        literal_table(spark, [(-(2**62), 2**62, "X", "Alpha")], schemas.GEO_RANGES),
+    )
+    assert rows_of(predicted.select("probe_id", "pred_hits")) == [(0, 2.0), (1, 3.0), (2, 5.0)]
+
+
 def test_a_dominant_profile_does_not_leak_into_its_own_held_out_prediction(spark):
     profiles = [
         ("1.0.0.1", None, None, "X", "NONE", 1e30, 2**63 - 1),
