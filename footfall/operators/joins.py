@@ -59,10 +59,10 @@ def join_lookup(
         marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The partition id tells exact copies apart and, unlike a random number, is the same when a
-    # lost task is run again.
+    # A hot key's input partitions take its salts in turn. That reads no further column, tells
+    # exact copies apart and, unlike a random number, is the same when a lost task is run again.
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts))
+    salted = with_salt(rows, F.pmod(F.spark_partition_id(), n_salts))
     repeated = with_salt(values, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -96,6 +96,11 @@ def _bytes(value: Column, kind: DataType) -> Column | int:
             return 16 + F.coalesce(F.octet_length(value), F.lit(0))
         case StructType():
             return 16 + sum(_bytes(value[field.name], field.dataType) for field in kind)
-        case ArrayType() | MapType():
+        case ArrayType():
+            items = F.aggregate(
+                value, F.lit(0).cast("long"), lambda n, item: n + _bytes(item, kind.elementType)
+            )
+            return 24 + F.coalesce(items, F.lit(0))
+        case MapType():
             raise TypeError(f"The size of a lookup with {kind.simpleString()} is not measured.")
     return 8
