@@ -2,7 +2,6 @@
 
 import argparse
 import inspect
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import ingest, profiles, run_all, training
 from footfall.models.forecast import LoadModel
+from footfall.operators.lookups import requests_of_address
 from footfall.plans import catalog
 from footfall.reports.views import run_sql
 from footfall.session import open_session
@@ -66,10 +66,15 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = TableStore(spark, options.store)
-    ingest.load_delivery(store, ingest.read_delivery(spark, options.log), f"load {uuid.uuid4()}")
+    ingest.load_delivery(store, ingest.read_delivery(spark, options.log), "load")
     return store.read(ingest.LOADED_FILES)
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    requests = TableStore(spark, options.store).read(ingest.REQUESTS)
+    return requests_of_address(requests, options.address, options.start, options.end)
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     probes, ranges = read_probes(spark, options.probes), read_ranges(spark, options.ranges)
     return profiles.predict_from_saved(options.profiles, probes, ranges)
@@ -122,10 +127,16 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     load = add("load", _load, "add log files to a request table, skipping lines loaded before")
-    load.add_argument("--store", required=True, help="folder of the request table")
     for from_log in (everything, load):
         from_log.add_argument("--log", required=True, help="access-log text files")
 
+    lookup = add("lookup", _lookup, "list what one address requested between two times")
+    lookup.add_argument("address")
+    for bound in ("start", "end"):
+        lookup.add_argument(bound, help="included; written as in 2025-03-05T20:00:00Z")
+    for stored in (load, lookup):
+        stored.add_argument("--store", required=True, help="folder of the request table")
+
     predict = add("predict", _predict, "answer probes from saved profiles, without the log")
     predict.add_argument("--profiles", required=True, help="output folder of an earlier run")
 

@@ -1,16 +1,18 @@
 """Turning log files into the request table, with a quarantine for the lines that cannot be read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall.functions.times import floor_to
 from footfall.operators.cumulative import running_totals
-from footfall.operators.parsing import LINE_KEY, parse_requests, rejected_lines, with_log_date
+from footfall.operators.joins import join_lookup
+from footfall.operators.parsing import LINE_KEY, classify_lines, with_log_date
 from footfall.sources import schemas
 from footfall.sources.formats import read_log_text, write_table
-from footfall.sources.scratch import stage
-from footfall.sources.store import Append, TableStore
+from footfall.sources.scratch import checkpoint, stage
+from footfall.sources.store import Append, Label, TableStore
 
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
@@ -26,33 +28,41 @@ def ingest_log(spark: SparkSession, log_path: str, output: str) -> DataFrame:
     Requests go to ``<output>/requests``, partitioned by ``log_date``. Invalid lines go unchanged
     to ``<output>/quarantine``, as text in one folder per reason, ready to be mended and fed again.
     """
-    lines = read_log_text(spark, log_path)
-    rejected_lines(lines).write.partitionBy("reason").text(f"{output}/{QUARANTINE}")
-    return write_table(dated_requests(lines), f"{output}/{REQUESTS}", partition_by="log_date")
+    requests, rejects = parse_log(spark, log_path)
+    rejects.write.partitionBy("reason").text(f"{output}/{QUARANTINE}")
+    return write_table(requests, f"{output}/{REQUESTS}", partition_by="log_date")
 
 
-def dated_requests(lines: DataFrame) -> DataFrame:
-    """The valid lines in the declared schema of the request table."""
-    return with_log_date(parse_requests(lines)).to(StructType.fromDDL(schemas.DATED_REQUESTS))
+def parse_log(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """The dated requests and the rejected lines of log files, from a single pass over them."""
+    return _requests_and_rejects(stage(classify_lines(read_log_text(spark, log_path))))
 
 
 def read_delivery(spark: SparkSession, log_path: str) -> DataFrame:
-    """Log text files as delivered lines, with file name, line number and the file's time.
+    """Log text files as delivered lines, with their file, line number and the file's time.
 
-    A large file is still read in splits; each split's lines are numbered on from the ones before.
+    A file is known as ``<path>#<hash of its first line>``. So one that has grown is the same file,
+    while a namesake in another folder, or its successor after a rotation, is a new one. A large
+    file is still read in splits; each split's lines are numbered on from the ones before.
     """
-    lines = spark.read.text(log_path).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_name AS log_file",
-        "_metadata.file_block_start AS split",
-        "_metadata.file_modification_time AS delivered_at",
-        "monotonically_increasing_id() AS position",
-        "1 AS lines",
-        "value",
+    lines = stage(
+        spark.read.text(log_path).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_modification_time AS delivered_at",
+            "monotonically_increasing_id() AS position",
+            "1 AS lines",
+            "value",
+        )
     )
     split = F.col("split")
+    first_line = F.hex(F.min_by(F.xxhash64("value"), "position"))
+    identity = F.concat_ws("#", "file_path", first_line).alias("log_file")
+    files = checkpoint(lines.where(split == 0).groupBy("file_path").agg(identity))
     numbered = running_totals(lines, ["lines"], order=["position"], block=split, by=["file_path"])
-    return numbered.select("log_file", F.col("cum_lines").alias("line_no"), "delivered_at", "value")
+    return join_lookup(numbered, files, ["file_path"]).select(
+        "log_file", F.col("cum_lines").alias("line_no"), "delivered_at", "value"
+    )
 
 
 def adopt_requests(store: TableStore, requests: DataFrame, label: str) -> None:
@@ -63,7 +73,7 @@ def adopt_requests(store: TableStore, requests: DataFrame, label: str) -> None:
     store.commit(label, {REQUESTS: Append(with_log_date(requests).withColumns(origin), "log_date")})
 
 
-def load_delivery(store: TableStore, lines: DataFrame, label: str) -> None:
+def load_delivery(store: TableStore, lines: DataFrame, label: Label) -> None:
     """Add the delivered lines that the store has not seen to its requests or its quarantine.
 
     ``loaded_files`` records each file's loaded lines as runs of line numbers, usually one or a few
@@ -71,33 +81,31 @@ def load_delivery(store: TableStore, lines: DataFrame, label: str) -> None:
     that arrives in pieces still loads whole. All three tables change in one commit, and days
     without new lines are not touched.
     """
-    if store.has_commit(label):
-        return
-    lines = lines.select(*LINE_KEY, "value").distinct()
-    if LOADED_FILES in store:
-        lines = _not_loaded(lines, store.read(LOADED_FILES))
-    fresh = stage(lines)
-    requests = with_log_date(parse_requests(fresh, keep=LINE_KEY)).select(
-        *schemas.columns(schemas.DATED_REQUESTS), *LINE_KEY
-    )
+    fresh = stage(classify_lines(unloaded_lines(store, lines.select(*LINE_KEY, "value"))))
+    requests, rejects = _requests_and_rejects(fresh, keep=LINE_KEY)
     changes = {
         REQUESTS: Append(requests, "log_date"),
-        QUARANTINE: Append(rejected_lines(fresh)),
-        LOADED_FILES: Append(_line_runs(fresh)),
+        QUARANTINE: Append(rejects),
+        LOADED_FILES: Append(line_runs(fresh)),
     }
     store.commit(label, changes)
 
 
-def _not_loaded(lines: DataFrame, runs: DataFrame) -> DataFrame:
+def unloaded_lines(store: TableStore, lines: DataFrame) -> DataFrame:
+    """The distinct lines that the store's ``loaded_files`` do not cover."""
+    if LOADED_FILES not in store:
+        return lines.distinct()
+    runs = store.read(LOADED_FILES).withColumnRenamed("log_file", "loaded_file")
     loaded = [
         F.col("log_file") == F.col("loaded_file"),
         floor_to("line_no", _LINES_PER_PAGE) == floor_to("first_line", _LINES_PER_PAGE),
         F.col("line_no").between(F.col("first_line"), F.col("last_line")),
     ]
-    return lines.join(runs.withColumnRenamed("log_file", "loaded_file"), loaded, "left_anti")
+    return lines.distinct().join(runs, loaded, "left_anti")
 
 
-def _line_runs(lines: DataFrame) -> DataFrame:
+def line_runs(lines: DataFrame) -> DataFrame:
+    """The rows for ``loaded_files`` that cover exactly these distinct lines."""
     position = F.row_number().over(Window.partitionBy("log_file", "page").orderBy("line_no"))
     return (
         lines.withColumn("page", floor_to("line_no", _LINES_PER_PAGE))
@@ -106,3 +114,14 @@ def _line_runs(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
         .drop("page", "run")
     )
+
+
+def _requests_and_rejects(
+    classified: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    is_valid = F.col("reason").isNull()
+    requests = with_log_date(classified.where(is_valid))
+    return (
+        requests.select(*schemas.columns(schemas.DATED_REQUESTS), *keep),
+        classified.where(~is_valid).select(*keep, "value", "reason"),
+    )

@@ -4,15 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.ingest import REQUESTS, dated_requests
+from footfall.jobs.ingest import REQUESTS, parse_log
 from footfall.jobs.profiles import PROFILES, store_profiles
 from footfall.jobs.sessions import SESSIONS, store_sessions
 from footfall.jobs.training import TRAINING_SET, store_training_set
 from footfall.operators.load import MODEL_WINDOW
-from footfall.operators.parsing import rejected_lines
 from footfall.operators.prediction import Predictor
 from footfall.operators.sessions import SESSION_GAP
-from footfall.sources.formats import literal_table, read_log_text, read_probes, read_ranges
+from footfall.sources.formats import literal_table, read_probes, read_ranges
 from footfall.sources.store import Replace, TableStore
 
 REJECTS = "rejects"
@@ -66,14 +65,11 @@ def output_sizes(store: TableStore) -> DataFrame:
 
 
 def _make(store: TableStore, settings: Settings, name: str, label: str) -> None:
-    """Commit one output. Only the first two read the log; the others start from stored ones."""
+    """Commit one output. Requests and rejects come together, from the only pass over the log."""
     spark = store.spark
-    if name == REQUESTS:
-        requests = dated_requests(read_log_text(spark, settings.log_path))
-        store.commit(label, {name: Replace(requests, "log_date")})
-    elif name == REJECTS:
-        rejects = rejected_lines(read_log_text(spark, settings.log_path))
-        store.commit(label, {name: Replace(rejects)})
+    if name in (REQUESTS, REJECTS):
+        requests, rejects = parse_log(spark, settings.log_path)
+        store.commit(label, {REQUESTS: Replace(requests, "log_date"), REJECTS: Replace(rejects)})
     elif name == SESSIONS:
         store_sessions(store, store.read(REQUESTS), label, settings.gap)
     elif name == TRAINING_SET:

@@ -60,6 +60,23 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_valid_line(value)).withColumn("reason", rejection_reason(value))
 
 
+def classify_lines(lines: DataFrame, late: Column | None = None) -> DataFrame:
+    """Every line with the request's columns and a ``reason``, which is null if the line counts.
+
+    Lines that do not count are the invalid ones, and those for which ``late`` holds. Only they
+    keep their ``value``.
+    """
+    value = F.col("value")
+    reason = F.when(F.col("ts_sec").isNull(), rejection_reason(value))
+    return (
+        lines.withColumn("_fields", F.when(is_valid_line(value), split_line(value)))
+        .withColumns(request_fields(F.col("_fields")))
+        .withColumn("reason", reason if late is None else reason.when(late, "late"))
+        .withColumn("value", F.when(F.col("reason").isNotNull(), value))
+        .drop("_fields")
+    )
+
+
 def with_log_date(requests: DataFrame) -> DataFrame:
     """Add the UTC date by which request tables are partitioned."""
     return requests.withColumn("log_date", utc_date("ts_sec"))

@@ -29,8 +29,9 @@ from footfall.sources.folders import Folder
 # Upserts pile up as layers that readers resolve; at this depth they are rewritten as one.
 MAX_LAYERS = 8
 
-# A repeated update is recognised for this many commits.
-LABELS_REMEMBERED = 10_000
+# What names an update. Every text is remembered; of rising numbers, such as a stream's batches,
+# the latest is enough.
+Label = str | int
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,13 @@ class TableStore:
         """The small values that commits have saved beside the tables."""
         return self._state["properties"]
 
-    def has_commit(self, label: str) -> bool:
+    def has_commit(self, label: Label) -> bool:
         """Whether the update with this label is done, so that a repeated run can skip it."""
+        if isinstance(label, int):
+            return label <= self._state.get("number", -1)
         return label in self._state["labels"]
 
-    def last_label(self, table: str) -> str | None:
+    def last_label(self, table: str) -> Label | None:
         """The label of the latest update of a table, if it exists."""
         return self._state["tables"][table]["label"] if table in self else None
 
@@ -112,7 +115,7 @@ class TableStore:
         """A table's current rows, if it exists yet, together with ``more``."""
         return self.read(table).unionByName(more) if table in self else more
 
-    def commit(self, label: str, changes: Mapping[str, Change], **properties: Any) -> None:
+    def commit(self, label: Label, changes: Mapping[str, Change], **properties: Any) -> None:
         """Write the changes to their tables side by side, then make all of them visible at once."""
         version = self._state["version"] + 1
         folder = f"commit={version:08d}-{uuid.uuid4().hex[:8]}"
@@ -122,12 +125,14 @@ class TableStore:
                 write = inheritable_thread_target(self.spark)(self._write)
                 writes[table] = pool.submit(write, folder, table, change)
         written = {table: write.result() | {"label": label} for table, write in writes.items()}
-        state = {
+        state = self._state | {
             "version": version,
-            "labels": [*self._state["labels"], label][-LABELS_REMEMBERED:],
             "properties": self._state["properties"] | properties,
             "tables": self._state["tables"] | written,
         }
+        if not self.has_commit(label):
+            is_number = isinstance(label, int)
+            state |= {"number": label} if is_number else {"labels": [*state["labels"], label]}
         self._commits.create_text(f"{version:08d}.json", json.dumps(state))
         self._state = state
 

@@ -120,3 +120,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_no_label_is_forgotten_and_numbered_ones_take_no_room(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for label in ["history", *range(200), "history"]:
+        store.commit(label, {})
+    reopened = TableStore(spark, str(tmp_path))
+    assert all(map(reopened.has_commit, ["history", 0, 199])) and not reopened.has_commit(200)
+    assert max(file.stat().st_size for file in tmp_path.glob("_commits/*.json")) < 200
