@@ -1,30 +1,45 @@
 """The session report, and a stored session table that takes in one delivery after another."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import utc_date
+from footfall.functions.times import DAY, HOUR, floor_to, utc_date
 from footfall.jobs.ingest import ingest_log
 from footfall.jobs.outcomes import outcomes_of
+from footfall.jobs.periods import OPEN, is_open_or_from, period
+from footfall.operators import session_merge
 from footfall.operators.profiles import address_activity
-from footfall.operators.session_merge import (
-    SESSION_ID,
-    SessionChanges,
-    find_changes,
-    recount_sessions,
-)
-from footfall.operators.sessions import SESSION_GAP, session_spans, session_table
+from footfall.operators.session_merge import SESSION_ID, WITNESS
+from footfall.operators.sessions import SESSION_GAP, SESSION_KEYS, session_spans, session_table
 from footfall.reports.sessions import most_engaged, sessions_with_endpoint
 from footfall.sources.formats import write_table
 from footfall.sources.scratch import stage
-from footfall.sources.store import Append, Replace, TableStore
+from footfall.sources.store import Append, Change, Replace, TableStore
 
 SESSIONS = "sessions"
+WITNESSES = "session_pages"
 
 # Sessions are stored by the day on which they end: a request can only touch those that ended less
 # than one gap before it, however long ago they began.
 _PARTITION = "end_date"
 
+# Sessions stay in the open partition for this long, so that the usual stragglers rewrite no day.
+_USUAL_LATENESS = 3 * HOUR
+
+# Each day's witnesses are sorted into this many shards by their visitor.
+_SHARDS = 64
+
+
+class SessionUpdate(NamedTuple):
+    """The sessions that a delivery changes, those they replace, and what to commit for it."""
+
+    changed: DataFrame
+    superseded: DataFrame
+    changes: dict[str, Change]
+
 
 def report_sessions(
     spark: SparkSession, log_path: str, output: str, gap: int = SESSION_GAP
@@ -45,57 +60,107 @@ def report_sessions(
 def store_sessions(
     store: TableStore, requests: DataFrame, label: str, gap: int = SESSION_GAP
 ) -> None:
-    """Make the sessions of ``requests`` the store's session table."""
-    sessions = _dated(session_table(requests, gap=gap))
-    store.commit(label, {SESSIONS: Replace(_by_day(sessions), _PARTITION)}, session_gap=gap)
+    """Make the sessions of ``requests`` the store's session table, as a snapshot."""
+    sessions = session_table(requests, gap=gap).withColumn(_PARTITION, utc_date("end_sec"))
+    store.commit(label, {SESSIONS: Replace(_by_day(sessions), _PARTITION)})
 
 
-def merge_delivery(store: TableStore, delivery: DataFrame, requests: DataFrame, label: str) -> None:
-    """Bring the stored sessions up to date with the requests of one delivery.
+def merge_delivery(
+    store: TableStore, delivery: DataFrame, label: str, gap: int = SESSION_GAP
+) -> None:
+    """Bring a store's sessions up to date with one delivery. The first one settles the ``gap``.
 
-    ``requests`` is the request table with the delivery already in it, from which the hits of the
-    changed sessions are recounted. Those sessions get the outcome ``new``, ``extended`` or
-    ``joined`` for containing no, one or several stored sessions.
+    The changed sessions get the outcome ``new``, ``extended`` or ``joined`` for containing no, one
+    or several stored sessions. Requests that were merged before change no session.
     """
     if store.has_commit(label):
         return
-    gap = store.properties.get("session_gap", SESSION_GAP)
-    changed, superseded = stored_changes(store, delivery, gap)
-    changed = stage(recount_sessions(changed, requests, gap))
+    if SESSIONS in store and WITNESSES not in store:
+        raise ValueError(f"The sessions in {store.root} are a snapshot. Merge into a new store.")
+    gap = store.properties.get("session_gap", gap)
+    changed, _, changes = session_update(store, delivery, gap, ["url_hits"])
     outcome = F.get(F.lit(["new", "extended", "joined"]), F.least("n_stored", F.lit(2)).cast("int"))
-    changes = {
-        SESSIONS: rewrite_days(store, changed, superseded),
-        outcomes_of(SESSIONS): Replace(changed.select(*SESSION_ID, outcome.alias("outcome"))),
-    }
-    store.commit(label, changes)
-
-
-def stored_changes(store: TableStore, delivery: DataFrame, gap: int) -> SessionChanges:
-    """What a delivery does to the store's sessions. Days that it cannot reach are not read."""
-    arrived = stage(session_spans(delivery, gap=gap))
-    if SESSIONS not in store:
-        return SessionChanges(arrived.withColumn("n_stored", F.lit(0)), arrived.limit(0))
-    earliest = F.lit(arrived.agg(F.min("start_sec")).first()[0]).cast("long")
-    reachable = store.read(SESSIONS).where(F.col(_PARTITION) >= utc_date(earliest - gap))
-    return find_changes(reachable, arrived, gap)
-
-
-def rewrite_days(store: TableStore, changed: DataFrame, superseded: DataFrame) -> Append:
-    """The update that adds the changed sessions and rewrites only the days that lose a row."""
-    rows = _dated(changed.drop("n_stored"))
-    lost_from = _dated(superseded).select(F.col(_PARTITION).cast("string")).distinct()
-    days = [day for (day,) in lost_from.collect()]
-    if days:
-        on_those_days = store.read(SESSIONS).where(F.col(_PARTITION).isin(days))
-        rows = rows.unionByName(on_those_days.join(superseded, list(SESSION_ID), "left_anti"))
-    return Append(_by_day(rows), _PARTITION, replacing=days)
+    outcomes = Replace(changed.select(*SESSION_ID, outcome.alias("outcome")))
+    store.commit(label, changes | {outcomes_of(SESSIONS): outcomes}, session_gap=gap)
+
+
+def session_update(
+    store: TableStore,
+    delivery: DataFrame,
+    gap: int,
+    measures: Sequence[str] = (),
+    frontier: int | None = None,
+) -> SessionUpdate:
+    """What a delivery does to the store's sessions, at a cost that follows the delivery.
+
+    ``measures`` are those of ``n_requests`` and ``url_hits`` that the table keeps. Sessions that no
+    request from ``frontier`` on can continue leave the open partition for that of their day. A day
+    is written again only if a yet later request changes one of its sessions.
+    """
+    arrived = session_spans(delivery, gap=gap).withColumn("url_hits", F.lit(0).cast("long"))
+    columns = [*SESSION_ID, "end_sec", "session_length", *measures]
+    arrived = stage(arrived.select(*columns))
+    stored = arrived.limit(0).withColumn(_PARTITION, F.lit(OPEN))
+    if SESSIONS in store:
+        stored = store.read(SESSIONS)
+    earliest, newest = _time_bounds(arrived, stored)
+
+    changed, superseded, days, cells = arrived.withColumn("n_stored", F.lit(0)), stored, [], []
+    if SESSIONS in store:
+        reachable = stored.where(is_open_or_from(_PARTITION, earliest - gap))
+        changed, superseded = session_merge.find_changes(reachable, arrived, gap, measures)
+        days, cells = _places_of(superseded)
+
+    changes = {}
+    if "url_hits" in measures:
+        changed, changes[WITNESSES] = _count_hits(store, changed, delivery, cells, gap)
+
+    rewritten = [OPEN, *days]
+    kept = stored.where(F.col(_PARTITION).isin(rewritten))
+    kept = kept.join(superseded, list(SESSION_ID), "left_anti")
+    frontier = newest - _USUAL_LATENESS if frontier is None else frontier
+    rows = changed.select(*columns).unionByName(kept.select(*columns))
+    rows = rows.withColumn(_PARTITION, period("end_sec", F.col("end_sec") + gap <= frontier))
+    changes[SESSIONS] = Append(rows.hint("rebalance", _PARTITION), _PARTITION, rewritten)
+    return SessionUpdate(changed, superseded, changes)
+
+
+def _time_bounds(arrived: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """The delivery's first second, and the last one of any session so far."""
+    still_open = stored.where(F.col(_PARTITION) == OPEN).select("end_sec")
+    both = arrived.unionByName(still_open, allowMissingColumns=True)
+    earliest, newest = both.agg(F.min("start_sec"), F.zeroifnull(F.max("end_sec"))).first()
+    return newest if earliest is None else earliest, newest
+
+
+def _places_of(sessions: DataFrame) -> tuple[list[str], list[int]]:
+    """The partitions of some stored sessions, and the cells of their witnesses."""
+    cells = F.explode(F.sequence(_cell("start_sec"), _cell("end_sec"), F.lit(DAY)))
+    places = sessions.select(_PARTITION, cells.alias("cell"))
+    return places.agg(F.collect_set(_PARTITION), F.collect_set("cell")).first()
+
+
+def _count_hits(
+    store: TableStore, changed: DataFrame, delivery: DataFrame, cells: Sequence[int], gap: int
+) -> tuple[DataFrame, Append]:
+    """The changed sessions with their new hits, and the witnesses to add."""
+    pages = session_merge.delivered_pages(changed, delivery, gap)
+    if cells:
+        in_reach = (F.col("day") > min(cells) - DAY) & F.col("cell").isin(cells)
+        witnesses = store.read(WITNESSES).where(in_reach).select(*WITNESS)
+        pages = session_merge.without_witness(pages, witnesses)
+        changed = session_merge.recount_joined(changed, witnesses)
+    pages = stage(pages)
+    places = {"day": floor_to("ts_sec", DAY), "cell": _cell("ts_sec")}
+    placed = pages.select(*WITNESS).withColumns(places).sortWithinPartitions(*places)
+    return session_merge.add_hits(changed, pages), Append(placed, "day")
+
+
+def _cell(second: str) -> Column:
+    """A day and a visitor's shard in one number, by which a scan can skip other witnesses."""
+    return floor_to(second, DAY) + F.pmod(F.xxhash64(*SESSION_KEYS), F.lit(_SHARDS))
 
 
 def _by_day(sessions: DataFrame) -> DataFrame:
     """Share out the rows by time, so that not every task writes a file for every day."""
     return sessions.repartitionByRange("end_sec", "client_ip")
-
-
-def _dated(sessions: DataFrame) -> DataFrame:
-    measures = sorted(set(sessions.columns) - {*SESSION_ID, _PARTITION})
-    return sessions.select(*SESSION_ID, *measures, utc_date("end_sec").alias(_PARTITION))

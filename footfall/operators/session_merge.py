@@ -1,24 +1,23 @@
-"""What new requests, however late, do to sessions that were worked out before."""
+"""What new requests, however late, do to sessions that were worked out before.
 
+Hits are kept current by *witnesses*: one row for each page of each session, with the second of one
+request for it. A delivered page is new to its session if it has no witness within the session's
+time. Witnesses do not name their session, so they stay valid when sessions grow or join.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, floor_to
+from footfall.functions.times import floor_to
 from footfall.operators.joins import join_lookup
-from footfall.operators.sessions import (
-    PAGE,
-    SESSION_GAP,
-    SESSION_KEYS,
-    session_length,
-    session_slots,
-)
+from footfall.operators.sessions import PAGE, SESSION_KEYS, session_length, session_slots
 from footfall.sources.scratch import stage
 
 SESSION_ID = (*SESSION_KEYS, "start_sec")
-
-_LONG_SESSION = 6 * HOUR
+WITNESS = (*SESSION_KEYS, "page", "ts_sec")
 
 
 class SessionChanges(NamedTuple):
@@ -28,25 +27,28 @@ class SessionChanges(NamedTuple):
     superseded: DataFrame
 
 
-def find_changes(stored: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP) -> SessionChanges:
+def find_changes(
+    stored: DataFrame, arrived: DataFrame, gap: int, sums: Sequence[str]
+) -> SessionChanges:
     """Merge the sessions of the new requests alone (``arrived``) into the ``stored`` ones.
 
-    A changed session's ``n_stored`` says how many stored sessions it contains.
+    A changed session has the total of each column in ``sums``, and its ``n_stored`` says how many
+    stored sessions it contains.
     """
-    as_span = (*SESSION_KEYS, "start_sec AS first_sec", "end_sec AS last_sec", "n_requests")
-    stored = stored.join(arrived, list(SESSION_KEYS), "left_semi")
-    spans = stored.selectExpr(*as_span, "start_sec AS stored_start").unionByName(
+    as_span = (*SESSION_KEYS, "start_sec AS first_sec", "end_sec AS last_sec", *sums)
+    revisited = stored.join(arrived, list(SESSION_KEYS), "left_semi")
+    spans = revisited.selectExpr(*as_span, "start_sec AS stored_start").unionByName(
         arrived.selectExpr(*as_span, "1 AS n_arrived"), allowMissingColumns=True
     )
     slots = session_slots(
-        spans, SESSION_KEYS, gap, sums=["n_requests", "n_arrived"], least=["stored_start"]
+        spans, SESSION_KEYS, gap, sums=[*sums, "n_arrived"], least=["stored_start"]
     )
     touched = F.count("n_arrived").over(Window.partitionBy(*SESSION_ID)) > 0
     slots = stage(slots.withColumn("touched", touched).where("touched"))
 
     changed = slots.groupBy(*SESSION_ID).agg(
         F.max("last_sec").alias("end_sec"),
-        F.sum("n_requests").alias("n_requests"),
+        *(F.sum(name).alias(name) for name in sums),
         F.count("stored_start").alias("n_stored"),
     )
     absorbed = slots.selectExpr(*SESSION_KEYS, "stored_start AS start_sec")
@@ -56,30 +58,46 @@ def find_changes(stored: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP)
     )
 
 
-def recount_sessions(sessions: DataFrame, requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Count some sessions' ``url_hits`` and ``n_requests``, reading only their time range.
+def delivered_pages(sessions: DataFrame, delivery: DataFrame, gap: int) -> DataFrame:
+    """A witness for each page that a delivery has in each of the sessions that hold it."""
+    slots = F.explode(F.sequence(floor_to("start_sec", gap), "end_sec", F.lit(gap))).alias("slot")
+    views = delivery.select(
+        *SESSION_KEYS, "ts_sec", floor_to("ts_sec", gap).alias("slot"), _page().alias("page")
+    )
+    return (
+        join_lookup(views, sessions.select(*SESSION_ID, "end_sec", slots), [*SESSION_KEYS, "slot"])
+        .groupBy(*SESSION_ID, "end_sec", "page")
+        .agg(F.min("ts_sec").alias("ts_sec"))
+    )
+
 
-    The few sessions that reach far back are matched apart. Their keys are normally few enough to
-    broadcast, so one endless session does not make everyone's old requests go through a shuffle.
-    """
-    sessions = sessions.drop("n_requests")
-    bounds = sessions.agg(F.min("start_sec"), F.min("end_sec"), F.max("end_sec"))
-    first_start, first_end, last_end = bounds.fillna(0).first()
-    recent_from = max(first_start, first_end - _LONG_SESSION)
-
-    second = F.col("ts_sec")
-    requests = requests.select(*SESSION_KEYS, second, *PAGE)
-    recent = requests.where(second.between(recent_from, last_end))
-    first_slot = floor_to(F.greatest("start_sec", F.lit(recent_from)), gap)
-    pages = join_lookup(
-        recent.withColumn("slot", floor_to(second, gap)),
-        sessions.withColumn("slot", F.explode(F.sequence(first_slot, "end_sec", F.lit(gap)))),
-        [*SESSION_KEYS, "slot"],
-    ).drop("slot")
-    if first_start < recent_from:
-        old = requests.where(second.between(first_start, recent_from - 1))
-        old = join_lookup(old, sessions.where(F.col("start_sec") < recent_from), SESSION_KEYS)
-        pages = pages.unionByName(old.where(second >= F.col("start_sec")))
-    return pages.groupBy(*sessions.columns).agg(
-        F.count("*").alias("n_requests"), F.count_distinct(*PAGE).alias("url_hits")
+def without_witness(pages: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """The rows of :func:`delivered_pages` whose page is new to its session."""
+    same_page = [pages[name] == witnesses[name] for name in (*SESSION_KEYS, "page")]
+    in_session = witnesses["ts_sec"].between(pages["start_sec"], pages["end_sec"])
+    return pages.join(witnesses, [*same_page, in_session], "left_anti")
+
+
+def recount_joined(sessions: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Correct the ``url_hits`` of sessions that join stored ones, which may have shared pages."""
+    joined = sessions.where("n_stored > 1").select(*SESSION_ID, "end_sec")
+    counts = (
+        join_lookup(witnesses, joined, SESSION_KEYS)
+        .where(F.col("ts_sec").between(F.col("start_sec"), F.col("end_sec")))
+        .groupBy(*SESSION_ID)
+        .agg(F.count_distinct("page").alias("n_pages"))
     )
+    recounted = sessions.join(counts, list(SESSION_ID), "left")
+    return recounted.withColumn("url_hits", F.coalesce("n_pages", "url_hits")).drop("n_pages")
+
+
+def add_hits(sessions: DataFrame, new_pages: DataFrame) -> DataFrame:
+    """Raise each session's ``url_hits`` by its number of new pages."""
+    counted = sessions.join(new_pages.groupBy(*SESSION_ID).count(), list(SESSION_ID), "left")
+    return counted.withColumn("url_hits", F.col("url_hits") + F.zeroifnull("count")).drop("count")
+
+
+def _page() -> Column:
+    """A page's 128-bit digest, which is all that counting needs of a URL."""
+    url, protocol = PAGE
+    return F.unhex(F.md5(F.concat_ws(" ", F.length(url), url, protocol)))

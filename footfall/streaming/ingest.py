@@ -16,7 +16,7 @@ class IngestStream(StreamJob):
 
     schema = schemas.LOG_LINES
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: int) -> None:
         load_delivery(self.store, batch, label)
 
     def result(self) -> DataFrame:

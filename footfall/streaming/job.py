@@ -5,26 +5,20 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import session_settings
 from footfall.sources.scratch import scratch_scope
 from footfall.sources.store import TableStore
 
-# A session setting: the partitions of a new stream's state. Each of them saves files in every
-# batch, so the default is one per core rather than Spark's number of shuffle partitions.
-STATE_PARTITIONS = "spark.footfall.statePartitions"
-
 
 class StreamJob(ABC):
     """A job that reads the files arriving in ``inbox`` and keeps the tables in ``output`` current.
 
     Each batch makes one commit, labelled with the batch's number. After a stop Spark offers the
     unfinished batch again, and it is skipped if its commit got through, so nothing is lost or
-    doubled. Spark's own progress is kept in ``<output>/_checkpoint``.
+    doubled. Spark's own progress is kept in ``<output>/_checkpoint``. All other state lives in the
+    store's tables, so executors hold none.
     """
 
     schema: str
-    output_mode = "append"
-    keeps_state = False
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         self.spark = spark
@@ -36,7 +30,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: int) -> None:
         """Apply one batch to the store, in a single commit with this label."""
 
     @abstractmethod
@@ -47,33 +41,19 @@ class StreamJob(ABC):
         """Process arriving files every ``interval``; with ``None``, those present, then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        writer = (
+        return (
             self.prepare(reader.parquet(self.inbox))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process)
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with session_settings(self.spark, self._stream_settings()):
-            return writer.start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, and return when done."""
         self.start(interval=None).awaitTermination()
 
-    def _stream_settings(self) -> dict[str, str]:
-        # No job here emits anything when only the watermark moves.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if self.keeps_state:
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            settings["spark.sql.shuffle.partitions"] = self.spark.conf.get(STATE_PARTITIONS, cores)
-        return settings
-
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if self.store.has_commit(label):
-            # Stateful operators only save their state if the batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope():
-            self.update(batch, label)
+        if not self.store.has_commit(batch_id):
+            with scratch_scope():
+                self.update(batch, batch_id)

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.log_lines import is_valid_line, rejection_reason, request_fields, split_line
-from footfall.operators.parsing import LINE_KEY, MAX_DELAY, delivery_delay
+from footfall.jobs.ingest import LOADED_FILES, line_runs, unloaded_lines
+from footfall.operators.parsing import MAX_DELAY, classify_lines, delivery_delay
 from footfall.sources import schemas
 from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Change
@@ -15,57 +15,47 @@ from footfall.streaming.job import StreamJob
 
 SET_ASIDE = "set_aside"
 
-# The seconds by which files may reach the inbox out of the order of their delivery times. A file
-# that is further behind is taken for a redelivery and dropped by the watermark.
-DELIVERY_DISORDER = 300
+# The seconds by which files usually reach the inbox out of the order of their delivery times.
+# Results settle that much later; a file that is further behind costs a correction.
+USUAL_DISORDER = 300
 
-_BEFORE_ALL_TIME = -(2**62)
+_BEFORE_ALL_TIME = -(2**40)
 
 
 class LiveLogJob(StreamJob):
-    """Reads log lines in delivery order and counts each valid, punctual line once.
+    """Counts each valid, punctual log line once, in whatever order its file arrives.
 
     Lateness is judged by a line's own delivery time, not by what else is in its batch, so batch
-    borders change nothing and a request dated in the future harms no other. The watermark, on
-    delivery time too, bounds the state that recognises redelivered lines. Late and invalid lines
-    go to the ``set_aside`` table with their reason.
+    borders change nothing and a request dated in the future harms no other. Redelivered lines are
+    known from the ``loaded_files`` table. Every other line is either counted or goes to the
+    ``set_aside`` table with its reason.
 
-    The *frontier* is the second before which no counted request can arrive any more.
+    The *frontier* is the second before which no more requests are expected. It decides when a row
+    is written as settled, but never what is counted.
     """
 
     schema = schemas.LOG_LINES
-    keeps_state = True
 
     @abstractmethod
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:
         """The changes that a batch's counted requests make to the job's tables."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        watermarked = stream.withWatermark("delivered_at", f"{DELIVERY_DISORDER} seconds")
-        return watermarked.dropDuplicates([*LINE_KEY, "delivered_at"])
+    @property
+    def frontier(self) -> int:
+        """The frontier as of the latest finished batch."""
+        return self.store.properties.get("frontier", _BEFORE_ALL_TIME)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        frontier = self.store.properties.get("frontier", _BEFORE_ALL_TIME)
-        lines = stage(_sort_out(batch, frontier), reader=self.spark)
-        newest = lines.agg(F.max(F.unix_seconds("delivered_at"))).first()[0]
-        if newest is not None:
-            frontier = max(frontier, newest - DELIVERY_DISORDER - MAX_DELAY)
+    def update(self, batch: DataFrame, label: int) -> None:
+        fresh = unloaded_lines(self.store, batch)
+        lines = stage(classify_lines(fresh, late=delivery_delay() > MAX_DELAY), reader=self.spark)
+        reached = F.max(F.unix_seconds("delivered_at")) - USUAL_DISORDER - MAX_DELAY
+        frontier = lines.agg(F.greatest(reached, F.lit(self.frontier))).first()[0]
 
         counted = F.col("reason").isNull()
         requests = lines.where(counted).select(*schemas.columns(schemas.REQUESTS))
-        set_aside = Append(lines.where(~counted).select(*batch.columns, "reason"))
-        changes = {**self.absorb(requests, frontier), SET_ASIDE: set_aside}
+        changes = {
+            **self.absorb(requests, frontier),
+            SET_ASIDE: Append(lines.where(~counted).select(*batch.columns, "reason")),
+            LOADED_FILES: Append(line_runs(lines)),
+        }
         self.store.commit(label, changes, frontier=frontier)
-
-
-def _sort_out(lines: DataFrame, frontier: int) -> DataFrame:
-    """Parse the lines. Only those that do not count keep their text, and they get a ``reason``."""
-    value, second = F.col("value"), F.col("ts_sec")
-    late = (delivery_delay() > MAX_DELAY) | (second < frontier)
-    return (
-        lines.withColumn("fields", F.when(is_valid_line(value), split_line(value)))
-        .withColumns(request_fields(F.col("fields")))
-        .withColumn("reason", F.when(second.isNull(), rejection_reason(value)).when(late, "late"))
-        .withColumn("value", F.when(F.col("reason").isNotNull(), value))
-        .drop("fields")
-    )

@@ -3,27 +3,28 @@
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import MINUTE
+from footfall.functions.times import DAY, MINUTE, floor_to
+from footfall.jobs.periods import OPEN, period
 from footfall.models.forecast import LoadModel
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import current_rps, load_features
 from footfall.reports.traffic import bucket_metrics, minute_counters
-from footfall.sources.scratch import checkpoint
-from footfall.sources.store import Append, Change, Replace
+from footfall.sources.store import Append, Change
 from footfall.streaming.live_log import LiveLogJob
 
 SERIES = "series"
-PENDING = "pending_requests"
+COUNTED = "counted_requests"
 
 
 class LoadSeriesStream(LiveLogJob):
     """Keeps a time series current: settled rows are written once, the newest ones every batch.
 
-    Only the requests that unsettled rows depend on, some twenty minutes of log, are carried from
-    batch to batch. The batch operators run on them unchanged, so distinct counts stay exact.
+    A batch redoes the series from the last settled row that none of its requests can change. That
+    reads some twenty minutes of the counted requests, unless a file has come far out of order. The
+    batch operators run on them unchanged, so distinct counts stay exact.
     """
 
     @abstractmethod
@@ -36,20 +37,32 @@ class LoadSeriesStream(LiveLogJob):
 
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:
         arrived = requests.select("ts_sec", "elb", "client_ip", "backend", "method")
-        pending = self.store.read_with(PENDING, arrived)
-        settled = F.coalesce(F.col("final_at") <= frontier, F.lit(False))
-        rows = checkpoint(self.series(pending).withColumn("settled", settled))
-        resume_at = rows.where("settled").agg(F.max("resume_at")).first()[0]
+        arrived = arrived.withColumn("day", floor_to("ts_sec", DAY))
+        earliest = arrived.agg(F.least(F.min("ts_sec"), F.lit(self.frontier))).first()[0]
+        stands = (F.col("period") != OPEN) & (F.col("final_at") <= earliest)
+        resume_at, shaken = self._resumption(stands)
+
+        needed = self.store.read_with(COUNTED, arrived)
         if resume_at is not None:
-            pending = pending.where(F.col("ts_sec") >= resume_at)
-        return {
-            SERIES: Append(rows.drop("final_at", "resume_at"), "settled", replacing=["false"]),
-            PENDING: Replace(pending),
-        }
+            needed = needed.where((F.col("day") > resume_at - DAY) & (F.col("ts_sec") >= resume_at))
+        is_settled = F.col("final_at") <= frontier
+        rows = self.series(needed).withColumn("period", period("final_at", is_settled))
+        if shaken:
+            kept = self.store.read(SERIES).where(F.col("period").isin(shaken) & stands)
+            rows = rows.unionByName(kept)
+        return {SERIES: Append(rows, "period", replacing=shaken), COUNTED: Append(arrived, "day")}
 
     def result(self) -> DataFrame:
         """The settled rows, and the newest ones as they stand."""
-        return self.store.read(SERIES).drop("settled")
+        return self.store.read(SERIES).drop("period", "final_at", "resume_at")
+
+    def _resumption(self, stands: Column) -> tuple[int | None, list[str]]:
+        """Where the rows that stand leave off, and the partitions that hold any other row."""
+        if SERIES not in self.store:
+            return None, []
+        resume_at = F.max(F.when(stands, F.col("resume_at")))
+        shaken = F.collect_set(F.when(~stands, F.col("period")))
+        return self.store.read(SERIES).agg(resume_at, shaken).first()
 
 
 class MinuteLoadStream(LoadSeriesStream):

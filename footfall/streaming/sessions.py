@@ -2,35 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import floor_to
-from footfall.operators.joins import join_lookup
-from footfall.operators.sessions import (
-    PAGE,
-    SESSION_COLUMNS,
-    SESSION_GAP,
-    SESSION_KEYS,
-    as_spans,
-    session_length,
-    session_slots,
-)
-from footfall.sources.scratch import stage
-from footfall.sources.store import Append, Change, Replace
+from footfall.jobs.periods import OPEN
+from footfall.jobs.sessions import SESSIONS, session_update
+from footfall.operators.sessions import SESSION_COLUMNS, SESSION_GAP
+from footfall.sources.store import Change
 from footfall.streaming.live_log import LiveLogJob
 
-CLOSED_SESSIONS = "closed_sessions"
-OPEN_PAGES = "open_pages"
-
-_PAGE_OF_SESSION = (*SESSION_KEYS, "first_sec", "last_sec", *PAGE)
-
 
 class SessionStream(LiveLogJob):
-    """Appends each session to ``closed_sessions`` once no request can continue it.
+    """Appends each session to the partition of its day once no request is expected to continue it.
 
-    Open sessions are kept as a table with one row per page. In Spark's own session windows a
-    proxy's never-ending session would gather all its URLs in a single state row.
+    An open session is one small row, and a batch adds only the pages that are new to it. In Spark's
+    own session windows a proxy's endless session would gather all its URLs in a single state row.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, gap: int = SESSION_GAP):
@@ -38,38 +24,13 @@ class SessionStream(LiveLogJob):
         self.gap = gap
 
     def absorb(self, requests: DataFrame, frontier: int) -> Mapping[str, Change]:
-        arrived = as_spans(requests).select(*_PAGE_OF_SESSION, "n_requests")
-        pages = stage(self._regroup(self.store.read_with(OPEN_PAGES, arrived)))
-        closed = F.col("last_sec") + self.gap <= frontier
-        return {
-            CLOSED_SESSIONS: Append(_sessions(pages.where(closed))),
-            OPEN_PAGES: Replace(pages.where(~closed)),
-        }
+        measures = ["n_requests", "url_hits"]
+        return session_update(self.store, requests, self.gap, measures, frontier).changes
+
+    def closed_sessions(self) -> DataFrame:
+        """The sessions that have ended. Only a file far out of order can still correct one."""
+        return self.store.read(SESSIONS).where(F.col("end_date") != OPEN).select(*SESSION_COLUMNS)
 
     def result(self) -> DataFrame:
         """The closed sessions, and the open ones as they stand."""
-        return self.store.read_with(CLOSED_SESSIONS, _sessions(self.store.read(OPEN_PAGES)))
-
-    def _regroup(self, pages: DataFrame) -> DataFrame:
-        """Stretch each row to its whole session and merge those of one session and page."""
-        slot_key = [*SESSION_KEYS, "slot"]
-        session_end = F.max("last_sec").over(Window.partitionBy(*SESSION_KEYS, "start_sec"))
-        slots = session_slots(pages, SESSION_KEYS, self.gap).select(
-            *slot_key, "start_sec", session_end.alias("end_sec"), F.col("n_requests").alias("n")
-        )
-        slotted = pages.withColumn("slot", floor_to("first_sec", self.gap))
-        return (
-            join_lookup(slotted, stage(slots), slot_key, weight="n")
-            .withColumns({"first_sec": F.col("start_sec"), "last_sec": F.col("end_sec")})
-            .groupBy(*_PAGE_OF_SESSION)
-            .agg(F.sum("n_requests").alias("n_requests"))
-        )
-
-
-def _sessions(pages: DataFrame) -> DataFrame:
-    return (
-        pages.withColumnsRenamed({"first_sec": "start_sec", "last_sec": "end_sec"})
-        .groupBy(*SESSION_KEYS, "start_sec", session_length().alias("session_length"))
-        .agg(F.count("*").alias("url_hits"), F.sum("n_requests").alias("n_requests"))
-        .select(*SESSION_COLUMNS)
-    )
+        return self.store.read(SESSIONS).select(*SESSION_COLUMNS)

@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import floor_to
 from footfall.jobs.profiles import PROFILES
-from footfall.jobs.sessions import SESSIONS, rewrite_days, stored_changes
+from footfall.jobs.sessions import session_update
 from footfall.operators.cumulative import top_with_ties
 from footfall.operators.geo import locate
 from footfall.operators.prediction import IndexedPredictor
 from footfall.operators.profiles import as_profiles, longest_sessions
-from footfall.operators.session_merge import recount_sessions
-from footfall.operators.sessions import PAGE, SESSION_GAP, SESSION_KEYS
+from footfall.operators.sessions import PAGE, SESSION_GAP, SESSION_KEYS, as_spans
 from footfall.sources import schemas
-from footfall.sources.scratch import stage
 from footfall.sources.store import Append, Replace, Upsert
 from footfall.streaming.job import StreamJob
 
-PAGE_VIEWS = "page_views"
 LEADERBOARD = "leaderboard"
 REGISTER = "register"
 ANSWERS = "answers"
@@ -27,7 +23,7 @@ class ProfileStream(StreamJob):
     """Keeps the located visitors' profiles current, upserting only those that a batch changes.
 
     Beside the profiles it stores the sessions, which a late request can extend or join, and the
-    pages viewed in them, from which the hits of a changed session are counted again.
+    pages viewed in them, which tell whether a request is a new hit.
     """
 
     schema = schemas.REQUESTS
@@ -47,18 +43,10 @@ class ProfileStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SESSION_KEYS, "ts_sec", *PAGE)
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        views = batch.groupBy(*SESSION_KEYS, floor_to("ts_sec", self.gap).alias("slot"), *PAGE)
-        views = stage(views.agg(F.min("ts_sec").alias("ts_sec")).drop("slot"))
-        changed, superseded = stored_changes(self.store, batch, self.gap)
-        all_views = self.store.read_with(PAGE_VIEWS, views)
-        changed = stage(recount_sessions(changed, all_views, self.gap))
-        changes = {
-            PAGE_VIEWS: Append(views),
-            SESSIONS: rewrite_days(self.store, changed, superseded),
-            PROFILES: Upsert(self._profiles(changed, superseded), "client_ip"),
-        }
-        self.store.commit(label, changes)
+    def update(self, batch: DataFrame, label: int) -> None:
+        changed, superseded, changes = session_update(self.store, batch, self.gap, ["url_hits"])
+        profiles = Upsert(self._profiles(changed, superseded), "client_ip")
+        self.store.commit(label, changes | {PROFILES: profiles})
 
     def result(self) -> DataFrame:
         return self.store.read(PROFILES).select(*schemas.columns(schemas.PROFILES))
@@ -98,18 +86,15 @@ class LeaderboardStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SESSION_KEYS, "ts_sec")
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        changed, superseded = stored_changes(self.store, batch, self.gap)
+    def update(self, batch: DataFrame, label: int) -> None:
+        changed, _, changes = session_update(self.store, batch, self.gap)
         contenders = changed.select("client_ip", "session_length", "start_sec")
         if LEADERBOARD in self.store:
             leaders = self.result().select("client_ip", "max_length", "start_sec")
             contenders = contenders.union(leaders)
         best = longest_sessions(contenders)
-        changes = {
-            SESSIONS: rewrite_days(self.store, changed, superseded),
-            LEADERBOARD: Replace(top_with_ties(best, "max_length", self.size, "engagement_rank")),
-        }
-        self.store.commit(label, changes)
+        board = Replace(top_with_ties(best, "max_length", self.size, "engagement_rank"))
+        self.store.commit(label, changes | {LEADERBOARD: board})
 
     def result(self) -> DataFrame:
         board = self.store.read(LEADERBOARD)
@@ -123,23 +108,24 @@ class NewAddressStream(StreamJob):
     """
 
     schema = schemas.REQUESTS
-    output_mode = "update"
-    keeps_state = True
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, profiles: DataFrame):
         super().__init__(spark, inbox, output)
         self.profiles = profiles
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("client_ip").agg(
-            F.min("ts_sec").alias("first_sec"),
-            F.max("ts_sec").alias("last_sec"),
-            F.count("*").alias("n_requests"),
-        )
+    def update(self, batch: DataFrame, label: int) -> None:
+        def per_address(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("client_ip").agg(
+                F.min("first_sec").alias("first_sec"),
+                F.max("last_sec").alias("last_sec"),
+                F.sum("n_requests").alias("n_requests"),
+            )
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        unprofiled = stage(batch, self.spark).join(self.profiles, "client_ip", "left_anti")
-        self.store.commit(label, {REGISTER: Upsert(unprofiled, "client_ip")})
+        seen = per_address(as_spans(batch)).join(self.profiles, "client_ip", "left_anti")
+        if REGISTER in self.store:
+            before = self.store.read(REGISTER, only=seen.select("client_ip"))
+            seen = per_address(seen.unionByName(before))
+        self.store.commit(label, {REGISTER: Upsert(seen, "client_ip")})
 
     def result(self) -> DataFrame:
         return self.store.read(REGISTER)
@@ -157,7 +143,7 @@ class PredictionStream(StreamJob):
         self.predictor = IndexedPredictor(profiles)
         self.ranges = ranges
 
-    def update(self, batch: DataFrame, label: str) -> None:
+    def update(self, batch: DataFrame, label: int) -> None:
         if ANSWERS in self.store:
             lowest, highest = batch.agg(F.min("probe_id"), F.max("probe_id")).first()
             answered = self.result().where(F.col("probe_id").between(lowest, highest))

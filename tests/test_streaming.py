@@ -3,15 +3,19 @@
 import random
 from itertools import count
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.jobs.ingest import QUARANTINE
+from footfall.models.forecast import LoadModel
+from footfall.models.linear import LinearModel
 from footfall.plans import log_sql, streams_sql
 from footfall.sources import tables
 from footfall.streaming import load, visitors
 from footfall.streaming.ingest import IngestStream
 from footfall.streaming.live_log import SET_ASIDE
-from footfall.streaming.sessions import CLOSED_SESSIONS, OPEN_PAGES, SessionStream
+from footfall.streaming.sessions import SessionStream
 from tests.awkward_data import write_awkward_data
 from tests.support import (
     Request,
@@ -129,26 +133,78 @@ def test_a_session_is_emitted_once_it_cannot_continue(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, SessionStream)
     deployment.feed(log_file(10, 0))
     job = deployment.feed([*log_file(2399, 1799, 1798), ("bad.log", 1, instant(T + 2399), "")])
-    assert job.store.read(CLOSED_SESSIONS).isEmpty()
+    assert job.closed_sessions().isEmpty()
     assert sorted(row.reason for row in job.store.read(SET_ASIDE).collect()) == ["blank", "late"]
 
     job = deployment.feed(log_file(5000, 4990))
-    assert rows_of(job.store.read(CLOSED_SESSIONS)) == [("192.0.2.1", "b1", T, 1799, 1, 2)]
-    assert job.store.read(OPEN_PAGES).count() == 1
+    assert rows_of(job.closed_sessions()) == [("192.0.2.1", "b1", T, 1799, 1, 2)]
+    assert job.result().count() == 2
 
 
-def test_buckets_settle_while_the_stream_runs_and_their_requests_are_let_go(spark, tmp_path):
+def test_buckets_settle_while_the_stream_runs_and_are_then_left_alone(spark, tmp_path):
     def buckets(job):
         series = job.store.read(load.SERIES).collect()
-        return sorted((row.bucket_start - T, row.settled) for row in series)
+        return sorted((row.bucket_start - T, row.period != "open") for row in series)
 
     deployment = Deployment(spark, tmp_path, load.BucketLoadStream)
     assert buckets(deployment.feed(log_file(200, 50, 100, 150))) == [(50, False), (150, False)]
     assert buckets(deployment.feed(log_file(400, 0))) == [(0, False), (100, False)]
     job = deployment.feed(log_file(3000, 2990))
     assert buckets(job) == [(0, True), (100, False), (2990, False)]
-    pending = job.store.read(load.PENDING).collect()
-    assert sorted(row.ts_sec - T for row in pending) == [100, 150, 2990]
+    settled = {name for name in job.result().inputFiles() if "period=open" not in name}
+    job = deployment.feed(log_file(6000, 5990))
+    assert buckets(job) == [(0, True), (100, True), (2990, False), (5990, False)]
+    assert settled and settled < set(job.result().inputFiles())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        [SessionStream],
+        [load.MinuteLoadStream],
+        [load.BucketLoadStream],
+        [load.ForecastStream, LoadModel(2, LinearModel(0.5, np.arange(8.0)))],
+    ],
+    ids=["sessions", "minutes", "buckets", "forecasts"],
+)
+def test_punctual_lines_count_however_far_out_of_order_their_file_is(spark, tmp_path, job):
+    in_order = log_file(-90_000, -90_300, -90_200, -90_100) + log_file(300, 0, 70, 140, 210)
+    in_order += log_file(3300, 3000, 3100) + log_file(200_000, 199_900)
+    behind = log_file(1500, 1400, 1450, 5) + log_file(200, 65) + log_file(199_680, 199_600)
+    disordered = Deployment(spark, tmp_path / "disordered", *job)
+    disordered.feed(in_order)
+    found = disordered.feed(behind + in_order)
+
+    at_once = Deployment(spark, tmp_path / "at_once", *job).feed(in_order + behind)
+    assert_same_rows(found.result(), at_once.result())
+    assert rows_of(found.store.read(SET_ASIDE).select("line_no", "reason")) == [(3, "late")]
+    if job == [SessionStream]:
+        n_counted = sum(row.n_requests for row in found.result().collect())
+    else:
+        n_counted = found.store.read(load.COUNTED).count()
+    assert n_counted == len(in_order + behind) - 1
+
+
+@pytest.mark.parametrize("job_type", [SessionStream, visitors.ProfileStream])
+def test_an_endless_session_writes_as_many_rows_in_each_batch(spark, tmp_path, data_dir, job_type):
+    fixed = [] if job_type is SessionStream else [tables.geo_ranges(spark, data_dir)]
+    deployment, written = Deployment(spark, tmp_path, job_type, *fixed), [0]
+    for batch in range(10):
+        rows = [Request(T + 900 * batch + n, url=f"/{100 * batch + n}") for n in range(120)]
+        if job_type is SessionStream:
+            rows = [(f"{batch}.log", n, instant(r.ts_sec), r.as_line()) for n, r in enumerate(rows)]
+        job = deployment.feed(rows)
+        files = (tmp_path / "out").rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert rows_of(job.store.read("sessions").select("url_hits")) == [(1020,)]
+    assert len(set(np.diff(written[1:]))) == 1 and written[-1] < 1100
+
+
+def test_the_register_of_new_addresses_keeps_no_spark_state(spark, tmp_path, data_dir):
+    profiles = tables.stored_profiles(spark, data_dir)
+    Deployment(spark, tmp_path, visitors.NewAddressStream, profiles).feed([Request(1)])
+    assert {folder.name for folder in tmp_path.glob("out/_checkpoint/*/")} >= {"offsets"}
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
 
 
 def test_an_address_can_return_to_a_short_leaderboard(spark, tmp_path):
