@@ -9,16 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import sessions as session_jobs
+from footfall.jobs.ingest import QUARANTINE
 from footfall.jobs.outcomes import read_with_outcomes
 from footfall.models.pause_mixture import fit_pause_mixture
 from footfall.operators import sessions
-from footfall.operators.parsing import parse_records, parse_requests
+from footfall.operators.parsing import LINE_KEY, parse_records, parse_requests, rejected_lines
 from footfall.operators.pauses import pause_histogram
 from footfall.operators.profiles import address_activity
-from footfall.reports import automation, timeouts, views
+from footfall.reports import automation, navigation, timeouts, views
 from footfall.reports import sessions as reports
 from footfall.sources import replay, tables
-from footfall.sources.scratch import checkpoint, scratch_folder, stage
+from footfall.sources.formats import write_table
+from footfall.sources.scratch import scratch_folder, stage
 from footfall.sources.store import TableStore
 
 
@@ -52,7 +54,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_engaged_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ``ip:port`` of each of the longest sessions among the stored requests."""
     opened = reports.sessions_with_endpoint(tables.web_requests(spark, data_dir), count_hits=False)
-    return reports.most_engaged(checkpoint(opened)).select("endpoint", "max_length")
+    return reports.most_engaged(stage(opened)).select("endpoint", "max_length")
 
 
 def ip_session_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +80,8 @@ def merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     history = tables.web_requests(spark, data_dir)
     delivery = stage(parse_requests(tables.raw_log(spark, data_dir)))
     store = TableStore(spark, scratch_folder(spark))
-    session_jobs.store_sessions(store, history, "history")
-    session_jobs.merge_delivery(store, delivery, history.unionByName(delivery), "delivery")
+    session_jobs.merge_delivery(store, history, "history")
+    session_jobs.merge_delivery(store, delivery, "delivery")
     return read_with_outcomes(store, session_jobs.SESSIONS, "unchanged").select(
         *sessions.SESSION_KEYS, "start_sec", "end_sec", "session_length", "url_hits", "outcome"
     )
@@ -134,6 +136,13 @@ def url_session_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.page_reach(tables.web_requests(spark, data_dir))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw log, count at which pages visitors enter, go on and leave."""
+    lines = stage(tables.raw_log(spark, data_dir).select(*LINE_KEY, "value").distinct())
+    write_table(rejected_lines(lines), f"{scratch_folder(spark)}/{QUARANTINE}")
+    return navigation.page_transitions(parse_records(lines, keep=LINE_KEY))
+
+
 def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each day's first-time addresses over the later days."""
     return reports.retention(_spans(spark, data_dir))

@@ -164,3 +164,19 @@ SELECT first_date, log_date, count(DISTINCT client_ip) AS n_ips, count(*) AS n_s
     avg(session_length) AS mean_length, n_ips / max(size) AS retention
 FROM dated JOIN cohorts USING (first_date) GROUP BY first_date, log_date
 """
+
+PAGE_TRANSITIONS = f"""
+WITH {RECORDS}, requests AS (SELECT *, url || ' ' || protocol AS page FROM records), {SESSIONS},
+steps AS (
+    SELECT (client_ip, backend, start_sec) AS visit, page,
+        lag(page, 1, '') OVER in_order AS previous, lead(page) OVER in_order IS NULL AS is_last
+    FROM tagged WINDOW in_order AS (
+        PARTITION BY client_ip, backend, start_sec ORDER BY ts_micros, log_file, line_no)
+), moves AS (
+    SELECT visit, previous AS from_page, page AS to_page FROM steps
+    UNION ALL SELECT visit, page, '' FROM steps WHERE is_last
+)
+SELECT from_page, to_page, count(*) AS n_moves, count(DISTINCT visit) AS n_sessions,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM moves GROUP BY from_page, to_page
+"""
