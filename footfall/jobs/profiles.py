@@ -12,6 +12,7 @@ from footfall.operators.profiles import address_activity, as_profiles, unlocated
 from footfall.operators.sessions import SESSION_GAP, session_table
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
+from footfall.sources.formats import replace_table
 from footfall.sources.scratch import stage
 from footfall.sources.store import Replace, TableStore, Upsert
 
@@ -29,15 +30,18 @@ def build_profiles(
     gap: int = SESSION_GAP,
     overwrite: bool = False,
 ) -> DataFrame:
-    """From log files to the profiles in ``output``, with the unlocated addresses beside them.
+    """From log files to a plain Parquet folder of profiles, which is returned as read back.
 
-    An ``output`` that is in use is refused unless ``overwrite`` is set; the new profiles then
-    supersede the old in one step. Requests and quarantine go to the new folder ``work``.
+    The unlocated addresses go to ``<output>_unlocated``, and requests and quarantine to the new
+    folder ``work``. Folders that are in use are refused unless ``overwrite`` is set.
     """
-    store = _open_output(spark, output, overwrite)
+    beside = f"{output.rstrip('/')}_{UNLOCATED}"
+    if not overwrite:
+        _require_unused(spark, output, beside)
     sessions = session_table(ingest_log(spark, log_path, work), gap=gap)
-    store_profiles(store, sessions, ranges, "build")
-    return store.read(PROFILES)
+    activity = stage(locate(address_activity(sessions), ranges))
+    _save(unlocated(activity), beside)
+    return write_profiles(as_profiles(activity), output, overwrite)
 
 
 def store_profiles(store: TableStore, sessions: DataFrame, ranges: DataFrame, label: str) -> None:
@@ -47,11 +51,19 @@ def store_profiles(store: TableStore, sessions: DataFrame, ranges: DataFrame, la
     store.commit(label, changes)
 
 
-def write_profiles(profiles: DataFrame, output: str, overwrite: bool = False) -> TableStore:
+def write_profiles(profiles: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """Save ready-made profiles, treating ``output`` as :func:`build_profiles` does."""
-    store = _open_output(profiles.sparkSession, output, overwrite)
-    store.commit("write", {PROFILES: Replace(profiles.select(*schemas.columns(schemas.PROFILES)))})
-    return store
+    if not overwrite:
+        _require_unused(profiles.sparkSession, output)
+    _save(profiles.select(*schemas.columns(schemas.PROFILES)), output)
+    return load_profiles(profiles.sparkSession, output)
+
+
+def adopt_profiles(store: TableStore, profiles: DataFrame, label: str) -> None:
+    """Make ready-made profiles those of a store, where :func:`upsert_profiles` can refresh them."""
+    if not store.has_commit(label):
+        rows = profiles.select(*schemas.columns(schemas.PROFILES))
+        store.commit(label, {PROFILES: Replace(rows)})
 
 
 def load_profiles(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +107,14 @@ def relocate_profiles(profiles: DataFrame, ranges: DataFrame, output: str) -> Da
     )
 
 
-def _open_output(spark: SparkSession, output: str, overwrite: bool) -> TableStore:
-    if not overwrite and Folder(spark, output).names():
-        raise FileExistsError(f"{output} is in use. Ask to overwrite it or choose another folder.")
-    return TableStore(spark, output)
+def _require_unused(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        if Folder(spark, path).names():
+            raise FileExistsError(f"{path} is in use. Ask to overwrite it or choose another.")
+
+
+def _save(rows: DataFrame, path: str) -> None:
+    if Folder(rows.sparkSession, path).names():
+        replace_table(rows, path)
+    else:
+        rows.write.mode("append").parquet(path)

@@ -20,21 +20,33 @@ _DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 def locate(rows: DataFrame, ranges: DataFrame, address: str = "client_ip") -> DataFrame:
     """Add ``ip_num``, ``located`` and the place of the range that covers each row's address.
 
-    Every row stays. Ranges are repeated for each address block that they touch, which adds fewer
-    than 2^18 rows to disjoint ranges and turns the range test into an equi-join. Give it one row
-    per address rather than one per request, so that a busy address is looked up once.
+    Every row stays. Give it one row per address rather than one per request, so that a busy
+    address is looked up once.
     """
-    touched = F.sequence(_block("ip_start"), _block("ip_end"))
-    blocks = ranges.select("ip_start", "ip_end", *PLACE, F.explode(touched).alias("_block"))
+    numbered = rows.withColumn("ip_num", address_number(F.col(address)))
+    return with_covering(numbered, ranges.select("ip_start", "ip_end", *PLACE), "ip_num").select(
+        *rows.columns, "ip_num", F.col("ip_start").isNotNull().alias("located"), *PLACE
+    )
+
+
+def with_covering(rows: DataFrame, ranges: DataFrame, number: str) -> DataFrame:
+    """Add the columns of the range that covers each row's address ``number``, or nulls.
+
+    Ranges are repeated for each address block that they touch, which adds fewer than 2^18 rows to
+    disjoint ranges and turns the range test into an equi-join.
+    """
+    touched = F.sequence(address_block("ip_start"), address_block("ip_end"))
     covers = [
-        _block("ip_num") == F.col("_block"),
-        F.col("ip_num").between(F.col("ip_start"), F.col("ip_end")),
+        address_block(number) == F.col("_block"),
+        F.col(number).between(F.col("ip_start"), F.col("ip_end")),
     ]
-    return (
-        rows.withColumn("ip_num", address_number(F.col(address)))
-        .join(blocks, covers, "left")
-        .select(*rows.columns, "ip_num", F.col("ip_start").isNotNull().alias("located"), *PLACE)
-    )
+    return rows.join(ranges.withColumn("_block", F.explode(touched)), covers, "left").drop("_block")
+
+
+def address_block(number: str) -> Column:
+    """The block of an address number. A bound outside the address space gets the nearest one."""
+    block = F.shiftright(number, _BLOCK_BITS)
+    return F.when(block < 0, 0).when(block > _LAST_BLOCK, _LAST_BLOCK).otherwise(block)
 
 
 def check_release(release: DataFrame) -> DataFrame:
@@ -83,6 +95,18 @@ def accepted_ranges(checked: DataFrame) -> DataFrame:
     return checked.where("verdict = 'accepted'").select(*schemas.columns(schemas.GEO_RANGES))
 
 
+def require_disjoint(ranges: DataFrame) -> DataFrame:
+    """The same ranges, or a ``ValueError`` if they would give some address more than one place."""
+    spans = ranges.where("ip_start <= ip_end").withColumn("line_no", F.col("ip_start"))
+    clashing = _count_touching(spans).where("n_touching > 1")
+    n_ranges, first = clashing.agg(F.count("*"), F.min("line_no")).first()
+    if n_ranges:
+        raise ValueError(
+            f"{n_ranges} location ranges overlap or repeat; the first starts at number {first}."
+        )
+    return ranges
+
+
 def _count_touching(ranges: DataFrame) -> DataFrame:
     """For each range, how many ranges share an address with it, itself included.
 
@@ -92,7 +116,7 @@ def _count_touching(ranges: DataFrame) -> DataFrame:
     bounds = ranges.selectExpr("stack(2, ip_start, 1, 0, ip_end, 0, 1) AS (bound, starts, ends)")
     bounds = bounds.groupBy("bound").agg(*(F.sum(c).alias(c) for c in ("starts", "ends")))
     swept = checkpoint(
-        running_totals(bounds, ["starts", "ends"], order=["bound"], block=_block("bound"))
+        running_totals(bounds, ["starts", "ends"], order=["bound"], block=address_block("bound"))
     )
     return (
         ranges.join(swept.selectExpr("bound AS ip_end", "cum_starts AS begun"), "ip_end")
@@ -105,9 +129,3 @@ def _is_bad_degrees(column: str, limit: int) -> Column:
     text = F.col(column)
     fine = text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) <= limit)
     return text.isNotNull() & (text != "") & ~fine
-
-
-def _block(number: str) -> Column:
-    """The block of an address number. A bound outside the address space gets the nearest one."""
-    block = F.shiftright(number, _BLOCK_BITS)
-    return F.when(block < 0, 0).when(block > _LAST_BLOCK, _LAST_BLOCK).otherwise(block)

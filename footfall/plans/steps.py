@@ -7,7 +7,6 @@ from footfall.functions import addresses, log_lines
 from footfall.functions.places import name_or_unknown
 from footfall.functions.times import log_seconds
 from footfall.jobs import profiles, training
-from footfall.operators.geo import locate
 from footfall.operators.joins import join_lookup
 from footfall.operators.load import MODEL_WINDOW, TARGET, labelled, load_features, training_columns
 from footfall.operators.parsing import LINE_KEY
@@ -109,10 +108,8 @@ def read_geo_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each located client address its city, with ``NONE`` where the range names none."""
-    clients = tables.web_requests(spark, data_dir).select("client_ip").distinct()
-    located = locate(clients, tables.geo_ranges(spark, data_dir)).where("located")
-    return located.select("client_ip", name_or_unknown(F.col("city")).alias("city"))
+    """Show each range's place as a profile would store it, with ``NONE`` for a missing city."""
+    return tables.geo_ranges(spark, data_dir).withColumn("city", name_or_unknown(F.col("city")))
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +118,8 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the stored profiles to a new table and load them again."""
-    store = profiles.write_profiles(tables.stored_profiles(spark, data_dir), scratch_folder(spark))
-    return store.read(profiles.PROFILES)
+    """Save the stored profiles to a new Parquet folder and load them again."""
+    return profiles.write_profiles(tables.stored_profiles(spark, data_dir), scratch_folder(spark))
 
 
 def lookup_known_ip(spark: SparkSession, data_dir: str) -> DataFrame:

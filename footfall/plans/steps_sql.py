@@ -3,7 +3,7 @@
 from footfall.plans.common_sql import LINES, STORED_REQUESTS, address_number, log_seconds
 from footfall.plans.load_sql import LOAD_METRICS, training_set
 from footfall.plans.sessions_sql import IP_SESSION_PROFILE, SESSION_LENGTH_CDF, SESSION_TABLE
-from footfall.plans.visitors_sql import FALLBACK_AVERAGES, GEO_ENRICH
+from footfall.plans.visitors_sql import FALLBACK_AVERAGES
 
 READ_LOG_LINES = "SELECT value FROM raw_log"
 
@@ -49,7 +49,7 @@ STORE_TRAINING_SET = training_set(STORED_REQUESTS, 5)
 
 READ_GEO_RANGES = "SELECT * FROM geo_ranges"
 
-DEFAULT_CITY = f"SELECT client_ip, city FROM ({GEO_ENRICH})"
+DEFAULT_CITY = "SELECT * REPLACE (coalesce(nullif(city, ''), 'NONE') AS city) FROM geo_ranges"
 
 READ_PROFILES = "SELECT * FROM stored_profiles"
 

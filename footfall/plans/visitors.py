@@ -12,7 +12,7 @@ from footfall.operators import geo, prediction
 from footfall.operators.neighbors import rank_in_city
 from footfall.operators.profiles import address_activity, as_profiles, unlocated
 from footfall.operators.sessions import session_spans, session_table
-from footfall.reports import places, visitors
+from footfall.reports import editions, places, visitors
 from footfall.sources import replay, tables
 from footfall.sources.scratch import scratch_folder, stage
 from footfall.sources.store import TableStore
@@ -20,7 +20,7 @@ from footfall.sources.store import TableStore
 
 def build_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log, build and store each located address's place, session length and hits."""
-    return TableStore(spark, _save_fresh_profiles(spark, data_dir)).read(profile_jobs.PROFILES)
+    return profile_jobs.load_profiles(spark, _save_fresh_profiles(spark, data_dir))
 
 
 def geo_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def unlocated_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored profiles from the raw log: replace, add, and keep the rest."""
-    stored = tables.stored_profiles(spark, data_dir)
-    store = profile_jobs.write_profiles(stored, scratch_folder(spark))
+    store = TableStore(spark, scratch_folder(spark))
+    profile_jobs.adopt_profiles(store, tables.stored_profiles(spark, data_dir), "history")
     profile_jobs.upsert_profiles(store, build_ip_profiles(spark, data_dir), "delivery")
     return read_with_outcomes(store, profile_jobs.PROFILES, "kept")
 
@@ -48,10 +48,16 @@ def load_geo_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("line_no", "verdict", "ip_start", "ip_end", *geo.PLACE)
 
 
+def compare_geo_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the address stretches that the new edition adds, drops or moves, with their traffic."""
+    old = geo.require_disjoint(tables.geo_ranges(spark, data_dir))
+    new = _new_edition(spark, data_dir)
+    return editions.compare_editions(old, new, tables.web_requests(spark, data_dir))
+
+
 def relocate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the new location database to the profiles and show which moved or lost their place."""
-    ranges = stage(geo.accepted_ranges(geo.check_release(tables.geo_release(spark, data_dir))))
-    profiles = tables.stored_profiles(spark, data_dir)
+    profiles, ranges = tables.stored_profiles(spark, data_dir), _new_edition(spark, data_dir)
     return profile_jobs.relocate_profiles(profiles, ranges, scratch_folder(spark))
 
 
@@ -141,9 +147,13 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_activity(session_table(tables.web_requests(spark, data_dir)))
 
 
+def _new_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(geo.accepted_ranges(geo.check_release(tables.geo_release(spark, data_dir))))
+
+
 def _save_fresh_profiles(spark: SparkSession, data_dir: str) -> str:
     log_path = replay.as_log_files(tables.raw_log(spark, data_dir))
-    work, output = scratch_folder(spark), scratch_folder(spark)
+    work, output = scratch_folder(spark), f"{scratch_folder(spark)}/profiles"
     profile_jobs.build_profiles(spark, log_path, tables.geo_ranges(spark, data_dir), work, output)
     return output
 

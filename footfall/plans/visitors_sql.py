@@ -90,6 +90,38 @@ SELECT line_no, coalesce(defect, if(n > 1, 'overlap', 'accepted')) AS verdict,
 FROM checked LEFT JOIN touching USING (line_no)
 """
 
+COMPARE_GEO_EDITIONS = f"""
+WITH accepted AS MATERIALIZED (SELECT * FROM ({LOAD_GEO_RELEASE}) WHERE verdict = 'accepted'),
+bounds AS (
+    SELECT unnest([ip_start, ip_end + 1]) AS low FROM geo_ranges
+    UNION SELECT unnest([ip_start, ip_end + 1]) FROM accepted
+), pieces AS (
+    SELECT low, lead(low) OVER (ORDER BY low) - 1 AS high,
+        o.country AS old_country,
+        if(o.ip_start IS NULL, NULL, coalesce(nullif(o.city, ''), 'NONE')) AS old_city,
+        n.country AS new_country,
+        if(n.ip_start IS NULL, NULL, coalesce(nullif(n.city, ''), 'NONE')) AS new_city
+    FROM bounds LEFT JOIN geo_ranges o ON low BETWEEN o.ip_start AND o.ip_end
+    LEFT JOIN accepted n ON low BETWEEN n.ip_start AND n.ip_end
+), islands AS (
+    SELECT *, row_number() OVER (ORDER BY low) - row_number() OVER (
+        PARTITION BY old_country, old_city, new_country, new_city ORDER BY low) AS island
+    FROM pieces
+), runs AS MATERIALIZED (
+    SELECT min(low) AS ip_start, max(high) AS ip_end,
+        CASE WHEN old_city IS NULL THEN 'added' WHEN new_city IS NULL THEN 'dropped'
+            ELSE 'moved' END AS change,
+        old_country, old_city, new_country, new_city
+    FROM islands
+    WHERE old_country IS DISTINCT FROM new_country OR old_city IS DISTINCT FROM new_city
+    GROUP BY island, old_country, old_city, new_country, new_city
+), numbered AS MATERIALIZED (
+    SELECT client_ip, {address_number("client_ip")} AS ip_num FROM web_requests
+)
+SELECT runs.*, count(client_ip) AS n_requests, count(DISTINCT client_ip) AS n_ips
+FROM runs LEFT JOIN numbered ON ip_num BETWEEN ip_start AND ip_end GROUP BY ALL
+"""
+
 RELOCATE_PROFILES = f"""
 WITH accepted AS (SELECT * FROM ({LOAD_GEO_RELEASE}) WHERE verdict = 'accepted'),
 known AS MATERIALIZED (SELECT *, {address_number("client_ip")} AS ip_num FROM stored_profiles),

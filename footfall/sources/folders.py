@@ -51,6 +51,12 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(copy), self._child(uuid.uuid4().hex)):
             raise OSError(f"Could not move {copy} into {self.path}.")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder, with all that it holds, a path that does not exist yet."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"Could not move {self.path} to {path}.")
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._path, name)
 

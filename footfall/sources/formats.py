@@ -1,8 +1,9 @@
 """The file formats in which logs and location data are delivered, and plain Parquet output.
 
-No writer here replaces anything: each fails if its folder already exists.
+No writer here deletes anything: each fails if its folder already exists, or keeps what was there.
 """
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.operators.geo import require_disjoint
 from footfall.sources import schemas
+from footfall.sources.folders import Folder
 
 # RFC 4180 quoting, with white space and line breaks inside fields kept as they are.
 _CSV_OPTIONS = {
@@ -49,8 +52,8 @@ def write_release_csv(release: DataFrame, path: str) -> None:
 
 
 def read_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """A location database stored as Parquet."""
-    return spark.read.schema(schemas.GEO_RANGES).parquet(path)
+    """A location database stored as Parquet. Raises ``ValueError`` if its ranges overlap."""
+    return require_disjoint(spark.read.schema(schemas.GEO_RANGES).parquet(path))
 
 
 def read_probes(spark: SparkSession, path: str) -> DataFrame:
@@ -64,6 +67,18 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Put a new Parquet table in the place of an existing folder.
+
+    The table is finished beside the folder first, so a failed job leaves the old one as it was.
+    The old folder is kept, as ``<path>.replaced-<id>``.
+    """
+    spark, path, run = rows.sparkSession, path.rstrip("/"), uuid.uuid4().hex[:8]
+    rows.write.parquet(f"{path}.draft-{run}")
+    Folder(spark, path).move_to(f"{path}.replaced-{run}")
+    Folder(spark, f"{path}.draft-{run}").move_to(path)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, or none, as a table that the optimizer can see through."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -4,15 +4,18 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import cli
 from footfall.jobs import geo_release, ingest, profiles, run_all, sessions, training
 from footfall.jobs.outcomes import read_with_outcomes
 from footfall.models.forecast import LoadModel
 from footfall.operators.parsing import LINE_KEY, parse_requests, rejected_lines
+from footfall.operators.sessions import session_table
+from footfall.plans import steps
 from footfall.session import session_settings
 from footfall.sources import replay, schemas, tables
-from footfall.sources.formats import literal_table
+from footfall.sources.formats import literal_table, read_ranges
 from footfall.sources.store import TableStore
 from tests.awkward_data import write_awkward_data
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     request_table,
     rows_of,
     stopped_at_commit,
+    write_data_dir,
     write_parquet,
 )
 
@@ -52,6 +56,26 @@ def test_ingest_accounts_for_every_line(spark, data_dir, log_path, tmp_path):
     assert {folder.name for folder in tmp_path.glob("requests/log_date=*")} == days
 
 
+def test_the_log_text_is_scanned_once(spark, log_path, tmp_path, monkeypatch):
+    lines, n_read = spark.read.text(log_path), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = lines.mapInArrow(counting, lines.schema)
+    monkeypatch.setattr(ingest, "read_log_text", lambda *_: counted)
+    ingest.ingest_log(spark, log_path, str(tmp_path / "ingest")).collect()
+    assert n_read.value == lines.count()
+
+    settings = run_all.Settings(log_path, "unused", "unused")
+    store = run_all.run_all(spark, settings, str(tmp_path / "all"), until="requests")
+    assert store.read("requests").count() + store.read("rejects").count() == lines.count()
+    run_all.run_all(spark, settings, store.root, until="sessions")
+    assert n_read.value == 2 * lines.count()
+
+
 def test_lines_load_once_despite_pieces_redelivery_and_a_stop(spark, data_dir, reopen):
     lines = tables.raw_log(spark, data_dir)
     ingest.adopt_requests(reopen(), request_table(spark, [Request(0)]), "history")
@@ -77,10 +101,24 @@ def test_text_files_are_numbered_across_splits_and_loaded_once(spark, tmp_path,
         (inbox / name).write_text("".join(f"{Request(n).as_line()}\n" for n in range(1, 301)))
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
             cli.main(["load", "--log", str(inbox), "--store", reopen().root])
-    loaded = reopen().read(ingest.REQUESTS).select(*LINE_KEY, "ts_sec")
+    name = F.regexp_extract("log_file", r"(\w+\.log)#", 1)
+    loaded = reopen().read(ingest.REQUESTS).select(name, "line_no", "ts_sec")
     expected = [(name, n, n) for name in ("a.log", "b.log") for n in range(1, 301)]
     assert rows_of(loaded) == rows_of(expected)
-    assert rows_of(reopen().read(ingest.LOADED_FILES)) == [("a.log", 1, 300), ("b.log", 1, 300)]
+    runs = reopen().read(ingest.LOADED_FILES).withColumn("log_file", name)
+    assert rows_of(runs) == [("a.log", 1, 300), ("b.log", 1, 300)]
+
+
+def test_namesakes_and_rotated_files_are_new_but_grown_ones_are_not(spark, tmp_path, reopen):
+    for day, seconds in [("day0", [1, 2]), ("day1", [3, 4]), ("day1", [3, 4, 5]), ("day1", [6])]:
+        (tmp_path / day).mkdir(exist_ok=True)
+        lines = (f"{Request(second).as_line()}\n" for second in seconds)
+        (tmp_path / day / "access.log").write_text("".join(lines))
+        cli.main(["load", "--log", str(tmp_path / day), "--store", reopen().root])
+    times = "1970-01-01T00:00:00Z", "1970-01-02T00:00:00Z"
+    found = str(tmp_path / "found")
+    cli.main(["lookup", "192.0.2.1", *times, "--store", reopen().root, "--save", found])
+    assert sorted(row.ts_sec for row in spark.read.parquet(found).collect()) == [1, 2, 3, 4, 5, 6]
 
 
 def test_session_report_leaves_views_and_mean_hits(spark, log_path, tmp_path):
@@ -99,9 +137,9 @@ def test_a_late_request_joins_stored_sessions_and_old_days_stay_put(spark, reope
     history += [Request(night, client_ip="other")]
     delivery = [Request(night, url="/b"), Request(night + 9000)]
     delivery += [Request(night - 5, client_ip="other")]
-    arguments = request_table(spark, delivery), request_table(spark, history + delivery), "late"
+    arguments = request_table(spark, delivery), "late"
 
-    sessions.store_sessions(reopen(), request_table(spark, history), "history")
+    sessions.merge_delivery(reopen(), request_table(spark, history), "history")
     before = reopen().read(sessions.SESSIONS)
     with stopped_at_commit():
         sessions.merge_delivery(reopen(), *arguments)
@@ -121,46 +159,56 @@ def test_a_late_request_joins_stored_sessions_and_old_days_stay_put(spark, reope
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_session_of_several_days_is_recounted_from_its_own_start(spark, reopen):
+def test_a_session_of_several_days_counts_each_page_once_from_its_own_start(spark, reopen):
     endless = [Request(second, url=f"/{second // DAY}") for second in range(9000, 3 * DAY, 900)]
     history = [Request(0, url="/earlier"), Request(DAY, client_ip="other"), *endless]
     history += [Request(second, client_ip="older") for second in range(-900, 3 * DAY, 900)]
     delivery = [Request(3 * DAY, url="/0"), Request(3 * DAY, url="/new")]
     delivery += [Request(3 * DAY, client_ip="older")]
-    sessions.store_sessions(reopen(), request_table(spark, history), "history")
-    everything = request_table(spark, history + delivery)
-    sessions.merge_delivery(reopen(), request_table(spark, delivery), everything, "delivery")
+    sessions.merge_delivery(reopen(), request_table(spark, history), "history")
+    for label in ("delivery", "the same under another name"):
+        sessions.merge_delivery(reopen(), request_table(spark, delivery), label)
     merged = reopen().read(sessions.SESSIONS).select("start_sec", "url_hits")
     assert sorted(merged.collect()) == [(-900, 1), (0, 1), (9000, 4), (DAY, 1)]
 
 
-@pytest.mark.parametrize(
-    ("table", "build", "update"),
-    [
-        (sessions.SESSIONS, sessions.store_sessions, sessions.merge_delivery),
-        (training.TRAINING_SET, training.store_training_set, training.extend_training_set),
-    ],
-)
-def test_successive_deliveries_equal_a_rebuild(spark, reopen, table, build, update):
+def history_and_deliveries():
     chance = random.Random(0)
 
     def some(count, first, last):
         seconds = chance.choices(range(first, last), k=count)
         return [
-            Request(second, client_ip=chance.choice("ABCDEFGH"), url=chance.choice("uv"))
+            Request(second, client_ip=chance.choice("ABCDEFGH"), url=chance.choice("uvwxyz"))
             for second in seconds
         ]
 
-    known = some(150, DAY - 9000, DAY + 4000)
-    build(reopen(), request_table(spark, known), "history")
-    deliveries = [some(60, DAY + 2000, DAY + 9000), [], some(9, DAY - 500, 3 * DAY), some(3, 0, 99)]
+    history, soon = some(150, DAY - 9000, DAY + 4000), some(60, DAY + 2000, DAY + 9000)
+    return history, [soon, [], some(9, DAY - 500, 3 * DAY), some(3, 0, 99) + some(60, 0, DAY)]
+
+
+def test_successively_merged_sessions_equal_a_rebuild(spark, reopen):
+    known, deliveries = history_and_deliveries()
+    sessions.merge_delivery(reopen(), request_table(spark, known), "history", gap=900)
     for number, delivery in enumerate(deliveries):
         known += delivery
-        everything = request_table(spark, known)
         for _ in range(2):
-            update(reopen(), request_table(spark, delivery), everything, str(number))
-        build(reopen("rebuilt"), everything, "all")
-        assert rows_of(reopen().read(table)) == rows_of(reopen("rebuilt").read(table))
+            sessions.merge_delivery(reopen(), request_table(spark, delivery), str(number))
+        merged = reopen().read(sessions.SESSIONS).drop("end_date")
+        rebuilt = session_table(request_table(spark, known), gap=900)
+        assert rows_of(merged) == rows_of(rebuilt.select(*merged.columns))
+
+
+def test_a_successively_extended_training_set_equals_a_rebuild(spark, reopen):
+    known, deliveries = history_and_deliveries()
+    training.store_training_set(reopen(), request_table(spark, known), "history")
+    for number, delivery in enumerate(deliveries):
+        known += delivery
+        arrived, everything = request_table(spark, delivery), request_table(spark, known)
+        for _ in range(2):
+            training.extend_training_set(reopen(), arrived, everything, str(number))
+        training.store_training_set(reopen("rebuilt"), everything, "all")
+        extended, rebuilt = (reopen(n).read(training.TRAINING_SET) for n in ("store", "rebuilt"))
+        assert rows_of(extended) == rows_of(rebuilt)
 
 
 def test_a_new_training_set_replaces_the_old_one(spark, log_path, tmp_path):
@@ -171,20 +219,40 @@ def test_a_new_training_set_replaces_the_old_one(spark, log_path, tmp_path):
     assert TableStore(spark, output).read(training.TRAINING_SET).count() == wide.count() + 1
 
 
-def test_profiles_are_overwritten_only_on_request(spark, data_dir, log_path, tmp_path, reopen):
-    ranges = tables.geo_ranges(spark, data_dir)
+def test_profiles_are_plain_parquet_and_overwritten_on_request(spark, data_dir, log_path, tmp_path):
+    ranges, output = tables.geo_ranges(spark, data_dir), str(tmp_path / "profiles")
 
     def build(work, known_ranges, **options):
-        folders = str(tmp_path / work), reopen().root
+        folders = str(tmp_path / work), output
         return profiles.build_profiles(spark, log_path, known_ranges, *folders, **options)
 
-    located = build("first", ranges).select("client_ip")
+    first = rows_of(build("first", ranges))
     everyone = parse_requests(tables.raw_log(spark, data_dir)).select("client_ip").distinct()
-    unlocated = reopen().read(profiles.UNLOCATED).select("client_ip")
-    assert rows_of(located.union(unlocated)) == rows_of(everyone)
+    stored = spark.read.parquet(output, f"{output}_unlocated").select("client_ip")
+    assert rows_of(stored) == rows_of(everyone)
     with pytest.raises(FileExistsError):
         build("second", ranges.limit(0))
-    assert build("third", ranges.limit(0), overwrite=True).isEmpty()
+
+    build("third", ranges.withColumn("city", F.lit("New")), overwrite=True)
+    replaced = spark.read.parquet(output)
+    assert replaced.columns == list(schemas.columns(schemas.PROFILES))
+    assert rows_of(replaced) == rows_of((*row[:4], "New", *row[5:]) for row in first)
+    assert rows_of(spark.read.parquet(f"{output}.replaced-*")) == first
+    assert build("fourth", ranges.limit(0), overwrite=True).isEmpty()
+
+
+@pytest.mark.parametrize("second", [(0, 9), (9, 20), (3, 4)], ids=["repeat", "touch", "nested"])
+def test_overlapping_ranges_are_refused(spark, tmp_path, second):
+    rows = [(*bounds, "X", "Y", 0.0, 0.0) for bounds in [(0, 9), second, (21, 30), (31, 2**32)]]
+    write_parquet(tmp_path / "ranges.parquet", rows, schemas.GEO_RANGES)
+    with pytest.raises(ValueError, match="2 location ranges overlap or repeat"):
+        read_ranges(spark, str(tmp_path / "ranges.parquet"))
+
+
+def test_each_range_gets_a_city(spark, tmp_path):
+    ranges = [(n, n, None, city, None, 1.0) for n, city in enumerate([None, "", " ", "Ys"])]
+    found = steps.default_city(spark, write_data_dir(tmp_path, geo_ranges=ranges))
+    assert [row.city for row in sorted(found.collect())] == ["NONE", "NONE", " ", "Ys"]
 
 
 def test_prediction_fails_clearly_without_profiles(spark, data_dir, tmp_path):
@@ -200,7 +268,7 @@ def test_upsert_is_all_or_nothing_and_can_be_repeated(spark, reopen):
 
     old = table(("1.1.1.1", "X"), ("2.2.2.2", "X"))
     fresh = table(("2.2.2.2", None), ("01.1.1.1", "Y"))
-    profiles.write_profiles(old, reopen().root)
+    profiles.adopt_profiles(reopen(), old, "history")
     with stopped_at_commit():
         profiles.upsert_profiles(reopen(), fresh, "new")
     assert rows_of(reopen().read(profiles.PROFILES)) == rows_of(old)
