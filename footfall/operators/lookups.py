@@ -9,6 +9,9 @@ from footfall.sources.scratch import stage
 
 _CELL = 5 * MINUTE
 
+# Asked addresses are broadcast as hashes modulo this, so at most so many integers.
+_ADDRESS_CLASSES = 2**22
+
 
 def requests_of_address(requests: DataFrame, address: str, start: str, end: str) -> DataFrame:
     """One address's requests between two log times, both included, as a filter on the scan."""
@@ -21,7 +24,8 @@ def answer_lookups(lookups: DataFrame, requests: DataFrame) -> DataFrame:
 
     A question is expanded to the five-minute cells in which its address was really active, so a
     range of any length is cheap and a request meets only the questions that touch its own cell.
-    Questions with an unreadable or reversed range match nothing.
+    The requests of addresses that nobody asks about are sifted out before any shuffle. Questions
+    with an unreadable or reversed range match nothing.
     """
     first, last = F.col("from_sec"), F.col("to_sec")
     ranges = lookups.select(
@@ -31,16 +35,25 @@ def answer_lookups(lookups: DataFrame, requests: DataFrame) -> DataFrame:
         log_seconds(F.trim("end_time")).alias("to_sec"),
     ).where(first <= last)
 
-    celled = requests.withColumn("cell", floor_to("ts_sec", _CELL))
+    address_class = F.pmod(F.hash("client_ip"), F.lit(_ADDRESS_CLASSES))
+    asked = F.broadcast(ranges.select(address_class.alias("asked")).distinct())
+    wanted = requests.join(asked, address_class == F.col("asked"), "left_semi")
+    celled = wanted.withColumn("cell", floor_to("ts_sec", _CELL))
     active_days = (
         celled.select("client_ip", "cell")
         .distinct()
         .groupBy("client_ip", floor_to("cell", DAY).alias("day"))
         .agg(F.collect_list("cell").alias("cells"))
     )
+    lifetimes = active_days.groupBy("client_ip").agg(
+        F.min(F.array_min("cells")).alias("first_cell"), F.max("day").alias("last_day")
+    )
+    first_day, last_day = floor_to(F.greatest(first, "first_cell"), DAY), F.least(last, "last_day")
     touched = (
-        ranges.join(active_days, "client_ip")
-        .where(F.col("day").between(floor_to(first, DAY), last))
+        ranges.join(lifetimes, "client_ip")
+        .where(first_day <= last_day)
+        .withColumn("day", F.explode(F.sequence(first_day, last_day, F.lit(DAY))))
+        .join(active_days, ["client_ip", "day"])
         .select(*ranges.columns, F.explode("cells").alias("cell"))
         .where(F.col("cell").between(floor_to(first, _CELL), last))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import DAY, floor_to
+from footfall.operators.cumulative import running_totals
 from footfall.operators.joins import join_lookup
 from footfall.sources.scratch import checkpoint, stage
 
@@ -47,6 +49,20 @@ def sort_and_rank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def sort_and_rank_by_time(requests: DataFrame) -> DataFrame:
+    """:func:`sort_and_rank` by ``ts_sec``, with the ranks taken from a count per second."""
+    seconds = checkpoint(requests.groupBy("ts_sec").agg(F.count("*").alias("n")))
+    totals = running_totals(seconds, ["n"], order=["ts_sec"], block=floor_to("ts_sec", DAY))
+    ranks = checkpoint(totals.selectExpr("ts_sec", "n", "cum_n - n + 1 AS sort_rank"))
+    return (
+        join_lookup(requests, ranks, ["ts_sec"], weight="n")
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange("ts_sec", "_origin")
+        .sortWithinPartitions("ts_sec")
+        .select("sort_rank", *requests.columns)
+    )
+
+
 def _part_starts(sizes: DataFrame) -> DataFrame:
     """For each part, the rows in earlier parts and the rows that sort before its first key."""
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

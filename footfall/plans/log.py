@@ -7,7 +7,7 @@ from footfall.functions.addresses import address_number
 from footfall.functions.log_lines import is_get
 from footfall.jobs import ingest, run_all
 from footfall.operators.lookups import answer_lookups
-from footfall.operators.ordering import sort_and_rank
+from footfall.operators.ordering import sort_and_rank, sort_and_rank_by_time
 from footfall.operators.parsing import LINE_KEY, parse_records, parse_requests, rejected_lines
 from footfall.reports import audit
 from footfall.sources import replay, tables
@@ -99,5 +99,5 @@ def request_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.web_requests(spark, data_dir).select(
         "ts_sec", "client_ip", "backend", "elb", "method", get, "url", "protocol"
     )
-    ordered = sort_and_rank(requests, ["ts_sec"])
+    ordered = sort_and_rank_by_time(requests)
     return write_table(ordered, f"{scratch_folder(spark)}/request_timeline")

@@ -12,6 +12,7 @@ from footfall.operators.lookups import requests_of_address
 from footfall.operators.neighbors import with_neighbors
 from footfall.operators.parsing import parse_records
 from footfall.operators.sessions import session_spans, session_table, tag_sessions
+from footfall.plans import catalog
 from footfall.sources import tables
 from footfall.sources.store import TableStore
 from tests.support import Request, log_time, request_table
@@ -31,6 +32,25 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture
+def plans_run_by(spark, data_dir):
+    """The plans of all that a named query executes, staging included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def run(name):
+        spark.range(1).collect()
+        before = latest_id()
+        catalog()[name](spark, data_dir).collect()
+        executions = (history.execution(n + 1).get() for n in range(before, latest_id()))
+        return [execution.physicalPlanDescription() for execution in executions]
+
+    return run
+
+
 def columns_read(plan):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
@@ -74,3 +94,28 @@ def test_stored_tables_are_pruned_by_partition(spark, tmp_path, plan_of):
     adopt_requests(store, request_table(spark, [Request(0), Request(DAY)]), "history")
     plan = plan_of(store.read(REQUESTS).where("log_date = DATE '1970-01-02'"))
     assert "1970-01-02" in re.search("PartitionFilters: (.*)", plan)[1]
+
+
+def shuffles_of_urls(plans):
+    """The distinct partitionings of the exchanges that carry the ``url`` column."""
+    found = re.findall(r"\) Exchange\nInput .*\burl#.*\nArguments: (\w+\(.*\)),", "\n".join(plans))
+    return set(found)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["load_metrics", "backend_load_forecasts"])
+def test_load_queries_never_read_urls_even_through_a_salted_join(plans_run_by, name):
+    read = columns_read("\n".join(plans_run_by(name)))
+    assert read and not any("url" in columns for columns in read)
+
+
+def test_the_request_timeline_shuffles_its_rows_once(plans_run_by):
+    (shuffle,) = shuffles_of_urls(plans_run_by("request_timeline"))
+    assert shuffle.startswith("rangepartitioning(ts_sec")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lookups_sift_out_other_addresses_and_join_by_day(plans_run_by):
+    plans = [plan for plan in plans_run_by("requests_by_ip") if "web_requests" in plan]
+    assert plans and all(re.search("BroadcastHashJoin LeftSemi", plan) for plan in plans)
+    assert any(re.search(r"Left keys \[2\]: \[client_ip#\d+, day#", plan) for plan in plans)
