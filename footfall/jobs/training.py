@@ -7,6 +7,7 @@ from footfall.functions.times import utc_date
 from footfall.jobs.ingest import ingest_log
 from footfall.jobs.outcomes import outcomes_of
 from footfall.models.forecast import LoadModel
+from footfall.models.selection import Grid, compare_candidates
 from footfall.models.validation import blocked, fold_scores
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, TARGET, labelled, load_features, training_columns
@@ -84,6 +85,26 @@ def train_model(store: TableStore, model_path: str) -> DataFrame:
     return fold_scores(blocked(rows, window=window))
 
 
+def tune_and_deploy(
+    history: DataFrame, log_path: str, output: str, grid: Grid = Grid(), window: int = MODEL_WINDOW
+) -> DataFrame:
+    """Choose a load model on ``history``, and forecast a new log with it. Returns the comparison.
+
+    The winner is saved as ``<output>/model``, and loaded again to write ``<output>/forecasts``. The
+    new log is only ever scored: it has no part in any fit or in the choice.
+    """
+    spark = history.sparkSession
+    training = checkpoint(_training_rows(history, window))
+    test = checkpoint(_training_rows(ingest_log(spark, log_path, output), window))
+    comparison = compare_candidates(training, test, grid.candidates, window=window)
+    if winner := comparison.where("is_best").first():
+        model_path = f"{output}/model"
+        LoadModel.fit(training, window, grid.candidates[winner.candidate]).save(spark, model_path)
+        forecasts = LoadModel.load(spark, model_path).apply(test)
+        write_table(forecasts.select("bucket_start", TARGET, "prediction"), f"{output}/forecasts")
+    return comparison
+
+
 def score_log(spark: SparkSession, model_path: str, log_path: str, output: str) -> DataFrame:
     """Apply a saved :class:`LoadModel` to log files, writing ``<output>/forecasts``."""
     model = LoadModel.load(spark, model_path)

@@ -8,55 +8,70 @@ than once: pass them checkpointed. Without a labelled row the result is empty.
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.models.linear import LinearModel, lasso, least_squares
 from footfall.models.moments import Moments, summarize, total_moments
+from footfall.models.trees import FOREST_SEED, Trees, apply_nodes, fit_nodes, predict_by_folds
 from footfall.models.vectors import affine
 from footfall.operators.buckets import BUCKET_SECONDS
 from footfall.operators.load import MODEL_WINDOW, SIGNALS, TARGET, feature_names, labelled
 from footfall.sources.folders import Folder
+from footfall.sources.scratch import checkpoint
 
-# The standard settings of the load models.
 LASSO_PENALTY = 5000.0
-TREE_DEPTH = 4
-FOREST_TREES = 10
-FOREST_SEED = 0
 
-# The deepest trees that Spark ML can grow.
-FOREST_DEPTH = 30
+_MODEL_FILE = "model.json"
+_NODES = "nodes"
 
-# Thresholds per feature. Unlike a forest, a shallow tree needs fine ones to isolate a spike.
-_TREE_BINS = 4096
 
-_ROWS_PER_TASK = 16_384
+class Candidate(NamedTuple):
+    """A kind of model with its setting: the lasso's penalty, a tree's depth or a forest's trees."""
 
-_MODEL_FILE = "model.json"
+    model: str = "linear"
+    setting: float | None = None
+    seed: int = FOREST_SEED
+
+    @property
+    def trees(self) -> Trees | None:
+        """What to grow for a ``tree`` or a ``forest``."""
+        if self.model == "tree":
+            return Trees(int(self.setting))
+        return Trees.forest(int(self.setting), self.seed) if self.model == "forest" else None
+
+    def solve(self, rows: Moments) -> LinearModel:
+        """Fit a ``linear`` or ``lasso`` model."""
+        return lasso(rows, self.setting) if self.model == "lasso" else least_squares(rows)
 
 
 @dataclass(frozen=True)
 class LoadModel:
-    """A linear forecast and the feature window that it expects.
+    """A fitted forecast of any kind, and the feature window that it expects.
 
-    ``linear`` is ``None`` if there was nothing to train on; such a model forecasts no rows.
+    It has ``linear`` weights or a table of tree ``nodes``. If there was nothing to train on it
+    forecasts no rows.
     """
 
     window: int
-    linear: LinearModel | None
+    linear: LinearModel | None = None
+    nodes: DataFrame | None = None
+    candidate: Candidate = Candidate()
 
     @classmethod
-    def fit(cls, features: DataFrame, window: int = MODEL_WINDOW) -> "LoadModel":
-        """Least squares on the labelled rows."""
+    def fit(
+        cls, features: DataFrame, window: int = MODEL_WINDOW, candidate: Candidate = Candidate()
+    ) -> "LoadModel":
+        """Fit on the labelled rows, by default with least squares."""
+        if candidate.trees:
+            nodes = fit_nodes(labelled(features), candidate.trees, window)
+            return cls(window, nodes=nodes, candidate=candidate)
         rows = total_moments(labelled(features), [*feature_names(window), TARGET])
-        return cls(window, least_squares(rows) if rows else None)
+        return cls(window, candidate.solve(rows) if rows else None, candidate=candidate)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LoadModel":
@@ -65,21 +80,28 @@ class LoadModel:
         if _MODEL_FILE not in folder.names():
             raise FileNotFoundError(f"There is no saved load model in {path}.")
         saved = json.loads(folder.read_text(_MODEL_FILE))
+        window, candidate = saved["window"], Candidate(**saved.get("candidate", {}))
+        if candidate.trees:
+            return cls(window, nodes=spark.read.parquet(f"{path}/{_NODES}"), candidate=candidate)
         if "weights" not in saved:
-            return cls(saved["window"], None)
-        weights = [saved["weights"][name] for name in feature_names(saved["window"])]
-        return cls(saved["window"], LinearModel(saved["intercept"], np.array(weights)))
+            return cls(window, candidate=candidate)
+        weights = np.array([saved["weights"][name] for name in feature_names(window)])
+        return cls(window, LinearModel(saved["intercept"], weights), candidate=candidate)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as JSON to a folder that holds none yet."""
-        saved = {"window": self.window}
+        """Write the model to a folder that holds none yet: nodes as Parquet, the rest as JSON."""
+        saved = {"window": self.window, "candidate": self.candidate._asdict()}
         if self.linear:
             saved["intercept"] = self.linear.intercept
             saved["weights"] = dict(zip(feature_names(self.window), self.linear.weights.tolist()))
+        if self.nodes is not None:
+            self.nodes.write.parquet(f"{path}/{_NODES}")
         Folder(spark, path).create_text(_MODEL_FILE, json.dumps(saved, indent=2))
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add the model's ``prediction`` to feature rows."""
+        if self.nodes is not None:
+            return apply_nodes(self.nodes, checkpoint(features), self.window)
         if self.linear is None:
             return _without_forecast(features, "prediction")
         return features.withColumn("prediction", self.linear.prediction(feature_names(self.window)))
@@ -104,27 +126,11 @@ def lasso_forecast(
 
 
 def tree_forecast(
-    features: DataFrame, window: int = MODEL_WINDOW, depth: int = TREE_DEPTH
+    features: DataFrame, trees: Trees = Trees(), window: int = MODEL_WINDOW
 ) -> DataFrame:
-    """Add the ``prediction`` of one regression tree."""
-    tree = DecisionTreeRegressor(maxDepth=depth, maxBins=_TREE_BINS, seed=FOREST_SEED)
-    return _estimator_forecast(features, window, tree)
-
-
-def forest_forecast(
-    features: DataFrame,
-    window: int = MODEL_WINDOW,
-    n_trees: int = FOREST_TREES,
-    seed: int = FOREST_SEED,
-) -> DataFrame:
-    """Add the mean ``prediction`` of fully grown trees, each fitted on a bootstrap sample."""
-    forest = RandomForestRegressor(
-        numTrees=n_trees,
-        maxDepth=FOREST_DEPTH,
-        featureSubsetStrategy="all",
-        seed=seed,
-    )
-    return _estimator_forecast(features, window, forest)
+    """Add the ``prediction`` of a regression tree, or of a forest."""
+    rows = features.withColumn("fold", F.lit(0))
+    return predict_by_folds(labelled(rows), rows, {"prediction": trees}, window).drop("fold")
 
 
 def multi_step_forecast(features: DataFrame, steps: int, window: int = MODEL_WINDOW) -> DataFrame:
@@ -186,36 +192,5 @@ def group_forecasts(
     )
 
 
-def _estimator_forecast(features: DataFrame, window: int, estimator: Estimator) -> DataFrame:
-    """Fit a Spark ML regressor so that a rerun gives the same model.
-
-    Bootstrap draws follow partitions and row order, so both are fixed. The label is the whole
-    number of requests, whose sums do not depend on the order of addition.
-    """
-    n_rows = labelled(features).count()
-    if n_rows == 0:
-        return _without_forecast(features, "prediction")
-    assembler = VectorAssembler(inputCols=feature_names(window), outputCol="features")
-    vectors = assembler.transform(features)
-    training = (
-        labelled(vectors)
-        .repartition(n_rows // _ROWS_PER_TASK + 1, "bucket_no")
-        .sortWithinPartitions("bucket_no")
-        .select("features", F.rint(F.col(TARGET) * BUCKET_SECONDS).alias("label"))
-    )
-    model = estimator.fit(training)
-
-    # From very few rows a bootstrap sample can come out empty. Its tree predicts zero requests,
-    # which no real bucket has, and must not count in the mean.
-    trees = getattr(model, "trees", [model])
-    any_row = Vectors.zeros(len(feature_names(window)))
-    n_grown = sum(tree.predict(any_row) > 0 for tree in trees)
-    requests = F.col("prediction")
-    if n_grown < len(trees):
-        requests = requests * len(trees) / n_grown
-    per_second = (requests / BUCKET_SECONDS).alias("prediction")
-    return model.transform(vectors).select(*features.columns, per_second)
-
-
 def _without_forecast(features: DataFrame, *columns: str) -> DataFrame:
     return features.limit(0).withColumns({name: F.lit(None).cast("double") for name in columns})

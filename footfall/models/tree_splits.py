@@ -1,4 +1,4 @@
-"""The arithmetic that one task does for :mod:`footfall.models.held_out_trees`."""
+"""The one rule by which :mod:`footfall.models.tree_growth` splits a node, large or small."""
 
 from typing import NamedTuple
 
@@ -6,11 +6,14 @@ import numpy as np
 
 LEAF = -1
 
-_CELLS_PER_STEP = 2**15
+_CELLS_PER_STEP = 2**13
 
 # A split that gains less than this share of a node's squared total is floating-point noise.
 _MIN_GAIN = 1e-20
 
+# Bounds on a gain are widened by this share, against rounding.
+_SLACK = 1e-6
+
 
 class Rows(NamedTuple):
     """Features, labels and whole-number weights."""
@@ -28,46 +31,144 @@ class Bins(NamedTuple):
     """A node's training rows grouped by feature and value, in that order."""
 
     feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    value: np.ndarray
     weight: np.ndarray
     total: np.ndarray
 
 
 class Splits(NamedTuple):
-    """For each question, the best split of its node (or ``LEAF``) and the node's mean label."""
+    """For each question, the best split of its node (or ``LEAF``) and the node's mean label.
+
+    The weights on either side include the question's own row.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    prediction: np.ndarray
+    gain: np.ndarray
+    left_weight: np.ndarray
+    right_weight: np.ndarray
 
+
+class Steps(NamedTuple):
+    """Visited nodes: an inner one with any one of its questions, and a leaf with each of them."""
+
+    question: np.ndarray
+    position: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     prediction: np.ndarray
 
 
-def descend(training: Rows, questions: Rows, depth: int) -> np.ndarray:
-    """Follow the questions from a node down to their leaves, and return the leaves' values."""
-    predictions = np.empty(len(questions.y))
-    pending = [(training, np.arange(len(predictions)), depth)]
+def descend(training: Rows, questions: Rows, depth: int, position: int) -> Steps:
+    """Follow the questions from a node down to their leaves."""
+    steps, pending = [], [(training, np.arange(len(questions.y)), depth, position)]
     while pending:
-        rows, asked, levels = pending.pop()
+        rows, asked, levels, position = pending.pop()
         splits = choose_splits(_exact_bins(rows), questions.take(asked), levels)
-        predictions[asked] = splits.prediction
-        sides = questions.x[asked, splits.feature] <= splits.threshold
-        for feature, threshold, left in set(zip(splits.feature, splits.threshold, sides)):
+        told = (splits.feature == LEAF) | (asked == asked[0])
+        steps.append([field[told] for field in (asked, np.full(len(asked), position), *splits[:3])])
+
+        sides = questions.x[asked, splits.feature] > splits.threshold
+        for feature, threshold, right in set(zip(splits.feature, splits.threshold, sides)):
             if feature != LEAF:
                 same = (splits.feature == feature) & (splits.threshold == threshold)
-                followers = rows.take((rows.x[:, feature] <= threshold) == left)
-                pending.append((followers, asked[same & (sides == left)], levels - 1))
-    return predictions
+                followers = rows.take((rows.x[:, feature] > threshold) == right)
+                child = 2 * position + int(right)
+                pending.append((followers, asked[same & (sides == right)], levels - 1, child))
+    return Steps(*map(np.concatenate, zip(*steps)))
 
 
 def choose_splits(bins: Bins, questions: Rows, levels: int) -> Splits:
-    """The split that most reduces the squared error of a node without each question's own row."""
-    count = len(questions.y)
+    """The split that most reduces the squared error of a node without each question's own row.
+
+    One row changes most gains very little, so few cuts can be the best for any of a band of similar
+    questions. Bands are halved by label, and their cuts pruned, until little is left to score. That
+    keeps the work about linear in the node's size.
+    """
+    cuts, every_cut = _Cuts(bins), np.arange(len(bins.value) if levels > 0 else 1)
     if not questions.weight.any():
-        same_for_all = _best_splits(bins, questions.take(slice(1)), levels)
-        return Splits(*(value.repeat(count) for value in same_for_all))
-    step = max(_CELLS_PER_STEP // len(bins.low), 1)
-    parts = (questions.take(slice(start, start + step)) for start in range(0, count, step))
-    return Splits(*map(np.concatenate, zip(*(_best_splits(bins, part, levels) for part in parts))))
+        same_for_all = cuts.best_of(every_cut, questions.take(slice(1)), levels)
+        return Splits(*(field.repeat(len(questions.y)) for field in same_for_all))
+
+    by_label = questions.y.argsort()
+    weights = questions.weight[by_label]
+    pending = [(by_label[weights == weight], every_cut) for weight in np.unique(weights)]
+    bands, parts = [], []
+    while pending:
+        band, contenders = pending.pop()
+        contenders = cuts.contenders(contenders, questions.take(band))
+        if len(band) > 1 and len(band) * len(contenders) > _CELLS_PER_STEP:
+            pending += [(half, contenders) for half in np.array_split(band, 2)]
+        else:
+            bands.append(band)
+            parts.append(cuts.best_of(contenders, questions.take(band), levels))
+    in_order = np.concatenate(bands).argsort()
+    return Splits(*(np.concatenate(field)[in_order] for field in zip(*parts)))
+
+
+class _Cuts:
+    """The cuts after each bin of a node, with the weight and the label total to their left."""
+
+    def __init__(self, bins: Bins):
+        self.bins = bins
+        first = bins.feature == 0
+        self.weight, self.total = bins.weight[first].sum(), bins.total[first].sum()
+        self.left_weight = bins.weight.cumsum() - bins.feature * self.weight
+        self.left_total = bins.total.cumsum() - bins.feature * self.total
+
+    def contenders(self, cuts: np.ndarray, band: Rows) -> np.ndarray:
+        """Those of some cuts that can be the best without any one of these equally heavy rows.
+
+        On either side of a cut, the signed root of its gain is linear in the removed label. So it
+        is bounded by the band's least and greatest label, on each side where the band has rows.
+        """
+        own, labels = band.weight[0], np.array([band.y.min(), band.y.max()]).reshape(2, 1, 1)
+        corners = np.stack([band.x.min(axis=0), band.x.max(axis=0)])
+        own_left = (corners[:, self.bins.feature[cuts]] <= self.bins.value[cuts]) * own
+        contrast, balance = self._without(cuts, own, labels, own_left)
+        roots = contrast / np.sqrt(np.where(balance > 0, balance, np.inf))
+        at_least = np.where(roots[0] * roots[1] > 0, abs(roots).min(axis=0), 0).min(axis=0)
+        is_contender = abs(roots).max(axis=(0, 1)) > at_least.max() * (1 - _SLACK)
+        is_contender[0] = True
+        return cuts[is_contender]
+
+    def best_of(self, cuts: np.ndarray, questions: Rows, levels: int) -> Splits:
+        """Score some cuts (columns) for every question (rows), and take the first best."""
+        bins, (x, y, own) = self.bins, questions
+        own_left = (x[:, bins.feature[cuts]] <= bins.value[cuts]) * own[:, None]
+        contrast, balance = self._without(cuts, own[:, None], y[:, None], own_left)
+        gains = contrast**2 / np.where(balance > 0, balance, np.inf)
+        best, gain = cuts[gains.argmax(axis=1)], gains.max(axis=1)
+
+        # The threshold lies halfway to the next value, skipping a bin that only the question fills.
+        own_value = x[np.arange(len(y)), bins.feature[best]]
+        above = np.minimum(best + 1, len(bins.value) - 1)
+        is_vacated = (bins.value[above] == own_value) & (bins.weight[above] == own)
+        threshold = (bins.value[best] + bins.value.take(above + is_vacated, mode="clip")) / 2
+        left_weight = self.left_weight[best] + own * (is_vacated & (own_value <= threshold))
+
+        total = self.total - own * y
+        splits = (levels > 0) & (gain > _MIN_GAIN * total**2)
+        feature, mean = np.where(splits, bins.feature[best], LEAF), total / (self.weight - own)
+        return Splits(feature, threshold, mean, gain, left_weight, self.weight - left_weight)
+
+    def _without(self, cuts, own, label, own_left) -> tuple[np.ndarray, np.ndarray]:
+        """The gain ``contrast**2 / balance`` of cuts without a row, of which some lay left."""
+        weight, total = self.weight - own, self.total - own * label
+        left_weight = self.left_weight[cuts] - own_left
+        left_total = self.left_total[cuts] - own_left * label
+        return left_total * weight - left_weight * total, left_weight * (weight - left_weight)
+
+
+def _bands(questions: Rows) -> list[np.ndarray]:
+    """Groups of questions of one weight, whose labels lie about equally far from the usual."""
+    deviation = questions.y - np.median(questions.y)
+    usual = 3 * np.median(abs(deviation)) + 1
+    distance = np.sign(deviation) * np.floor(np.log2(1 + abs(deviation) / usual))
+    order = np.lexsort((distance, questions.weight))
+    is_border = (np.diff(distance[order]) != 0) | (np.diff(questions.weight[order]) != 0)
+    return np.split(order, np.flatnonzero(is_border) + 1)
 
 
 def _exact_bins(rows: Rows) -> Bins:
@@ -78,27 +179,4 @@ def _exact_bins(rows: Rows) -> Bins:
     starts = np.flatnonzero(is_new)
     weights = np.add.reduceat(rows.weight[order.ravel()], starts)
     totals = np.add.reduceat((rows.weight * rows.y)[order.ravel()], starts)
-    return Bins(starts // len(rows.y), values[is_new], values[is_new], weights, totals)
-
-
-def _best_splits(bins: Bins, questions: Rows, levels: int) -> Splits:
-    """Score a cut after every bin (columns) for every question (rows), and take the first best."""
-    x, y, own = questions
-    first = bins.feature == 0
-    node_weight, node_total = bins.weight[first].sum(), bins.total[first].sum()
-    weight, total = node_weight - own, node_total - own * y
-
-    own_left = (x[:, bins.feature] <= bins.high) * own[:, None]
-    left_weight = bins.weight.cumsum() - bins.feature * node_weight - own_left
-    left_total = bins.total.cumsum() - bins.feature * node_total - own_left * y[:, None]
-    balance = left_weight * (weight[:, None] - left_weight)
-    contrast = left_total * weight[:, None] - left_weight * total[:, None]
-    gain = np.divide(contrast**2, balance, out=np.zeros(balance.shape), where=balance > 0)
-
-    # The threshold lies halfway to the next value, skipping a bin that only the question fills.
-    each, best = np.arange(len(y)), gain.argmax(axis=1)
-    above = np.minimum(best + 1, len(bins.low) - 1)
-    above += left_weight[each, above] == left_weight[each, best]
-    threshold = (bins.high[best] + bins.low.take(above, mode="clip")) / 2
-    splits = (levels > 0) & (gain[each, best] > _MIN_GAIN * total**2)
-    return Splits(np.where(splits, bins.feature[best], LEAF), threshold, total / weight)
+    return Bins(starts // len(rows.y), values[is_new], weights, totals)

@@ -30,7 +30,7 @@ def penalty_search(
             errors = (lasso(others[f], penalty).mse(test) * test.n for f, test in folds.items())
             results.append((step, penalty, sum(errors) / total.n, lasso(total, penalty).mse(total)))
     schema = "step INT, penalty DOUBLE, cv_mse DOUBLE, train_mse DOUBLE"
-    return _mark_best(training.sparkSession, results, schema, [-row[2] for row in results])
+    return mark_best(training.sparkSession, results, schema, [-row[2] for row in results])
 
 
 def window_search(features: DataFrame, max_window: int) -> DataFrame:
@@ -59,7 +59,17 @@ def window_search(features: DataFrame, max_window: int) -> DataFrame:
     found = predicted.agg(*scores).first().asDict() if scores else {}
     results = [(window, size, found.get(str(window))) for window, size in sizes.items()]
     schema = "window_size INT, n_folds BIGINT, neg_mse DOUBLE"
-    return _mark_best(features.sparkSession, results, schema, [row[2] for row in results])
+    return mark_best(features.sparkSession, results, schema, [row[2] for row in results])
+
+
+def mark_best(
+    spark: SparkSession, results: Sequence[tuple], schema: str, scores: Sequence[float | None]
+) -> DataFrame:
+    """The results of a search, with ``is_best`` on the first row with the highest score."""
+    scored = [position for position, score in enumerate(scores) if score is not None]
+    best = max(scored, key=scores.__getitem__, default=None)
+    rows = [(*row, position == best) for position, row in enumerate(results)]
+    return literal_table(spark, rows, f"{schema}, is_best BOOLEAN")
 
 
 def _held_out_within(
@@ -70,13 +80,3 @@ def _held_out_within(
     predictions = np.full(len(rows), np.nan)
     predictions[usable] = fits.select(used).least_squares(numbers[usable], rows[usable][:, used])
     return predictions
-
-
-def _mark_best(
-    spark: SparkSession, results: Sequence[tuple], schema: str, scores: Sequence[float | None]
-) -> DataFrame:
-    """The results of a search, with ``is_best`` on the first row with the highest score."""
-    scored = [position for position, score in enumerate(scores) if score is not None]
-    best = max(scored, key=scores.__getitem__, default=None)
-    rows = [(*row, position == best) for position, row in enumerate(results)]
-    return literal_table(spark, rows, f"{schema}, is_best BOOLEAN")

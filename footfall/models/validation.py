@@ -5,27 +5,19 @@ and read them more than once: pass them checkpointed or stored. Neighbouring row
 leave-one-out flatters a model; blocks are stricter, and a walk forward in time is strictest.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.forecast import (
-    FOREST_DEPTH,
-    FOREST_SEED,
-    FOREST_TREES,
-    LASSO_PENALTY,
-    TREE_DEPTH,
-)
+from footfall.models import trees
+from footfall.models.forecast import LASSO_PENALTY
 from footfall.models.held_out_linear import HeldOutFits, apply_to_rows
-from footfall.models.held_out_trees import predict_by_trees
 from footfall.models.linear import LinearModel, lasso, least_squares
 from footfall.models.moments import Moments, moments_by
-from footfall.models.vectors import affine, as_vector
-from footfall.operators.buckets import BUCKET_SECONDS
+from footfall.models.vectors import affine
 from footfall.operators.load import MODEL_WINDOW, TARGET, feature_names
 from footfall.operators.spread import spread
 from footfall.sources.scratch import checkpoint
@@ -33,12 +25,19 @@ from footfall.sources.scratch import checkpoint
 MODELS = ("linear", "lasso", "tree", "forest")
 N_FOLDS = 5
 
-# Bootstrap samples to try per tree needed. Each leaves out 37 percent of the rows, so the chance
-# that fewer than ten of 150 leave out a given row is below 1e-17.
-_SAMPLES_PER_TREE = 15
 
-# A row is drawn more often than this less than once in a billion samples.
-_MAX_DRAWS = 12
+@dataclass(frozen=True)
+class ModelSettings:
+    """The lasso's penalty, the tree's depth, and the forest's size and seed."""
+
+    penalty: float = LASSO_PENALTY
+    depth: int = trees.TREE_DEPTH
+    n_trees: int = trees.FOREST_TREES
+    seed: int = trees.FOREST_SEED
+
+    @property
+    def forest(self) -> trees.Trees:
+        return trees.Trees.forest(self.n_trees, self.seed)
 
 
 def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
@@ -52,12 +51,13 @@ def leave_one_out_linear(training: DataFrame, window: int = MODEL_WINDOW) -> Dat
     return predicted.withColumn("neg_mse", predicted.agg(neg_mse("held_out_prediction")).scalar())
 
 
-def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
+def leave_one_out(
+    training: DataFrame, window: int = MODEL_WINDOW, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Each row's target beside what each of ``MODELS`` predicts when fitted on all other rows.
 
-    The cost grows with the rows, not their square. Linear models and the tree take each row back
-    out of shared statistics. A bootstrap sample that lacks a row is a bootstrap sample of the
-    others, so a row's forest is the first ten such trees of one shared sequence.
+    No model is fitted once per row: all of them take each row back out of shared statistics or
+    share their trees, so the cost grows about linearly with the rows.
     """
     columns, keep = [*feature_names(window), TARGET], ["bucket_no", "bucket_start", TARGET]
     fits = HeldOutFits.of(training, columns)
@@ -66,24 +66,19 @@ def leave_one_out(training: DataFrame, window: int = MODEL_WINDOW) -> DataFrame:
         return training.select(*keep, *unknown)
     linear_models = {
         "linear": fits.least_squares,
-        "lasso": partial(fits.lasso, penalty=LASSO_PENALTY),
+        "lasso": partial(fits.lasso, penalty=settings.penalty),
     }
+    linear = apply_to_rows(spread(training, "bucket_no"), columns, linear_models, keep)
+    by_trees = trees.predict_left_out(training, settings.depth, settings.forest, window)
+    return linear.join(by_trees, "bucket_no")
 
-    rows = _tree_rows(training, window)
-    everyone = rows.withColumns({"node": F.lit("all"), "weight": F.lit(1.0)})
-
-    samples = F.sequence(F.lit(1), F.lit(FOREST_TREES * _SAMPLES_PER_TREE))
-    lacking = F.slice(F.filter(samples, lambda n: bootstrap_weight(n) == 0), 1, FOREST_TREES)
-    n_samples = rows.agg(F.max(F.array_max(lacking))).first()[0]
-    asked = rows.withColumn("sample", F.explode(lacking)).withColumn("weight", F.lit(0.0))
-    return _side_by_side(
-        apply_to_rows(spread(training, "bucket_no"), columns, linear_models, keep),
-        tree=predict_by_trees(everyone, everyone, TREE_DEPTH),
-        forest=_trees_by(["sample"], _bootstrap(rows, n_samples), asked, FOREST_DEPTH),
-    )
 
-
-def blocked(training: DataFrame, n_folds: int = N_FOLDS, window: int = MODEL_WINDOW) -> DataFrame:
+def blocked(
+    training: DataFrame,
+    n_folds: int = N_FOLDS,
+    window: int = MODEL_WINDOW,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
     """Like :func:`leave_one_out`, leaving out each ``fold`` of :func:`with_folds` in turn."""
     names = feature_names(window)
     training = with_folds(training, n_folds)
@@ -93,24 +88,16 @@ def blocked(training: DataFrame, n_folds: int = N_FOLDS, window: int = MODEL_WIN
         models = F.array(*(F.lit(fit(rows).coefficients) for rows in others.values()))
         return affine(F.get(models.cast("array<array<double>>"), "fold"), names)
 
-    linear_models = training.select(
+    tree_models = {"tree": trees.Trees(settings.depth), "forest": settings.forest}
+    known = in_other_folds(training, n_folds)
+    return trees.predict_by_folds(known, training, tree_models, window).select(
         "bucket_no",
         "bucket_start",
         "fold",
         TARGET,
         held_out(least_squares).alias("linear"),
-        held_out(partial(lasso, penalty=LASSO_PENALTY)).alias("lasso"),
-    )
-
-    rows = _tree_rows(training, window, keep=["fold"])
-    other_folds = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
-    known = rows.withColumn("fold", F.explode(other_folds)).withColumn("weight", F.lit(1.0))
-    asked = rows.withColumn("weight", F.lit(0.0))
-    samples = _bootstrap(known, FOREST_TREES), _for_samples(asked, FOREST_TREES)
-    return _side_by_side(
-        linear_models,
-        tree=_trees_by(["fold"], known, asked, TREE_DEPTH),
-        forest=_trees_by(["fold", "sample"], *samples, FOREST_DEPTH),
+        held_out(partial(lasso, penalty=settings.penalty)).alias("lasso"),
+        *tree_models,
     )
 
 
@@ -160,46 +147,11 @@ def without_each_fold(folds: Mapping[int, Moments]) -> dict[int, Moments]:
     return {fold: Moments.merge(folds[other] for other in folds if other != fold) for fold in folds}
 
 
-def bootstrap_weight(sample: Column) -> Column:
-    """How often a bootstrap sample draws row ``id``: Poisson with mean 1, from a hash."""
-    uniform = F.xxhash64(F.lit(FOREST_SEED), sample, "id") / 2.0**64 + 0.5
-    at_most = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MAX_DRAWS))
-    cases = (F.when(uniform <= chance, float(draws)) for draws, chance in enumerate(at_most))
-    return F.coalesce(*cases, F.lit(float(_MAX_DRAWS)))
+def in_other_folds(training: DataFrame, n_folds: int) -> DataFrame:
+    """Each row once for every ``fold`` but its own: the rows that each fold's models learn from."""
+    others = F.array_remove(F.lit(list(range(n_folds))), F.col("fold"))
+    return training.withColumn("fold", F.explode(others))
 
 
 def _score_columns() -> list[Column]:
     return [neg_mse(model).alias(f"{model}_neg_mse") for model in MODELS]
-
-
-def _tree_rows(training: DataFrame, window: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows for the tree grower. Labels are whole request counts, so that their sums are exact."""
-    return spread(training, "bucket_no").select(
-        F.col("bucket_no").alias("id"),
-        as_vector(feature_names(window)).alias("features"),
-        F.rint(F.col(TARGET) * BUCKET_SECONDS).alias("label"),
-        *keep,
-    )
-
-
-def _trees_by(keys: Sequence[str], known: DataFrame, asked: DataFrame, depth: int) -> DataFrame:
-    tree = F.concat_ws(":", *keys)
-    return predict_by_trees(known.withColumn("node", tree), asked.withColumn("node", tree), depth)
-
-
-def _for_samples(rows: DataFrame, n_samples: int) -> DataFrame:
-    return rows.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(n_samples))))
-
-
-def _bootstrap(rows: DataFrame, n_samples: int) -> DataFrame:
-    weighted = _for_samples(rows, n_samples).withColumn("weight", bootstrap_weight(F.col("sample")))
-    return weighted.where("weight > 0")
-
-
-def _side_by_side(predictions: DataFrame, **tree_answers: DataFrame) -> DataFrame:
-    """Join each tree model's answers, averaged over its trees, to the other predictions."""
-    for model, answers in tree_answers.items():
-        mean = (F.avg("prediction") / BUCKET_SECONDS).alias(model)
-        means = answers.groupBy(F.col("id").alias("bucket_no")).agg(mean)
-        predictions = predictions.join(means, "bucket_no", "left")
-    return predictions

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import training
 from footfall.models import forecast, tuning, validation
+from footfall.models.selection import PENALTY_PATH, Grid
+from footfall.models.trees import Trees
+from footfall.models.validation import ModelSettings
 from footfall.models.walk_forward import walk_forward
 from footfall.operators.load import (
     FEATURE_WINDOW,
@@ -18,7 +21,6 @@ from footfall.sources import replay, tables
 from footfall.sources.scratch import checkpoint, scratch_folder
 
 LIGHT_PENALTY = 0.01
-PENALTY_PATH = tuple(forecast.LASSO_PENALTY / 10**step for step in range(8))
 
 _FORECAST = ("bucket_start", TARGET, "prediction")
 
@@ -44,7 +46,7 @@ def forecast_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a random forest of ten trees to next minute's load and forecast with it."""
-    return forecast.forest_forecast(_features(spark, data_dir)).select(*_FORECAST)
+    return forecast.tree_forecast(_features(spark, data_dir), Trees.forest()).select(*_FORECAST)
 
 
 def multi_step_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +70,22 @@ def score_new_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_log(spark, model_path, log_path, scratch_folder(spark))
 
 
-def compare_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_load_models(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """From the raw log, score the four load models by leave-one-out and name the best."""
-    return validation.overall_scores(cross_validate(spark, data_dir))
+    return validation.overall_scores(cross_validate(spark, data_dir, settings))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """From the raw log, predict each training row by the four models fitted on all other rows."""
     log_path = replay.as_log_files(tables.raw_log(spark, data_dir))
     work, output = scratch_folder(spark), scratch_folder(spark)
     stored = training.build_training_set(spark, log_path, work, output)
-    return validation.leave_one_out(stored).select("bucket_start", TARGET, *validation.MODELS)
+    predictions = validation.leave_one_out(stored, settings=settings)
+    return predictions.select("bucket_start", TARGET, *validation.MODELS)
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +94,21 @@ def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_model_comparison(
-    spark: SparkSession, data_dir: str, n_folds: int = validation.N_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    n_folds: int = validation.N_FOLDS,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Compare the four load models on contiguous blocks of time."""
-    predictions = validation.blocked(labelled(_features(spark, data_dir)), n_folds)
-    return validation.fold_scores(predictions)
+    rows = labelled(_features(spark, data_dir))
+    return validation.fold_scores(validation.blocked(rows, n_folds, settings=settings))
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Score each load model by leave-one-out on the stored requests, one row per model."""
-    predictions = validation.leave_one_out(labelled(_features(spark, data_dir)))
+    predictions = validation.leave_one_out(labelled(_features(spark, data_dir)), settings=settings)
     return validation.model_scores(predictions)
 
 
@@ -112,6 +124,15 @@ def lasso_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.penalty_search(labelled(_features(spark, data_dir)), PENALTY_PATH)
 
 
+def tune_and_deploy_load_model(
+    spark: SparkSession, data_dir: str, grid: Grid = Grid()
+) -> DataFrame:
+    """Tune the four load models on the stored requests, save the best, and forecast the raw log."""
+    log_path = replay.as_log_files(tables.raw_log(spark, data_dir))
+    history = tables.web_requests(spark, data_dir)
+    return training.tune_and_deploy(history, log_path, scratch_folder(spark), grid)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay hourly retraining on the past alone, and compare with repeating the current load."""
     return walk_forward(_features(spark, data_dir), min_history=100)

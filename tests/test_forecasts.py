@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from footfall.models import held_out_trees
-from footfall.models.validation import bootstrap_weight
+from footfall.jobs.training import tune_and_deploy
+from footfall.models import tree_growth
+from footfall.models.forecast import LoadModel
+from footfall.models.selection import Grid
+from footfall.models.trees import bootstrap_weight
+from footfall.models.validation import ModelSettings
 from footfall.plans import catalog, forecasts, log_sql, streams
 from footfall.plans.common_sql import PUNCTUAL_REQUESTS
+from footfall.sources import replay, tables
 from tests import brute_force as brute
 from tests.awkward_data import write_awkward_data
 from tests.support import Request, instant, rows_of, run_duckdb, write_data_dir
@@ -144,12 +149,13 @@ def test_linear_leave_one_out(case):
     assert list(result.neg_mse.unique()) == close([-brute.mse(expected, case.y)])
 
 
-def forests_without_each_row(spark, x, y):
-    """Full brute-force trees on the library's own bootstrap draws, ten for each row."""
-    weights = F.transform(F.sequence(F.lit(1), F.lit(80)), bootstrap_weight)
+def forests_without_each_row(spark, x, y, n_trees=10, seed=0):
+    """Full brute-force trees on the library's own bootstrap draws, ``n_trees`` for each row."""
+    samples = F.sequence(F.lit(1), F.lit(80))
+    weights = F.transform(samples, lambda n: bootstrap_weight(n, F.lit(seed)))
     draws = np.array([row[0] for row in spark.range(4, 4 + len(y)).select(weights).collect()], int)
     values = np.transpose([brute.tree(x.repeat(n, axis=0), y.repeat(n), 30)(x) for n in draws.T])
-    return [row[drawn == 0][:10].sum() / 10 for row, drawn in zip(values, draws)]
+    return [row[drawn == 0][:n_trees].sum() / n_trees for row, drawn in zip(values, draws)]
 
 
 def test_shared_trees_score_like_forests_that_are_drawn_anew(sample):
@@ -176,7 +182,7 @@ def test_four_models_by_leave_one_out(case):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_leave_one_out_with_nodes_too_large_for_one_task(awkward, monkeypatch):
-    monkeypatch.setattr(held_out_trees, "MAX_NODE_HELD_OUT", 100)
+    monkeypatch.setattr(tree_growth, "MAX_NODE_WEIGHT", 100)
     x, y = awkward.x, awkward.y
     predictions = {
         "forest": forests_without_each_row(awkward.spark, x, y),
@@ -188,6 +194,38 @@ def test_leave_one_out_with_nodes_too_large_for_one_task(awkward, monkeypatch):
     assert rows_of(forecasts.compare_models(awkward.spark, awkward.data_dir)) == expected
 
 
+def test_model_settings_are_parameters_of_validation(awkward):
+    x, y = awkward.x, awkward.y
+    predictions = {
+        "forest": forests_without_each_row(awkward.spark, x, y, n_trees=3, seed=7),
+        "lasso": brute.held_out(partial(brute.lasso, penalty=0.5), x, y),
+        "linear": brute.held_out(brute.least_squares, x, y),
+        "tree": brute.held_out(partial(brute.tree, depth=2), x, y),
+    }
+    expected = [(model, len(y), close(-brute.mse(p, y))) for model, p in predictions.items()]
+    settings = ModelSettings(penalty=0.5, depth=2, n_trees=3, seed=7)
+    assert rows_of(forecasts.compare_models(awkward.spark, awkward.data_dir, settings)) == expected
+
+
+def test_the_tuned_winner_is_saved_and_forecasts_the_new_log(awkward, tmp_path):
+    spark, x, y = awkward.spark, awkward.x, awkward.y
+    log_path = replay.as_log_files(tables.raw_log(spark, awkward.data_dir))
+    history, grid = tables.web_requests(spark, awkward.data_dir), Grid([5000.0, 0.05], [2, 4], [10])
+    result = tune_and_deploy(history, log_path, str(tmp_path), grid).toPandas()
+
+    test_x, test_y = awkward.log_series().training()
+    fits = [brute.least_squares, *(partial(brute.lasso, penalty=p) for p in grid.penalties)]
+    fits += [partial(brute.tree, depth=depth) for depth in grid.depths]
+    for row, fit in zip(result.itertuples(), fits):
+        assert row.cv_mse == close(brute.mse(brute.held_out(fit, x, y, awkward.folds), y))
+        assert row.test_mse == close(brute.mse(fit(x, y)(test_x), test_y))
+    assert list(result.model) == ["linear", "lasso", "lasso", "tree", "tree", "forest"]
+    assert list(result.candidate[result.is_best]) == [best := result.cv_mse.idxmin()]
+    assert LoadModel.load(spark, str(tmp_path / "model")).candidate == grid.candidates[best]
+    written = pd.read_parquet(tmp_path / "forecasts")
+    assert brute.mse(written.prediction, written.next_rps) == close(result.test_mse[best])
+
+
 def test_four_models_on_blocks(case):
     def errors(fit):
         squares = (brute.held_out(fit, case.x, case.y, case.folds) - case.y) ** 2

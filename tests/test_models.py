@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from footfall.models import held_out_trees, linear, moments
+from footfall.models import linear, moments
 from footfall.models.forecast import LoadModel
 from footfall.models.held_out_linear import DOMINANT_LEVERAGE, HeldOutFits, leverages
 from footfall.models.moments import Moments
@@ -120,22 +120,6 @@ def test_saved_model_keeps_its_window_and_weights(spark, tmp_path):
     assert list(loaded.linear.weights) == list(weights)
 
 
-@pytest.mark.parametrize("node_limit", [1000, 60, 1], ids=["one task", "mixed", "all histograms"])
-def test_one_descent_equals_a_tree_without_each_row(spark, monkeypatch, node_limit):
-    monkeypatch.setattr(held_out_trees, "MAX_NODE_ROWS", node_limit)
-    chance = np.random.default_rng(1)
-    x = chance.integers(0, 200, (80, 3)).astype(float)
-    y = x[:, 0] * 3 + (x[:, 1] > 90) * 400 + chance.integers(0, 300, 80)
-    rows = literal_table(
-        spark,
-        [("tree", n, list(x[n]), y[n], 1.0) for n in range(len(y))],
-        "node STRING, id BIGINT, features ARRAY<DOUBLE>, label DOUBLE, weight DOUBLE",
-    )
-    answers = held_out_trees.predict_by_trees(rows, rows, 3).orderBy("id").collect()
-    expected = brute.held_out(partial(brute.tree, depth=3), x, y)
-    assert [answer.prediction for answer in answers] == approx(expected)
-
-
 def test_pause_mixture_matches_plain_expectation_maximisation(spark, data_root):
     seconds = pd.read_parquet(
         data_root / "sf0.01" / "web_requests.parquet", columns=["client_ip", "backend", "ts_sec"]
