@@ -68,7 +68,7 @@ def fit_ensemble(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boos
 
 
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """Each bin's upper edge, halfway between a quantile and the next value; the last is infinite."""
+    """Each bin's upper edge, halfway from a quantile to the next value; the last is infinite."""
     edges = np.full(n_bins, np.inf)
     if len(values):
         distinct = np.append(np.unique(values), np.inf)

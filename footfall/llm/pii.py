@@ -1,4 +1,4 @@
-"""Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), in plain Spark SQL.
+"""Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), in Spark SQL.
 
 The protected entities are the identifiers that :mod:`identifiers` finds. Masking one is not enough
 if a word beside it, such as a rare surname, gives it away. A term's *disclosure* of an entity is

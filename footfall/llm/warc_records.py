@@ -41,7 +41,9 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def build_record(page: Page, payload: bytes, digest: str, date: str, original: Page | None) -> bytes:
+def build_record(
+    page: Page, payload: bytes, digest: str, date: str, original: Page | None
+) -> bytes:
     """A response record, or a revisit record if an ``original`` page has the same payload."""
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _header("HTTP/1.1 200 OK", http) + (b"" if original else payload)
