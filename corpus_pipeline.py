@@ -32,7 +32,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Mask personal data and count ``n_chars`` anew. All rows stay, and null texts stay null."""
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
