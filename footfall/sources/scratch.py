@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -22,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="footfall-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
