@@ -13,7 +13,8 @@ from footfall.llm.pii import mask_personal_data
 from footfall.llm.quality import drop_low_quality
 from footfall.llm.queries import encoded_documents, quality_model
 from footfall.llm.tables import read_table
-from footfall.sources.scratch import stage
+from footfall.sources.formats import write_table
+from footfall.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, each written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, apply in STAGES:
+        # A stage's working tables go as soon as its result is written.
+        with scratch_scope():
+            docs = write_table(apply(spark, docs, sf_dir), f"{results}/{name}")
     return docs
