@@ -14,9 +14,8 @@ from footfall.llm.pii import sanitise
 from footfall.llm.quality import MIN_SCORE, fit_quality, quality_score
 from footfall.llm.tables import read_table
 from footfall.llm.token_files import read_tokens, write_tokens
-from footfall.llm.url_filter import ALLOW, BLOCK, LISTED_RULES, judge_urls
+from footfall.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules
 from footfall.llm.warc import read_records, write_archives
-from footfall.sources.formats import literal_table
 from footfall.sources.scratch import scratch_folder
 
 # The curated URL rules: host, path prefix and verdict.
@@ -36,7 +35,7 @@ END_OF_DOCUMENT = 2
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the curated rules, else by rules mined from their verdicts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, literal_table(spark, URL_RULES, LISTED_RULES)).drop("url")
+    return judge_urls(pages, listed_rules(spark, URL_RULES)).drop("url")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import or_empty, pack, unpack
@@ -19,7 +19,6 @@ from footfall.operators.joins import join_lookup
 from footfall.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
-LISTED_RULES = "host STRING, path STRING, verdict STRING"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -61,6 +60,13 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(of_part(1, "host"), of_part(2, "path"), of_part(3, "query")))
 
 
+def listed_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A short list of ``(host, path, verdict)`` as a table. Read a long one from a file instead."""
+    structs = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    fields = "ARRAY<STRUCT<host: STRING, path: STRING, verdict: STRING>>"
+    return spark.range(0, 1, numPartitions=1).select(F.inline(structs.cast(fields)))
+
+
 def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
     """``url, rule, verdict`` for each distinct URL that a listed rule fits.
 

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from footfall.llm.queries import URL_RULES, url_verdicts
-from footfall.llm.url_filter import LISTED_RULES, Mining, judge_urls, mine_rules, url_tokens
+from footfall.llm.url_filter import Mining, judge_urls, listed_rules, mine_rules, url_tokens
 from footfall.sources.formats import literal_table
 from tests.llm.corpus import assert_columns_kept, assert_native, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -53,7 +53,7 @@ def test_odd_urls_and_rules(spark):
     ]
     cases[-1] += (None, "allow")
     odd_rules = [("TIE.example", None, "allow"), ("tie.example", "", "block"), (None, "/", "block")]
-    listed = literal_table(spark, [*URL_RULES, *odd_rules], LISTED_RULES)
+    listed = listed_rules(spark, [*URL_RULES, *odd_rules])
     judged = judge_urls(pages(spark, [url for url, *_ in cases]), listed)
     assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == rows_of(cases)
     assert_columns_kept(judged)
@@ -85,7 +85,7 @@ def test_mined_rules_are_those_of_counting_all_subsets_and_judge_new_urls(spark)
     assert_same_rows([(sorted(row.tokens), *row[1:]) for row in mined.collect()], expected)
 
     new = ["https://free.other/bets/1", "https://free.other/tea", "https://unknown/"]
-    judged = judge_urls(pages(spark, new), literal_table(spark, [], LISTED_RULES), mined)
+    judged = judge_urls(pages(spark, new), listed_rules(spark, []), mined)
     found = sorted(judged.collect())
     assert [row.verdict for row in found] == ["block", "allow", "allow"]
     assert set(found[0].mined_rule.split()) == {"host:free", "path:bets"}
@@ -93,5 +93,5 @@ def test_mined_rules_are_those_of_counting_all_subsets_and_judge_new_urls(spark)
 
 
 def test_no_pages_give_no_verdicts(spark):
-    listed = literal_table(spark, URL_RULES, LISTED_RULES)
+    listed = listed_rules(spark, URL_RULES)
     assert judge_urls(pages(spark, []), listed).collect() == []
