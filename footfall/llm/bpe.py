@@ -35,6 +35,8 @@ _MODEL_OPTIONS = (
 )
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+_REMEMBERED_PIECES = 200_000
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the token ``ids`` of each row's whole ``text``. Null and empty texts have none.
@@ -99,7 +101,7 @@ class Codec:
 
         self._byte_level = spec["decoder"] is not None
         self._spellings = _spellings(vocabulary | self._added, self._byte_level)
-        self._pieces = PieceEncoder(self._encode_all, self._added)
+        self._pieces = PieceEncoder(self._encode_all, self._added, _REMEMBERED_PIECES)
 
     def encode(self, texts: pa.LargeStringArray) -> Ragged:
         """The ids of each text."""

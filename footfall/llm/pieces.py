@@ -15,8 +15,7 @@ from footfall.llm.ragged import Ragged, utf8_bytes
 # Token ids are little-endian 32-bit integers, in arrays and in their binary form alike.
 ID_TYPE = np.dtype("<i4")
 
-# A worker process remembers this many pieces of up to this many characters: about 100 MB.
-_REMEMBERED = 700_000
+# Longer pieces are rare, and are not remembered.
 _LONGEST_REMEMBERED = 24
 
 # Characters of each kind that tokenizers tell apart, and what may stand between two of them.
@@ -54,12 +53,16 @@ def cut_pieces(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndar
 class PieceEncoder:
     """Encodes blocks of texts, asking ``encode`` only for the pieces that it does not remember.
 
+    It remembers about ``capacity`` pieces, at some 200 bytes each.
+
     A tokenizer whose ids for a probe text change when that is cut, say because it adds a space in
     front or joins line breaks to punctuation, is given whole texts instead.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Ragged], added_tokens: Iterable[str]):
-        self._encode = encode
+    def __init__(
+        self, encode: Callable[[list[str]], Ragged], added_tokens: Iterable[str], capacity: int
+    ):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[str, bytes] = {}
         probe = "".join(map("".join, product(_PROBE_WORDS, _PROBE_GAPS, _PROBE_WORDS)))
         probe += "".join(f"a{token}a {token} a" for token in added_tokens)
@@ -77,9 +80,9 @@ class PieceEncoder:
         return Ragged(packed.values.view(ID_TYPE), packed.offsets[first_pieces] // ID_TYPE.itemsize)
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED:
+        if len(self._known) > self._capacity:
             # Frequent pieces are met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED // 2))
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         found = list(map(self._known.get, pieces))
         missing = [at for at, ids in enumerate(found) if ids is None]
         encoded = self._encode([pieces[at] for at in missing]).to_binary()

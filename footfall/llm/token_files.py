@@ -35,6 +35,7 @@ from footfall.sources.scratch import checkpoint, stage
 
 _FILE_INDEX = "doc_id BIGINT, position BIGINT, n_tokens BIGINT, part INT, file STRING"
 _PARTS_PER_BLOCK = 4096
+_REMEMBERED_PIECES = 700_000
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _library_encoder(definition: str) -> PieceEncoder:
         return Ragged(ids, offsets_of(list(map(len, rows))))
 
     added = tokenizer.get_added_tokens_decoder().values()
-    return PieceEncoder(encode, [token.content for token in added])
+    return PieceEncoder(encode, [token.content for token in added], _REMEMBERED_PIECES)
 
 
 def _write_file(
