@@ -2,13 +2,8 @@
 
 1. Documents with equal n-gram sets become one *node*, so copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
-3. Each candidate takes as its *home* the least label among its bucket mates, which gathers similar
-   nodes, and large homes are cut into *blocks* of bounded size.
-4. Two blocks whose homes share a bucket form a *tile*. A tile compares the full n-gram sets of its
-   nodes and returns only link counts and a spanning forest. Two nodes meet in at most one tile.
-
-So no pair ever becomes a row, and a bucket of any size is spread over many tasks without a cap.
-Exact link counts still take time quadratic in the number of *different* texts in a home.
+3. Candidates are verified on their full sets by :mod:`footfall.llm.links`, which lists no pairs.
+4. The links' connected components are the classes.
 """
 
 from dataclasses import dataclass
@@ -21,8 +16,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import pack, text_key, unpack
 from footfall.llm.components import connected_components
-from footfall.llm.minhash import Banding, jaccard_matrix, least_connected
-from footfall.llm.ragged import Ragged
+from footfall.llm.links import Workload, shared_buckets, verify_candidates
+from footfall.llm.minhash import Banding
 from footfall.llm.tasks import map_texts, struct_of
 from footfall.llm.words import ngram_sets, word_hashes
 from footfall.operators.joins import join_lookup
@@ -36,15 +31,14 @@ class Similarity:
     """Documents are linked if their sets of ``n`` lower-cased words in a row reach ``threshold``.
 
     A pair exactly at the threshold is found with chance ``recall``, and closer ones more surely;
-    no pair below it is ever linked. The block sizes bound a task's memory.
+    no pair below it is ever linked.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_nodes: int = 256
-    block_ngrams: int = 500_000
+    workload: Workload = Workload()
 
     @property
     def banding(self) -> Banding:
@@ -126,7 +120,9 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
         )
         .withColumns({"node": F.monotonically_increasing_id(), "label": F.xxhash64("set_key")})
     )
-    verified = stage(_verify(_tiles(docs, nodes, similarity), similarity.threshold))
+    entries = shared_buckets(nodes, similarity.workload)
+    sets = _candidate_sets(docs, nodes, entries, similarity.n)
+    verified = verify_candidates(entries, sets, similarity.threshold, similarity.workload)
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     members = stage(
         nodes.join(links, "node", "left")
@@ -146,44 +142,7 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
     return stage(join_lookup(members.drop("first", "n_copies"), stage(classes), ["component"]))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate with its n-grams, once for every tile ``(low, high)`` that it belongs to."""
-    entries = nodes.select("node", "label", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("label").alias("leader"), F.count("*").alias("n"))
-    shared = stage(buckets.where("n > 1"))
-    entries = stage(join_lookup(entries.drop("label"), shared, ["bucket"], weight="n"))
-    candidates = _assign_blocks(nodes, entries, similarity)
-
-    homes = entries.join(candidates, "node").select("bucket", "home", "n_blocks").distinct()
-    partners = (
-        join_lookup(entries.drop("leader"), stage(homes), ["bucket"])
-        .select("node", "home", "n_blocks")
-        .distinct()
-    )
-    partner = F.xxhash64("home", "part")
-    return (
-        _with_ngrams(docs, candidates, similarity.n)
-        .join(partners, "node")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
-        .select("low", "high", "block", "node", "n_copies", "ngrams")
-    )
-
-
-def _assign_blocks(nodes: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes in shared buckets, each with its ``home``, that home's ``n_blocks`` and its own."""
-    homes = entries.groupBy("node").agg(F.min("leader").alias("home"))
-    housed = stage(nodes.drop("buckets", "set_key").join(homes, "node"))
-    load = F.greatest(
-        F.count("*") / similarity.block_nodes, F.sum("n_ngrams") / similarity.block_ngrams
-    )
-    sizes = stage(housed.groupBy("home").agg(F.ceil(load).alias("n_blocks")))
-    block = F.xxhash64("home", F.pmod("label", "n_blocks")).alias("block")
-    sized = join_lookup(housed, sizes, ["home"])
-    return stage(sized.select("node", "first.*", "n_copies", "home", "n_blocks", block))
-
-
-def _with_ngrams(docs: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+def _candidate_sets(docs: DataFrame, nodes: DataFrame, entries: DataFrame, n: int) -> DataFrame:
     """Compute the candidates' sets again, which is cheaper than storing those of all documents."""
 
     def ngrams(texts: pa.Array) -> pa.Array:
@@ -191,26 +150,11 @@ def _with_ngrams(docs: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
         return sets.with_values(sets.values.view(np.int64)).to_lists()
 
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
-    carried = ["node", "block", "n_copies"]
-    return (
-        join_lookup(texts, candidates.select(*_ROW_KEY, *carried), _ROW_KEY)
+    carried = ["node", "label", "n_copies", "n_ngrams", "in_crowd"]
+    candidates = entries.groupBy("node").agg(F.max("in_crowd").alias("in_crowd"))
+    wanted = nodes.join(candidates, "node").select("first.doc_id", "first.text_key", *carried)
+    return stage(
+        join_lookup(texts, stage(wanted), _ROW_KEY)
         .dropDuplicates(["node"])
         .select(*carried, map_texts("text", ngrams, "ARRAY<BIGINT>").alias("ngrams"))
     )
-
-
-def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each node with links in a tile: their number, and the least node that they lead to."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        node, block, n_copies = (tile[name].to_numpy() for name in ("node", "block", "n_copies"))
-        linked = jaccard_matrix(Ragged.from_lists(tile["ngrams"].combine_chunks())) >= threshold
-        np.fill_diagonal(linked, False)
-        if tile["low"][0] != tile["high"][0]:
-            linked &= block[:, None] != block
-        found = {"node": node, "root": node[least_connected(linked)], "n_links": linked @ n_copies}
-        return pa.table(found).filter(linked.any(axis=1))
-
-    schema = "node BIGINT, root BIGINT, n_links BIGINT"
-    return tiles.groupBy("low", "high").applyInArrow(compare, schema)

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from footfall.llm import links
 from footfall.llm.components import connected_components
 from footfall.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from footfall.llm.links import Workload
 from footfall.llm.minhash import Banding
 from footfall.llm.queries import near_duplicate_classes
 from footfall.llm.ragged import Ragged
@@ -14,6 +17,9 @@ from footfall.sources.formats import literal_table
 from tests.llm.corpus import ODD_DOCUMENTS, assert_columns_kept, documents, prose, sample_rows
 from tests.support import rows_of
 
+# Lets some hundred documents take the paths of millions.
+SMALL_BLOCKS = Similarity(workload=Workload(crowd=4, block_nodes=8))
+
 
 def compare_all_pairs(rows: list[tuple]) -> list[tuple]:
     """``doc_id, class_id, class_size, n_links``, from the n-grams themselves."""
@@ -56,8 +62,18 @@ def test_large_groups_chains_and_odd_rows_lose_no_link_in_small_blocks(spark):
     at_and_below_the_threshold = [" ".join(edge), " ".join(edge[:84]), " ".join(edge[21:])]
     rows = [*enumerate(crowd + chain + at_and_below_the_threshold), *ODD_DOCUMENTS, (None, base)]
 
-    found = jaccard_join(documents(spark, rows), Similarity(block_nodes=8))
+    assert rows_of(jaccard_join(documents(spark, rows), SMALL_BLOCKS)) == compare_all_pairs(rows)
+
+
+def test_crowds_of_near_copies_or_of_boilerplate_need_hardly_any_tile(spark):
+    base, boilerplate = prose(150, seed=5), prose(120, seed=6)
+    near_copies = [variant(base, 1, seed) for seed in range(300)] + [variant(base, 1, 0)]
+    padded = [f"{boilerplate} {prose(40, seed)}" for seed in range(100, 600)]
+    rows = list(enumerate([*near_copies, *padded, f"{padded[0]} more"]))
+    with patch.object(links, "_compare", wraps=links._compare) as compare:
+        found = jaccard_join(documents(spark, rows), SMALL_BLOCKS)
     assert rows_of(found) == compare_all_pairs(rows)
+    assert compare.call_args.args[0].count() < len(rows)
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
