@@ -120,7 +120,7 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
         )
         .withColumns({"node": F.monotonically_increasing_id(), "label": F.xxhash64("set_key")})
     )
-    entries = shared_buckets(nodes, similarity.workload)
+    entries = shared_buckets(nodes)
     sets = _candidate_sets(docs, nodes, entries, similarity.n)
     verified = verify_candidates(entries, sets, similarity.threshold, similarity.workload)
     links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -150,9 +150,9 @@ def _candidate_sets(docs: DataFrame, nodes: DataFrame, entries: DataFrame, n: in
         return sets.with_values(sets.values.view(np.int64)).to_lists()
 
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
-    carried = ["node", "label", "n_copies", "n_ngrams", "in_crowd"]
-    candidates = entries.groupBy("node").agg(F.max("in_crowd").alias("in_crowd"))
-    wanted = nodes.join(candidates, "node").select("first.doc_id", "first.text_key", *carried)
+    carried = ["node", "label", "n_copies", "n_ngrams"]
+    candidates = nodes.join(entries.select("node").distinct(), "node")
+    wanted = candidates.select("first.doc_id", "first.text_key", *carried)
     return stage(
         join_lookup(texts, stage(wanted), _ROW_KEY)
         .dropDuplicates(["node"])

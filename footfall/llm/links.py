@@ -8,7 +8,7 @@ nodes meet in at most one tile, so a bucket of any size is spread over many task
 Tiles alone are quadratic in a crowded bucket, so two exact arguments first settle most of a crowd:
 
 * Texts that only share boilerplate have too many n-grams of their own to reach the threshold with
-  anyone in a crowd. They leave the crowded buckets.
+  any other candidate. They leave their buckets.
 * Near copies lie close to the *centre* of their home, the n-grams that most of it has. Jaccard
   distance is a metric, so those within half the allowed distance of it, the *core*, are all linked.
 """
@@ -30,18 +30,18 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class Workload:
-    """When a bucket is a crowd, and what a block may hold, which bounds a task's memory."""
+    """The nodes that make a home a crowd, and what a block, and so a task, may hold."""
 
     crowd: int = 64
     block_nodes: int = 256
     block_ngrams: int = 500_000
 
 
-def shared_buckets(nodes: DataFrame, workload: Workload) -> DataFrame:
-    """``node, bucket, leader, in_crowd`` for each of a node's ``buckets`` that another one has."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``node, bucket, leader`` for each of a node's ``buckets`` that another one has."""
     entries = nodes.select("node", "label", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("label").alias("leader"), F.count("*").alias("n"))
-    shared = stage(buckets.where("n > 1").withColumn("in_crowd", F.col("n") > workload.crowd))
+    shared = stage(buckets.where("n > 1"))
     return stage(join_lookup(entries.drop("label"), shared, ["bucket"], weight="n"))
 
 
@@ -51,47 +51,38 @@ def verify_candidates(
     """Rows of ``node, root, n_links``: a node's links add up, and its roots span its class.
 
     ``entries`` are :func:`shared_buckets`, and ``sets`` has their nodes' ``label``, ``n_copies``,
-    ``ngrams`` and ``n_ngrams``, and whether any of their buckets is ``in_crowd``.
+    ``ngrams`` and ``n_ngrams``.
     """
-    entries = _without_loners(entries, sets.where("in_crowd"), threshold)
+    entries = _without_loners(entries, sets, threshold)
     placed = _assign_blocks(entries, sets, threshold, workload)
     within_cores = placed.where("in_core").selectExpr("node", "root", "n_in_home - n_copies")
     return stage(_compare(_tiles(entries, sets, placed), threshold).union(within_cores))
 
 
-def _without_loners(entries: DataFrame, crowd: DataFrame, threshold: float) -> DataFrame:
-    size = F.col("size")
-    loners = (
-        crowd.select("node", F.size("ngrams").alias("size"), F.explode("ngrams").alias("ngram"))
+def _without_loners(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Drop the nodes that share too few of their n-grams with all other candidates together."""
+    n_own = (
+        sets.select("node", F.explode("ngrams").alias("ngram"))
         .groupBy("ngram")
-        .agg(F.min("node").alias("loner"), F.min(size).alias("size"), F.count("*").alias("n"))
+        .agg(F.min("node").alias("node"), F.count("*").alias("n"))
         .where("n = 1")
-        .groupBy("loner", "size")
+        .groupBy("node")
         .count()
-        .where((size - F.col("count")) / size < threshold)
     )
-    leaves = (F.col("node") == F.col("loner")) & F.col("in_crowd")
-    return stage(entries.join(loners, leaves, "left_anti"))
+    shared = (F.col("n_ngrams") - F.col("count")) / F.col("n_ngrams")
+    loners = n_own.join(sets, "node").where(shared < threshold)
+    return stage(entries.join(loners, "node", "left_anti"))
 
 
 def _assign_blocks(
     entries: DataFrame, sets: DataFrame, threshold: float, workload: Workload
 ) -> DataFrame:
     """Each candidate's ``home`` and ``block``, with that home's size. A core is a home apart."""
-    homes = stage(entries.groupBy("node").agg(F.min("leader").alias("home")))
-    cores = _cores(sets.where("in_crowd").join(homes, "node"), threshold)
-    housed = stage(
-        sets.join(homes, "node")
-        .join(cores, "node", "left")
-        .select(
-            "node",
-            "label",
-            "n_copies",
-            "n_ngrams",
-            F.coalesce("core", "home").alias("home"),
-            F.isnotnull("core").alias("in_core"),
-        )
-    )
+    homes = entries.groupBy("node").agg(F.min("leader").alias("home"))
+    homes = stage(homes.join(sets.drop("ngrams"), "node"))
+    in_cores = {"home": F.coalesce("core", "home"), "in_core": F.isnotnull("core")}
+    cores = _cores(homes, sets, threshold, workload.crowd)
+    housed = stage(homes.join(cores, "node", "left").withColumns(in_cores))
     loads = F.count("*") / workload.block_nodes, F.sum("n_ngrams") / workload.block_ngrams
     sizes = housed.groupBy("home").agg(
         F.ceil(F.greatest(*loads)).alias("n_blocks"),
@@ -102,17 +93,23 @@ def _assign_blocks(
     return stage(join_lookup(housed, stage(sizes), ["home"]).withColumn("block", block))
 
 
-def _cores(crowd: DataFrame, threshold: float) -> DataFrame:
-    """The nodes close to their home's centre, each with a name for that ``core``."""
+def _cores(homes: DataFrame, sets: DataFrame, threshold: float, min_nodes: int) -> DataFrame:
+    """The nodes close to a crowded home's centre, each with a name for that ``core``.
+
+    The links are the same whatever set is the centre, so about ``min_nodes`` nodes vote on it.
+    """
+
+    def majority(voters: pa.Table) -> pa.Table:
+        ngrams, votes = np.unique(voters["ngrams"].combine_chunks().flatten(), return_counts=True)
+        return pa.table({"home": voters["home"][:1], "centre": [ngrams[2 * votes > len(voters)]]})
+
+    crowded = stage(homes.groupBy("home").count().where(F.col("count") >= min_nodes))
+    members = stage(join_lookup(homes.select("node", "home"), crowded, ["home"]))
+    crowd = join_lookup(sets, members, ["node"])
     centres = stage(
-        crowd.select("home", F.explode("ngrams").alias("ngram"))
-        .groupBy("home", "ngram")
-        .count()
-        .where("count > 1")
-        .join(crowd.groupBy("home").agg(F.count("*").alias("n")), "home")
-        .where("2 * count > n")
+        crowd.where(F.pmod("label", "count") < min_nodes)
         .groupBy("home")
-        .agg(F.collect_list("ngram").alias("centre"))
+        .applyInArrow(majority, "home BIGINT, centre ARRAY<BIGINT>")
     )
     closeness = F.expr("size(array_intersect(ngrams, centre)) / size(array_union(ngrams, centre))")
     close = join_lookup(crowd, centres, ["home"]).where(closeness > (1 + threshold) / 2 + _ROUNDING)
