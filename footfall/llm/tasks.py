@@ -17,6 +17,8 @@ T = TypeVar("T")
 # Working arrays take some tens of bytes per byte of text, so batches are worked off in blocks.
 BLOCK_SIZE = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def block_slices(sizes: np.ndarray) -> list[slice]:
     """Cut rows into runs whose sizes add up to about ``BLOCK_SIZE``. No row is cut."""
@@ -33,7 +35,14 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
 def map_texts(
     text: Column | str, compute: Callable[[pa.LargeStringArray], pa.Array], returns: str
 ) -> Column:
-    """A column of type ``returns``, of which ``compute`` makes one value per text of a block."""
+    """A column of type ``returns``, of which ``compute`` makes one value per text of a block.
+
+    Spark holds several copies of each Arrow batch outside its heap. So unless the session has a
+    batch size of its own, it is given one of a few blocks.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * BLOCK_SIZE)
 
     @F.arrow_udf(returns)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
