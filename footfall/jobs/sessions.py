@@ -41,6 +41,14 @@ class SessionUpdate(NamedTuple):
     changes: dict[str, Change]
 
 
+class _Reach(NamedTuple):
+    """The partitions and witness cells of the sessions that change, and whether any are joined."""
+
+    days: Sequence[str] = ()
+    cells: Sequence[int] = ()
+    joins_sessions: bool = False
+
+
 def report_sessions(
     spark: SparkSession, log_path: str, output: str, gap: int = SESSION_GAP
 ) -> DataFrame:
@@ -105,17 +113,17 @@ def session_update(
         stored = store.read(SESSIONS)
     earliest, newest = _time_bounds(arrived, stored)
 
-    changed, superseded, days, cells = arrived.withColumn("n_stored", F.lit(0)), stored, [], []
+    changed, superseded, reach = arrived.withColumn("n_stored", F.lit(0)), stored, _Reach()
     if SESSIONS in store:
         reachable = stored.where(is_open_or_from(_PARTITION, earliest - gap))
         changed, superseded = session_merge.find_changes(reachable, arrived, gap, measures)
-        days, cells = _places_of(superseded)
+        reach = _reach(changed, superseded)
 
     changes = {}
     if "url_hits" in measures:
-        changed, changes[WITNESSES] = _count_hits(store, changed, delivery, cells, gap)
+        changed, changes[WITNESSES] = _count_hits(store, changed, delivery, reach, gap)
 
-    rewritten = [OPEN, *days]
+    rewritten = [OPEN, *reach.days]
     kept = stored.where(F.col(_PARTITION).isin(rewritten))
     kept = kept.join(superseded, list(SESSION_ID), "left_anti")
     frontier = newest - _USUAL_LATENESS if frontier is None else frontier
@@ -133,23 +141,25 @@ def _time_bounds(arrived: DataFrame, stored: DataFrame) -> tuple[int, int]:
     return newest if earliest is None else earliest, newest
 
 
-def _places_of(sessions: DataFrame) -> tuple[list[str], list[int]]:
-    """The partitions of some stored sessions, and the cells of their witnesses."""
+def _reach(changed: DataFrame, superseded: DataFrame) -> _Reach:
     cells = F.explode(F.sequence(_cell("start_sec"), _cell("end_sec"), F.lit(DAY)))
-    places = sessions.select(_PARTITION, cells.alias("cell"))
-    return places.agg(F.collect_set(_PARTITION), F.collect_set("cell")).first()
+    places = superseded.select(_PARTITION, cells.alias("cell"))
+    both = places.unionByName(changed.select("n_stored"), allowMissingColumns=True)
+    joins_sessions = F.count_if(F.col("n_stored") > 1) > 0
+    return _Reach(*both.agg(*map(F.collect_set, places.columns), joins_sessions).first())
 
 
 def _count_hits(
-    store: TableStore, changed: DataFrame, delivery: DataFrame, cells: Sequence[int], gap: int
+    store: TableStore, changed: DataFrame, delivery: DataFrame, reach: _Reach, gap: int
 ) -> tuple[DataFrame, Append]:
     """The changed sessions with their new hits, and the witnesses to add."""
     pages = session_merge.delivered_pages(changed, delivery, gap)
-    if cells:
+    if cells := reach.cells:
         in_reach = (F.col("day") > min(cells) - DAY) & F.col("cell").isin(cells)
         witnesses = store.read(WITNESSES).where(in_reach).select(*WITNESS)
         pages = session_merge.without_witness(pages, witnesses)
-        changed = session_merge.recount_joined(changed, witnesses)
+        if reach.joins_sessions:
+            changed = session_merge.recount_joined(changed, witnesses)
     pages = stage(pages)
     places = {"day": floor_to("ts_sec", DAY), "cell": _cell("ts_sec")}
     placed = pages.select(*WITNESS).withColumns(places).sortWithinPartitions(*places)
