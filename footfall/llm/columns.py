@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The byte order mark of UTF-32. A decoder drops the first one, which must not be a text's own.
+_UTF32_MARK = b"\x00\x00\xfe\xff"
+
 
 def or_empty(text: Column | str) -> Column:
     """A text, with the empty one in place of null."""
@@ -24,6 +27,48 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of some numbers combined with all before it. Combining with 0 must change nothing.
+
+    Appending to an array would copy it at every step, so each of about log(n) passes doubles the
+    stretch that is combined instead (Hillis and Steele, 1986).
+    """
+
+    def widen(so_far: Column, step: Column) -> Column:
+        def with_earlier(number: Column, at: Column) -> Column:
+            return combine(number, F.coalesce(F.get(so_far, at - step), F.lit(0)))
+
+        return F.transform(so_far, with_earlier)
+
+    return let(numbers, lambda bound: F.aggregate(_doubling_steps(bound), bound, widen))
+
+
+def in_sorted(ascending: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    n_below = F.aggregate(F.reverse(_doubling_steps(ascending)), F.lit(0), advance)
+    return F.coalesce(F.get(ascending, n_below) == value, F.lit(False))
+
+
+def substrings(text: Column | str, ranges: Column | str) -> Column:
+    """The text under each of some ranges of code points, from ``start`` up to ``end``.
+
+    ``substring`` would walk the text from its beginning for each range; in UTF-32 none has to.
+    """
+
+    def cut(encoded: Column, start: Column, end: Column) -> Column:
+        piece = F.substring(encoded, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32")
+
+    def cut_all(encoded: Column) -> Column:
+        return F.transform(ranges, lambda one: cut(encoded, one["start"], one["end"]))
+
+    return let(F.encode(text, "UTF-32"), cut_all)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Put a caller's columns away in one struct, where no working column can clash with them."""
     columns = [column.alias(name) for name, column in working.items()]
@@ -36,3 +81,9 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     for name, column in results.items():
         row = row.withField(name, column)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def _doubling_steps(array: Column) -> Column:
+    """1, 2, 4 and so on, until they add up to an array's size or more."""
+    powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(array), F.lit(1)) + 0.5).cast("int"))
+    return F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))

@@ -1,7 +1,8 @@
 """Column expressions that find e-mail and IP addresses, card and phone numbers, and mask them.
 
 A *span* has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the ``value`` that
-stands there, and the ``mask`` to show instead.
+stands there, and the ``mask`` to show instead. No step compares each span of a text with each other
+one, so an address list costs about as much per identifier as a letter does.
 """
 
 from collections.abc import Callable
@@ -10,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.llm.columns import let, running, substrings
+
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, value: STRING, mask: STRING>>"
 
 
@@ -85,21 +88,38 @@ def identity(span: Column) -> Column:
 def find_spans(text: Column, kind: str, pattern: str, mask: Callable[[Column], Column]) -> Column:
     """A span for each match of a pattern in a non-null text to which ``mask`` gives a value."""
 
-    def as_step(gap: Column, value: Column) -> Column:
-        return F.struct(F.length(gap).alias("gap"), value.alias("value"), mask(value).alias("mask"))
+    def stride(gap: Column, value: Column) -> Column:
+        return F.length(gap) + F.length(value)
+
+    def as_span(value: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind), end - F.length(value), end, value, mask(value))
+
+    def placed(matches: Column) -> Column:
+        ends = running(F.zip_with(F.split(text, pattern), matches, stride), lambda a, b: a + b)
+        spans = F.zip_with(matches, ends, as_span).cast(_SPANS)
+        has_any = F.exists(matches, lambda value: mask(value).isNotNull())
+        return F.when(has_any, spans).otherwise(no_spans())
+
+    spans = let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+    return F.filter(spans, lambda span: span["mask"].isNotNull())
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the ``others``, in the order of their ends."""
 
-    def advance(so_far: Column, step: Column) -> Column:
-        start = so_far["at"] + step["gap"]
-        end = start + F.length(step["value"])
-        span = F.array(F.struct(F.lit(kind), start, end, step["value"], step["mask"])).cast(_SPANS)
-        spans = F.when(step["mask"].isNull(), so_far["spans"])
-        spans = spans.otherwise(F.concat(so_far["spans"], span))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def event(at: Column, reach: Column, span: Column) -> Column:
+        return F.struct(at.alias("at"), reach.alias("reach"), span.alias("span"))
 
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    steps = F.zip_with(F.split(text, pattern), matches, as_step)
-    nothing = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-    return F.aggregate(steps, nothing, advance, lambda found: found["spans"])
+    def if_unreached(span: Column, reach: Column) -> Column:
+        return F.when(reach <= span["start"], span)
+
+    def sweep(events: Column) -> Column:
+        return F.zip_with(events["span"], running(events["reach"], F.greatest), if_unreached)
+
+    # A span is apart if all others that start before its end reach no further than its start.
+    ends = F.transform(spans, lambda span: event(span["end"], F.lit(0), span))
+    starts = F.transform(others, lambda other: event(other["start"], other["end"], other))
+    return F.array_compact(let(F.sort_array(F.concat(ends, starts)), sweep))
 
 
 def apply_masks(text: Column, spans: Column) -> Column:
@@ -108,15 +128,19 @@ def apply_masks(text: Column, spans: Column) -> Column:
     def in_reading_order(span: Column) -> Column:
         return F.struct(span["start"], -span["end"], span.alias("span"))
 
-    def advance(so_far: Column, entry: Column) -> Column:
-        span, at = entry["span"], so_far["at"]
-        piece = F.concat(F.substring(text, at + 1, span["start"] - at), span["mask"])
-        masked = F.concat(so_far["text"], F.when(span["start"] >= at, piece).otherwise(""))
-        return F.struct(F.greatest(at, span["end"]).alias("at"), masked.alias("text"))
-
-    return F.aggregate(
-        F.sort_array(F.transform(spans, in_reading_order)),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        advance,
-        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)),
-    )
+    def gap_before(span: Column, reach: Column) -> Column:
+        end = F.coalesce(span["start"], F.length(text))
+        gap = F.struct(reach.alias("start"), end.alias("end"), span["mask"].alias("mask"))
+        return F.when(reach <= end, gap)
+
+    def gaps_between(ordered: Column) -> Column:
+        # There is one more reach than there are spans, for the rest of the text.
+        reaches = F.concat(F.array(F.lit(0)), running(ordered["end"], F.greatest))
+        return F.array_compact(F.zip_with(ordered, reaches, gap_before))
+
+    def joined(gaps: Column) -> Column:
+        pieces = F.zip_with(substrings(text, gaps), gaps["mask"], lambda a, b: F.array(a, b))
+        return F.array_join(F.flatten(pieces), "")
+
+    ordered = F.sort_array(F.transform(spans, in_reading_order))["span"]
+    return F.when(F.size(spans) > 0, let(let(ordered, gaps_between), joined)).otherwise(text)

@@ -15,8 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import pack, text_key, unpack
-from footfall.llm.identifiers import apply_masks, find_spans, identifier_spans, identity, no_spans
+from footfall.llm.columns import in_sorted, let, pack, text_key, unpack
+from footfall.llm.identifiers import (
+    apart_from,
+    apply_masks,
+    find_spans,
+    identifier_spans,
+    identity,
+    no_spans,
+)
 from footfall.operators.joins import join_lookup
 from footfall.sources.scratch import stage
 
@@ -64,15 +71,14 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
             .when(word.rlike(r"^\p{Lu}"), "[NAME]")
             .otherwise("[WORD]")
         )
-        masks = F.when(F.array_contains("to_remove", F.lower(word)), "[REMOVED]")
-        return masks.when(F.array_contains("to_generalise", F.lower(word)), generalised)
 
-    def is_apart(term: Column) -> Column:
-        return F.forall(
-            "found", lambda other: (other["end"] <= term["start"]) | (other["start"] >= term["end"])
-        )
+        def of_term(term: Column) -> Column:
+            masks = F.when(in_sorted(F.col("to_remove"), term), "[REMOVED]")
+            return masks.when(in_sorted(F.col("to_generalise"), term), generalised)
+
+        return let(F.lower(word), of_term)
 
-    terms = F.filter(find_spans(F.col("text"), "term", _TERM, mask), is_apart)
+    terms = apart_from(find_spans(F.col("text"), "term", _TERM, mask), F.col("found"))
     terms = F.when(F.col("to_remove").isNotNull(), terms).otherwise(no_spans())
     rows = pack(docs, text=F.col("text"), text_key=text_key())
     return (
@@ -83,7 +89,7 @@ def _with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
 
 
 def _risky_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each distinct text that has some, the terms ``to_remove`` and ``to_generalise``."""
+    """For each distinct text with some, the sorted terms ``to_remove`` and ``to_generalise``."""
     holders = _holders(texts)
     mentions = stage(_cohorts(holders, disclosure.min_texts).join(holders, "text_key"))
     meetings = mentions.withColumn("term", F.explode("terms"))
@@ -109,8 +115,8 @@ def _risky_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
         join_lookup(meetings.select("text_key", "cohort", "term"), risky, ["cohort", "term"])
         .groupBy("text_key")
         .agg(
-            F.collect_set(F.when(goes, F.col("term"))).alias("to_remove"),
-            F.collect_set(F.when(~goes, F.col("term"))).alias("to_generalise"),
+            F.sort_array(F.collect_set(F.when(goes, F.col("term")))).alias("to_remove"),
+            F.sort_array(F.collect_set(F.when(~goes, F.col("term")))).alias("to_generalise"),
         )
     )
 

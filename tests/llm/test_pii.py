@@ -143,6 +143,15 @@ def test_odd_rows_stay_as_they_are_and_overlapping_spans_are_masked_whole(spark)
     assert_columns_kept(masked)
 
 
+def test_long_address_lists_are_masked_whole_with_the_names_that_disclose_them(spark):
+    n_entries = 20_000
+    entries = "".join(f"Zoë{n} <z{n}@host.example>\ufeff, " for n in range(n_entries))
+    texts = [f"{entries}list {word}" for word in ("one", "two", "three")] + ["a list"] * 20
+    masked = mask_personal_data(stage(documents(spark, enumerate(texts))))
+    expected = [text.replace(entries, "[REMOVED] <[EMAIL]>\ufeff, " * n_entries) for text in texts]
+    assert rows_of(masked.select("doc_id", "text")) == rows_of(enumerate(expected))
+
+
 def test_an_entity_of_every_document_is_disclosed_by_no_term(spark):
     docs = documents(spark, [(n, f"Name a@b.example w{n}") for n in range(3)])
     assert [row.sanitised for row in sorted(sanitise(docs).collect())] == [
