@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import or_empty
+from footfall.llm.columns import or_empty, substrings
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 
@@ -109,9 +109,4 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def loss_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     """The unescaped text under each span of a loss mask."""
-
-    def under(span: Column) -> Column:
-        start, length = span["start"].cast("int"), (span["end"] - span["start"]).cast("int")
-        return unescape(F.substring(formatted, start + 1, length))
-
-    return F.transform(loss_spans, under)
+    return F.transform(substrings(formatted, loss_spans), unescape)
