@@ -6,8 +6,9 @@ and fit a URL that has all their tokens. Both are matched by equi-joins, so eith
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -25,19 +26,20 @@ _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 @dataclass(frozen=True)
 class Mining:
-    """What a mined rule must reach, and the bounds on the model.
+    """What a mined rule must be like, and how the search for it is shared out.
 
-    A rule holds for ``min_support`` of the labelled URLs and at least ``min_count`` of them, and is
-    right in ``min_confidence`` of those that it fits. FP-growth lists every subset of a frequent
-    URL's tokens, so rules are made of the ``vocabulary`` tokens that say most about the label, of
-    which one URL contributes its best ``max_tokens``. Every labelled URL is counted.
+    A rule has up to ``max_length`` tokens. It holds for ``min_support`` of the labelled URLs and at
+    least ``min_count`` of them, and is right in ``min_confidence`` of those that it fits.
+
+    FP-growth lists subsets of every length, so URLs with more than ``tree_depth`` frequent tokens
+    are searched one length at a time instead. That changes the cost and never the rules.
     """
 
     min_support: float = 0.005
     min_count: int = 5
     min_confidence: float = 0.9
-    vocabulary: int = 2000
-    max_tokens: int = 12
+    max_length: int = 4
+    tree_depth: int = 12
 
 
 def url_host(url: Column | str) -> Column:
@@ -105,40 +107,33 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule is left out if it is as confident with one token less. Its tokens come rarest first.
     Rows without a known verdict are ignored, repeated ones all count, and no rows give no rules.
+    A token of every labelled URL is in no rule. Confidence and support are exact.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    baskets = stage(known.select(url_tokens("url").alias("tokens"), "verdict"))
-    n_blocked = F.count_if(F.col("verdict") == BLOCK)
-    total, blocked = baskets.agg(F.greatest(F.count("*"), F.lit(1)), n_blocked).first()
+    urls = stage(known.select(url_tokens("url").alias("basket"), "verdict"))
+    total = max(urls.count(), 1)
     min_count = max(mining.min_count, math.ceil(mining.min_support * total))
 
-    # Chi-squared of token against verdict, but for a constant factor.
-    n = F.count("*")
-    strength = F.try_divide(F.pow(n_blocked - n * (blocked / total), 2), n * (1 - n / total))
-    vocabulary = (
-        baskets.select(F.explode("tokens").alias("token"), "verdict")
-        .groupBy("token")
-        .agg(n.alias("n"), strength.alias("strength"))
-        .where(F.col("n").between(min_count, total - 1))
-        .orderBy(F.desc("strength"), "token")
-        .limit(mining.vocabulary)
-        .collect()
-    )
-    best_first = _token_array([row.token for row in vocabulary])
-    rarest_first = _token_array([row.token for row in sorted(vocabulary, key=lambda row: row.n)])
-
-    items = F.slice(F.array_intersect(best_first, "tokens"), 1, mining.max_tokens)
-    miner = FPGrowth(
-        minSupport=min((min_count - 0.5) / total, 1.0), minConfidence=mining.min_confidence
+    frequent = _frequent_tokens(urls, min_count, total - 1)
+    baskets = stage(urls.withColumn("basket", F.array_intersect(frequent, "basket")))
+    by_verdict = (F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK))
+    tallies = stage(baskets.groupBy("basket").agg(*by_verdict))
+
+    is_wide = F.size("basket") > mining.tree_depth
+    mined = _fp_growth(baskets.where(~is_wide), min_count, mining)
+    candidates = reduce(
+        DataFrame.union,
+        _grow_by_length(tallies.where(is_wide), tallies, min_count, mining.max_length),
+        mined.select(F.array_intersect(frequent, "tokens").alias("tokens")),
     )
-    model = miner.fit(baskets.select(F.concat(items, F.array("verdict")).alias("items")))
-    rules = model.associationRules.select(
-        F.array_intersect(rarest_first, "antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
+    rules = (
+        _counted(candidates.distinct(), tallies)
+        .unpivot(["tokens", "n"], [ALLOW, BLOCK], "verdict", "n_right")
+        .withColumn("confidence", F.col("n_right") / F.col("n"))
+        .where((F.col("n_right") >= min_count) & (F.col("confidence") >= mining.min_confidence))
+        .select("tokens", "verdict", "confidence", (F.col("n_right") / total).alias("support"))
     )
-    return stage(_without_redundant(stage(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))))
+    return stage(_without_redundant(stage(rules)))
 
 
 def judge_urls(
@@ -168,25 +163,96 @@ def judge_urls(
 
 
 def _mined_verdicts(pages: DataFrame, mined: DataFrame) -> DataFrame:
-    """The best rule for each distinct URL, through an index from rarest token to rules."""
-    rule = F.struct("confidence", "support", "verdict", "tokens").alias("rule")
-    index = stage(mined.select(F.get("tokens", 0).alias("token"), rule))
-    urls = pages.select("url", url_tokens("url").alias("tokens"))
+    """The best rule for each distinct URL."""
+    rule = F.struct("confidence", "support", "verdict", "tokens")
+    urls = pages.select("url", url_tokens("url").alias("basket"))
+    fitting = _fitting(urls, mined.select("tokens", rule.alias("rule")))
+    return fitting.groupBy("url").agg(F.max("rule").alias("guess"))
+
+
+def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``basket`` with the rules whose ``tokens`` it has, by an index of their rarest ones."""
+    index = stage(rules.withColumn("token", F.get("tokens", 0)))
+    pairs = join_lookup(baskets.withColumn("token", F.explode("basket")), index, ["token"])
+    return pairs.where(F.size(F.array_except("tokens", "basket")) == 0).drop("token")
+
+
+def _frequent_tokens(urls: DataFrame, least: int, most: int) -> Column:
+    """A constant array of the tokens that so many URLs have, rarest first.
+
+    There are no more of them than a URL's mean number of tokens divided by the least support.
+    """
+    counts = urls.select(F.explode("basket").alias("token")).groupBy("token").count()
+    frequent = counts.where(F.col("count").between(least, most)).select("count", "token").collect()
+    return F.split(F.lit(" ".join(token for _, token in sorted(frequent))), " ")
+
+
+def _fp_growth(baskets: DataFrame, min_count: int, mining: Mining) -> DataFrame:
+    """The ``tokens`` of the rules that are frequent and confident among some baskets."""
+    min_support = min((min_count - 0.5) / max(baskets.count(), 1), 1.0)
+    miner = FPGrowth(minSupport=min_support, minConfidence=mining.min_confidence)
+    model = miner.fit(baskets.select(F.concat("basket", F.array("verdict")).alias("items")))
     return (
-        join_lookup(urls.withColumn("token", F.explode("tokens")), index, ["token"])
-        .where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
-        .groupBy("url")
-        .agg(F.max("rule").alias("guess"))
+        model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
+        .select(F.col("antecedent").alias("tokens"))
+        .where(F.size("tokens") <= mining.max_length)
     )
 
 
+def _grow_by_length(
+    wide: DataFrame, tallies: DataFrame, min_count: int, max_length: int
+) -> Iterator[DataFrame]:
+    """For each length, the combinations of ``tokens`` in the ``wide`` baskets that may be rules.
+
+    One that is rare, fits the same URLs as a part of it or has a single verdict is not extended,
+    since every rule that contains it would be rare or redundant.
+    """
+    singles = wide.select(F.explode("basket").alias("token")).distinct()
+    tried = singles.select(F.array("token").alias("tokens"), F.lit(math.inf).alias("n_of_parts"))
+    last = F.array_position("basket", F.element_at("tokens", -1)).cast("int")
+    later = F.slice("basket", last + 1, F.size("basket"))
+    for _ in range(max_length):
+        if (tried := stage(tried)).isEmpty():
+            return
+        frequent = _counted(tried, tallies).where(F.greatest(ALLOW, BLOCK) >= min_count)
+        found = stage(frequent.where("n < n_of_parts"))
+        yield found.select("tokens")
+
+        undecided = found.where(F.least(ALLOW, BLOCK) > 0).select("tokens", "n")
+        tried = (
+            _fitting(wide, undecided)
+            .withColumn("token", F.explode(later))
+            .select(F.array_append("tokens", F.col("token")).alias("tokens"))
+            .distinct()
+            .withColumn("fewer", F.explode(_one_less()))
+            .join(undecided.toDF("fewer", "n"), "fewer")
+            .groupBy("tokens")
+            .agg(F.min("n").alias("n_of_parts"), F.count("*").alias("n_parts"))
+            .where(F.col("n_parts") == F.size("tokens"))
+            .drop("n_parts")
+        )
+
+
+def _counted(combinations: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add how many URLs of each verdict, and ``n`` in all, have a row's ``tokens``."""
+    return (
+        _fitting(tallies, combinations)
+        .groupBy(*combinations.columns)
+        .agg(*(F.sum(name).alias(name) for name in (ALLOW, BLOCK)))
+        .withColumn("n", F.col(ALLOW) + F.col(BLOCK))
+    )
+
+
+def _one_less() -> Column:
+    return F.transform("tokens", lambda token: F.array_remove("tokens", token))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     simpler = rules.select(
         F.col("tokens").alias("fewer"), "verdict", F.col("confidence").alias("reached")
     )
     redundant = (
-        rules.withColumn("fewer", F.explode(one_less))
+        rules.withColumn("fewer", F.explode(_one_less()))
         .join(simpler, ["fewer", "verdict"])
         .where(F.col("reached") >= F.col("confidence"))
     )
@@ -199,8 +265,3 @@ def _url_part(url: Column | str, group: int) -> Column:
 
 def _n_labels(host: str) -> Column:
     return F.size(F.split(host, r"\."))
-
-
-def _token_array(tokens: Sequence[str]) -> Column:
-    """A constant array, as a single literal however many tokens it has."""
-    return F.split(F.lit(" ".join(tokens)), " ")

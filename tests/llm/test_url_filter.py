@@ -1,4 +1,5 @@
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -15,6 +16,28 @@ def pages(spark, urls):
     return with_clashing_columns(rows)
 
 
+def assert_rules_of_all_subsets(mined, labelled, min_count):
+    baskets = labelled.select(url_tokens("url"), "verdict").collect()
+    in_all = set.intersection(*(set(basket) for basket, _ in baskets))
+    fitted = defaultdict(list)
+    for basket, verdict in baskets:
+        for length in (1, 2, 3, 4):
+            for subset in combinations(set(basket) - in_all, length):
+                fitted[frozenset(subset)].append(verdict)
+    rules = {
+        (subset, verdict): (n / len(verdicts), n / len(baskets))
+        for subset, verdicts in fitted.items()
+        for verdict, n in Counter(verdicts).items()
+        if n >= min_count and n / len(verdicts) >= 0.9
+    }
+    expected = [
+        (sorted(subset), verdict, confidence, support)
+        for (subset, verdict), (confidence, support) in rules.items()
+        if all(rules.get((subset - {token}, verdict), [0])[0] < confidence for token in subset)
+    ]
+    assert_same_rows([(sorted(row.tokens), *row[1:]) for row in mined.collect()], expected)
+
+
 def test_sample_urls_get_their_longest_listed_rule(spark, sample):
     judged = url_verdicts(spark, str(sample))
     assert_native(judged)
@@ -68,21 +91,7 @@ def test_mined_rules_are_those_of_counting_all_subsets_and_judge_new_urls(spark)
         labelled.append((url, "block" if is_bad else "allow"))
     table = literal_table(spark, [*labelled, ("http://x/", None)], "url STRING, verdict STRING")
     mined = mine_rules(table, Mining(min_support=0.02))
-
-    baskets = table.dropna().select(url_tokens("url"), "verdict").collect()
-    tokens = sorted({token for basket, _ in baskets for token in basket} - {"host:example"})
-    rules = {}
-    for subset in (frozenset(some) for n in (1, 2, 3) for some in combinations(tokens, n)):
-        verdicts = [verdict for basket, verdict in baskets if subset.issubset(basket)]
-        for verdict in set(verdicts):
-            if (n := verdicts.count(verdict)) >= 8 and n / len(verdicts) >= 0.9:
-                rules[subset, verdict] = (n / len(verdicts), n / 400)
-    expected = [
-        (sorted(subset), verdict, confidence, support)
-        for (subset, verdict), (confidence, support) in rules.items()
-        if all(rules.get((subset - {token}, verdict), [0])[0] < confidence for token in subset)
-    ]
-    assert_same_rows([(sorted(row.tokens), *row[1:]) for row in mined.collect()], expected)
+    assert_rules_of_all_subsets(mined, table.dropna(), min_count=8)
 
     new = ["https://free.other/bets/1", "https://free.other/tea", "https://unknown/"]
     judged = judge_urls(pages(spark, new), listed_rules(spark, []), mined)
@@ -92,6 +101,22 @@ def test_mined_rules_are_those_of_counting_all_subsets_and_judge_new_urls(spark)
     assert found[2].mined_rule is None
 
 
+def test_urls_of_many_frequent_tokens_lose_no_rule_and_skew_no_count(spark):
+    draw, labelled = random.Random(1), []
+    for _ in range(150):
+        words = draw.sample("abcdefghijklmnopq", draw.choice([3, 8, 13, 14]))
+        is_bad = {"a", "b", "c"}.issubset(words) or draw.random() < 0.05
+        labelled.append((f"http://x/{'/'.join(words)}", "block" if is_bad else "allow"))
+    for words in (*combinations("stuv", 3), "stuv"):
+        labelled += [(f"http://x/{'/'.join(words)}", "block" if len(words) == 4 else "allow")] * 7
+    labelled.append((f"http://x/{'/'.join('ghijklmnopqstuv')}", "block"))
+    labelled += [(f"http://x/?{'&'.join(map(str, range(30)))}", "block")] * 8
+    table = literal_table(spark, labelled, "url STRING, verdict STRING")
+    mined = mine_rules(table, Mining(min_count=8))
+    assert_rules_of_all_subsets(mined, table, min_count=8)
+    assert {len(row.tokens) for row in mined.collect()} >= {1, 3, 4}
+
+
 def test_no_pages_give_no_verdicts(spark):
     listed = listed_rules(spark, URL_RULES)
     assert judge_urls(pages(spark, []), listed).collect() == []
