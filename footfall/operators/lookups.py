@@ -39,7 +39,7 @@ def answer_lookups(lookups: DataFrame, requests: DataFrame) -> DataFrame:
     asked = F.broadcast(ranges.select(address_class.alias("asked")).distinct())
     wanted = requests.join(asked, address_class == F.col("asked"), "left_semi")
     celled = wanted.withColumn("cell", floor_to("ts_sec", _CELL))
-    active_days = (
+    active_days = stage(
         celled.select("client_ip", "cell")
         .distinct()
         .groupBy("client_ip", floor_to("cell", DAY).alias("day"))

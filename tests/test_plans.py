@@ -116,6 +116,14 @@ def test_the_request_timeline_shuffles_its_rows_once(plans_run_by):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_lookups_sift_out_other_addresses_and_join_by_day(plans_run_by):
-    plans = [plan for plan in plans_run_by("requests_by_ip") if "web_requests" in plan]
-    assert plans and all(re.search("BroadcastHashJoin LeftSemi", plan) for plan in plans)
+    plans = plans_run_by("requests_by_ip")
+    scanning = [plan for plan in plans if "web_requests" in plan]
+    assert scanning and all(re.search("BroadcastHashJoin LeftSemi", plan) for plan in scanning)
     assert any(re.search(r"Left keys \[2\]: \[client_ip#\d+, day#", plan) for plan in plans)
+
+
+def test_lookups_scan_the_requests_once_for_their_times_and_once_for_their_urls(plans_run_by):
+    scan = r"Output \[\d+\]: (.*)\nBatched: .*\nLocation: .*web_requests"
+    plans = plans_run_by("requests_by_ip")
+    outputs = [output for plan in plans for output in set(re.findall(scan, plan))]
+    assert ["url#" in output for output in outputs] == [False, True]
