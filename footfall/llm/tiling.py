@@ -1,9 +1,14 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
 
-import heapq
-from collections import defaultdict
+Each pass finds the greatest length at which unmarked windows still agree, and lays all tiles of
+that length. Pairs of equal windows are never listed, so the cost is linear in the text even if both
+sides repeat a few tokens over and over, as tables of numbers do.
+"""
+
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 # A Mersenne prime, and an arbitrary base below it.
@@ -26,12 +31,10 @@ def greedy_tiles(item: list[int], text: list[int], min_match: int) -> list[Tile]
     runs the earliest in the item wins, then the earliest in the text.
     """
     sides, tiles = (_Tokens(item), _Tokens(text)), []
-    search = min(len(item), len(text))
-    while search >= min_match:
-        tiles += _mark_longest_first(_maximal_matches(*sides, search), *sides, search)
-        if search == min_match:
-            break
-        search = max(search // 2, min_match)
+    length = min(len(item), len(text))
+    while length >= min_match:
+        tiles += _lay_tiles(*sides, length)
+        length = _longest_match(*sides, range(min_match, length))
     return tiles
 
 
@@ -39,8 +42,8 @@ class _Tokens:
     """A sequence whose tokens get marked as tiles are laid on them."""
 
     def __init__(self, tokens: list[int]):
-        # A marked token is None, and so is the one that stands for both ends.
-        self.free: list[int | None] = [*tokens, None]
+        # A marked token is None.
+        self.free: list[int | None] = list(tokens)
         hashes = accumulate(tokens, lambda so_far, token: (so_far * _BASE + token) % _MODULUS)
         self._prefix_hashes = [0, *hashes]
 
@@ -53,46 +56,40 @@ class _Tokens:
                 before = self._prefix_hashes[end - length] * shift
                 yield end - length, (self._prefix_hashes[end] - before) % _MODULUS
 
+    def is_occluded(self, start: int, length: int) -> bool:
+        """Whether a tile lies on a window. No tile is shorter, so it would cover one end."""
+        return self.free[start] is None or self.free[start + length - 1] is None
+
     def mark(self, start: int, length: int) -> None:
         self.free[start : start + length] = [None] * length
 
 
-def _agree(item: _Tokens, text: _Tokens, at_item: int, at_text: int) -> bool:
-    return item.free[at_item] is not None and item.free[at_item] == text.free[at_text]
-
-
-def _maximal_matches(item: _Tokens, text: _Tokens, search: int) -> list[Tile]:
-    """All unmarked matches of at least ``search`` tokens that cannot be extended either way."""
-    starts, matches = defaultdict(list), []
-    for start, window in item.windows(search):
-        starts[window].append(start)
-    for text_start, window in text.windows(search) if starts else ():
-        for item_start in starts.get(window, ()):
-            if _agree(item, text, item_start - 1, text_start - 1):
-                continue
-            length = 0
-            while _agree(item, text, item_start + length, text_start + length):
-                length += 1
-            if length >= search:
-                matches.append(Tile(item_start, text_start, length))
-    return matches
-
-
-def _mark_longest_first(
-    matches: list[Tile], item: _Tokens, text: _Tokens, search: int
-) -> Iterator[Tile]:
-    """Lay tiles. What earlier ones leave of a match queues again if it is still long enough."""
-    queue = sorted((-match.length, match) for match in matches)
-    while queue:
-        item_start, text_start, length = match = heapq.heappop(queue)[1]
-        unmarked = [_agree(item, text, item_start + k, text_start + k) for k in range(length)]
-        if all(unmarked):
-            item.mark(item_start, length)
-            text.mark(text_start, length)
-            yield match
-            continue
-        for is_unmarked, run in groupby(range(length), unmarked.__getitem__):
-            places = list(run)
-            if is_unmarked and len(places) >= search:
-                rest = Tile(item_start + places[0], text_start + places[0], len(places))
-                heapq.heappush(queue, (-rest.length, rest))
+def _longest_match(item: _Tokens, text: _Tokens, lengths: range) -> int:
+    """The greatest of some lengths at which two unmarked windows hash alike, or one below all."""
+
+    def is_too_long(length: int) -> bool:
+        wanted = {window for _, window in item.windows(length)}
+        return not wanted or wanted.isdisjoint(window for _, window in text.windows(length))
+
+    return lengths.start - 1 + bisect_left(lengths, True, key=is_too_long)
+
+
+def _lay_tiles(item: _Tokens, text: _Tokens, length: int) -> Iterator[Tile]:
+    """Pair each unmarked window of the item with the text's earliest equal, unmarked one."""
+    wanted = list(item.windows(length))
+    places = {window: deque() for _, window in wanted}
+    for text_start, window in text.windows(length):
+        if window in places:
+            places[window].append(text_start)
+
+    for item_start, window in wanted:
+        starts = places[window]
+        while starts and text.is_occluded(starts[0], length):
+            starts.popleft()
+        for text_start in () if item.is_occluded(item_start, length) else starts:
+            run = item.free[item_start : item_start + length]
+            if run == text.free[text_start : text_start + length]:
+                item.mark(item_start, length)
+                text.mark(text_start, length)
+                yield Tile(item_start, text_start, length)
+                break

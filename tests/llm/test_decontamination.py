@@ -1,4 +1,6 @@
 import re
+import time
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +59,20 @@ def test_tiles_are_those_of_an_exhaustive_greedy_search(item, text, min_match):
     assert greedy_tiles(item, text, min_match) == tile_by_trying_all(item, text, min_match)
 
 
+@settings(max_examples=200, deadline=None)
+@given(item=TOKENS, text=TOKENS, min_match=st.integers(1, 4))
+def test_colliding_hashes_change_no_tile(item, text, min_match):
+    with patch("footfall.llm.tiling._MODULUS", 5):
+        assert greedy_tiles(item, text, min_match) == tile_by_trying_all(item, text, min_match)
+
+
+@pytest.mark.parametrize("period", [[1], [1, 2]])
+def test_endless_repeats_are_tiled_without_pairing_all_their_windows(period):
+    run, started = period * 1000, time.process_time()
+    assert greedy_tiles([7, *run], period * 100_000, 5) == [(1, 0, len(run))]
+    assert time.process_time() - started < 20
+
+
 def test_sample_documents_are_flagged_as_by_tiling_every_pair(spark, sample):
     docs = sample_rows(sample, "documents", "doc_id", "text")
     overlaps = all_overlaps(docs, sample_rows(sample, "benchmark", "item_id", "text"))
