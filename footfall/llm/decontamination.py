@@ -1,9 +1,12 @@
 """Finding benchmark items in a corpus, even reordered or interrupted, by greedy string tiling.
 
-A *seed* is a run of ``min_match`` words. One pass over the corpus keeps only the stretches whose
-seeds pass a Bloom filter of the benchmark; nothing else can be part of a tile. Those seeds are
-joined to the items' seeds, and each text and item that share enough of them are tiled. The filter
-has a bounded size and never loses a seed, so the benchmark may be of any size.
+A *seed* is the 64-bit hash of ``min_match`` words in a row. One pass over the corpus keeps only the
+seeds that pass a Bloom filter of the benchmark; nothing else can be part of a tile. The filter has
+a bounded size and never loses a seed, so the benchmark may be of any size.
+
+Those seeds are joined to the items' seeds, and each text and item that share enough of them are
+tiled. An item is shown only the *excerpt* of the text under its own seeds, so a page that holds a
+whole benchmark is neither read once per item nor left to one task.
 """
 
 from collections.abc import Iterator
@@ -59,8 +62,8 @@ def benchmark_overlaps(
     empty texts, and any of fewer than ``min_match`` words, match nothing. Repeated items count
     once, repeated documents each time, and ids are passed on as they are, null or not.
     """
-    excerpts, overlaps = _search(docs, benchmark, tiling)
-    found = join_lookup(excerpts.select("doc_id", "text_key"), stage(overlaps), ["text_key"])
+    sifted, overlaps = _search(docs, benchmark, tiling)
+    found = join_lookup(sifted.select("doc_id", "text_key"), stage(overlaps), ["text_key"])
     return found.drop("text_key")
 
 
@@ -72,14 +75,14 @@ def flag_contamination(
     The last two describe the best covered of its :func:`benchmark_overlaps`, the least id among
     equals; a clean document has null and 0. With an empty benchmark every document is clean.
     """
-    excerpts, overlaps = _search(docs, benchmark, tiling)
+    sifted, overlaps = _search(docs, benchmark, tiling)
     best = overlaps.groupBy("text_key").agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
     return (
-        join_lookup(excerpts.select("doc_id", "text_key"), stage(best), ["text_key"], "left")
+        join_lookup(sifted.select("doc_id", "text_key"), stage(best), ["text_key"], "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .fillna({"n_items": 0, "coverage": 0.0})
         .select("doc_id", "contaminated", "n_items", "item_id", "coverage")
@@ -97,29 +100,44 @@ def drop_contaminated(
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
-    """Every row's excerpt, and the overlaps of each distinct text."""
+    """Every row's keys, and the overlaps of each distinct text."""
     items = _items(benchmark, tiling.min_match)
-    excerpts = _excerpts(docs, _seed_filter(items), tiling.min_match)
-    suspects = stage(excerpts.drop("doc_id").where("size(seeds) > 0").dropDuplicates(["text_key"]))
-
-    seeds = suspects.select("text_key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    most_covered = F.col("n_unindexed") + F.col("count") * tiling.min_match
-    candidates = stage(
-        join_lookup(seeds, _seed_index(items, tiling), ["seed"])
-        .groupBy("text_key", "item_key", "n_words", "n_unindexed")
-        .count()
-        .where(most_covered / F.col("n_words") >= tiling.threshold)
-        .select("text_key", "item_key")
+    sifted = _sift(docs, _seed_filter(items), tiling.min_match)
+    suspects = sifted.drop("doc_id").where("size(seeds) > 0").dropDuplicates(["text_key"])
+    hits = stage(
+        suspects.select("text_key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "at"))
+        .groupBy("text_key", "seed")
+        .agg(F.collect_list("at").alias("places"))
+    )
+    candidates = _candidates(hits, items, tiling)
+    shared = stage(
+        join_lookup(candidates, items.select("item_key", "seeds"), ["item_key"])
+        .select("text_key", "item_key", F.explode(F.array_distinct("seeds")).alias("seed"))
+        .join(hits, ["text_key", "seed"])
+        .withColumn("place", F.explode("places"))
+        .groupBy("text_key", "item_key")
+        .agg(F.collect_list(F.struct("seed", "place")).alias("shared"))
     )
     covered = F.aggregate("tiles", F.lit(0), lambda n, tile: n + tile["length"])
     overlaps = (
-        join_lookup(candidates, items.drop("seeds"), ["item_key"])
-        .join(suspects, "text_key")
+        join_lookup(shared, items, ["item_key"])
         .withColumn("tiles", _tiles(tiling.min_match))
         .select("text_key", "item_id", (covered / F.size("item_words")).alias("coverage"), "tiles")
         .where(F.col("coverage") >= tiling.threshold)
     )
-    return excerpts, overlaps
+    return sifted, overlaps
+
+
+def _candidates(hits: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """The texts and items whose shared seeds could cover enough of the item."""
+    most_covered = F.col("n_unindexed") + F.col("count") * tiling.min_match
+    return stage(
+        join_lookup(hits.drop("places"), _seed_index(items, tiling), ["seed"])
+        .groupBy("text_key", "item_key", "n_words", "n_unindexed")
+        .count()
+        .where(most_covered / F.col("n_words") >= tiling.threshold)
+        .select("text_key", "item_key")
+    )
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -161,32 +179,22 @@ def _passing(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
     return at
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """Each row's ``seeds`` that pass the filter, and the ``words`` under them with their places."""
+def _sift(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+    """Each row's ``seeds`` that pass the filter, and their ``places`` in words."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
-    def excerpt(texts: pa.Array) -> pa.Array:
-        words = word_hashes(texts, drop_punctuation=True)
-        seeds, is_whole = window_hashes(words, min_match)
+    def sift(texts: pa.Array) -> pa.Array:
+        seeds, is_whole = window_hashes(word_hashes(texts, drop_punctuation=True), min_match)
         is_hit = np.zeros_like(is_whole)
         is_hit[_passing(seeds.values, shared.value)] = True
         is_hit &= is_whole
+        hits = seeds.keep(is_hit)
+        places = np.flatnonzero(is_hit) - np.repeat(seeds.offsets[:-1], hits.lengths)
+        return struct_of(seeds=_signed(hits), places=hits.with_values(places).to_lists())
 
-        covered = np.zeros_like(is_hit)
-        covered[np.add.outer(np.flatnonzero(is_hit), np.arange(min_match))] = True
-        kept = words.with_values(np.arange(len(covered))).keep(covered | np.roll(covered, 1))
-        hashes = np.where(covered[kept.values], words.values[kept.values], np.uint64(_GAP))
-        places = kept.values - np.repeat(words.offsets[:-1], kept.lengths)
-        return struct_of(
-            seeds=_signed(seeds.keep(is_hit)),
-            words=_signed(kept.with_values(hashes)),
-            places=kept.with_values(places).to_lists(),
-        )
-
-    schema = "seeds ARRAY<BIGINT>, words ARRAY<BIGINT>, places ARRAY<BIGINT>"
-    found = map_texts("text", excerpt, schema).alias("excerpt")
+    found = map_texts("text", sift, "seeds ARRAY<BIGINT>, places ARRAY<BIGINT>").alias("found")
     rows = docs.select("doc_id", text_key().alias("text_key"), found)
-    return stage(rows.select("doc_id", "text_key", "excerpt.*"))
+    return stage(rows.select("doc_id", "text_key", "found.*"))
 
 
 def _seed_index(items: DataFrame, tiling: Tiling) -> DataFrame:
@@ -221,19 +229,25 @@ def _seed_index(items: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def _tiles(min_match: int) -> Column:
-    """The tiles of a row's item and excerpt, with their places in the whole text."""
+    """The tiles of a row's item and text, from the places of their ``shared`` seeds in the text."""
     tile_lists = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
 
-    def lay(item: np.ndarray, words: np.ndarray, places: np.ndarray) -> list[tuple]:
-        tiles = greedy_tiles(item.tolist(), words.tolist(), min_match)
-        return sorted((tile.item_start, places[tile.text_start], tile.length) for tile in tiles)
+    def lay(*row: np.ndarray) -> list[tuple]:
+        item, item_seeds, seeds, places = (column.tolist() for column in row)
+        under = {seed: item[at : at + min_match] for at, seed in enumerate(item_seeds)}
+        excerpt = {place + min_match: _GAP for place in places}
+        for seed, place in zip(seeds, places):
+            excerpt.update(enumerate(under[seed], place))
+        in_order = sorted(excerpt)
+        tiles = greedy_tiles(item, [excerpt[place] for place in in_order], min_match)
+        return sorted((tile.item_start, in_order[tile.text_start], tile.length) for tile in tiles)
 
     @F.arrow_udf("ARRAY<STRUCT<item_start: INT, text_start: INT, length: INT>>")
-    def tiles(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def tiles(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
             yield pa.array(list(map(lay, *map(Ragged.from_lists, columns))), tile_lists)
 
-    return tiles.asNondeterministic()("item_words", "words", "places")
+    return tiles.asNondeterministic()("item_words", "seeds", "shared.seed", "shared.place")
 
 
 def _signed(hashes: Ragged) -> pa.ListArray:

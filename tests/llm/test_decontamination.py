@@ -1,3 +1,4 @@
+import random
 import re
 import time
 from unittest.mock import patch
@@ -104,6 +105,23 @@ def test_reordered_partial_and_templated_items_are_tiled_exactly(spark):
     assert rows_of(as_tuples) == rows_of(all_overlaps(docs, items))
 
 
+def test_a_page_that_holds_a_whole_benchmark_has_each_item_in_its_place(spark):
+    items = [(n, prose(40, seed=n)) for n in range(3000)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = benchmark_overlaps(dump, benchmark(spark, items)).collect()
+    tiles = {row.item_id: list(map(tuple, row.tiles)) for row in found}
+    assert tiles == {n: [(0, 40 * n, 40)] for n, _ in items}
+
+
+def test_texts_of_few_different_words_are_tiled_as_by_trying_all(spark):
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("012", k=draw.randrange(60))) for _ in range(60)]
+    docs, items = list(enumerate(texts[:40])), list(enumerate(texts[40:]))
+    found = benchmark_overlaps(documents(spark, docs), benchmark(spark, items)).collect()
+    as_tuples = [(*row[:3], list(map(tuple, row.tiles))) for row in found]
+    assert found and rows_of(as_tuples) == rows_of(all_overlaps(docs, items))
+
+
 def test_only_contaminated_rows_are_dropped_even_if_the_item_ends_a_long_text(spark):
     ending = " ".join(dict(ODD_DOCUMENTS)[905].split()[-20:])
     docs = documents(spark, ODD_DOCUMENTS)
