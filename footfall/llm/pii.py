@@ -93,20 +93,22 @@ def _risky_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     holders = _holders(texts)
     mentions = stage(_cohorts(holders, disclosure.min_texts).join(holders, "text_key"))
     meetings = mentions.withColumn("term", F.explode("terms"))
-    together = (
+    together = stage(
         meetings.groupBy("cohort", "n_entity", "term")
         .agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= disclosure.min_texts)
     )
-    frequencies = (
+    # A common word meets every cohort, so it is a hot key of the join below.
+    frequencies = stage(
         texts.select(F.explode(_distinct_terms()).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
+        .join(together.groupBy("term").agg(F.count("*").alias("n_cohorts")), "term")
     )
     information = F.log(texts.count() / F.col("n_entity"))
     share = 1 - F.try_divide(F.log(F.col("n_term") / F.col("n_both")), information)
     risky = stage(
-        together.join(frequencies, "term")
+        join_lookup(together, frequencies, ["term"], weight="n_cohorts")
         .select("cohort", "term", share.alias("share"))
         .where(F.col("share") >= min(disclosure.generalise, disclosure.remove))
     )
