@@ -12,7 +12,7 @@ from footfall.jobs.outcomes import outcomes_of
 from footfall.jobs.periods import OPEN, is_open_or_from, period
 from footfall.operators import session_merge
 from footfall.operators.profiles import address_activity
-from footfall.operators.session_merge import SESSION_ID, WITNESS
+from footfall.operators.session_merge import SESSION_ID
 from footfall.operators.sessions import SESSION_GAP, SESSION_KEYS, session_spans, session_table
 from footfall.reports.sessions import most_engaged, sessions_with_endpoint
 from footfall.sources.formats import write_table
@@ -42,11 +42,10 @@ class SessionUpdate(NamedTuple):
 
 
 class _Reach(NamedTuple):
-    """The partitions and witness cells of the sessions that change, and whether any are joined."""
+    """The partitions and witness cells of the stored sessions that change."""
 
     days: Sequence[str] = ()
     cells: Sequence[int] = ()
-    joins_sessions: bool = False
 
 
 def report_sessions(
@@ -117,11 +116,14 @@ def session_update(
     if SESSIONS in store:
         reachable = stored.where(is_open_or_from(_PARTITION, earliest - gap))
         changed, superseded = session_merge.find_changes(reachable, arrived, gap, measures)
-        reach = _reach(changed, superseded)
+        reach = _reach(superseded)
 
     changes = {}
     if "url_hits" in measures:
-        changed, changes[WITNESSES] = _count_hits(store, changed, delivery, reach, gap)
+        known = _stored_witnesses(store, superseded, reach.cells, gap)
+        changed, new = session_merge.count_hits(changed, delivery, known, gap)
+        places = {"day": floor_to("ts_sec", DAY), "cell": _cell("ts_sec")}
+        changes[WITNESSES] = Append(new.withColumns(places).sortWithinPartitions(*places), "day")
 
     rewritten = [OPEN, *reach.days]
     kept = stored.where(F.col(_PARTITION).isin(rewritten))
@@ -141,29 +143,20 @@ def _time_bounds(arrived: DataFrame, stored: DataFrame) -> tuple[int, int]:
     return newest if earliest is None else earliest, newest
 
 
-def _reach(changed: DataFrame, superseded: DataFrame) -> _Reach:
+def _reach(superseded: DataFrame) -> _Reach:
     cells = F.explode(F.sequence(_cell("start_sec"), _cell("end_sec"), F.lit(DAY)))
     places = superseded.select(_PARTITION, cells.alias("cell"))
-    both = places.unionByName(changed.select("n_stored"), allowMissingColumns=True)
-    joins_sessions = F.count_if(F.col("n_stored") > 1) > 0
-    return _Reach(*both.agg(*map(F.collect_set, places.columns), joins_sessions).first())
-
-
-def _count_hits(
-    store: TableStore, changed: DataFrame, delivery: DataFrame, reach: _Reach, gap: int
-) -> tuple[DataFrame, Append]:
-    """The changed sessions with their new hits, and the witnesses to add."""
-    pages = session_merge.delivered_pages(changed, delivery, gap)
-    if cells := reach.cells:
-        in_reach = (F.col("day") > min(cells) - DAY) & F.col("cell").isin(cells)
-        witnesses = store.read(WITNESSES).where(in_reach).select(*WITNESS)
-        pages = session_merge.without_witness(pages, witnesses)
-        if reach.joins_sessions:
-            changed = session_merge.recount_joined(changed, witnesses)
-    pages = stage(pages)
-    places = {"day": floor_to("ts_sec", DAY), "cell": _cell("ts_sec")}
-    placed = pages.select(*WITNESS).withColumns(places).sortWithinPartitions(*places)
-    return session_merge.add_hits(changed, pages), Append(placed, "day")
+    return _Reach(*places.agg(*map(F.collect_set, places.columns)).first())
+
+
+def _stored_witnesses(
+    store: TableStore, sessions: DataFrame, cells: Sequence[int], gap: int
+) -> DataFrame | None:
+    """The witnesses of the stored sessions that lie in ``cells``, if there are any."""
+    if not cells:
+        return None
+    in_reach = (F.col("day") > min(cells) - DAY) & F.col("cell").isin(cells)
+    return session_merge.witnesses_near(sessions, store.read(WITNESSES).where(in_reach), gap)
 
 
 def _cell(second: str) -> Column:

@@ -23,6 +23,9 @@ _MAX_SALTED_KEYS = 100_000
 # More salts than this per shuffle partition would spread a key no further.
 _SALTS_PER_PARTITION = 8
 
+# A sieve has at most this many rows of 64 bits each, however many keys it stands for.
+_SIEVE_WORDS = 2**18
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -53,7 +56,7 @@ def join_lookup(
 
     key_hash = F.xxhash64(*on)
     counts = lookup.withColumn("count", F.col(weight)) if weight else rows.groupBy(*on).count()
-    hot_keys = F.broadcast(_hot_keys(counts, key_hash))
+    hot_keys = F.broadcast(find_hot_keys(counts, key_hash))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
@@ -67,8 +70,22 @@ def join_lookup(
     return join_null_safe(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(counts: DataFrame, key_hash: Column) -> DataFrame:
-    """The hash of each hot key and its number of salts: two numbers per key, a few MB at most."""
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted``, and some others, found without shuffling the rows.
+
+    Each wanted key sets one bit of a broadcast sieve. The keys must have the same types in both.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    place = F.pmod(key_hash, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = [word == F.col("_word"), F.bit_get("_bits", place) == 1]
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def find_hot_keys(counts: DataFrame, key_hash: Column) -> DataFrame:
+    """The hash (``_hot_key``) and ``_salts`` of keys with a high ``count``: a few MB at most."""
     settings = counts.sparkSession.conf
     rows_per_salt = int(settings.get(*ROWS_PER_SALT))
     max_salts = _SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_to
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import sift
+from footfall.operators.page_views import place_views, same_page
 from footfall.operators.sessions import PAGE, SESSION_KEYS, session_length, session_slots
 from footfall.sources.scratch import stage
 
@@ -54,47 +55,41 @@ def find_changes(
     absorbed = slots.selectExpr(*SESSION_KEYS, "stored_start AS start_sec")
     return SessionChanges(
         changed.withColumn("session_length", session_length()),
-        stored.join(absorbed, list(SESSION_ID), "left_semi"),
+        stage(stored.join(absorbed, list(SESSION_ID), "left_semi")),
     )
 
 
-def delivered_pages(sessions: DataFrame, delivery: DataFrame, gap: int) -> DataFrame:
-    """A witness for each page that a delivery has in each of the sessions that hold it."""
+def witnesses_near(sessions: DataFrame, witnesses: DataFrame, gap: int) -> DataFrame:
+    """All witnesses of the given sessions, and few others."""
     slots = F.explode(F.sequence(floor_to("start_sec", gap), "end_sec", F.lit(gap))).alias("slot")
-    views = delivery.select(
-        *SESSION_KEYS, "ts_sec", floor_to("ts_sec", gap).alias("slot"), _page().alias("page")
-    )
-    return (
-        join_lookup(views, sessions.select(*SESSION_ID, "end_sec", slots), [*SESSION_KEYS, "slot"])
-        .groupBy(*SESSION_ID, "end_sec", "page")
-        .agg(F.min("ts_sec").alias("ts_sec"))
-    )
-
+    slotted = witnesses.withColumn("slot", floor_to("ts_sec", gap))
+    near = sift(slotted, sessions.select(*SESSION_KEYS, slots), [*SESSION_KEYS, "slot"])
+    return near.select(*WITNESS)
 
-def without_witness(pages: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """The rows of :func:`delivered_pages` whose page is new to its session."""
-    same_page = [pages[name] == witnesses[name] for name in (*SESSION_KEYS, "page")]
-    in_session = witnesses["ts_sec"].between(pages["start_sec"], pages["end_sec"])
-    return pages.join(witnesses, [*same_page, in_session], "left_anti")
 
+def count_hits(
+    sessions: DataFrame, delivery: DataFrame, witnesses: DataFrame | None, gap: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sessions that hold a delivery with their ``url_hits``, and a witness per new page.
 
-def recount_joined(sessions: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """Correct the ``url_hits`` of sessions that join stored ones, which may have shared pages."""
-    joined = sessions.where("n_stored > 1").select(*SESSION_ID, "end_sec")
-    counts = (
-        join_lookup(witnesses, joined, SESSION_KEYS)
-        .where(F.col("ts_sec").between(F.col("start_sec"), F.col("end_sec")))
-        .groupBy(*SESSION_ID)
-        .agg(F.count_distinct("page").alias("n_pages"))
+    ``witnesses`` must include all those of the stored sessions that these sessions contain.
+    """
+    sessions = sessions.drop("url_hits")
+    views = delivery.withColumn("page", _page()).select(*WITNESS, F.lit(True).alias("delivered"))
+    if witnesses is not None:
+        views = views.unionByName(witnesses.withColumn("delivered", F.lit(False)))
+
+    stored_first = same_page(SESSION_KEYS, ["page"]).orderBy("delivered", "ts_sec")
+    if_new = (F.when(F.col("delivered"), F.col(name)).alias(name) for name in ("page", "ts_sec"))
+    pages = stage(
+        place_views(views, sessions, SESSION_KEYS, ["page"], gap)
+        .where("ts_sec <= end_sec")
+        .withColumn("view_no", F.row_number().over(stored_first))
+        .where("view_no = 1")
+        .select(*sessions.columns, *if_new)
     )
-    recounted = sessions.join(counts, list(SESSION_ID), "left")
-    return recounted.withColumn("url_hits", F.coalesce("n_pages", "url_hits")).drop("n_pages")
-
-
-def add_hits(sessions: DataFrame, new_pages: DataFrame) -> DataFrame:
-    """Raise each session's ``url_hits`` by its number of new pages."""
-    counted = sessions.join(new_pages.groupBy(*SESSION_ID).count(), list(SESSION_ID), "left")
-    return counted.withColumn("url_hits", F.col("url_hits") + F.zeroifnull("count")).drop("count")
+    counted = pages.groupBy(*sessions.columns).agg(F.count("*").alias("url_hits"))
+    return stage(counted), pages.where("page IS NOT NULL").select(*WITNESS)
 
 
 def _page() -> Column:

@@ -15,6 +15,7 @@ from footfall.operators.sessions import session_spans, session_table, tag_sessio
 from footfall.plans import catalog
 from footfall.sources import tables
 from footfall.sources.store import TableStore
+from tests.awkward_data import write_awkward_data
 from tests.support import Request, log_time, request_table
 
 
@@ -32,6 +33,11 @@ def data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def plans_run_by(spark, data_dir):
     """The plans of all that a named query executes, staging included."""
@@ -41,10 +47,10 @@ def plans_run_by(spark, data_dir):
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return history.executionsList().last().executionId()
 
-    def run(name):
+    def run(name, folder=data_dir):
         spark.range(1).collect()
         before = latest_id()
-        catalog()[name](spark, data_dir).collect()
+        catalog()[name](spark, folder).collect()
         executions = (history.execution(n + 1).get() for n in range(before, latest_id()))
         return [execution.physicalPlanDescription() for execution in executions]
 
@@ -127,3 +133,11 @@ def test_lookups_scan_the_requests_once_for_their_times_and_once_for_their_urls(
     plans = plans_run_by("requests_by_ip")
     outputs = [output for plan in plans for output in set(re.findall(scan, plan))]
     assert ["url#" in output for output in outputs] == [False, True]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_live_profiles_shuffle_pages_in_one_step_per_batch_and_no_join(plans_run_by, awkward_dir):
+    plans = plans_run_by("stream_ip_profiles", awkward_dir)
+    shuffling = [plan for plan in plans if re.search(r"\) Exchange\nInput .*\bpage#", plan)]
+    assert len(shuffling) == 3
+    assert not any(re.search("SortMergeJoin|ShuffledHashJoin", plan) for plan in shuffling)
