@@ -9,6 +9,7 @@ from footfall.functions.addresses import format_endpoint
 from footfall.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
 from footfall.operators.cumulative import exact_percentile, running_totals, value_grid
 from footfall.operators.joins import join_lookup
+from footfall.operators.page_views import place_views, same_page
 from footfall.operators.sessions import (
     PAGE,
     SESSION_GAP,
@@ -35,10 +36,14 @@ def sessions_with_endpoint(
     requests: DataFrame, gap: int = SESSION_GAP, count_hits: bool = True
 ) -> DataFrame:
     """The session table plus the ``ip:port`` that opened each session, the lowest port on ties."""
-    spans = as_spans(requests).withColumn("opener", F.struct("ts_sec", "client_port"))
+    # Second and port are one number, since Spark sorts all requests to find the least struct.
+    per_second, no_port = F.lit(2**33).cast("decimal(10, 0)"), F.lit(-(2**32))
+    opener = F.col("ts_sec") * per_second + F.coalesce("client_port", no_port)
+    spans = as_spans(requests).withColumn("opener", opener)
     distinct = {"url_hits": PAGE} if count_hits else {}
     sessions = merge_spans(spans, gap=gap, least=["opener"], distinct=distinct)
-    endpoint = format_endpoint(F.col("client_ip"), F.col("opener.client_port"))
+    port = (F.col("opener") - F.col("start_sec") * per_second).try_cast("int")
+    endpoint = format_endpoint(F.col("client_ip"), port)
     return sessions.withColumn("endpoint", endpoint).drop("opener")
 
 
@@ -115,27 +120,28 @@ def concurrency(sessions: DataFrame) -> DataFrame:
 
 
 def visits(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Sessions by address alone, with their backends and their entry and exit pages."""
-    ends = {
-        "entry": F.struct("ts_sec", "url"),
-        "exit": F.struct((-F.col("ts_sec")).alias("negated_sec"), "url"),
-    }
-    merged = merge_spans(
-        as_spans(requests).withColumns(ends),
-        ["client_ip"],
-        gap,
-        least=list(ends),
-        distinct={"url_hits": PAGE, "n_backends": ["backend"]},
-    )
-    return merged.select(
-        "client_ip",
-        "start_sec",
-        F.col("session_length").alias("visit_length"),
-        "n_requests",
-        "url_hits",
-        "n_backends",
-        F.col("entry.url").alias("entry_url"),
-        F.col("exit.url").alias("exit_url"),
+    """Sessions by address alone, with their backends and their entry and exit pages.
+
+    The visits are found without the URLs. Those are then shuffled to their visit, where one pass
+    gives hits, entry and exit, so no task has to sort all the URLs that it reads.
+    """
+    keys = ["client_ip"]
+    spans = merge_spans(as_spans(requests), keys, gap, distinct={"n_backends": ["backend"]})
+    views = requests.select(*keys, "ts_sec", *PAGE)
+    view_no = F.row_number().over(same_page(keys, PAGE).orderBy("ts_sec"))
+    negated_sec = (-F.col("ts_sec")).alias("negated_sec")
+    return (
+        place_views(views, spans.drop("end_sec"), keys, PAGE, gap)
+        .withColumn("view_no", view_no)
+        .groupBy(*keys, "start_sec")
+        .agg(
+            F.max("session_length").alias("visit_length"),
+            F.max("n_requests").alias("n_requests"),
+            F.count_if(F.col("view_no") == 1).alias("url_hits"),
+            F.max("n_backends").alias("n_backends"),
+            F.min(F.struct("ts_sec", "url"))["url"].alias("entry_url"),
+            F.min(F.struct(negated_sec, "url"))["url"].alias("exit_url"),
+        )
     )
 
 

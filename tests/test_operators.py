@@ -15,7 +15,12 @@ from footfall.operators.lookups import requests_of_address
 from footfall.operators.ordering import sort_and_rank
 from footfall.operators.prediction import IndexedPredictor, Predictor, predict_held_out
 from footfall.operators.sessions import SESSION_COLUMNS, session_table, tag_sessions
-from footfall.reports.sessions import length_distribution, most_engaged, sessions_with_endpoint
+from footfall.reports.sessions import (
+    length_distribution,
+    most_engaged,
+    sessions_with_endpoint,
+    visits,
+)
 from footfall.reports.traffic import bucket_metrics
 from footfall.session import session_settings
 from footfall.sources import schemas
@@ -60,6 +65,25 @@ def test_most_engaged_user_and_length_distribution(spark):
     assert [shares[length] for length in (0, 1, 1808, 1809, 2000)] == [0, 0.6, 0.6, 0.8, 1]
 
 
+@pytest.mark.parametrize("port", [-(2**31), 0, 2**31 - 1])
+def test_a_session_is_opened_by_the_lowest_port_of_its_first_second(spark, port):
+    starts = (-(10**10), 10**12)
+    calls = [(0, 2**31 - 1), (0, port), (1, -(2**31))]
+    rows = [Request(start + n, client_port=used) for start in starts for n, used in calls]
+    opened = sessions_with_endpoint(request_table(spark, rows)).select("start_sec", "endpoint")
+    assert sorted(opened.collect()) == [(start, f"192.0.2.1:{port}") for start in starts]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_address_enters_and_leaves_by_the_lowest_url_of_the_second(spark):
+    rows = [Request(s, backend=f"b{s % 3}", url=url) for s in range(100) for url in ("/m", "/z")]
+    rows += [Request(0, url="/in"), Request(50, url="/a"), Request(1899, url="/z")]
+    assert rows_of(visits(request_table(spark, rows)).drop("client_ip")) == [
+        (0, 99, 202, 4, 3, "/in", "/m"),
+        (1899, 1, 1, 1, 1, "/z", "/z"),
+    ]
+
+
 def test_session_keys_and_gap_are_parameters(spark):
     tagged = tag_sessions(request_table(spark, VISITS), keys=["client_ip"], gap=1799)
     own = tagged.where("client_ip = 'A'").select("ts_sec", "session_no", "start_sec")

@@ -141,3 +141,16 @@ def test_live_profiles_shuffle_pages_in_one_step_per_batch_and_no_join(plans_run
     shuffling = [plan for plan in plans if re.search(r"\) Exchange\nInput .*\bpage#", plan)]
     assert len(shuffling) == 3
     assert not any(re.search("SortMergeJoin|ShuffledHashJoin", plan) for plan in shuffling)
+
+
+def sorts_scanned_rows(plans):
+    """Whether a task sorts all that it reads from a file, so that its memory follows the split."""
+    trees = (plan.split("\n\n")[0] for plan in plans)
+    operators = (" ".join(re.findall(r"(?m)^[ :+*-]*(\w+)", tree)) for tree in trees)
+    sorted_scan = r"\bSort (?:(?:Project|Filter|ColumnarToRow) )*Scan\b"
+    return any(re.search(sorted_scan, chain) for chain in operators)
+
+
+@pytest.mark.parametrize("name", ["ip_visits", "most_engaged_users"])
+def test_session_ends_are_found_without_sorting_the_scan(plans_run_by, awkward_dir, name):
+    assert not sorts_scanned_rows(plans_run_by(name, awkward_dir))
