@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, floor_to
@@ -35,14 +35,16 @@ def gap_sweep(requests: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> Data
     width = min(gaps)
     spans = as_spans(requests)
     starts = F.array(*(session_start(SESSION_KEYS, gap) for gap in gaps)).alias("starts")
+    next_sec = F.lead("first_sec").over(Window.partitionBy(*SESSION_KEYS).orderBy("slot"))
     slots = session_slots(spans, SESSION_KEYS, width)
-    slots = slots.select(*SESSION_KEYS, "slot", "last_sec", starts)
     each_gap = F.posexplode("starts").alias("choice", "start_sec")
+    gap_seconds = F.get(F.lit(list(gaps)), "choice")
 
+    # A session's last slot knows its length, so no task keeps a row per session and timeout.
     lengths = (
-        slots.select(*SESSION_KEYS, "last_sec", each_gap)
-        .groupBy(*SESSION_KEYS, "choice", "start_sec")
-        .agg(F.max("last_sec").alias("end_sec"))
+        slots.select(F.col("last_sec").alias("end_sec"), next_sec.alias("next_sec"), starts)
+        .select("end_sec", "next_sec", each_gap)
+        .where(F.coalesce(F.col("next_sec") - F.col("end_sec") >= gap_seconds, F.lit(True)))
         .groupBy("choice")
         .agg(
             F.count("*").alias("n_sessions"),
@@ -54,7 +56,8 @@ def gap_sweep(requests: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> Data
     pages = count_sightings(sightings(spans, [*SESSION_KEYS, *PAGE], width), SESSION_KEYS, "n")
     is_hit = is_first_in_session(F.col("start_sec"), width)
     hits = (
-        slots.unionByName(pages, allowMissingColumns=True)
+        slots.select(*SESSION_KEYS, "slot", starts)
+        .unionByName(pages, allowMissingColumns=True)
         .withColumn("starts", shared_in_slot("starts", SESSION_KEYS))
         .select("previous_slot", "n", each_gap)
         .groupBy("choice")
@@ -62,7 +65,7 @@ def gap_sweep(requests: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> Data
     )
     n_sessions = F.col("n_sessions")
     return lengths.join(hits, "choice").select(
-        F.get(F.lit(list(gaps)), "choice").alias("gap_seconds"),
+        gap_seconds.alias("gap_seconds"),
         n_sessions,
         "total_length",
         (F.col("total_length") / n_sessions).alias("mean_length"),

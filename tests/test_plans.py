@@ -154,3 +154,9 @@ def sorts_scanned_rows(plans):
 @pytest.mark.parametrize("name", ["ip_visits", "most_engaged_users"])
 def test_session_ends_are_found_without_sorting_the_scan(plans_run_by, awkward_dir, name):
     assert not sorts_scanned_rows(plans_run_by(name, awkward_dir))
+
+
+def test_the_timeout_sweep_keeps_no_group_per_session(plans_run_by, awkward_dir):
+    plans = plans_run_by("session_gap_sweep", awkward_dir)
+    groupings = re.findall(r"Keys \[\d+\]: (.*)", "\n".join(plans))
+    assert groupings and not any("start_sec" in keys for keys in groupings)
