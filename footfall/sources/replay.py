@@ -18,15 +18,17 @@ def delivery_number(table: DataFrame, arrival: Column, count: int = N_DELIVERIES
 
 
 def as_deliveries(table: DataFrame, arrival: Column, count: int = N_DELIVERIES) -> list[str]:
-    """Copy each delivery of a table to a scratch folder of Parquet, and return those in order."""
+    """Copy each delivery of a table to a scratch folder of Parquet, and return those in order.
+
+    Each delivery is a filtered scan of its own, which passes rows straight through. A single
+    partitioned write would make every task hold and sort all the rows that it reads.
+    """
     number = delivery_number(table, arrival, count)
     root = f"{scratch_folder(table.sparkSession)}/deliveries"
-    table.withColumn("delivery", number).write.partitionBy("delivery").parquet(root)
-
-    names = [f"delivery={part}" for part in range(count)]
-    for empty in set(names) - set(Folder(table.sparkSession, root).names()):
-        table.limit(0).write.parquet(f"{root}/{empty}")
-    return [f"{root}/{name}" for name in names]
+    folders = [f"{root}/delivery={part}" for part in range(count)]
+    for part, folder in enumerate(folders):
+        table.where(number == part).write.parquet(folder)
+    return folders
 
 
 def stored_order() -> Column:

@@ -160,3 +160,9 @@ def test_the_timeout_sweep_keeps_no_group_per_session(plans_run_by, awkward_dir)
     plans = plans_run_by("session_gap_sweep", awkward_dir)
     groupings = re.findall(r"Keys \[\d+\]: (.*)", "\n".join(plans))
     assert groupings and not any("start_sec" in keys for keys in groupings)
+
+
+def test_the_leaderboard_is_fed_without_sorting_the_requests(plans_run_by, awkward_dir):
+    plans = plans_run_by("stream_engaged_users", awkward_dir)
+    feeding = [plan for plan in plans if "row_index" in plan]
+    assert feeding and not sorts_scanned_rows(feeding)
