@@ -166,3 +166,9 @@ def test_the_leaderboard_is_fed_without_sorting_the_requests(plans_run_by, awkwa
     plans = plans_run_by("stream_engaged_users", awkward_dir)
     feeding = [plan for plan in plans if "row_index" in plan]
     assert feeding and not sorts_scanned_rows(feeding)
+
+
+def test_the_register_of_new_addresses_never_holds_whole_requests(plans_run_by, awkward_dir):
+    plans = "\n".join(plans_run_by("stream_new_ips", awkward_dir))
+    held = re.findall(r"\) (?:Sort|Exchange|\w+Aggregate)\b.*\nInput (.*)", plans)
+    assert held and not any("url#" in columns for columns in held)
