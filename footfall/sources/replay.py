@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.folders import Folder
 from footfall.sources.formats import write_log_text, write_release_csv
 from footfall.sources.scratch import scratch_folder
 
