@@ -106,8 +106,8 @@ def session_update(
     """
     arrived = session_spans(delivery, gap=gap).withColumn("url_hits", F.lit(0).cast("long"))
     columns = [*SESSION_ID, "end_sec", "session_length", *measures]
-    arrived = stage(arrived.select(*columns))
-    stored = arrived.limit(0).withColumn(_PARTITION, F.lit(OPEN))
+    arrived = stage(arrived.select(*columns, F.col("n_requests").alias("n_arrived")))
+    stored = arrived.select(*columns).limit(0).withColumn(_PARTITION, F.lit(OPEN))
     if SESSIONS in store:
         stored = store.read(SESSIONS)
     earliest, newest = _time_bounds(arrived, stored)

@@ -15,15 +15,29 @@ from footfall.operators.joins import find_hot_keys
 
 
 def place_views(
-    views: DataFrame, sessions: DataFrame, keys: Sequence[str], page: Sequence[str], gap: int
+    views: DataFrame,
+    sessions: DataFrame,
+    keys: Sequence[str],
+    page: Sequence[str],
+    gap: int,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """Views with their ``share`` and the columns of their key's last session to start by then.
 
     Of a busy visitor's views that differ only in ``ts_sec``, the first and last of each slot are
     returned. Those between lie in the same session, and would all have to go to one task.
+
+    Finding the busy visitors takes a scan of the views, unless the sessions have their number of
+    views in a ``weight`` column, which is not returned.
     """
+    if weight:
+        counts = sessions.groupBy(*keys).agg(F.sum(weight).alias("count"))
+        sessions = sessions.drop(weight)
+    else:
+        counts = views.groupBy(*keys).count()
     key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(find_hot_keys(views.groupBy(*keys).count(), key_hash))
+    hot_keys = F.broadcast(find_hot_keys(counts, key_hash))
     is_hot = key_hash == F.col("_hot_key")
 
     alike = [name for name in views.columns if name != "ts_sec"]

@@ -33,25 +33,26 @@ def find_changes(
 ) -> SessionChanges:
     """Merge the sessions of the new requests alone (``arrived``) into the ``stored`` ones.
 
-    A changed session has the total of each column in ``sums``, and its ``n_stored`` says how many
-    stored sessions it contains.
+    A changed session has the total of each column in ``sums`` and of ``n_arrived``, the number of
+    new requests. Its ``n_stored`` says how many stored sessions it contains.
     """
     as_span = (*SESSION_KEYS, "start_sec AS first_sec", "end_sec AS last_sec", *sums)
     revisited = stored.join(arrived, list(SESSION_KEYS), "left_semi")
     spans = revisited.selectExpr(*as_span, "start_sec AS stored_start").unionByName(
-        arrived.selectExpr(*as_span, "1 AS n_arrived"), allowMissingColumns=True
+        arrived.selectExpr(*as_span, "n_arrived"), allowMissingColumns=True
     )
     slots = session_slots(
         spans, SESSION_KEYS, gap, sums=[*sums, "n_arrived"], least=["stored_start"]
     )
-    touched = F.count("n_arrived").over(Window.partitionBy(*SESSION_ID)) > 0
-    slots = stage(slots.withColumn("touched", touched).where("touched"))
-
-    changed = slots.groupBy(*SESSION_ID).agg(
-        F.max("last_sec").alias("end_sec"),
-        *(F.sum(name).alias(name) for name in sums),
-        F.count("stored_start").alias("n_stored"),
-    )
+    session = Window.partitionBy(*SESSION_ID)
+    totals = {
+        "end_sec": F.max("last_sec").over(session),
+        **{name: F.sum(name).over(session) for name in (*sums, "n_arrived")},
+        "n_stored": F.count("stored_start").over(session),
+    }
+    slots = stage(slots.withColumns(totals).where("n_arrived > 0").drop("slot", "last_sec"))
+
+    changed = slots.where("first_sec <=> start_sec").select(*SESSION_ID, *totals)
     absorbed = slots.selectExpr(*SESSION_KEYS, "stored_start AS start_sec")
     return SessionChanges(
         changed.withColumn("session_length", session_length()),
@@ -74,7 +75,9 @@ def count_hits(
 
     ``witnesses`` must include all those of the stored sessions that these sessions contain.
     """
-    sessions = sessions.drop("url_hits")
+    sized = sessions.withColumn("n_views", F.col("n_arrived") + F.col("url_hits"))
+    sessions = sessions.drop("n_arrived", "url_hits")
+    sized = sized.select(*sessions.columns, "n_views")
     views = delivery.withColumn("page", _page()).select(*WITNESS, F.lit(True).alias("delivered"))
     if witnesses is not None:
         views = views.unionByName(witnesses.withColumn("delivered", F.lit(False)))
@@ -82,7 +85,7 @@ def count_hits(
     stored_first = same_page(SESSION_KEYS, ["page"]).orderBy("delivered", "ts_sec")
     if_new = (F.when(F.col("delivered"), F.col(name)).alias(name) for name in ("page", "ts_sec"))
     pages = stage(
-        place_views(views, sessions, SESSION_KEYS, ["page"], gap)
+        place_views(views, sized, SESSION_KEYS, ["page"], gap, weight="n_views")
         .where("ts_sec <= end_sec")
         .withColumn("view_no", F.row_number().over(stored_first))
         .where("view_no = 1")

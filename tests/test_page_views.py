@@ -1,10 +1,12 @@
 """Placing page views in sessions, and the counts that rest on it. All requests are made up."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs.sessions import SESSIONS, merge_delivery
-from footfall.operators.joins import sift
+from footfall.operators.joins import find_hot_keys, sift
 from footfall.operators.page_views import place_views
 from footfall.operators.sessions import PAGE, SESSION_GAP, SESSION_KEYS, session_spans
 from footfall.sources.store import TableStore
@@ -43,3 +45,25 @@ def test_a_page_of_two_joined_sessions_stays_one_hit_in_later_deliveries(spark,
         delivery = request_table(spark, [Request(second, url=url) for second, url in views])
         merge_delivery(store, delivery, str(label))
         assert rows_of(store.read(SESSIONS).select("start_sec", "url_hits")) == hits
+
+
+def test_a_visitor_is_busy_by_its_new_requests_and_stored_pages_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    history = [Request(start, url=f"/{n}") for start in (0, 9000) for n in range(4)]
+    merge_delivery(store, request_table(spark, history), "history")
+    with patch("footfall.operators.page_views.find_hot_keys", wraps=find_hot_keys) as finding:
+        merge_delivery(store, request_table(spark, [Request(5), Request(9005)] * 2), "delivery")
+    counts, _ = finding.call_args.args
+    assert rows_of(counts) == [("192.0.2.1", "b1", 12)]
+    assert rows_of(store.read(SESSIONS).select("start_sec", "url_hits")) == [(0, 5), (9000, 5)]
+
+
+def test_null_repeated_and_empty_rows_are_merged(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    history = [Request(0, url=None), Request(1, url=""), Request(None), Request(2, backend=None)]
+    delivery = [Request(9, url=None), Request(9, protocol=None), Request(None, url="/timeless")]
+    delivery += [Request(7, backend=None), Request(8, client_ip=None)]
+    for label, rows in enumerate([[], history * 2, [], delivery * 12]):
+        merge_delivery(store, request_table(spark, rows), str(label))
+    merged = store.read(SESSIONS).select("start_sec", "end_sec", "url_hits")
+    assert rows_of(merged) == [(0, 9, 3), (2, 2, 1), (7, 7, 1), (8, 8, 1)]

@@ -143,6 +143,13 @@ def test_live_profiles_shuffle_pages_in_one_step_per_batch_and_no_join(plans_run
     assert not any(re.search("SortMergeJoin|ShuffledHashJoin", plan) for plan in shuffling)
 
 
+def test_live_profiles_read_a_batch_once_for_sessions_and_once_for_pages(plans_run_by, awkward_dir):
+    plans = plans_run_by("stream_ip_profiles", awkward_dir)
+    batch_scan = r"\) Scan ExistingRDD.*\nOutput .*\burl#"
+    assert sum(bool(re.search(batch_scan, plan)) for plan in plans) == 2 * 3
+    assert sum(bool(re.search(r"PushedFilters: .*\(cell,", plan)) for plan in plans) == 2
+
+
 def sorts_scanned_rows(plans):
     """Whether a task sorts all that it reads from a file, so that its memory follows the split."""
     trees = (plan.split("\n\n")[0] for plan in plans)
