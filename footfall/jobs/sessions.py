@@ -121,9 +121,10 @@ def session_update(
     changes = {}
     if "url_hits" in measures:
         known = _stored_witnesses(store, superseded, reach.cells, gap)
-        changed, new = session_merge.count_hits(changed, delivery, known, gap)
         places = {"day": floor_to("ts_sec", DAY), "cell": _cell("ts_sec")}
-        changes[WITNESSES] = Append(new.withColumns(places).sortWithinPartitions(*places), "day")
+        new = session_merge.new_witnesses(changed, delivery, known, gap, places)
+        changes[WITNESSES] = store.write_ahead(WITNESSES, Append(new, "day"))
+        changed = session_merge.count_hits(changed, changes[WITNESSES].rows)
 
     rewritten = [OPEN, *reach.days]
     kept = stored.where(F.col(_PARTITION).isin(rewritten))

@@ -1,11 +1,11 @@
 """What new requests, however late, do to sessions that were worked out before.
 
-Hits are kept current by *witnesses*: one row for each page of each session, with the second of one
-request for it. A delivered page is new to its session if it has no witness within the session's
-time. Witnesses do not name their session, so they stay valid when sessions grow or join.
+Hits are kept current by *witnesses*: a row for each page of each session, dated at the second that
+was then the session's last. A delivered page is new to its session if it has no witness within the
+session's time. Sessions only grow or join, so witnesses stay valid.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,9 @@ from footfall.sources.scratch import stage
 SESSION_ID = (*SESSION_KEYS, "start_sec")
 WITNESS = (*SESSION_KEYS, "page", "ts_sec")
 
+# The columns of a changed session that its witnesses need not carry.
+_NOT_CARRIED = ("session_length", "n_arrived", "url_hits")
+
 
 class SessionChanges(NamedTuple):
     """The sessions that hold a new request, and the stored rows that they take the place of."""
@@ -68,31 +71,60 @@ def witnesses_near(sessions: DataFrame, witnesses: DataFrame, gap: int) -> DataF
     return near.select(*WITNESS)
 
 
-def count_hits(
-    sessions: DataFrame, delivery: DataFrame, witnesses: DataFrame | None, gap: int
-) -> tuple[DataFrame, DataFrame]:
-    """The sessions that hold a delivery with their ``url_hits``, and a witness per new page.
+def new_witnesses(
+    sessions: DataFrame,
+    delivery: DataFrame,
+    witnesses: DataFrame | None,
+    gap: int,
+    places: Mapping[str, Column],
+) -> DataFrame:
+    """The witnesses that a delivery adds, each with its session and standing for ``n_pages`` hits.
+
+    A new page stands for one. Joined sessions may share pages, so their stored hits cannot be added
+    up: one witness of each share is repeated, and stands for all its different stored pages.
 
     ``witnesses`` must include all those of the stored sessions that these sessions contain.
+    ``places`` are columns derived from a witness's visitor and second. They lead the sort that
+    compares the pages, so each task's rows come out in their order at no further cost.
     """
-    sized = sessions.withColumn("n_views", F.col("n_arrived") + F.col("url_hits"))
-    sessions = sessions.drop("n_arrived", "url_hits")
-    sized = sized.select(*sessions.columns, "n_views")
+    n_views = (F.col("n_arrived") + F.col("url_hits")).alias("n_views")
+    session = sessions.drop("end_sec", *_NOT_CARRIED).columns
+    sized = sessions.select(*session, "end_sec", n_views)
     views = delivery.withColumn("page", _page()).select(*WITNESS, F.lit(True).alias("delivered"))
     if witnesses is not None:
         views = views.unionByName(witnesses.withColumn("delivered", F.lit(False)))
 
-    stored_first = same_page(SESSION_KEYS, ["page"]).orderBy("delivered", "ts_sec")
-    if_new = (F.when(F.col("delivered"), F.col(name)).alias(name) for name in ("page", "ts_sec"))
-    pages = stage(
+    keys = [*places, *SESSION_KEYS]
+    pages = (
         place_views(views, sized, SESSION_KEYS, ["page"], gap, weight="n_views")
         .where("ts_sec <= end_sec")
-        .withColumn("view_no", F.row_number().over(stored_first))
+        .withColumn("ts_sec", F.col("end_sec"))
+        .withColumns(places)
+        .withColumn("view_no", F.row_number().over(same_page(keys, ["page"]).orderBy("delivered")))
         .where("view_no = 1")
-        .select(*sessions.columns, *if_new)
+        .where(F.col("delivered") | ~_keeps_hits())
     )
-    counted = pages.groupBy(*sessions.columns).agg(F.count("*").alias("url_hits"))
-    return stage(counted), pages.where("page IS NOT NULL").select(*WITNESS)
+    n_pages = F.lit(1).cast("long")
+    if witnesses is not None:
+        share, stored = same_page(keys, []), F.when(~F.col("delivered"), F.col("page"))
+        recount = F.when(stored == F.max(stored).over(share), F.count(stored).over(share))
+        n_pages = F.when(F.col("delivered"), n_pages).otherwise(recount)
+    pages = pages.select(*session, "page", "ts_sec", *places, n_pages.alias("n_pages"))
+    return pages.where("n_pages > 0")
+
+
+def count_hits(sessions: DataFrame, new: DataFrame) -> DataFrame:
+    """The sessions that hold a delivery, with their ``url_hits`` after :func:`new_witnesses`."""
+    session = sessions.drop(*_NOT_CARRIED).columns
+    kept = sessions.where(_keeps_hits()).select(*session, "url_hits")
+    added = new.withColumnRenamed("ts_sec", "end_sec").select(*session, "n_pages")
+    counted = kept.union(added).groupBy(*session).agg(F.sum("url_hits").alias("url_hits"))
+    return stage(counted).withColumn("session_length", session_length())
+
+
+def _keeps_hits() -> Column:
+    """Whether a changed session's stored hits still hold, so that only new pages are counted."""
+    return F.col("n_stored") == 1
 
 
 def _page() -> Column:

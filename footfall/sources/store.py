@@ -59,7 +59,15 @@ class Upsert:
     key: str
 
 
-Change = Append | Replace | Upsert
+@dataclass(frozen=True)
+class Written:
+    """An append whose files are written but not yet committed. ``rows`` reads those files."""
+
+    rows: DataFrame
+    entry: dict[str, Any]
+
+
+Change = Append | Replace | Upsert | Written
 
 
 class TableStore:
@@ -99,11 +107,9 @@ class TableStore:
         if table not in self:
             raise FileNotFoundError(f"There is no finished table '{table}' in {self.root}.")
         entry = self._state["tables"][table]
-        base = f"{self.root}/{table}"
         schema = StructType.fromJson(entry["schema"])
         columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"]))
+        rows = self._scan(table, schema, entry["folders"])
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if entry["key"] and len(entry["folders"]) > 1:
@@ -115,10 +121,17 @@ class TableStore:
         """A table's current rows, if it exists yet, together with ``more``."""
         return self.read(table).unionByName(more) if table in self else more
 
+    def write_ahead(self, table: str, change: Append) -> Written:
+        """Write an append of the next commit now, so that its other changes can read the rows."""
+        folder = self._new_folder()
+        entry = self._write(folder, table, change)
+        added = [name for name in entry["folders"] if name.startswith(folder)]
+        return Written(self._scan(table, change.rows.schema, added).drop("commit"), entry)
+
     def commit(self, label: Label, changes: Mapping[str, Change], **properties: Any) -> None:
         """Write the changes to their tables side by side, then make all of them visible at once."""
         version = self._state["version"] + 1
-        folder = f"commit={version:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder()
         writes = {}
         with ThreadPoolExecutor() as pool:
             for table, change in changes.items():
@@ -151,10 +164,21 @@ class TableStore:
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if table in self else []
 
+    def _new_folder(self) -> str:
+        return f"commit={self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _scan(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders, each with the ``commit`` that wrote it."""
+        base = f"{self.root}/{table}"
+        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
+        return reader.option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
+
     def _write(self, folder: str, table: str, change: Change) -> dict[str, Any]:
         """Write one change to a new folder and describe the table that results from it."""
         rows, kept, key, partition_by = change.rows, self._folders(table), None, None
         match change:
+            case Written():
+                return change.entry
             case Replace():
                 kept, partition_by = [], change.partition_by
             case Append():

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.functions.times import DAY
 from footfall.jobs.sessions import SESSIONS, merge_delivery
 from footfall.operators.joins import find_hot_keys, sift
 from footfall.operators.page_views import place_views
@@ -67,3 +68,19 @@ def test_null_repeated_and_empty_rows_are_merged(spark, tmp_path):
         merge_delivery(store, request_table(spark, rows), str(label))
     merged = store.read(SESSIONS).select("start_sec", "end_sec", "url_hits")
     assert rows_of(merged) == [(0, 9, 3), (2, 2, 1), (7, 7, 1), (8, 8, 1)]
+
+
+def test_a_session_that_is_joined_twice_counts_shared_pages_once(spark, tmp_path):
+    def visit(second, pages):
+        return [Request(DAY + second, url=f"/{n}") for n in pages]
+
+    store = TableStore(spark, str(tmp_path))
+    history = visit(-3000, range(30)) + visit(0, range(20, 50)) + visit(3000, range(25, 60))
+    deliveries = [
+        (history, [30, 30, 35]),
+        (visit(-1500, [0, 45, 59]), [51, 35]),
+        (visit(1500, [22]), [60]),
+    ]
+    for label, (rows, hits) in enumerate(deliveries):
+        merge_delivery(store, request_table(spark, rows), str(label))
+        assert [row.url_hits for row in store.read(SESSIONS).sort("start_sec").collect()] == hits

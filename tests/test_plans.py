@@ -150,6 +150,15 @@ def test_live_profiles_read_a_batch_once_for_sessions_and_once_for_pages(plans_r
     assert sum(bool(re.search(r"PushedFilters: .*\(cell,", plan)) for plan in plans) == 2
 
 
+def test_merged_pages_are_written_once_and_sorted_no_third_time(plans_run_by, awkward_dir):
+    plans = plans_run_by("merge_new_sessions", awkward_dir)
+    writing = [plan for plan in plans if re.search(r"\) WriteFiles\nInput .*\bpage#", plan)]
+    assert len(writing) == 2
+    assert sum(any("page" in columns for columns in columns_read(plan)) for plan in plans) == 1
+    for plan in writing:
+        assert len(re.findall(r"\bSort \(", plan.partition("== Initial Plan ==")[0])) == 2
+
+
 def sorts_scanned_rows(plans):
     """Whether a task sorts all that it reads from a file, so that its memory follows the split."""
     trees = (plan.split("\n\n")[0] for plan in plans)

@@ -129,3 +129,14 @@ def test_no_label_is_forgotten_and_numbered_ones_take_no_room(spark, tmp_path):
     reopened = TableStore(spark, str(tmp_path))
     assert all(map(reopened.has_commit, ["history", 0, 199])) and not reopened.has_commit(200)
     assert max(file.stat().st_size for file in tmp_path.glob("_commits/*.json")) < 200
+
+
+def test_rows_written_ahead_are_readable_but_join_the_table_only_at_the_commit(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.commit("first", {"t": Append(spark.range(1))})
+    written = store.write_ahead("t", Append(spark.range(1, 3)))
+    assert rows_of(written.rows) == [(1,), (2,)]
+    assert rows_of(TableStore(spark, str(tmp_path)).read("t")) == [(0,)]
+    store.commit("second", {"t": written})
+    assert rows_of(TableStore(spark, str(tmp_path)).read("t")) == [(0,), (1,), (2,)]
+    assert not store.unused_folders("t")
