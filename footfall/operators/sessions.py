ip_prediction_backtest: shuffle scanned URLs without holding them

Symptom: Counting a session's pages made each scan task sort all the URLs of its split, and the next stage sort them again, so large splits spilled.
Evidence: On 4.2 million requests and three executors those two stages took 36 of 62 CPU seconds, and combining removed only 23% of the rows.
Fix: URLs pass straight into a finer shuffle and are sorted once; only a visitor that outweighs a whole partition is still combined first, in a scan of its own.
Effect: at 1 GB of input CPU 702 -> 719 s, shuffle 4.23 -> 4.11 GB, spill 2.59 -> 0.00 GB, read 0.78 -> 1.32 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 3216 -> 2801 s, shuffle 26.37 -> 24.80 GB, spill 12.15 -> 0.00 GB, read 4.72 -> 7.95 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 773 -> 811 s, shuffle 3.92 -> 3.79 GB, spill 2.39 -> 0.00 GB, read 0.77 -> 1.30 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import floor_to
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import find_hot_keys, join_lookup
 from footfall.sources.scratch import stage
 
 SESSION_KEYS = ("client_ip", "backend")
@@ -27,12 +27,15 @@ PAGE = ("url", "protocol")
 # The columns with which a session table is published.
 SESSION_COLUMNS = (*SESSION_KEYS, "start_sec", "session_length", "url_hits", "n_requests")
 
+# Requests with their URLs outweigh the slots of the other shuffles, so they get more partitions.
+_FINER = 4
+
 
 def session_table(
     requests: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = SESSION_GAP
 ) -> DataFrame:
     """The rows of :func:`session_spans` with ``url_hits``, each session's distinct pages."""
-    return merge_spans(as_spans(requests), keys, gap, distinct={"url_hits": PAGE})
+    return merge_spans(as_spans(requests), keys, gap, distinct={"url_hits": PAGE}, few_repeats=True)
 
 
 def session_spans(
@@ -69,16 +72,25 @@ def merge_spans(
     sums: Sequence[str] = ("n_requests",),
     least: Sequence[str] = (),
     distinct: Mapping[str, Sequence[str]] | None = None,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """Merge each key's spans that lie less than ``gap`` seconds apart into sessions.
 
     A session gets the sum of each column in ``sums``, the minimum of each in ``least`` and, for
     each name in ``distinct``, its exact number of different values of the columns listed there.
+
+    ``few_repeats`` says that most keys seldom repeat those values, so that combining them before
+    the shuffle does not pay. It changes no result, and needs ``n_requests`` among the ``sums``.
     """
     distinct = distinct or {}
     slots = session_slots(spans, keys, gap, sums=sums, least=least)
+    combine = True
+    if few_repeats:
+        per_key = F.sum("n_requests").over(Window.partitionBy(*keys))
+        slots = stage(slots.drop("first_sec").withColumn("count", per_key))
+        combine = _outweighs_a_partition(slots, keys)
     for name, columns in distinct.items():
-        counts = count_sightings(sightings(spans, [*keys, *columns], gap), keys, name)
+        counts = count_sightings(sightings(spans, [*keys, *columns], gap, combine), keys, name)
         slots = slots.unionByName(counts, allowMissingColumns=True)
     if distinct:
         slots = slots.withColumn("start_sec", shared_in_slot("start_sec", keys))
@@ -125,20 +137,22 @@ def session_length() -> Column:
     return F.greatest(F.col("end_sec") - F.col("start_sec"), F.lit(1))
 
 
-def sightings(spans: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+def sightings(
+    spans: DataFrame, columns: Sequence[str], width: int, combine: Column | bool = True
+) -> DataFrame:
     """One row per value of ``columns`` and ``slot`` in which it occurs, with its ``previous_slot``.
 
     This is what lets distinct values be counted per session without joining requests to sessions:
     a value is new to a session exactly if its previous slot precedes the session. The rows are
     grouped by value, so a hot visitor is spread by its URLs, and a URL is shuffled only once.
+
+    Combining repeats before the shuffle makes a task hold and sort all that it scans. ``combine``
+    limits that to some rows, and must agree for all rows of a value; the others pass straight on.
     """
-    # The hash changes no group. It leads the key so that sorting rarely has to compare text.
-    slots = spans.groupBy(F.xxhash64(*columns), *columns).agg(
-        F.sort_array(F.collect_set(floor_to("first_sec", width))).alias("slots")
-    )
-    return slots.select(*columns, "slots", F.posexplode("slots").alias("position", "slot")).select(
-        *columns, "slot", F.get("slots", F.col("position") - 1).alias("previous_slot")
-    )
+    if isinstance(combine, bool):
+        return (_combined_sightings if combine else _shuffled_sightings)(spans, columns, width)
+    combined = _combined_sightings(spans.where(combine), columns, width)
+    return _shuffled_sightings(spans.where(~combine), columns, width).unionByName(combined)
 
 
 def count_sightings(seen: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -156,5 +170,42 @@ def is_first_in_session(start: Column, width: int) -> Column:
     return F.coalesce(F.col("previous_slot") < floor_to(start, width), F.lit(True))
 
 
+def _outweighs_a_partition(slots: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """Whether a row's key is hot, with a ``count`` above that of an average shuffle partition.
+
+    Only such a key can swamp a task by repeating one value. They are fewer than the partitions.
+    """
+    partitions = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = slots.agg(F.sum("n_requests") / partitions).first()[0] or 0
+    key_hash = F.xxhash64(*keys)
+    hot_keys = find_hot_keys(slots.where(F.col("count") > int(average)), key_hash).collect()
+    return key_hash.isin([row["_hot_key"] for row in hot_keys]) if hot_keys else False
+
+
+def _combined_sightings(spans: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    # The hash changes no group. It leads the key so that sorting rarely has to compare text.
+    slots = spans.groupBy(F.xxhash64(*columns), *columns).agg(
+        F.sort_array(F.collect_set(floor_to("first_sec", width))).alias("slots")
+    )
+    return slots.select(*columns, "slots", F.posexplode("slots").alias("position", "slot")).select(
+        *columns, "slot", F.get("slots", F.col("position") - 1).alias("previous_slot")
+    )
+
+
+def _shuffled_sightings(spans: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    settings = spans.sparkSession.conf
+    usual = int(settings.get("spark.sql.shuffle.partitions"))
+    # Beyond this many partitions, Spark's shuffle writer holds a task's rows to sort them.
+    unsorted = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    in_order = Window.partitionBy(F.xxhash64(*columns), *columns).orderBy("slot")
+    return (
+        spans.select(*columns, floor_to("first_sec", width).alias("slot"))
+        .where("slot IS NOT NULL")
+        .repartition(max(usual, min(_FINER * usual, unsorted)), *columns)
+        .withColumn("previous_slot", F.lag("slot").over(in_order))
+        .where("previous_slot IS DISTINCT FROM slot")
+    )
+
+
 def _measures(sums: Sequence[str], least: Sequence[str]) -> list[Column]:
     return [*(F.sum(c).alias(c) for c in sums), *(F.min(c).alias(c) for c in least)]

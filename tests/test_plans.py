@@ -172,6 +172,13 @@ def test_session_ends_are_found_without_sorting_the_scan(plans_run_by, awkward_d
     assert not sorts_scanned_rows(plans_run_by(name, awkward_dir))
 
 
+def test_the_backtest_shuffles_scanned_urls_without_holding_them(plans_run_by, awkward_dir):
+    plans = plans_run_by("ip_prediction_backtest", awkward_dir)
+    aggregated = re.findall(r"\) \w+Aggregate\b.*\nInput (.*)", "\n".join(plans))
+    assert aggregated and not any("url#" in columns for columns in aggregated)
+    assert len(shuffles_of_urls(plans)) == 1 and not sorts_scanned_rows(plans)
+
+
 def test_the_timeout_sweep_keeps_no_group_per_session(plans_run_by, awkward_dir):
     plans = plans_run_by("session_gap_sweep", awkward_dir)
     groupings = re.findall(r"Keys \[\d+\]: (.*)", "\n".join(plans))
